@@ -33,7 +33,8 @@ def segment_devices(sessions: DataFrame, segments: int = 4, attempts: int = 3) -
     if profiles.isEmpty():
         return profiles.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    learners = [KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(attempts)]
+    # The block solver fails when there are fewer distinct profiles than segments.
+    learners = [KMeans(k=segments, seed=n, solver="row", predictionCol="segment") for n in range(attempts)]
     models = concurrently(points.sparkSession, *[partial(each.fit, points) for each in learners])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

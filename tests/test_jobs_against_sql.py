@@ -1,0 +1,31 @@
+"""Every job that SQL can state gives the same rows as its statement."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from playhead.catalog import JOBS
+from playhead.plans.sql import statement_for
+from tests.comparison import assert_matches_sql
+
+STATED_JOBS = [name for name in JOBS if statement_for(name)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables):
+    """All selected comparisons, running side by side: one small job leaves most cores idle."""
+    folders = {"sample": sample_tables("0.001"), "awkward": awkward_tables}
+
+    def compare(job: str, tables: str) -> None:
+        assert_matches_sql(JOBS[job](spark, folders[tables]), statement_for(job), folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
