@@ -10,12 +10,13 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import local_time
 from playhead.operators.keyed import join_on, stack, top_per_key
 from playhead.operators.listening import listens
+from playhead.operators.timeline import with_place
 from playhead.runtime import materialize
 
 TASTE_DIMENSIONS = 8192
@@ -81,5 +82,5 @@ def _charts(heard: DataFrame, users: DataFrame, num_users: int) -> DataFrame:
         .transform(join_on, everywhere, ["artist"])
         .select("chart", "artist", (F.col("count") + F.col("support")).alias("support"))
     )
-    place = F.row_number().over(Window.partitionBy("chart").orderBy(F.desc("support"), "artist"))
-    return stack([in_cluster, everywhere.withColumn("chart", F.lit(EVERYONE))]).withColumn("place", place)
+    entries = materialize(stack([in_cluster, everywhere.withColumn("chart", F.lit(EVERYONE))]))
+    return with_place(entries, ["chart"], [-F.col("support"), "artist"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import join_on, overall, stack
-from playhead.runtime import materialize
+from playhead.runtime import materialize, shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 9
 
@@ -58,12 +58,12 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     edges = materialize(edges.select("id", "to", (F.col("probability") * damping).alias("weight")))
 
     inflows = nodes.select("id", F.lit(0.0).alias("inflow"))
-    size = nodes.count()
+    size, has_hub = nodes.count(), _has_hub(edges)
     # Normalizing can double a relative error.
     allowed = tolerance / (2 + tolerance)
     while size:
         for _ in range(STEPS_PER_CHECKPOINT):
-            previous, inflows = inflows, _spread(edges, inflows)
+            previous, inflows = inflows, _spread(edges, inflows, has_hub)
         change = (F.col("inflow") - F.col("previous")).alias("change")
         inflows = materialize(
             inflows.join(previous.toDF("id", "previous"), "id").select("id", "inflow", change)
@@ -84,10 +84,16 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
     return materialize(undirected.where("a <> b").distinct())
 
 
-def _spread(edges: DataFrame, inflows: DataFrame) -> DataFrame:
-    return (
-        join_on(edges, inflows, ["id"], "left")
-        .groupBy("to")
-        .agg(F.expr("sum((1 + coalesce(inflow, 0)) * weight)"))
-        .toDF("id", "inflow")
-    )
+def _has_hub(edges: DataFrame) -> bool:
+    """Whether one node has more outgoing edges than an average shuffle partition."""
+    (share,) = edges.groupBy("id").count().agg(F.max("count") / F.sum("count")).first()
+    return share is not None and share * shuffle_partitions(edges.sparkSession) > 1
+
+
+def _spread(edges: DataFrame, inflows: DataFrame, has_hub: bool) -> DataFrame:
+    """One step. The plain join reuses the last step's shuffle, but only the other can split a hub."""
+    if has_hub:
+        joined = join_on(edges, inflows, ["id"], "left")
+    else:
+        joined = edges.join(inflows.hint("merge"), "id", "left")
+    return joined.groupBy("to").agg(F.expr("sum((1 + coalesce(inflow, 0)) * weight)")).toDF("id", "inflow")

@@ -7,7 +7,7 @@ from playhead.functions.clock import minutes, seconds_between
 from playhead.functions.columns import present
 from playhead.functions.numbers import watched_minutes
 from playhead.operators.graphs import page_rank
-from playhead.operators.keyed import top_per_key
+from playhead.operators.keyed import join_on, top_per_key
 from playhead.operators.reports import music_sessions
 from playhead.operators.samples import active_plays, log_order
 from playhead.operators.timeline import along_timeline, last_before
@@ -23,17 +23,20 @@ def listens(plays: DataFrame) -> DataFrame:
 
 def top_artists_per_user(sessions: DataFrame, limit: int = 5) -> DataFrame:
     """Each user's most played artists and their share of that user's plays."""
-    per_artist = (
+    totals = (
         music_sessions(sessions)
         .where(present("user_name"))
-        .groupBy("user_name", "artist")
+        .groupingSets([["user_name", "artist"], ["user_name"]], "user_name", "artist")
         .agg(F.count("*").alias("play_count"), watched_minutes().alias("total_minutes"))
     )
-    share = F.col("play_count") / F.sum("play_count").over(Window.partitionBy("user_name"))
-    ranked = top_per_key(
-        per_artist.withColumn("share", share), ["user_name"], [F.desc("play_count"), "artist"], limit
+    # A user's own total, with a null artist, ranks first and so survives the pruning.
+    leaders = top_per_key(totals, ["user_name"], [F.desc("play_count"), "artist"], limit + 1)
+    share = F.col("play_count") / F.max("play_count").over(Window.partitionBy("user_name"))
+    return (
+        leaders.withColumns({"share": share, "rank": F.col("rank") - 1})
+        .where(present("artist"))
+        .select("user_name", "rank", "artist", "play_count", "total_minutes", "share")
     )
-    return ranked.select("user_name", "rank", "artist", "play_count", "total_minutes", "share")
 
 
 def song_transitions(sessions: DataFrame, gap_minutes: int = 10) -> DataFrame:
@@ -47,14 +50,15 @@ def song_transitions(sessions: DataFrame, gap_minutes: int = 10) -> DataFrame:
         {"previous": last_before(F.struct("session_end", F.struct(*SONG).alias("song")))},
     )
     follows = F.col("session_start") - F.col("previous.session_end") <= minutes(gap_minutes)
-    leaving = F.sum("num_transitions").over(Window.partitionBy(*SONG))
-    return (
+    counts = (
         neighbours.where(follows & (F.col("previous.song") != F.struct(*SONG)))
         .select("previous.song.*", *[F.col(name).alias(f"next_{name}") for name in SONG])
         .groupBy(*SONG, "next_artist", "next_title")
         .agg(F.count("*").alias("num_transitions"))
-        .withColumn("probability", F.col("num_transitions") / leaving)
     )
+    leaving = counts.groupBy(*SONG).agg(F.sum("num_transitions").alias("leaving"))
+    probability = F.col("num_transitions") / F.col("leaving")
+    return join_on(counts, leaving, SONG).withColumn("probability", probability).drop("leaving")
 
 
 def song_rank(transitions: DataFrame, damping: float = 0.85) -> DataFrame:

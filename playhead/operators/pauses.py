@@ -5,6 +5,7 @@ keeping. A dropped pause equals the last kept row in everything that is compared
 each row with the row just before it gives the same result as remembering the last kept one.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -54,23 +55,28 @@ def drop_repeated_pauses(
     return compared.where(~is_true(repeated)).drop("previous")
 
 
-def suppress_pauses(plays: DataFrame, account_rows: Column, device_rows: Column) -> DataFrame:
-    """Apply the account rule to ``account_rows``, then the device rule to ``device_rows``.
+def suppress_pauses(plays: DataFrame, account: Column | None = None, device: Column | None = None) -> DataFrame:
+    """Apply the account rule to the ``account`` rows, then the device rule to the ``device`` rows.
 
     The order matters: a device pause is compared with the last kept row of its device, which may
     be an account row, while an account pause only ever sees rows of its own user.
     """
-    of_users = drop_repeated_pauses(plays.where(present("user_name")), ACCOUNT_RULE, account_rows)
-    survivors = of_users.unionByName(plays.where(F.isnull("user_name")))
-    return drop_repeated_pauses(survivors, DEVICE_RULE, device_rows, like=plays)
+    kept = plays
+    if account is not None:
+        of_users = drop_repeated_pauses(plays.where(present("user_name")), ACCOUNT_RULE, account)
+        kept = of_users.unionByName(plays.where(F.isnull("user_name")))
+    if device is not None:
+        kept = drop_repeated_pauses(kept, DEVICE_RULE, device, like=plays)
+    return kept
 
 
-def merge_sources(offered: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The rows ``offered`` by both collectors that belong in a log that holds ``history``."""
+def merge_sources(
+    offered: DataFrame, history: DataFrame | None = None, sources: Iterable[str] = ("device", "account")
+) -> DataFrame:
+    """The rows ``offered`` by the given collectors that belong in a log that holds ``history``."""
     rows = stack([offered.withColumn("offered_by", F.col("source")), history])
-    offered_by = F.col("offered_by")
-    kept = suppress_pauses(rows, offered_by == "account", offered_by == "device")
-    return kept.where(offered_by.isNotNull()).select(*offered.columns)
+    kept = suppress_pauses(rows, **{source: F.col("offered_by") == source for source in sources})
+    return kept.where(present("offered_by")).select(*offered.columns)
 
 
 def pause_history(stored: DataFrame, since: datetime | None = None) -> DataFrame:

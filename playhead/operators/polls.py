@@ -6,9 +6,12 @@ flattening, when the rows are smallest, and already on the map side.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from playhead.functions.clock import date_of
+from playhead.functions.columns import present
 from playhead.functions.text import enum_name
+from playhead.operators.keyed import stack
 from playhead.operators.repairs import (
     ACCOUNT_APP,
     TV_BOX_MARK,
@@ -16,13 +19,39 @@ from playhead.operators.repairs import (
     qualify_generic_devices,
 )
 from playhead.operators.samples import active_plays, evolve_plays
+from playhead.schemas import ACCOUNT_POLLS, ACCOUNT_REPLY, BOOL, record
 
 # What a reply's device is called when the reply leaves its name or type out.
 UNNAMED_DEVICE = "Unknown Device"
 UNTYPED_DEVICE = "Unknown"
 
 PAYLOAD_CLASSES = ("usable", "idle", "malformed")
-_END_MARK = "end of payload"
+
+_FRAME = record(replies=ArrayType(ACCOUNT_REPLY), complete=BOOL)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def flatten_snapshots(polls: DataFrame) -> DataFrame:
+    """Device snapshots in the log schema, copies included. This also works on a stream."""
+    flat = polls.select(
+        "seq",
+        "ts",
+        "address",
+        F.col("name").alias("device_name"),
+        enum_name("model").alias("device_model"),
+        F.col("app.name").alias("app"),
+        enum_name("playing.device_state").alias("state"),
+        enum_name("playing.media_type").alias("media_type"),
+        "playing.title",
+        "playing.artist",
+        "playing.album",
+        "playing.series_name",
+        F.col("playing.season_number").alias("season"),
+        F.col("playing.episode_number").alias("episode"),
+        "playing.position",
+        F.col("playing.total_time").alias("duration"),
+    )
+    return evolve_plays(flat)
 
 
 def parse_device_polls(polls: DataFrame) -> DataFrame:
@@ -32,7 +61,8 @@ def parse_device_polls(polls: DataFrame) -> DataFrame:
 
 def parse_account_polls(polls: DataFrame) -> DataFrame:
     """One log row per account reply that names an item; other replies give none."""
-    return _flatten_replies(polls).distinct()
+    usable = _classified(polls).where(F.col("payload_class") == "usable")
+    return _flatten_replies(usable).drop("payload").distinct()
 
 
 def infer_media_type(plays: DataFrame) -> DataFrame:
@@ -45,122 +75,105 @@ def infer_media_type(plays: DataFrame) -> DataFrame:
     return plays.withColumn("media_type", F.coalesce(F.when(unstated, typical), stated))
 
 
-def device_plays(polls: DataFrame) -> DataFrame:
-    """What the device collector offers to the log, repeated pauses still included."""
-    plays = infer_media_type(active_plays(parse_device_polls(polls)))
-    return plays.select(F.lit("device").alias("source"), "*")
-
+def normalize_feeds(
+    device_polls: DataFrame | None = None, account_polls: DataFrame | None = None
+) -> DataFrame:
+    """All that a collector keeps from one or both feeds, so that each payload is parsed only once.
 
-def account_plays(polls: DataFrame) -> DataFrame:
-    """What the account collector offers to the log, repeated pauses still included."""
-    plays = qualify_generic_devices(parse_account_polls(polls))
-    return plays.select(F.lit("account").alias("source"), "*")
+    :func:`offered_plays` and :func:`malformed_polls` take the result apart.
+    """
+    from_devices = from_accounts = None
+    if device_polls is not None:
+        plays = infer_media_type(active_plays(flatten_snapshots(device_polls)))
+        from_devices = plays.withColumns({"source": F.lit("device"), "payload": F.lit(None).cast("string")})
+    if account_polls is not None:
+        replies = _classified(account_polls).where(F.col("payload_class") != "idle")
+        plays = qualify_generic_devices(_flatten_replies(replies))
+        from_accounts = plays.withColumn("source", F.lit("account"))
+    return evolve_plays(stack([from_devices, from_accounts])).distinct()
 
 
-def classify_payloads(polls: DataFrame) -> DataFrame:
-    """Add ``payload_class``: usable, idle (nothing plays, or an error reply) or malformed."""
-    blank = F.isnull("payload") | F.col("payload").rlike(r"\A\s*\z")
-    harmless = blank | F.is_variant_null("reply") | _members("$").isNotNull()
-    verdict = F.when(_names_item(), "usable").when(harmless, "idle").otherwise("malformed")
-    return _with_reply(polls).withColumn("payload_class", verdict).drop("reply")
+def offered_plays(normalized: DataFrame) -> DataFrame:
+    """The active samples with their ``source``, repeated pauses still included."""
+    return normalized.where(F.isnull("payload")).drop("payload")
 
 
 def malformed_polls(polls: DataFrame) -> DataFrame:
-    """The polls whose payload cannot be read, untouched and once each."""
-    classified = classify_payloads(polls)
-    return classified.where(F.col("payload_class") == "malformed").drop("payload_class").distinct()
+    """Of normalized or classified polls, those whose payload cannot be read, as they landed."""
+    return polls.where(present("payload")).select(*ACCOUNT_POLLS.names)
 
 
-def payload_audit(polls: DataFrame) -> DataFrame:
+def classify_payloads(polls: DataFrame) -> DataFrame:
+    """Each poll once with its ``payload_class``; only a malformed poll keeps its payload.
+
+    A poll is usable if it names an item, and idle if it is blank, null or any other JSON object.
+    """
+    return _classified(polls).drop("reply").distinct()
+
+
+def payload_audit(classified: DataFrame) -> DataFrame:
     """Polls of each payload class per user and day."""
-    counts = [
-        F.count_if(F.col("payload_class") == name).alias(f"num_{name}") for name in PAYLOAD_CLASSES
-    ]
+    counts = [F.count_if(F.col("payload_class") == name).alias(f"num_{name}") for name in PAYLOAD_CLASSES]
+    per_day = classified.groupBy("user_name", date_of("ts").alias("date"))
+    return per_day.agg(F.count("*").alias("num_polls"), *counts)
+
+
+def _classified(polls: DataFrame) -> DataFrame:
+    """Add the parsed ``reply`` and the ``payload_class``, and clear the payload unless malformed."""
+    # Spark's parser ignores whatever follows the first JSON value, and returns what it has read of
+    # a cut-off one. Inside a frame, a payload is well-formed only if the frame's end is reached.
+    framed = F.concat(F.lit('{"replies": ['), "payload", F.lit('], "complete": true}'))
+    is_object = F.col("frame.complete") & (F.size("frame.replies") == 1) & present("reply")
+    is_blank = F.isnull("payload") | F.col("payload").rlike(r"\A\s*(null)?\s*\z")
+    verdict = (
+        F.when(is_object & _names_item(), "usable").when(is_object | is_blank, "idle").otherwise("malformed")
+    )
     return (
-        classify_payloads(polls)
-        .select("seq", "user_name", date_of("ts").alias("date"), "payload_class")
-        .distinct()
-        .groupBy("user_name", "date")
-        .agg(F.count("*").alias("num_polls"), *counts)
+        polls.withColumn("frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        .withColumn("reply", F.get("frame.replies", 0))
+        .withColumn("payload_class", _once(verdict))
+        .withColumn("payload", F.when(F.col("payload_class") == "malformed", F.col("payload")))
+        .drop("frame")
     )
 
 
-def flatten_snapshots(polls: DataFrame) -> DataFrame:
-    """Device snapshots in the log schema, copies included. This also works on a stream."""
-    flat = polls.select(
-        "seq",
-        "ts",
-        "address",
-        F.col("name").alias("device_name"),
-        enum_name("model").alias("device_model"),
-        F.col("app.name").alias("app"),
-        enum_name("playing.device_state").alias("state"),
-        enum_name("playing.media_type").alias("media_type"),
-        "playing.title",
-        "playing.artist",
-        "playing.album",
-        "playing.series_name",
-        F.col("playing.season_number").alias("season"),
-        F.col("playing.episode_number").alias("episode"),
-        "playing.position",
-        F.col("playing.total_time").alias("duration"),
-    )
-    return evolve_plays(flat)
+def _once(value: Column) -> Column:
+    """``value`` behind a one-element explode, so that a later filter cannot compute it again."""
+    return F.explode_outer(F.array(value))
+
 
+def _names_item() -> Column:
+    """True if the item has any key. Only an item without a name needs a second look at the text."""
+    keys = F.json_object_keys(F.get_json_object("payload", "$.item"))
+    return present("reply.item") & (present("reply.item.name") | (F.size(keys) > 0))
 
-def _flatten_replies(polls: DataFrame) -> DataFrame:
-    artists = F.array_compact(_field("$.item.artists", "array<struct<name: string>>")["name"])
-    usable = _with_reply(polls).where(_names_item())
-    flat = usable.select(
+
+def _flatten_replies(replies: DataFrame) -> DataFrame:
+    artists = F.col("reply.item.artists.name")
+    flat = replies.select(
+        "payload",
         "seq",
         "ts",
         "user_name",
-        _text_or_default("$.device.name", UNNAMED_DEVICE).alias("device_name"),
-        _text_or_default("$.device.type", UNTYPED_DEVICE).alias("device_model"),
-        F.when(_field("$.is_playing", "boolean"), "Playing").otherwise("Paused").alias("state"),
+        _device_field("name", UNNAMED_DEVICE).alias("device_name"),
+        _device_field("type", UNTYPED_DEVICE).alias("device_model"),
+        F.when(F.col("reply.is_playing"), "Playing").otherwise("Paused").alias("state"),
         F.lit(ACCOUNT_APP).alias("app"),
         F.lit("Music").alias("media_type"),
-        _field("$.item.name", "string").alias("title"),
-        F.when(F.size(artists) > 0, F.array_join(artists, ", ")).alias("artist"),
-        _field("$.item.album.name", "string").alias("album"),
-        _seconds("$.progress_ms").alias("position"),
-        _seconds("$.item.duration_ms").alias("duration"),
+        F.col("reply.item.name").alias("title"),
+        F.when(present(F.array_max(artists)), F.array_join(artists, ", ")).alias("artist"),
+        F.col("reply.item.album.name").alias("album"),
+        _seconds("reply.progress_ms").alias("position"),
+        _seconds("reply.item.duration_ms").alias("duration"),
     )
     return evolve_plays(flat)
 
 
-def _with_reply(polls: DataFrame) -> DataFrame:
-    """Add ``reply``, the payload as a variant; null unless it is exactly one JSON value.
-
-    A variant tells an absent key from an explicit null. Spark's parser ignores whatever follows
-    the first value, so the payload is parsed inside an array that must go on with a known mark.
-    The one-element explode keeps filters from being pushed down and parsing the payload again.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f', "{_END_MARK}"]')))
-    complete = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
-    return (
-        polls.withColumn("_framed", F.explode_outer(F.array(framed)))
-        .withColumn("reply", F.when(complete, F.try_variant_get("_framed", "$[0]", "variant")))
-        .drop("_framed")
-    )
-
-
-def _field(path: str, kind: str) -> Column:
-    return F.try_variant_get("reply", path, kind)
-
-
-def _members(path: str) -> Column:
-    return _field(path, "map<string, variant>")
-
-
-def _names_item() -> Column:
-    return F.size(_members("$.item")) > 0
-
-
-def _text_or_default(path: str, default: str) -> Column:
-    return F.when(_field(path, "variant").isNull(), default).otherwise(_field(path, "string"))
+def _device_field(key: str, default: str) -> Column:
+    device = F.col("reply.device")
+    return F.when(F.map_contains_key(device, key), device[key]).otherwise(default)
 
 
-def _seconds(path: str) -> Column:
+def _seconds(milliseconds: str) -> Column:
     """Milliseconds as seconds. The service sends zero when it does not know."""
-    return F.nullifzero(_field(path, "double")) / 1000
+    return F.nullifzero(milliseconds) / 1000

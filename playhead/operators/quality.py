@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, seconds_between
 from playhead.functions.columns import is_true, present
-from playhead.operators.keyed import join_on, stack
+from playhead.operators.keyed import stack
 from playhead.operators.pauses import suppress_pauses
 from playhead.operators.samples import active_plays, is_active
 from playhead.operators.sessions import DEFAULT_RULES, SessionRules
@@ -15,12 +15,7 @@ from playhead.runtime import materialize
 
 def find_problems(plays: DataFrame) -> DataFrame:
     """Add ``problems``, the names of the checks that a row fails; empty for a sound row."""
-    content = _content_columns(plays)
-    repeated = (
-        plays.groupBy(*content)
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    compared = along_timeline(plays, _content_columns(plays), ["seq"], {"earlier_copy": max_before("seq")})
     position, duration = F.col("position"), F.col("duration")
     checks = {
         "bad_state": ~is_true(is_active()),
@@ -28,10 +23,10 @@ def find_problems(plays: DataFrame) -> DataFrame:
         "negative_position": position < 0,
         "bad_duration": duration <= 0,
         "past_end": (duration > 0) & (position > duration),
-        "repeated": F.col("seq") > F.col("first_seq"),
+        "repeated": present("earlier_copy"),
     }
     problems = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
-    return join_on(plays, repeated, content, "left").select(*plays.columns, problems.alias("problems"))
+    return compared.select(*plays.columns, problems.alias("problems"))
 
 
 def compact_plays(plays: DataFrame) -> DataFrame:

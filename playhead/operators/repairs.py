@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.columns import present
+from playhead.operators.keyed import broadcast_if_small
 from playhead.operators.samples import evolve_plays
 
 ACCOUNT_APP = "Spotify"
@@ -45,20 +46,26 @@ def marks_speaker(name: str) -> Column:
     return F.col(name).contains(SPEAKER_MARK)
 
 
-def migrate_user_names(plays: DataFrame) -> DataFrame:
-    """Move users out of legacy device names into ``user_name`` and strip the legacy prefixes.
-
-    A broken legacy name gives the empty user, which tells its rows from device rows.
-    """
+def extract_legacy_user(plays: DataFrame) -> DataFrame:
+    """Fill an account row's missing user from its legacy name; a broken name gives the empty user."""
     legacy_user = F.regexp_extract("device_name", LEGACY_USER, 1)
     recovered = F.when(lacks_account_user() & has_legacy_name(), legacy_user)
-    return evolve_plays(plays).withColumns(
-        {
-            "user_name": F.coalesce("user_name", recovered),
-            "device_name": F.regexp_replace("device_name", f"^{LEGACY_USER} ", ""),
-            "device_model": F.regexp_replace("device_model", f"^{LEGACY_MODEL_PREFIX}", ""),
-        }
-    )
+    return plays.withColumn("user_name", F.coalesce("user_name", recovered))
+
+
+def strip_device_prefix(plays: DataFrame) -> DataFrame:
+    """Remove one well-formed legacy user prefix from the device name."""
+    return plays.withColumn("device_name", F.regexp_replace("device_name", f"^{LEGACY_USER} ", ""))
+
+
+def strip_model_prefix(plays: DataFrame) -> DataFrame:
+    """Remove one legacy prefix from the device model."""
+    return plays.withColumn("device_model", F.regexp_replace("device_model", f"^{LEGACY_MODEL_PREFIX}", ""))
+
+
+def migrate_user_names(plays: DataFrame) -> DataFrame:
+    """Add ``user_name`` if it is missing and fill it, before the prefixes that hold it are stripped."""
+    return strip_model_prefix(strip_device_prefix(extract_legacy_user(evolve_plays(plays))))
 
 
 def qualify_generic_devices(plays: DataFrame, names: Sequence[str] = GENERIC_NAMES) -> DataFrame:
@@ -70,20 +77,17 @@ def qualify_generic_devices(plays: DataFrame, names: Sequence[str] = GENERIC_NAM
 
 
 def backfill_device_models(plays: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Fill missing models: speakers by their name, other devices from the overrides.
-
-    Spark broadcasts the overrides only while their file size is under its threshold.
-    """
+    """Fill missing models: speakers by their name, other devices from the overrides."""
     listed = overrides.select("device_name", F.col("device_model").alias("listed_model"))
     by_name = F.when(marks_speaker("device_name"), SPEAKER_MODEL)
     return (
-        plays.join(listed, "device_name", "left")
+        plays.join(broadcast_if_small(listed), "device_name", "left")
         .withColumn("device_model", F.coalesce("device_model", by_name, "listed_model"))
         .select(*plays.columns)
     )
 
 
-def repair_media_types(plays: DataFrame) -> DataFrame:
+def repair_media_type(plays: DataFrame) -> DataFrame:
     """Settle ``Unknown`` types: music on a speaker or with an artist, else video with a series."""
     stated = F.col("media_type")
     evident = (
@@ -96,7 +100,7 @@ def repair_media_types(plays: DataFrame) -> DataFrame:
 
 def backfill_models_and_types(plays: DataFrame, overrides: DataFrame) -> DataFrame:
     """Fill models first, because the media type repair reads them."""
-    return repair_media_types(backfill_device_models(plays, overrides))
+    return repair_media_type(backfill_device_models(plays, overrides))
 
 
 def repair_history(plays: DataFrame, overrides: DataFrame) -> DataFrame:

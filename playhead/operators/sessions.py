@@ -111,11 +111,10 @@ def number_sessions(fragments: DataFrame, rules: SessionRules = DEFAULT_RULES) -
 
 def summarize_sessions(numbered: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Merge numbered fragments into sessions and drop the short ones, leaving holes in the ids."""
-    attributes = [F.max(name).getField(name).alias(name) for name in ATTRIBUTES]
     return (
         numbered.groupBy(*rules.key, "session_id", "media_type")
-        .agg(*session_bounds(), *attributes)
-        .withColumns({"watch_time_seconds": watch_time(), "completion_pct": completion()})
+        .agg(*session_bounds(), *session_attributes())
+        .withColumns({"watch_time_seconds": session_watch_time(), "completion_pct": session_completion()})
         .where(F.col("watch_time_seconds") >= rules.min_watch_seconds)
         .select(*rules.scope, *SESSIONS.names)
     )
@@ -130,7 +129,12 @@ def session_bounds() -> list[Column]:
     ]
 
 
-def watch_time() -> Column:
+def session_attributes() -> list[Column]:
+    """Aggregates over fragments: the last known value of each attribute, each on its own."""
+    return [F.max(name).getField(name).alias(name) for name in ATTRIBUTES]
+
+
+def session_watch_time() -> Column:
     """Seconds watched: a lone sample's duration, else the playhead's range, else the clock's."""
     return F.coalesce(
         F.when(F.col("num_entries") == 1, F.col("media_duration")),
@@ -139,7 +143,7 @@ def watch_time() -> Column:
     )
 
 
-def completion() -> Column:
+def session_completion() -> Column:
     """The furthest position as a percentage of the duration. It is not capped at 100."""
     duration = F.col("media_duration")
     return F.when(duration > 0, rounded(F.col("max_position_reached") / duration * 100, 1))
@@ -166,7 +170,7 @@ def sweep_session_gaps(
         numbered.select("*", F.inline(F.array(*trials)))
         .groupBy(*rules.key, "gap_minutes", "session_id", "media_type")
         .agg(*session_bounds())
-        .select("gap_minutes", watch_time().alias("seconds"))
+        .select("gap_minutes", session_watch_time().alias("seconds"))
     )
     every_gap = plays.sparkSession.range(1).select(F.explode(F.lit(list(ids))).alias("gap_minutes"))
     kept = F.col("seconds") >= rules.min_watch_seconds

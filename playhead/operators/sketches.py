@@ -66,8 +66,9 @@ def frequent_titles(plays: DataFrame, share: float = 0.001) -> DataFrame:
         titled.select(F.to_json(F.struct(*item)).alias("item"), merger.alias("merger"))
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(item, {size}) AS sketch"), F.count("*").alias("total"))
+        # Grouping by a constant yields no row for no input, where combining nothing would fail.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"), F.sum("total").alias("total"))
-        .where(present("total"))
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     return (

@@ -11,11 +11,12 @@ whom everybody plays brings nobody together. ``g`` grows with the list, which ke
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import join_on
 from playhead.operators.listening import listens
+from playhead.operators.timeline import with_place
 from playhead.runtime import materialize
 
 
@@ -51,14 +52,10 @@ def _ranked_tastes(plays: DataFrame, min_artists: int) -> DataFrame:
     """Each user's shareable artists, with the list's ``size`` and their ``place``, rarest first."""
     heard = listens(plays).select("user_name", "artist").distinct()
     popularity = heard.groupBy("artist").agg(F.count("*").alias("listeners"))
-    of_user = Window.partitionBy("user_name")
-    return (
-        join_on(heard, popularity, ["artist"])
-        .withColumn("place", F.row_number().over(of_user.orderBy("listeners", "artist")))
-        .withColumn("size", F.count("*").over(of_user))
-        .where((F.col("size") >= min_artists) & (F.col("listeners") > 1))
-        .drop("listeners")
-    )
+    sizes = heard.groupBy("user_name").agg(F.count("*").alias("size")).where(F.col("size") >= min_artists)
+    described = materialize(join_on(join_on(heard, popularity, ["artist"]), sizes, ["user_name"]))
+    ranked = with_place(described, ["user_name"], ["listeners", "artist"])
+    return ranked.where(F.col("listeners") > 1).drop("listeners")
 
 
 def _candidates(tastes: DataFrame, threshold: Fraction) -> DataFrame:

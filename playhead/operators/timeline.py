@@ -7,21 +7,19 @@ The sample only decides where to cut: any cuts give the same result. When no key
 is a plain window.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from playhead.functions.columns import ColumnOrName, column
-from playhead.operators.keyed import join_on, stack
-from playhead.runtime import shuffle_partitions
+from playhead.operators.keyed import join_on, overall, stack
+from playhead.runtime import materialize, shuffle_partitions
 
 SAMPLES_PER_PARTITION = 64
 SAMPLES_PER_SLICE = 16
-# Bounds the cuts at 16,384 and the slices at 20,480, whatever the size of the data.
+# Bounds what is broadcast, whatever the size of the data: 4,096 busy keys and 16,384 cuts.
 MAX_PARTITIONS = 4096
 
 
@@ -92,20 +90,28 @@ def along_timeline(
     place = {"_key": F.xxhash64(F.lit(0), *keys)}
     place |= {f"_order{i}": column(part) for i, part in enumerate(order)}
     cuts = _cut_points((rows if like is None else like).withColumns(place).select(*place))
+    num_cuts = dict(cuts.select("_key", F.size("_cuts")).collect())
+    busy_keys = sorted(num_cuts)
 
     scanned = rows.withColumns(place)
     group = ["_key", *keys]
     within = list(place)[1:]
-    if cuts:
-        scanned = _with_slice(scanned, list(place), cuts)
+    if busy_keys:
+        scanned = _with_slice(scanned, within, cuts, max(num_cuts.values()))
     for measures in passes:
-        if cuts:
-            scanned = _scan_slices(scanned, group, within, measures, {cut["_key"] for cut in cuts})
+        if busy_keys:
+            scanned = _scan_slices(scanned, group, within, measures, busy_keys)
         else:
             scanned = _scan_whole_keys(scanned, group, within, measures)
     return scanned.drop("_slice", *place)
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``place``, the row number from 1 within ``keys``."""
+    counted = along_timeline(rows, keys, order, {"place": count_before(F.lit(1))})
+    return counted.withColumn("place", F.col("place") + 1)
+
+
 def join_as_of(
     events: DataFrame, facts: DataFrame, keys: Sequence[str], fact: Column, name: str
 ) -> DataFrame:
@@ -122,8 +128,8 @@ def join_as_of(
     return matched.where("_is_event").drop("_is_event")
 
 
-def _cut_points(places: DataFrame) -> list[Row]:
-    """Evenly spaced places within each busy key, in ascending order."""
+def _cut_points(places: DataFrame) -> DataFrame:
+    """Each busy ``_key`` with ``_cuts``, a sorted array of evenly spaced places within it."""
     key, *within = places.columns
     size = SAMPLES_PER_PARTITION * min(shuffle_partitions(places.sparkSession), MAX_PARTITIONS)
     # The row with the least hash in each of `size` cells: a uniform sample in a single pass.
@@ -131,25 +137,24 @@ def _cut_points(places: DataFrame) -> list[Row]:
     sample = places.groupBy(F.pmod(draw, F.lit(size))).agg(
         *[F.min_by(name, draw).alias(name) for name in places.columns]
     )
-    in_order = Window.partitionBy(key).orderBy(*within)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_cut = (F.count("*").over(whole_key) >= SAMPLES_PER_PARTITION) & (
-        F.row_number().over(in_order) % SAMPLES_PER_SLICE == 0
+    cuts = F.filter("_sample", lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    return materialize(
+        sample.groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(*within))).alias("_sample"))
+        .where(F.size("_sample") >= SAMPLES_PER_PARTITION)
+        .select(key, cuts.alias("_cuts"))
     )
-    return sorted(sample.withColumn("_cut", is_cut).where("_cut").select(*places.columns).collect())
 
 
-def _with_slice(rows: DataFrame, place: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
-    """Number each row by how many cuts lie at or before it, with an unrolled binary search."""
-    encoded = json.dumps([cut.asDict() for cut in cuts], default=lambda time: time.isoformat())
-    points = F.from_json(F.lit(encoded), ArrayType(rows.select(*place).schema))
-    here, passed = F.struct(*place), F.col("_slice")
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
+def _with_slice(rows: DataFrame, within: Sequence[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Number each row by how many of its key's cuts it has reached, with an unrolled binary search."""
+    here, reached = F.struct(*within), F.col("_slice")
+    rows = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_slice", F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
         step = 1 << power
-        beyond = F.get(points, passed + (step - 1)) <= here
-        rows = rows.withColumn("_slice", passed + F.when(beyond, step).otherwise(0))
-    return rows
+        beyond = F.get("_cuts", reached + (step - 1)) <= here
+        rows = rows.withColumn("_slice", reached + F.when(beyond, step).otherwise(0))
+    return rows.drop("_cuts")
 
 
 def _side(partition: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
@@ -175,7 +180,7 @@ def _scan_slices(
     group: Sequence[str],
     within: Sequence[str],
     measures: Mapping[str, Measure],
-    busy_keys: set[int],
+    busy_keys: Sequence[int],
 ) -> DataFrame:
     one_slice = [*group, "_slice"]
     summaries, far, near, combined = [], {}, {}, {}
@@ -186,7 +191,7 @@ def _scan_slices(
         near[inside] = m.fold(m.value).over(_side(one_slice, within, m.ahead))
         combined[name] = m.combine(F.col(inside), F.col(outside))
 
-    busy = rows.where(F.col("_key").isin(sorted(busy_keys)))
+    busy = rows.where(F.col("_key").isin(busy_keys))
     # One row per slice of a busy key, so MAX_PARTITIONS bounds this broadcast.
     carried = F.broadcast(busy.groupBy(*one_slice).agg(*summaries).withColumns(far))
     joined = join_on(rows.withColumns(near), carried, one_slice, "left")

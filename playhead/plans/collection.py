@@ -1,20 +1,18 @@
 """Jobs that turn the landed device and account feeds into the play log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.operators import pauses, polls, samples
 from playhead.operators.keyed import stack
-from playhead.runtime import concurrently, materialize
+from playhead.runtime import materialize
 from playhead.schemas import PLAY_COLUMNS, PLAYS_V1
 from playhead.sources.exports import write_marker
 from playhead.sources.landed import Load, landed_load, read_landed
 from playhead.sources.play_log import CURRENT_GENERATION, PlayLog, append_plays
 from playhead.sources.warehouse import Warehouse
 
-_COLLECTORS = {"device_polls": polls.device_plays, "account_polls": polls.account_plays}
+_SOURCES = {"device_polls": "device", "account_polls": "account"}
 
 
 def parse_device_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +28,9 @@ def parse_account_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count usable, idle and malformed replies per user and day, and set the malformed aside."""
     load = landed_load(spark, data_dir, "account_polls")
-    _set_aside_malformed(Warehouse(spark, work_dir), load)
-    return polls.payload_audit(load.feed)
+    classified = materialize(polls.classify_payloads(load.feed))
+    _set_aside_malformed(Warehouse(spark, work_dir), classified, load)
+    return polls.payload_audit(classified)
 
 
 def latest_play(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def attach_last_play(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_landed(spark, data_dir, "plays")
     rules = {"device_polls": pauses.DEVICE_RULE, "account_polls": pauses.ACCOUNT_RULE}
     return stack(
-        _COLLECTORS[feed](read_landed(spark, data_dir, feed))
+        polls.offered_plays(polls.normalize_feeds(**{feed: read_landed(spark, data_dir, feed)}))
         .select("source", "seq", "ts", "device_name", "user_name")
         .transform(samples.attach_last_play, history, rule.keys)
         for feed, rule in rules.items()
@@ -69,8 +68,8 @@ def collect_single_device(
     landed = landed_load(spark, data_dir, "device_polls")
     load = Load(f"device_polls of {device}", landed.feed.where(F.col("name") == device), landed.last_seq)
     if not log.has(load.mark):
-        offered = samples.active_plays(polls.parse_device_polls(load.unseen_by(log)))
-        rows = stack([offered.withColumn("is_new", F.lit(True)), log.read_if_exists()])
+        offered = materialize(samples.active_plays(polls.parse_device_polls(load.unseen_by(log))))
+        rows = stack([offered.withColumn("is_new", F.lit(True)), _history_for(offered, log.read_if_exists())])
         kept = pauses.drop_repeated_pauses(rows, pauses.DEVICE_RULE).where("is_new")
         append_plays(log, kept.select(*PLAYS_V1.names), load.mark)
     return log.read().select(*PLAYS_V1.names)
@@ -80,7 +79,7 @@ def collection_run(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Add both feeds to the stored log, judging pauses against it, and leave a heartbeat."""
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
-    _collect(warehouse, log, data_dir, *_COLLECTORS)
+    _collect(warehouse, log, data_dir, *_SOURCES)
     write_marker(spark, warehouse.path("heartbeat"))
     return log.read().drop("generation")
 
@@ -92,27 +91,27 @@ def _collect_one_feed(warehouse: Warehouse, data_dir: str, feed: str) -> DataFra
 
 
 def _collect(warehouse: Warehouse, log: PlayLog, data_dir: str, *feeds: str) -> None:
+    """Append all feeds in one last write, so that a stop leaves none of them ahead of the others."""
     loads = {feed: landed_load(warehouse.spark, data_dir, feed) for feed in feeds}
-    steps = [partial(_append_new_polls, log, *loads.values())]
+    marks = {feed: load.last_seq for feed, load in loads.items()}
+    if log.table.has(marks):
+        return
+    unseen = {feed: load.unseen_by(log.table) for feed, load in loads.items()}
+    normalized = materialize(polls.normalize_feeds(**unseen))
     if "account_polls" in loads:
-        steps.append(partial(_set_aside_malformed, warehouse, loads["account_polls"]))
-    concurrently(warehouse.spark, *steps)
+        _set_aside_malformed(warehouse, normalized, loads["account_polls"])
+    offered = polls.offered_plays(normalized).withColumn("generation", F.lit(CURRENT_GENERATION))
+    history = _history_for(offered, log.read_if_exists())
+    log.append(pauses.merge_sources(offered, history, [_SOURCES[feed] for feed in feeds]), marks)
 
 
-def _append_new_polls(log: PlayLog, *loads: Load) -> None:
-    """Append all feeds in one write, so that a stop cannot leave one feed ahead of the other."""
-    marks = {load.name: load.last_seq for load in loads}
-    if log.table.has(marks):
-        return
-    offered = stack(_COLLECTORS[load.name](load.unseen_by(log.table)) for load in loads)
-    offered = materialize(offered).withColumn("generation", F.lit(CURRENT_GENERATION))
-    history = log.read_if_exists()
-    if history is not None:
-        (since,) = offered.agg(F.min("ts")).first()
-        history = materialize(pauses.pause_history(history, since))
-    log.append(pauses.merge_sources(offered, history), marks)
+def _history_for(offered: DataFrame, stored: DataFrame | None) -> DataFrame | None:
+    if stored is None:
+        return None
+    (since,) = offered.agg(F.min("ts")).first()
+    return materialize(pauses.pause_history(samples.evolve_plays(stored), since))
 
 
-def _set_aside_malformed(warehouse: Warehouse, load: Load) -> None:
+def _set_aside_malformed(warehouse: Warehouse, checked: DataFrame, load: Load) -> None:
     table = warehouse.table("malformed_polls")
-    table.append(polls.malformed_polls(load.unseen_by(table)), load.mark)
+    table.append(polls.malformed_polls(checked).where(load.is_new_to(table)), load.mark)

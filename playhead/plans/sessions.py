@@ -21,7 +21,8 @@ def rebuild_sessions(
 ) -> DataFrame:
     """Rebuild the table of viewing and listening sessions from the whole play log."""
     warehouse = Warehouse(spark, work_dir)
-    plays = PlayLog.over(warehouse, data_dir).read()
+    log = PlayLog.over(warehouse, data_dir)
+    plays = log.read() if log.table.exists else read_landed(spark, data_dir, "plays")
     return warehouse.save("viewing_sessions", sessions.sessionize(plays, rules))
 
 

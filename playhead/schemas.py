@@ -64,6 +64,13 @@ DEVICE_POLLS = record(
     ),
 )
 ACCOUNT_POLLS = record(seq=LONG, ts=LOCAL_TIME, user_name=TEXT, payload=TEXT)
+# The payload of an account poll. The device is a map, which tells an absent key from a null one.
+ACCOUNT_REPLY = record(
+    is_playing=BOOL,
+    progress_ms=DOUBLE,
+    device=T.MapType(TEXT, TEXT),
+    item=record(name=TEXT, duration_ms=DOUBLE, artists=T.ArrayType(record(name=TEXT)), album=record(name=TEXT)),
+)
 POLL_OUTCOMES = record(seq=LONG, ts=LOCAL_TIME, device_name=TEXT, ok=BOOL, error=TEXT)
 DEVICE_SCANS = record(seq=LONG, scan_ts=LOCAL_TIME, name=TEXT, address=TEXT, model=TEXT)
 SCRIPT_ERRORS = record(seq=LONG, ts=LOCAL_TIME, script_name=TEXT, error=TEXT)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of
-from playhead.operators.keyed import join_on, stack
+from playhead.operators.keyed import broadcast_if_small, join_on, stack
 from playhead.operators.samples import active_plays
 from playhead.operators.sessions import DEFAULT_RULES, SessionRules, sessionize
-from playhead.runtime import cached
+from playhead.runtime import materialize
 from playhead.sources.landed import Load
 from playhead.sources.warehouse import Warehouse
 
+# Up to this many touched keys, of eight bytes each, filter the log without shuffling it.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class LiveSessions:
     """A stored log and its sessions, partitioned by start date.
@@ -34,32 +37,29 @@ class LiveSessions:
     def apply(self, load: Load) -> None:
         """Take a load in. After a stop this picks up at whichever write was missing."""
         self.log.append(load.unseen_by(self.log), load.mark)
-        if self.sessions.has(load.mark):
-            return
         if not self.sessions.exists:
-            self._store(self._sessions_of(self.log.read()), [], load)
-            return
+            self.sessions.replace(self._sessions_of(self.log.read()), load.mark)
+        elif not self.sessions.has(load.mark):
+            self._merge(load)
 
-        touched = self._keyed(active_plays(load.unseen_by(self.sessions))).select("key").distinct()
+    def _merge(self, load: Load) -> None:
+        # A digest keeps the join narrow; a collision merely recomputes one more key.
+        digest = F.xxhash64(*self.rules.key).alias("digest")
+        touched = materialize(active_plays(load.unseen_by(self.sessions)).select(digest).distinct())
+        touched = broadcast_if_small(touched, MAX_BROADCAST_KEYS)
 
         def matching(rows: DataFrame, how: str) -> DataFrame:
-            return join_on(self._keyed(rows), touched, ["key"], how).drop("key")
-
-        with cached(self._sessions_of(matching(self.log.read(), "left_semi"))) as fresh:
-            dates = _dates_that_differ(matching(self.sessions.read(), "left_semi"), fresh)
-            others = matching(self.sessions.read(dates), "left_anti")
-            self._store(stack([others, fresh.where(F.col("session_date").isin(dates))]), dates, load)
+            return join_on(rows.select("*", digest), touched, ["digest"], how).drop("digest")
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        """Add a digest of the media key. A collision merely recomputes one more key."""
-        return rows.withColumn("key", F.xxhash64(*self.rules.key))
+        fresh = materialize(self._sessions_of(matching(self.log.read(), "left_semi")))
+        dates = _dates_that_differ(matching(self.sessions.read(), "left_semi"), fresh)
+        others = matching(self.sessions.read(dates), "left_anti")
+        merged = stack([others, fresh.where(F.col("session_date").isin(dates))])
+        self.sessions.replace_partitions(merged, dates, load.mark)
 
     def _sessions_of(self, plays: DataFrame) -> DataFrame:
         return sessionize(plays, self.rules).withColumn("session_date", date_of("session_start"))
 
-    def _store(self, sessions: DataFrame, dates: list[date], load: Load) -> None:
-        self.sessions.replace_partitions(sessions.hint("rebalance", "session_date"), dates, load.mark)
-
 
 def _dates_that_differ(stored: DataFrame, fresh: DataFrame) -> list[date]:
     signed = stack([stored.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])

@@ -38,8 +38,8 @@ def read_generations(
 
 
 def append_plays(table: Table, plays: DataFrame, load: Marks | None = None) -> None:
-    """Append to a table partitioned by ``play_date``, in few files of even size."""
-    table.append(_dated(plays).hint("rebalance", "play_date"), load)
+    """Append log rows to a table that is partitioned by ``play_date``."""
+    table.append(_dated(plays), load)
 
 
 class PlayLog:
@@ -83,12 +83,9 @@ class PlayLog:
 
     def rewrite(self, plays: DataFrame, same_row_count: bool = True) -> None:
         """Make ``plays`` the whole log. Readers switch only if the row count is as promised."""
-        taken_in = dict.fromkeys(self._landed, self.table.version + 1)
-        if same_row_count:
-            # Row-by-row repairs keep the input's clustering by date, so they need no shuffle.
-            self.table.replace(_dated(plays), taken_in, partial(expect_row_count, self.read().count()))
-        else:
-            self.table.replace(_dated(plays).hint("rebalance", "play_date"), taken_in)
+        check = partial(expect_row_count, self.read().count()) if same_row_count else None
+        taken_in_by_version = dict.fromkeys(self._landed, self.table.version + 1)
+        self.table.replace(_dated(plays), taken_in_by_version, check)
 
 
 def _dated(plays: DataFrame) -> DataFrame:

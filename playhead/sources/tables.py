@@ -139,11 +139,12 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self._format).options(**self._options)
         if not self._partition_by:
-            writer.save(self._root / folder)
+            rows.write.save(self._root / folder, self._format, **self._options)
             return [folder]
-        writer.partitionBy(self._partition_by).save(self._root / folder)
+        # Rebalancing gathers each partition into few files, and splits a large one over tasks.
+        gathered = rows.hint("rebalance", self._partition_by)
+        gathered.write.save(self._root / folder, self._format, partitionBy=self._partition_by, **self._options)
         return [f"{folder}/{name}" for name in self._root.names_in(folder) if "=" in name]
 
     def _commit(

@@ -57,7 +57,7 @@ class HourlyActivityStream(StreamJob):
             F.count("*").alias("num_samples"),
             F.count_if(F.col("state") == "Playing").alias("num_playing"),
         )
-        self.device_hours.append(counts.hint("rebalance", "date"), load)
+        self.device_hours.append(counts, load)
 
         dates = batch.agg(F.collect_set("date")).first()[0]
         totals = (
@@ -69,7 +69,7 @@ class HourlyActivityStream(StreamJob):
                 F.count_distinct("device_name").alias("num_devices"),
             )
         )
-        self.hourly.replace_partitions(totals.hint("rebalance", "date"), dates, load)
+        self.hourly.replace_partitions(totals, dates, load)
 
     def result(self) -> DataFrame:
         return self.hourly.read().drop("date")

@@ -1,5 +1,7 @@
 """Continuous collection of the device and account feeds into the play log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,12 @@ class IngestStream(StreamJob):
     def process(self, batch: DataFrame, load: Marks) -> None:
         snapshots = batch.where(F.col("source") == "device").select(*DEVICE_POLLS.names)
         replies = batch.where(F.col("source") == "account").select(*ACCOUNT_POLLS.names)
-
-        def set_aside() -> None:
-            unreadable = without_redelivered(polls.malformed_polls(replies), self.malformed)
-            self.malformed.append(unreadable, load)
-
-        with cached(stack([polls.device_plays(snapshots), polls.account_plays(replies)])) as offered:
-            concurrently(batch.sparkSession, set_aside, lambda: self.store(offered, load))
+        with cached(polls.normalize_feeds(snapshots, replies)) as normalized:
+            concurrently(
+                batch.sparkSession,
+                partial(self._set_aside, polls.malformed_polls(normalized), load),
+                partial(self.store, polls.offered_plays(normalized), load),
+            )
 
     def store(self, offered: DataFrame, load: Marks) -> None:
         """Append the rows that the log does not hold yet."""
@@ -51,6 +52,9 @@ class IngestStream(StreamJob):
     def result(self) -> DataFrame:
         return self.log.read().drop("generation")
 
+    def _set_aside(self, malformed: DataFrame, load: Marks) -> None:
+        self.malformed.append(without_redelivered(malformed, self.malformed), load)
+
     def _unseen(self, offered: DataFrame) -> DataFrame:
         return without_redelivered(offered, self.log.table, ("source", "seq"))
 

@@ -28,6 +28,12 @@ PAYLOAD_CLASSES = {
     '{"item": {"name": "A"}} <br>': "malformed",
     "{'item': {'name': 'A'}}": "malformed",
     '[{"item": {"name": "A"}}]': "malformed",
+    '{"item": {"name": "A"}}, "more": 1': "malformed",
+    '{"item": {"name": "A"}, "volume": NaN}': "malformed",
+    '{"item": {"name": "A", "other": [1, }}': "malformed",
+    '{"item": {"name": "A"}, "progress_ms": tru}': "malformed",
+    '{"item": {"name": "A", "album": {"name": "bad \\x escape"}}}': "malformed",
+    "[]": "malformed",
     "<html>": "malformed",
     "12": "malformed",
     "true": "malformed",
@@ -37,8 +43,13 @@ PAYLOAD_CLASSES = {
 
 def test_payload_classes(spark):
     landed = frame(spark, [reply(0, payload) for payload in PAYLOAD_CLASSES], ACCOUNT_POLLS)
-    assert dict(rows_of(polls.classify_payloads(landed), "payload", "payload_class")) == PAYLOAD_CLASSES
-    assert polls.parse_account_polls(landed).count() == 2
+    found = rows_of(polls.classify_payloads(landed).orderBy("seq"), "payload_class")
+    assert {payload: name for payload, (name,) in zip(PAYLOAD_CLASSES, found, strict=True)} == PAYLOAD_CLASSES
+
+    normalized = polls.normalize_feeds(account_polls=landed)
+    set_aside = {payload for (payload,) in rows_of(polls.malformed_polls(normalized), "payload")}
+    assert set_aside == {payload for payload, name in PAYLOAD_CLASSES.items() if name == "malformed"}
+    assert polls.parse_account_polls(landed).count() == polls.offered_plays(normalized).count() == 2
 
 
 def test_account_fields(spark):
@@ -48,7 +59,8 @@ def test_account_fields(spark):
         {"item": item, "is_playing": True, "progress_ms": 1500, "device": {"name": "iPhone", "type": "Phone"}},
         {"item": {"artists": []}, "progress_ms": 0, "device": {"name": None}},
     ]
-    parsed = polls.account_plays(frame(spark, [reply(0, payload) for payload in payloads], ACCOUNT_POLLS))
+    landed = frame(spark, [reply(0, payload) for payload in payloads], ACCOUNT_POLLS)
+    parsed = polls.offered_plays(polls.normalize_feeds(account_polls=landed))
     columns = ("seq", "device_name", "device_model", "state", "artist", "position", "duration")
     assert sorted(rows_of(parsed, *columns)) == [
         (1, "Unknown Device", "Unknown", "Paused", None, None, None),
@@ -59,7 +71,7 @@ def test_account_fields(spark):
 
 def test_each_payload_is_parsed_once(spark, awkward_tables, capsys):
     polls.parse_account_polls(read_feed(spark, f"{awkward_tables}/account_polls.parquet", "account_polls")).explain()
-    assert capsys.readouterr().out.count("parseJson") == 1
+    assert capsys.readouterr().out.count("from_json") == 1
 
 
 def test_media_type_is_inferred_only_when_unstated(spark):
