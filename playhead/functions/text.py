@@ -25,6 +25,11 @@ def or_placeholder(text: ColumnOrName, placeholder: str) -> Column:
     return F.coalesce(F.nullif(text, F.lit("")), F.lit(placeholder))
 
 
+def network_of(address: ColumnOrName) -> Column:
+    """An address without its last part, which the devices of one home have in common."""
+    return F.nullif(F.regexp_extract(address, r"^(.*[^.:])[.:]", 1), F.lit(""))
+
+
 def message_pattern(message: ColumnOrName) -> Column:
     """The first line of a message, with numbers masked, A-Z lowered and outer spaces removed."""
     masked = F.regexp_replace(F.substring_index(message, "\n", 1), "[0-9]+", "#")
@@ -37,5 +42,5 @@ def folded(text: ColumnOrName) -> Column:
     Text made of nothing else, such as ``...``, is its own key.
     """
     plain = F.replace(F.translate(F.lower(text), _ACCENTED, _UNACCENTED), F.lit("&"), F.lit("and"))
-    letters = F.regexp_replace(plain, r"[\p{P}\p{Z}\s̀-ͯ]+", "")
+    letters = F.regexp_replace(plain, r"[\p{P}\p{Z}\s\p{InCombiningDiacriticalMarks}]+", "")
     return F.coalesce(F.nullif(letters, F.lit("")), F.trim(text))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import day_part, slot_of
-from playhead.functions.columns import present
+from playhead.functions.columns import ColumnOrName, present
+from playhead.functions.text import network_of
 from playhead.operators.keyed import join_on, stack
 from playhead.runtime import materialize
 from playhead.schemas import MEDIA_KEY
@@ -26,42 +27,39 @@ def attribute_sessions(sessions: DataFrame) -> DataFrame:
     The confidence is the winner's share of the votes, counting one more vote for somebody unseen.
     All three are null where nothing points to anyone.
     """
-    sessions = materialize(sessions.select(*_IDENTITY, "user_name", _network().alias("network")))
-    contexts = _device_contexts()
-    known = sessions.where(present("user_name", "device_name"))
-    unknown = sessions.where(F.isnull("user_name")).drop("user_name")
-
-    on_device = known.select(F.explode(F.array(*contexts)).alias("context"), "user_name")
-    votes = stack([on_device.withColumn("votes", F.lit(1)), _home_votes(known, unknown)])
-    share = F.max("votes") / (F.sum("votes") + 1)
-    winners = (
-        votes.where(present("context"))
+    described = sessions.select(*_IDENTITY, "user_name", network_of("address").alias("network"))
+    described = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+    known = described.where(present("user_name", "device_name"))
+    unknown = described.where(F.isnull("user_name"))
+
+    contexts = F.posexplode(F.array(*_device_contexts(), _home_context())).alias("level", "context")
+    answers = (
+        unknown.select("row", contexts)
+        .where(present("context"))
+        .transform(join_on, _winners(known, unknown), ["context"])
+        .groupBy("row")
+        .agg(F.min(F.struct("level", "likely_user", "confidence")).alias("best"))
+    )
+    evidence = F.lit(list(EVIDENCE))[F.col("best.level")].alias("evidence")
+    return unknown.join(answers, "row", "left").select(*_IDENTITY, "best.likely_user", "best.confidence", evidence)
+
+
+def _winners(known: DataFrame, unknown: DataFrame) -> DataFrame:
+    on_device = known.select(F.explode(F.array(*_device_contexts())).alias("context"), "user_name")
+    return (
+        stack([on_device.withColumn("votes", F.lit(1)), _home_votes(known, unknown)])
+        .where(present("context"))
         .groupBy("context", "user_name")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("context")
         .agg(
             F.min_by("user_name", F.struct(-F.col("votes"), "user_name")).alias("likely_user"),
-            share.alias("confidence"),
+            (F.max("votes") / (F.sum("votes") + 1)).alias("confidence"),
         )
     )
 
-    asked = unknown.select(*_IDENTITY, F.posexplode(F.array(*contexts, _home_context())).alias("level", "context"))
-    evidence = F.lit(list(EVIDENCE))[F.col("level")].alias("evidence")
-    answer = F.when(present("likely_user"), F.struct("level", "likely_user", "confidence", evidence))
-    return (
-        join_on(asked, winners, ["context"], "left")
-        .groupBy(*_IDENTITY)
-        .agg(F.min(answer).alias("best"))
-        .select(*_IDENTITY, "best.likely_user", "best.confidence", "best.evidence")
-    )
-
-
-def _network() -> Column:
-    """An address without its last part, which the devices of one home have in common."""
-    return F.nullif(F.regexp_extract("address", r"^(.*)[.:]", 1), F.lit(""))
-
 
-def _context(kind: str, *parts: Column | str) -> Column:
+def _context(kind: str, *parts: ColumnOrName) -> Column:
     """A digest of the context, or null if a part of it is unknown."""
     return F.when(present(*parts), F.xxhash64(F.lit(kind), *parts))
 

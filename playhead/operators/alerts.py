@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import dawn_of_time
 from playhead.functions.columns import present
+from playhead.functions.text import or_placeholder
 from playhead.operators.cooldown import rate_limit
 from playhead.operators.keyed import stack
 from playhead.operators.timeline import along_timeline, count_before, max_before
@@ -23,6 +24,9 @@ class AlertRules:
 
 DEFAULT_ALERT_RULES = AlertRules()
 
+DEVICE_ADVICE = "Its playback goes unlogged meanwhile. Check its power, its network and its pairing."
+SCRIPT_ADVICE = "Its output is out of date until it has run again."
+
 
 def decided_outcomes(outcomes: DataFrame) -> DataFrame:
     """Each outcome once, without those that say neither success nor failure."""
@@ -146,5 +150,26 @@ def script_alerts(errors: DataFrame) -> DataFrame:
     return errors.distinct().select("*", _subject("Script Error: ", "script_name"))
 
 
+def alert_messages(of_devices: DataFrame, of_scripts: DataFrame) -> DataFrame:
+    """Both kinds of alert as messages with a subject and a body, for a mailer or pager to deliver."""
+    when = F.concat(F.lit("At "), F.col("ts").cast("string"))
+    cause = F.concat(F.lit("Error: "), or_placeholder("error", "none given"))
+    streak = F.concat(F.lit(" the device had failed "), "consecutive_failures", F.lit(" polls in a row."))
+    bodies = (
+        ("device", of_devices, F.concat(when, streak), DEVICE_ADVICE),
+        ("script", of_scripts, F.concat(when, F.lit(" the job stopped.")), SCRIPT_ADVICE),
+    )
+    return stack(
+        rows.select(
+            F.lit(source).alias("source"),
+            "seq",
+            "ts",
+            "subject",
+            F.concat_ws("\n", summary, cause, F.lit(advice)).alias("body"),
+        )
+        for source, rows, summary, advice in bodies
+    )
+
+
 def _subject(prefix: str, name: str) -> Column:
     return F.concat(F.lit(prefix), F.coalesce(name, F.lit("None"))).alias("subject")

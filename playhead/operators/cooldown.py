@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import dawn_of_time, minutes
-from playhead.operators.keyed import join_on, stack, top_per_key
+from playhead.operators.keyed import broadcast_if_small, join_on, stack, top_per_key
 from playhead.runtime import materialize
 
 
@@ -38,7 +38,8 @@ def rate_limit(
         waiting = events.withColumn("allowed_from", dawn_of_time())
     else:
         resume = (F.col("ts") + minutes(cooldown_minutes)).alias("allowed_from")
-        waiting = join_on(events, last_passed.select(*keys, resume), keys, "left").withColumn(
+        cooling = broadcast_if_small(last_passed.select(*keys, resume))
+        waiting = join_on(events, cooling, keys, "left").withColumn(
             "allowed_from", F.coalesce("allowed_from", dawn_of_time())
         )
 
@@ -49,7 +50,7 @@ def rate_limit(
         unfinished = walked.where("stopped").select(*keys, "allowed_from")
         if unfinished.isEmpty():
             return stack(passed)
-        waiting = join_on(events, unfinished, keys)
+        waiting = join_on(events, broadcast_if_small(unfinished), keys)
 
 
 def _walk(waiting: DataFrame, keys: Sequence[str], cooldown_minutes: int, lookahead: int) -> DataFrame:

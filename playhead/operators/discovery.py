@@ -7,7 +7,7 @@ from playhead.functions.clock import minutes
 from playhead.functions.columns import present
 from playhead.functions.text import enum_name, or_placeholder
 from playhead.operators.graphs import connected_components
-from playhead.operators.keyed import join_on
+from playhead.operators.keyed import join_on, stack
 from playhead.operators.timeline import along_timeline, count_before, join_as_of, last_before
 from playhead.runtime import materialize
 
@@ -74,6 +74,35 @@ def with_scanned_model(
     )
 
 
+def polling_coverage(scans: DataFrame, outcomes: DataFrame, valid_hours: int = SCAN_VALID_HOURS) -> DataFrame:
+    """When each named device was last found, polled and heard from, and what that implies.
+
+    The ``status`` is the first that applies of ``never_polled``, ``never_answered``, ``not_polled``
+    (found long after its last poll), ``not_found`` (polled long after it was last found) and ``ok``.
+    """
+    found = _with_known_model(scans).select(F.col("name").alias("device_name"), "scan_ts")
+    polled = outcomes.where(present("ok")).select("device_name", "ts", "ok")
+    validity = minutes(60 * valid_hours)
+    status = (
+        F.when(F.isnull("last_polled"), "never_polled")
+        .when(F.isnull("last_answered"), "never_answered")
+        .when(F.col("last_found") - F.col("last_polled") >= validity, "not_polled")
+        .when(F.col("last_polled") - F.col("last_found") < validity, "ok")
+        .otherwise("not_found")
+    )
+    return (
+        stack([found, polled])
+        .where(present("device_name"))
+        .groupBy("device_name")
+        .agg(
+            F.max("scan_ts").alias("last_found"),
+            F.max("ts").alias("last_polled"),
+            F.max(F.when(F.col("ok"), F.col("ts"))).alias("last_answered"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def address_history(scans: DataFrame) -> DataFrame:
     """Which name and model held each address, as numbered versions with validity periods."""
     located = scans.where(present("address"))

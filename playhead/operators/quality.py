@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, seconds_between
-from playhead.functions.columns import is_true, present
+from playhead.functions.columns import any_of, is_true, present
 from playhead.operators.keyed import stack
 from playhead.operators.pauses import suppress_pauses
 from playhead.operators.samples import active_plays, is_active
@@ -13,8 +13,8 @@ from playhead.operators.timeline import along_timeline, first_after, last_before
 from playhead.runtime import materialize
 
 
-def find_problems(plays: DataFrame) -> DataFrame:
-    """Add ``problems``, the names of the checks that a row fails; empty for a sound row."""
+def unsound_plays(plays: DataFrame) -> DataFrame:
+    """The rows that fail any check, with the names of those checks as ``problems``."""
     compared = along_timeline(plays, _content_columns(plays), ["seq"], {"earlier_copy": max_before("seq")})
     position, duration = F.col("position"), F.col("duration")
     checks = {
@@ -26,7 +26,7 @@ def find_problems(plays: DataFrame) -> DataFrame:
         "repeated": present("earlier_copy"),
     }
     problems = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
-    return compared.select(*plays.columns, problems.alias("problems"))
+    return compared.where(any_of(checks.values())).select(*plays.columns, problems.alias("problems"))
 
 
 def compact_plays(plays: DataFrame) -> DataFrame:
@@ -93,6 +93,12 @@ def cross_feed_duplicates(plays: DataFrame, within_seconds: float = 180) -> Data
     )
 
 
+def without_double_logging(plays: DataFrame, within_seconds: float = 180) -> DataFrame:
+    """The log without the device's copy of samples that an account, which names the user, also took."""
+    copies = cross_feed_duplicates(plays, within_seconds).select(F.col("device_seq").alias("seq"))
+    return plays.join(copies.distinct(), "seq", "left_anti")
+
+
 def _content_columns(plays: DataFrame) -> list[str]:
     return [name for name in plays.columns if name != "seq"]
 

@@ -1,13 +1,11 @@
 """Counts and samples that show what a repair will do, or has done."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.columns import present
+from playhead.functions.columns import any_of, present
 from playhead.functions.numbers import rounded
 from playhead.operators import repairs
 from playhead.operators.keyed import overall
@@ -16,11 +14,10 @@ from playhead.operators.samples import log_order
 
 def legacy_migration_audit(unmigrated: DataFrame) -> DataFrame:
     """How many rows each step of the user migration matches. The counts may overlap."""
-    legacy_model = F.col("device_model").startswith(repairs.LEGACY_MODEL_PREFIX)
     return unmigrated.agg(
         F.count_if(repairs.lacks_account_user()).alias("user_rows"),
         F.count_if(repairs.has_legacy_name()).alias("device_name_rows"),
-        F.count_if(legacy_model).alias("device_model_rows"),
+        F.count_if(repairs.has_legacy_model()).alias("device_model_rows"),
     )
 
 
@@ -46,7 +43,7 @@ def generic_devices_after(
     migrated: DataFrame, names: Sequence[str] = repairs.GENERIC_NAMES
 ) -> DataFrame:
     """Rows whose device name starts with a generic one, per device name and user."""
-    related = reduce(or_, [F.col("device_name").startswith(name) for name in names])
+    related = any_of(F.col("device_name").startswith(name) for name in names)
     return _per_device_and_user(migrated.where(related))
 
 

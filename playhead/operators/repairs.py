@@ -19,7 +19,8 @@ SPEAKER_MODEL = "HomePodMini"
 
 # Before the log had a user column, account rows were named "Spotify (<user>): <device>" and had
 # the model "Spotify-<type>".
-LEGACY_NAME_LIKE = "Spotify (%):%"
+LEGACY_NAME_START = "Spotify ("
+LEGACY_USER_END = "):"
 LEGACY_USER = r"Spotify \(([^)]+)\):"
 LEGACY_MODEL_PREFIX = "Spotify-"
 
@@ -33,7 +34,13 @@ def lacks_account_user() -> Column:
 
 def has_legacy_name() -> Column:
     """True where the device name carries the legacy user prefix, well-formed or not."""
-    return F.col("device_name").like(LEGACY_NAME_LIKE)
+    name = F.col("device_name")
+    return name.startswith(LEGACY_NAME_START) & name.contains(LEGACY_USER_END)
+
+
+def has_legacy_model() -> Column:
+    """True where the device model carries the legacy prefix."""
+    return F.col("device_model").startswith(LEGACY_MODEL_PREFIX)
 
 
 def has_generic_name(names: Sequence[str] = GENERIC_NAMES) -> Column:
@@ -49,18 +56,19 @@ def marks_speaker(name: str) -> Column:
 def extract_legacy_user(plays: DataFrame) -> DataFrame:
     """Fill an account row's missing user from its legacy name; a broken name gives the empty user."""
     legacy_user = F.regexp_extract("device_name", LEGACY_USER, 1)
-    recovered = F.when(lacks_account_user() & has_legacy_name(), legacy_user)
-    return plays.withColumn("user_name", F.coalesce("user_name", recovered))
+    return _update(plays, "user_name", legacy_user, where=lacks_account_user() & has_legacy_name())
 
 
 def strip_device_prefix(plays: DataFrame) -> DataFrame:
     """Remove one well-formed legacy user prefix from the device name."""
-    return plays.withColumn("device_name", F.regexp_replace("device_name", f"^{LEGACY_USER} ", ""))
+    stripped = F.regexp_replace("device_name", f"^{LEGACY_USER} ", "")
+    return _update(plays, "device_name", stripped, where=has_legacy_name())
 
 
 def strip_model_prefix(plays: DataFrame) -> DataFrame:
     """Remove one legacy prefix from the device model."""
-    return plays.withColumn("device_model", F.regexp_replace("device_model", f"^{LEGACY_MODEL_PREFIX}", ""))
+    stripped = F.substr("device_model", F.lit(len(LEGACY_MODEL_PREFIX) + 1))
+    return _update(plays, "device_model", stripped, where=has_legacy_model())
 
 
 def migrate_user_names(plays: DataFrame) -> DataFrame:
@@ -71,9 +79,7 @@ def migrate_user_names(plays: DataFrame) -> DataFrame:
 def qualify_generic_devices(plays: DataFrame, names: Sequence[str] = GENERIC_NAMES) -> DataFrame:
     """Turn ``iPhone`` into ``iPhone (<user>)``, so that different people's phones stay apart."""
     qualified = F.concat("device_name", F.lit(" ("), "user_name", F.lit(")"))
-    return plays.withColumn(
-        "device_name", F.when(has_generic_name(names), qualified).otherwise(F.col("device_name"))
-    )
+    return _update(plays, "device_name", qualified, where=has_generic_name(names))
 
 
 def backfill_device_models(plays: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -89,13 +95,12 @@ def backfill_device_models(plays: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def repair_media_type(plays: DataFrame) -> DataFrame:
     """Settle ``Unknown`` types: music on a speaker or with an artist, else video with a series."""
-    stated = F.col("media_type")
     evident = (
         F.when(marks_speaker("device_model") | present("artist"), "Music")
         .when(present("series_name"), "Video")
-        .otherwise(stated)
+        .otherwise("Unknown")
     )
-    return plays.withColumn("media_type", F.when(stated == "Unknown", evident).otherwise(stated))
+    return _update(plays, "media_type", evident, where=F.col("media_type") == "Unknown")
 
 
 def backfill_models_and_types(plays: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -115,3 +120,7 @@ def repair_history(plays: DataFrame, overrides: DataFrame) -> DataFrame:
         .withColumn("changed", ~F.equal_null("original", repairable))
         .drop("original")
     )
+
+
+def _update(plays: DataFrame, name: str, value: Column, where: Column) -> DataFrame:
+    return plays.withColumn(name, F.when(where, value).otherwise(F.col(name)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playhead.functions.columns import ColumnOrName, column
-from playhead.operators.keyed import join_on, overall, stack
+from playhead.operators.keyed import stack
 from playhead.runtime import materialize, shuffle_partitions
 
 SAMPLES_PER_PARTITION = 64
@@ -182,7 +182,7 @@ def _scan_slices(
     measures: Mapping[str, Measure],
     busy_keys: Sequence[int],
 ) -> DataFrame:
-    one_slice = [*group, "_slice"]
+    one_slice = [group[0], "_slice", *group[1:]]
     summaries, far, near, combined = [], {}, {}, {}
     for name, m in measures.items():
         outside, inside = f"_far_{name}", f"_near_{name}"
@@ -192,7 +192,8 @@ def _scan_slices(
         combined[name] = m.combine(F.col(inside), F.col(outside))
 
     busy = rows.where(F.col("_key").isin(busy_keys))
+    slice_id = F.struct(*one_slice)
+    carried = busy.groupBy(*one_slice).agg(*summaries).withColumns(far).select(slice_id.alias("_id"), *far)
     # One row per slice of a busy key, so MAX_PARTITIONS bounds this broadcast.
-    carried = F.broadcast(busy.groupBy(*one_slice).agg(*summaries).withColumns(far))
-    joined = join_on(rows.withColumns(near), carried, one_slice, "left")
-    return joined.withColumns(combined).drop(*far, *near)
+    joined = rows.withColumns(near).join(F.broadcast(carried), slice_id == F.col("_id"), "left")
+    return joined.withColumns(combined).drop("_id", *far, *near)

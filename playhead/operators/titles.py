@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.columns import present
+from playhead.functions.columns import any_of, present
 from playhead.functions.text import folded
 from playhead.operators.graphs import connected_components
 from playhead.operators.keyed import join_on
@@ -75,6 +75,18 @@ def resolve_title_variants(plays: DataFrame) -> DataFrame:
     )
 
 
+def with_canonical_songs(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """Samples or sessions with each song's ``artist`` and ``title`` replaced by its reported name."""
+    canonical = {name: f"canonical_{name}" for name in ("artist", "title")}
+    renamed = any_of(F.col(name) != F.col(other) for name, other in canonical.items())
+    changes = variants.where((F.col("kind") == "song") & renamed).select(*canonical, *canonical.values())
+    return (
+        join_on(rows, changes, list(canonical), "left")
+        .withColumns({name: F.coalesce(other, name) for name, other in canonical.items()})
+        .select(*rows.columns)
+    )
+
+
 def _sightings(plays: DataFrame) -> DataFrame:
     """Sample counts per spelling, episode and duration, with the spelling's ``work`` key."""
     is_series = present("series_name")

@@ -1,28 +1,35 @@
 """When, how long and on how many devices media is played."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, minutes, seconds_between, slot_of, slot_start, week_of
 from playhead.functions.columns import present
 from playhead.functions.numbers import watched_hours
+from playhead.functions.text import network_of
 from playhead.operators.runs import session_runs
+from playhead.operators.sessions import SessionRules, sessionize
 
 # A sample stands for the time until the next poll.
 POLL_MINUTES = 3
 
 
+def hours_by_home(plays: DataFrame) -> DataFrame:
+    """Sessions, hours and devices per home network, from the samples that have an address.
+
+    Sessions are cut within each network, so that a name that many homes use no longer merges them.
+    """
+    located = plays.withColumn("network", network_of("address")).where(present("network"))
+    return sessionize(located, SessionRules(scope=("network",))).groupBy("network").agg(*_totals())
+
+
 def user_weekly_usage(sessions: DataFrame) -> DataFrame:
     """Each user's sessions, hours and devices per week, next to the hours of the week before."""
     week_before = Window.partitionBy("user_name").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     return (
         sessions.where(present("user_name"))
         .groupBy("user_name", week_of("session_start").alias("week"))
-        .agg(
-            F.count("*").alias("num_sessions"),
-            watched_hours().alias("total_hours"),
-            F.count_distinct("device_name").alias("num_devices"),
-        )
+        .agg(*_totals())
         .withColumn("prev_week_hours", F.coalesce(F.max("total_hours").over(week_before), F.lit(0.0)))
     )
 
@@ -147,6 +154,14 @@ def rolling_active_devices(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("num_sessions"),
+        watched_hours().alias("total_hours"),
+        F.count_distinct("device_name").alias("num_devices"),
+    ]
+
+
 def _concurrency_changes(sessions: DataFrame, poll_minutes: int) -> DataFrame:
     """The net ``change`` at each instant. Every day starts from zero: sessions reopen at midnight."""
     closes = F.col("session_end") + minutes(poll_minutes)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playhead.operators import listening, series_overlap, taste_overlap, titles, viewing
+from playhead.operators import listening, reports, series_overlap, taste_overlap, titles, viewing
 from playhead.operators.repairs import qualify_generic_devices
 from playhead.plans._inputs import landed_sessions
 from playhead.sources.landed import read_landed
@@ -57,3 +57,9 @@ def similar_listeners(spark: SparkSession, data_dir: str, min_jaccard: float = 0
 def resolve_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the spellings and editions of each song or series to one name, for reports to join."""
     return titles.resolve_title_variants(read_landed(spark, data_dir, "plays"))
+
+
+def top_songs_across_editions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """List the songs with the most sessions, counting all spellings and editions as one song."""
+    variants = resolve_title_variants(spark, data_dir)
+    return reports.top_songs(titles.with_canonical_songs(landed_sessions(spark, data_dir), variants), limit)

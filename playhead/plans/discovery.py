@@ -37,6 +37,11 @@ def plays_with_scanned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.with_scanned_model(plays, _scans(spark, data_dir))
 
 
+def polling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every device the scans find is polled, and that every polled one is still found."""
+    return discovery.polling_coverage(_scans(spark, data_dir), read_landed(spark, data_dir, "poll_outcomes"))
+
+
 def address_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store which device held each network address and when, and return that history."""
     history = discovery.address_history(_scans(spark, data_dir))

@@ -30,6 +30,12 @@ def script_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return outbox.read()
 
 
+def alert_messages(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_ALERT_RULES) -> DataFrame:
+    """Word every device and job alert as a message that is ready to deliver."""
+    of_devices = alerts.device_alerts(alerts.trouble_log(_outcomes(spark, data_dir), rules=rules))
+    return alerts.alert_messages(of_devices, alerts.script_alerts(read_landed(spark, data_dir, "script_errors")))
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every poll outcome its device's count of consecutive failures."""
     outcomes = _outcomes(spark, data_dir).drop("error")

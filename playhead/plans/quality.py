@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.operators import quality
+from playhead.operators.sessions import compare_sessions, sessionize
 from playhead.schemas import PLAY_COLUMNS
 from playhead.sources.landed import read_landed
 from playhead.sources.play_log import PlayLog
@@ -17,8 +18,7 @@ def validate_play_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Split the log into ``clean_plays`` and ``quarantined_plays``, and list every problem found."""
     warehouse = Warehouse(spark, work_dir)
     plays = read_landed(spark, data_dir, "plays")
-    unsound = quality.find_problems(plays).where(F.size("problems") > 0)
-    quarantined = warehouse.save("quarantined_plays", unsound)
+    quarantined = warehouse.save("quarantined_plays", quality.unsound_plays(plays))
     adds_up = partial(expect_row_count, plays.count() - quarantined.count())
     warehouse.table("clean_plays").replace(plays.join(quarantined, "seq", "left_anti"), check=adds_up)
     return quarantined.select("seq", F.explode("problems").alias("problem"), "ts", "device_name")
@@ -39,3 +39,9 @@ def late_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_feed_duplicates(spark: SparkSession, data_dir: str, within_seconds: float = 180) -> DataFrame:
     """Find playback that both the account collector and the speaker's own collector logged."""
     return quality.cross_feed_duplicates(read_landed(spark, data_dir, "plays"), within_seconds)
+
+
+def double_logging_impact(spark: SparkSession, data_dir: str, within_seconds: float = 180) -> DataFrame:
+    """Show how far playback logged by both collectors inflates sessions and hours per media type."""
+    plays = read_landed(spark, data_dir, "plays")
+    return compare_sessions(sessionize(plays), sessionize(quality.without_double_logging(plays, within_seconds)))

@@ -14,6 +14,11 @@ def user_weekly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.user_weekly_usage(sessionize(repaired_history(spark, data_dir)))
 
 
+def hours_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the use of each home network, keeping equally named devices of different homes apart."""
+    return usage.hours_by_home(read_landed(spark, data_dir, "plays"))
+
+
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sessions, hours and devices by month, app and media type, with all subtotals."""
     return usage.usage_cube(landed_sessions(spark, data_dir))

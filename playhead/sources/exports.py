@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import overall
-from playhead.schemas import SESSIONS
+from playhead.schemas import MEDIA_KEY, SESSIONS
 from playhead.sources.tables import Table
 
 # RFC 4180 quoting with full precision. Spark's defaults would trim spaces and cut microseconds.
@@ -28,7 +28,7 @@ def export_csv(sessions: DataFrame, path: str) -> None:
     Null is an empty field and empty text is ``""``.
     """
     table = Table(sessions.sparkSession, path, file_format="csv", options=CSV_DIALECT)
-    table.replace(sessions.select(*SESSIONS.names).orderBy(F.desc("session_start"), "device_name"))
+    table.replace(sessions.select(*SESSIONS.names).orderBy(F.desc("session_start"), *MEDIA_KEY))
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:

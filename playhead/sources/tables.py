@@ -76,6 +76,12 @@ class Table:
         """The folders that hold the current rows, for readers outside this library."""
         return [self._root / name for name in self._manifest.folders]
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders of earlier versions and stopped runs, for a retention policy to expire."""
+        live = {name.split("/")[1] for name in self._manifest.folders}
+        settled = [name for name in self._root.names_in("data") if name < f"{self.version + 1:08d}"]
+        return [self._root / f"data/{name}" for name in settled if name not in live]
+
     def has(self, load: Marks | None) -> bool:
         """Whether the table has reached every mark of ``load``."""
         return bool(load) and all(n in self.marks and self.marks[n] >= v for n, v in load.items())

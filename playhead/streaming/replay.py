@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import stack
@@ -46,21 +46,24 @@ def replay(
 
 
 def _stage(root: Folder, tables: Mapping[str, DataFrame], cut_by: str, batches: int) -> None:
-    """Write each table's batches under ``waiting``, all cut at the same quantiles."""
-    values = stack(rows.select(cut_by) for rows in tables.values())
-    quantiles = F.percentile_approx(cut_by, [(i + 1) / batches for i in range(batches)])
-    cuts = values.agg(quantiles.cast("array<string>")).first()[0] or []
-    kind = values.schema[cut_by].dataType
-    batch = sum(((F.col(cut_by) > F.lit(cut).cast(kind)).cast("int") for cut in cuts[:-1]), F.lit(0))
+    """Write each table's batches under ``waiting``. Times compare across tables; ``seq`` does not."""
+    everything = stack(rows.select(cut_by) for rows in tables.values())
+    shared = None if cut_by == "seq" else _batch_number(everything, cut_by, batches)
     draft = f"draft-{uuid.uuid4().hex}"
 
-    def write(name: str) -> None:
-        if cuts:
-            batched = tables[name].withColumn("batch", batch)
-            batched.write.partitionBy("batch").parquet(root / f"{draft}/{name}")
-        else:
-            # Without rows, one empty file still makes the job create its tables.
-            tables[name].write.parquet(root / f"{draft}/{name}/batch=0")
+    def write(name: str, rows: DataFrame) -> None:
+        number = _batch_number(rows, cut_by, batches) if shared is None else shared
+        rows.withColumn("batch", number).write.partitionBy("batch").parquet(root / f"{draft}/{name}")
+        if not root.has(f"{draft}/{name}/batch=0"):
+            # Even without rows, an empty file makes the job create its tables.
+            rows.limit(0).write.parquet(root / f"{draft}/{name}/batch=0")
 
-    concurrently(values.sparkSession, *[partial(write, name) for name in tables])
+    concurrently(everything.sparkSession, *[partial(write, *table) for table in tables.items()])
     root.move(draft, "waiting")
+
+
+def _batch_number(rows: DataFrame, cut_by: str, batches: int) -> Column:
+    quantiles = F.percentile_approx(cut_by, [(i + 1) / batches for i in range(batches)], accuracy=100)
+    cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    passed = [F.col(cut_by) > F.lit(cut).cast(rows.schema[cut_by].dataType) for cut in cuts[:-1]]
+    return sum((condition.cast("int") for condition in passed), F.lit(0))

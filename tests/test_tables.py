@@ -24,7 +24,9 @@ def test_a_failed_write_leaves_the_previous_version(spark, warehouse):
         warehouse.table("t").replace(spark.range(5), check=partial(expect_row_count, 2))
     assert ids(warehouse.table("t")) == [0, 1]
     warehouse.save("t", spark.range(7, 8))
-    assert ids(warehouse.table("t")) == [7]
+    table = warehouse.table("t")
+    assert ids(table) == [7]
+    assert len(table.superseded_folders()) == 4 and not set(table.superseded_folders()) & set(table.folders)
 
 
 def test_a_load_is_taken_in_once(spark, warehouse):

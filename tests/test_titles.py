@@ -1,5 +1,6 @@
 from playhead.operators.titles import resolve_title_variants
-from tests.builders import frame, play
+from playhead.plans.audience import top_songs_across_editions
+from tests.builders import frame, land, play
 from tests.comparison import rows_of
 
 # Made-up songs as (artist, title, duration), and the title that each should be reported under.
@@ -38,3 +39,10 @@ def test_series_are_resolved_apart_from_songs(spark):
     plays.append(play(0, artist="Pia", title="SALT & STONE"))
     resolved = rows_of(resolve_title_variants(frame(spark, plays)), "kind", "canonical_title", "num_variants")
     assert sorted(resolved) == [("series", "Salt & Stone", 4)] * 4 + [("song", "SALT & STONE", 1)]
+
+
+def test_editions_count_as_one_song_in_the_chart(spark, tmp_path):
+    titles = ["Tide", "tide", "Tide (Live)", "Ember", "Ember", None]
+    plays = [play(60 * hour, artist="Pia", title=title) for hour, title in enumerate(titles)]
+    chart = top_songs_across_editions(spark, land(tmp_path, plays=plays))
+    assert rows_of(chart, "title", "play_count") == [("Tide", 3), ("Ember", 2), (None, 1)]
