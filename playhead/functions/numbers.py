@@ -22,3 +22,12 @@ def watched_hours() -> Column:
 def watched_minutes() -> Column:
     """Aggregate: the sessions' total watch time in minutes."""
     return F.sum("watch_time_seconds") / 60
+
+
+def rounded_watch_time(unit_seconds: int, digits: int) -> Column:
+    """Aggregate: the sessions' total watch time in a unit, rounded for a report.
+
+    The total is first settled to the microsecond. Otherwise one that lies on a half would go up or
+    down with the order in which tasks happened to add it.
+    """
+    return rounded(rounded(F.sum("watch_time_seconds"), 6) / unit_seconds, digits)

@@ -3,6 +3,8 @@
 Sessions with a user vote for that user in each of several *contexts*, from the narrowest to the
 widest. A session without a user takes the winner of the narrowest context that has any votes. Each
 context is reduced to its winner before the join, so sessions are never paired with candidates.
+
+A session with a legacy device name needs no vote, since the name says whose it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from playhead.functions.clock import day_part, slot_of
 from playhead.functions.columns import ColumnOrName, present
 from playhead.functions.text import network_of
 from playhead.operators.keyed import join_on, stack
+from playhead.operators.repairs import extract_legacy_user, strip_device_prefix
 from playhead.runtime import materialize
 from playhead.schemas import MEDIA_KEY
 
@@ -27,8 +30,21 @@ def attribute_sessions(sessions: DataFrame) -> DataFrame:
     The confidence is the winner's share of the votes, counting one more vote for somebody unseen.
     All three are null where nothing points to anyone.
     """
-    described = sessions.select(*_IDENTITY, "user_name", network_of("address").alias("network"))
-    described = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+    as_given = F.when(F.isnull("user_name"), F.struct(*_IDENTITY))
+    migrated = strip_device_prefix(extract_legacy_user(sessions.withColumn("uncredited", as_given)))
+    described = materialize(
+        migrated.select(
+            F.monotonically_increasing_id().alias("row"),
+            network_of("address").alias("network"),
+            # A broken legacy name yields the empty user, which points to nobody.
+            F.nullif("user_name", F.lit("")).alias("user_name"),
+            "uncredited",
+            "device_name",
+            "title",
+            "artist",
+            "session_start",
+        )
+    )
     known = described.where(present("user_name", "device_name"))
     unknown = described.where(F.isnull("user_name"))
 
@@ -40,8 +56,17 @@ def attribute_sessions(sessions: DataFrame) -> DataFrame:
         .groupBy("row")
         .agg(F.min(F.struct("level", "likely_user", "confidence")).alias("best"))
     )
-    evidence = F.lit(list(EVIDENCE))[F.col("best.level")].alias("evidence")
-    return unknown.join(answers, "row", "left").select(*_IDENTITY, "best.likely_user", "best.confidence", evidence)
+    named = present("user_name")
+    return (
+        described.where(present("uncredited"))
+        .join(answers, "row", "left")
+        .select(
+            "uncredited.*",
+            F.coalesce("user_name", "best.likely_user").alias("likely_user"),
+            F.when(named, 1.0).otherwise(F.col("best.confidence")).alias("confidence"),
+            F.when(named, "legacy_name").otherwise(F.get(F.lit(list(EVIDENCE)), "best.level")).alias("evidence"),
+        )
+    )
 
 
 def _winners(known: DataFrame, unknown: DataFrame) -> DataFrame:

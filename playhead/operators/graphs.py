@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.operators.keyed import join_on, overall, stack
+from playhead.operators.keyed import join_on, overall
 from playhead.runtime import materialize, shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 9

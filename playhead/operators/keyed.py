@@ -33,7 +33,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
     """Inner join that spreads every key over ``salts`` tasks by repeating ``right``.
 
     It is for joins that multiply small inputs, where adaptive execution sees no skew in the bytes.

@@ -37,22 +37,21 @@ ACCOUNT_RULE = PauseRule(keys=("device_name", "user_name"), compared=("title", "
 _IRRELEVANT = ("address", "device_model", "position", "duration")
 
 
-def drop_repeated_pauses(
-    plays: DataFrame, rule: PauseRule, only: Column | None = None, like: DataFrame | None = None
-) -> DataFrame:
-    """Drop each pause that follows a pause on the same media. Rows with a null key all stay.
+def suppress_device_pauses(plays: DataFrame, only: Column | None = None) -> DataFrame:
+    """Per device, drop each pause that follows a pause on the same programme in the same app.
 
-    With ``only``, other rows are still compared against but never dropped. ``like`` is passed on
-    to :func:`along_timeline`.
+    With ``only``, other rows are still compared against but never dropped.
     """
-    showing = F.struct("state", *rule.compared)
-    repeated = (F.col("state") == "Paused") & present(*rule.keys) & F.equal_null("previous", showing)
-    if only is not None:
-        repeated &= only
-    compared = along_timeline(
-        plays, rule.keys, log_order(plays), {"previous": last_before(showing)}, like=like
-    )
-    return compared.where(~is_true(repeated)).drop("previous")
+    return _drop_repeats(plays, DEVICE_RULE, only)
+
+
+def suppress_account_pauses(plays: DataFrame, only: Column | None = None) -> DataFrame:
+    """Per device and user, drop each pause that follows a pause on the same track.
+
+    With ``only``, other rows are still compared against but never dropped.
+    """
+    of_users = _drop_repeats(plays.where(present("user_name")), ACCOUNT_RULE, only)
+    return of_users.unionByName(plays.where(F.isnull("user_name")))
 
 
 def suppress_pauses(plays: DataFrame, account: Column | None = None, device: Column | None = None) -> DataFrame:
@@ -61,13 +60,8 @@ def suppress_pauses(plays: DataFrame, account: Column | None = None, device: Col
     The order matters: a device pause is compared with the last kept row of its device, which may
     be an account row, while an account pause only ever sees rows of its own user.
     """
-    kept = plays
-    if account is not None:
-        of_users = drop_repeated_pauses(plays.where(present("user_name")), ACCOUNT_RULE, account)
-        kept = of_users.unionByName(plays.where(F.isnull("user_name")))
-    if device is not None:
-        kept = drop_repeated_pauses(kept, DEVICE_RULE, device, like=plays)
-    return kept
+    kept = plays if account is None else suppress_account_pauses(plays, account)
+    return kept if device is None else _drop_repeats(kept, DEVICE_RULE, device, like=plays)
 
 
 def merge_sources(
@@ -89,3 +83,15 @@ def pause_history(stored: DataFrame, since: datetime | None = None) -> DataFrame
     order = log_order(named)
     recent = [] if since is None else [F.when(F.col("ts") >= local_time(since), F.struct(*order))]
     return last_per_key(named, [*ACCOUNT_RULE.keys, *recent], order)
+
+
+def _drop_repeats(plays: DataFrame, rule: PauseRule, only: Column | None, like: DataFrame | None = None) -> DataFrame:
+    """Rows with a null key have no previous row to repeat, so they all stay."""
+    # Only a pause can be repeated, so other rows pass on nothing but the fact that they are there.
+    paused_on = F.when(F.col("state") == "Paused", F.struct(*rule.compared))
+    previous = last_before(F.struct(paused_on.alias("paused_on")))
+    repeated = present(*rule.keys) & (F.col("previous.paused_on") == paused_on)
+    if only is not None:
+        repeated &= only
+    compared = along_timeline(plays, rule.keys, log_order(plays), {"previous": previous}, like=like)
+    return compared.where(~is_true(repeated)).drop("previous")

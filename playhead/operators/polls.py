@@ -1,7 +1,7 @@
 """Landed device snapshots and account replies, flattened into play-log rows.
 
-The feeds are delivered at least once and copies are equal in every column. They are removed after
-flattening, when the rows are smallest, and already on the map side.
+The feeds are delivered at least once. Copies are equal in every column, so ``distinct`` removes
+them, already on the map side and before any payload is parsed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +62,7 @@ def parse_device_polls(polls: DataFrame) -> DataFrame:
 def parse_account_polls(polls: DataFrame) -> DataFrame:
     """One log row per account reply that names an item; other replies give none."""
     usable = _classified(polls).where(F.col("payload_class") == "usable")
-    return _flatten_replies(usable).drop("payload").distinct()
+    return _flatten_replies(usable).drop("payload")
 
 
 def infer_media_type(plays: DataFrame) -> DataFrame:
@@ -84,13 +84,13 @@ def normalize_feeds(
     """
     from_devices = from_accounts = None
     if device_polls is not None:
-        plays = infer_media_type(active_plays(flatten_snapshots(device_polls)))
+        plays = infer_media_type(active_plays(parse_device_polls(device_polls)))
         from_devices = plays.withColumns({"source": F.lit("device"), "payload": F.lit(None).cast("string")})
     if account_polls is not None:
         replies = _classified(account_polls).where(F.col("payload_class") != "idle")
         plays = qualify_generic_devices(_flatten_replies(replies))
         from_accounts = plays.withColumn("source", F.lit("account"))
-    return evolve_plays(stack([from_devices, from_accounts])).distinct()
+    return evolve_plays(stack([from_devices, from_accounts]))
 
 
 def offered_plays(normalized: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def classify_payloads(polls: DataFrame) -> DataFrame:
 
     A poll is usable if it names an item, and idle if it is blank, null or any other JSON object.
     """
-    return _classified(polls).drop("reply").distinct()
+    return _classified(polls).drop("reply")
 
 
 def payload_audit(classified: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def payload_audit(classified: DataFrame) -> DataFrame:
 
 
 def _classified(polls: DataFrame) -> DataFrame:
-    """Add the parsed ``reply`` and the ``payload_class``, and clear the payload unless malformed."""
+    """Each poll once with its parsed ``reply`` and class; the payload is cleared unless malformed."""
     # Spark's parser ignores whatever follows the first JSON value, and returns what it has read of
     # a cut-off one. Inside a frame, a payload is well-formed only if the frame's end is reached.
     framed = F.concat(F.lit('{"replies": ['), "payload", F.lit('], "complete": true}'))
@@ -129,7 +129,8 @@ def _classified(polls: DataFrame) -> DataFrame:
         F.when(is_object & _names_item(), "usable").when(is_object | is_blank, "idle").otherwise("malformed")
     )
     return (
-        polls.withColumn("frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        polls.distinct()
+        .withColumn("frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
         .withColumn("reply", F.get("frame.replies", 0))
         .withColumn("payload_class", _once(verdict))
         .withColumn("payload", F.when(F.col("payload_class") == "malformed", F.col("payload")))

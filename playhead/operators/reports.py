@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of
 from playhead.functions.columns import present
-from playhead.functions.numbers import rounded, watched_hours, watched_minutes
+from playhead.functions.numbers import rounded, rounded_watch_time
 from playhead.schemas import MEDIA_KEY
 
 
@@ -74,7 +74,7 @@ def top_songs(sessions: DataFrame, limit: int = 10) -> DataFrame:
     return (
         music_sessions(sessions)
         .groupBy("artist", "title")
-        .agg(F.count("*").alias("play_count"), rounded(watched_minutes(), 1).alias("total_minutes"))
+        .agg(F.count("*").alias("play_count"), rounded_watch_time(60, 1).alias("total_minutes"))
         .orderBy(F.desc("play_count"), "artist", F.asc_nulls_last("title"))
         .limit(limit)
     )
@@ -97,7 +97,7 @@ def daily_usage(sessions: DataFrame, days: int = 7, as_of: date | None = None) -
 
 
 def _total_hours() -> Column:
-    return rounded(watched_hours(), 2).alias("total_hours")
+    return rounded_watch_time(3600, 2).alias("total_hours")
 
 
 def _hours_by(sessions: DataFrame, key: str) -> DataFrame:

@@ -1,96 +1,125 @@
 """Exact nearest series by the overlap of their audiences.
 
-Most devices watch a few series, and those are paired up directly. A *broad* device, such as a name
-that thousands of homes share, has watched much of the catalogue and would pair everything with
-everything. Series are therefore grouped into *circles* by the exact set of broad devices that
-watched them. Through broad devices alone all members of a circle overlap equally with any other
-series, so only the members with the smallest audiences can reach a top list that way.
+An *ordinary* device watches a bounded number of series, which are counted against each other
+directly. A *broad* device, such as a name that thousands of homes share, has watched much of the
+catalogue and would pair everything with everything. Its series are never paired up. Instead:
+
+- The ordinary devices give each series a floor that its top list is sure to reach. Broad devices
+  are looked up only for the pairs that they could lift to that floor.
+- Only a series with a small audience can reach its floor through broad devices alone. For those,
+  series are grouped into *circles* by the exact set of broad devices that watched them. All
+  members of a circle overlap equally that way, so just its smallest few are candidates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.columns import present
 from playhead.operators.keyed import join_on, salted_join, stack, top_per_key
 from playhead.runtime import materialize
 
+_PAIR = ("series", "related_series", "audience", "related_audience")
 
-def related_series(sessions: DataFrame, limit: int = 5, broad_above: int = 48) -> DataFrame:
+
+def related_series(sessions: DataFrame, limit: int = 5, broad_above: int = 100) -> DataFrame:
     """For each series, the ``limit`` others with the greatest Jaccard overlap of devices.
 
     A device is broad if it has watched more than ``broad_above`` series. That only divides the
     work; the result does not depend on it.
     """
-    views = sessions.where(present("device_name", "series_name"))
-    views = materialize(views.select("device_name", "series_name").distinct())
-    broad_devices = views.groupBy("device_name").count().where(F.col("count") > broad_above)
-    broad_devices = broad_devices.select("device_name", F.col("device_name").alias("broad_device"))
-    views = join_on(views, broad_devices, ["device_name"], "left")
-    series = materialize(_with_circles(views))
-
-    circle_overlaps = materialize(_circle_overlaps(views, series))
-    direct = (
-        _direct_pairs(views)
-        .transform(join_on, series, ["series_name"])
-        .transform(join_on, _as_related(series), ["related_series"])
-        .transform(join_on, circle_overlaps, ["circle", "related_circle"], "left")
-    )
-    through_broad = join_on(series, _best_of_circles(series, circle_overlaps, limit + 1), ["circle"])
-
-    shared = F.col("shared_devices")
+    views = _views(sessions, broad_above)
+    catalogue = materialize(_catalogue(views))
+    broad_views = views.where("is_broad").select("device", "series")
+
+    direct = materialize(_ordinary_pairs(views.where("NOT is_broad"), catalogue))
+    certain = direct.select("series", _jaccard(F.col("ordinary")).alias("floor"))
+    floors = top_per_key(certain, ["series"], [F.desc("floor")], limit).where(F.col("rank") == limit)
+
+    def reaching_floor(rows: DataFrame, best_case: Column) -> DataFrame:
+        return join_on(rows, floors, ["series"], "left").where(best_case >= F.zeroifnull("floor"))
+
+    contenders = reaching_floor(direct, _jaccard(F.col("ordinary") + F.least("num_broad", "related_num_broad")))
+    unsettled = reaching_floor(catalogue, F.col("num_broad") / F.col("audience")).select(*catalogue.columns)
+    evidence = [
+        contenders.select(*_PAIR, "ordinary"),
+        _shared_broad_devices(contenders, broad_views),
+        _pairs_through_circles(unsettled, catalogue, broad_views, limit + 1),
+    ]
     scored = (
-        stack([direct, through_broad])
-        .where(F.col("series_name") != F.col("related_series"))
-        .groupBy("series_name", "related_series", "audience", "related_audience")
-        .agg(F.max(F.zeroifnull("ordinary") + F.zeroifnull("broad")).alias("shared_devices"))
-        .withColumn("jaccard", shared / (F.col("audience") + F.col("related_audience") - shared))
+        stack(evidence)
+        .groupBy(*_PAIR)
+        .agg((F.zeroifnull(F.max("ordinary")) + F.zeroifnull(F.max("broad"))).alias("shared_devices"))
+        .withColumn("jaccard", _jaccard(F.col("shared_devices")))
     )
-    ranked = top_per_key(scored, ["series_name"], [F.desc("jaccard"), "related_series"], limit)
-    return ranked.select("series_name", "rank", "related_series", "shared_devices", "jaccard")
+    ranked = top_per_key(scored, ["series"], [F.desc("jaccard"), "related_series"], limit)
+    return ranked.select(F.col("series").alias("series_name"), "rank", "related_series", "shared_devices", "jaccard")
 
 
-def _with_circles(views: DataFrame) -> DataFrame:
-    """Each series' audience size and circle: a 128-bit digest of its broad devices, if any."""
-    digest = [
-        F.bit_xor(F.when(present("broad_device"), F.xxhash64(F.lit(half), "broad_device")))
-        for half in range(2)
-    ]
-    return views.groupBy("series_name").agg(
-        F.count("*").alias("audience"), F.concat_ws(":", *digest).alias("circle")
-    )
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("audience") + F.col("related_audience") - shared)
+
 
+def _as_related(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"related_{name}" for name in rows.columns])
 
-def _as_related(series: DataFrame) -> DataFrame:
-    return series.toDF("related_series", "related_audience", "related_circle")
 
+def _views(sessions: DataFrame, broad_above: int) -> DataFrame:
+    """Each ``device`` and ``series`` once, and whether the device ``is_broad``."""
+    named = sessions.where(present("device_name", "series_name"))
+    views = materialize(named.select("device_name", "series_name").toDF("device", "series").distinct())
+    broad = views.groupBy("device").count().where(F.col("count") > broad_above)
+    return join_on(views, broad, ["device"], "left").select(*views.columns, present("count").alias("is_broad"))
 
-def _direct_pairs(views: DataFrame) -> DataFrame:
-    """How many ordinary devices two series share. Each list is at most ``broad_above`` long."""
+
+def _catalogue(views: DataFrame) -> DataFrame:
+    """Each series' audience, its number of broad devices, and its circle: a 128-bit digest of them."""
+    digest = [F.bit_xor(F.when(F.col("is_broad"), F.xxhash64(F.lit(half), "device"))) for half in range(2)]
+    return views.groupBy("series").agg(
+        F.count("*").alias("audience"),
+        F.count_if("is_broad").alias("num_broad"),
+        F.concat_ws(":", *digest).alias("circle"),
+    )
+
+
+def _ordinary_pairs(ordinary_views: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How many ``ordinary`` devices two series share. No list is longer than ``broad_above``."""
     return (
-        views.where(F.isnull("broad_device"))
-        .groupBy("device_name")
-        .agg(F.collect_list("series_name").alias("watched"))
-        .select(F.explode("watched").alias("series_name"), "watched")
-        .select("series_name", F.explode("watched").alias("related_series"))
-        .groupBy("series_name", "related_series")
+        ordinary_views.groupBy("device")
+        .agg(F.collect_list("series").alias("watched"))
+        .select(F.explode("watched").alias("series"), "watched")
+        .select("series", F.explode("watched").alias("related_series"))
+        .where("series <> related_series")
+        .groupBy("series", "related_series")
         .agg(F.count("*").alias("ordinary"))
+        .transform(join_on, catalogue, ["series"])
+        .transform(join_on, _as_related(catalogue), ["related_series"])
     )
 
 
-def _circle_overlaps(views: DataFrame, series: DataFrame) -> DataFrame:
-    """How many broad devices two circles share."""
-    members = join_on(views.where(present("broad_device")), series, ["series_name"])
-    members = members.select("broad_device", "circle").distinct()
+def _shared_broad_devices(pairs: DataFrame, broad_views: DataFrame) -> DataFrame:
     return (
-        salted_join(members, members.toDF("broad_device", "related_circle"), ["broad_device"])
-        .groupBy("circle", "related_circle")
+        join_on(pairs, broad_views, ["series"])
+        .transform(join_on, broad_views.toDF("device", "related_series"), ["device", "related_series"])
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("broad"))
     )
 
 
-def _best_of_circles(series: DataFrame, circle_overlaps: DataFrame, count: int) -> DataFrame:
-    """For each circle and size of overlap, the ``count`` related series with the least audience."""
+def _pairs_through_circles(
+    unsettled: DataFrame, catalogue: DataFrame, broad_views: DataFrame, count: int
+) -> DataFrame:
+    """For each unsettled series and size of broad overlap, the ``count`` smallest series with it."""
+
+    def devices_of_circles(series: DataFrame) -> DataFrame:
+        return join_on(broad_views, series, ["series"]).select("device", "circle").distinct()
+
+    anywhere = devices_of_circles(catalogue).toDF("device", "related_circle")
+    overlaps = (
+        salted_join(anywhere, devices_of_circles(unsettled), ["device"])
+        .groupBy("circle", "related_circle")
+        .agg(F.count("*").alias("broad"))
+    )
     smallest_first = ["related_audience", "related_series"]
-    leaders = top_per_key(_as_related(series), ["related_circle"], smallest_first, count)
-    reachable = join_on(circle_overlaps, leaders.drop("rank"), ["related_circle"])
-    return top_per_key(reachable, ["circle", "broad"], smallest_first, count).drop("rank")
+    leaders = top_per_key(_as_related(catalogue), ["related_circle"], smallest_first, count)
+    best = top_per_key(join_on(overlaps, leaders, ["related_circle"]), ["circle", "broad"], smallest_first, count)
+    return join_on(unsettled, best, ["circle"]).where("series <> related_series").select(*_PAIR, "broad")

@@ -25,7 +25,11 @@ MAX_PARTITIONS = 4096
 
 @dataclass(frozen=True)
 class Measure:
-    """An associative summary of the rows on one side of the current row."""
+    """An associative summary of ``value`` over the rows on one side of the current row.
+
+    ``fold`` computes it over an ordered window frame, ``summarize`` over a whole slice given each
+    row's place, and ``combine`` joins the part from the row's own slice with the part from beyond.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -86,23 +90,23 @@ def along_timeline(
     Null keys form a group; the order columns must not be null. A pass may use the columns of the
     passes before it, and all passes share one shuffle. Calling this runs the sampling job, on
     ``like`` if given: a DataFrame with similar keys and order that is cheaper to compute.
+
+    >>> along_timeline(plays, ["device_name"], ["ts", "seq"], {"last_title": last_before("title")})
     """
-    place = {"_key": F.xxhash64(F.lit(0), *keys)}
+    # Without keys all rows share one hash. Were it a literal, joins on it would become nested loops.
+    place = {"_key": F.xxhash64(*keys or [F.isnull(order[0])])}
     place |= {f"_order{i}": column(part) for i, part in enumerate(order)}
     cuts = _cut_points((rows if like is None else like).withColumns(place).select(*place))
     num_cuts = dict(cuts.select("_key", F.size("_cuts")).collect())
-    busy_keys = sorted(num_cuts)
 
-    scanned = rows.withColumns(place)
-    group = ["_key", *keys]
-    within = list(place)[1:]
-    if busy_keys:
+    scanned, within = rows.withColumns(place), list(place)[1:]
+    if num_cuts:
         scanned = _with_slice(scanned, within, cuts, max(num_cuts.values()))
-    for measures in passes:
-        if busy_keys:
-            scanned = _scan_slices(scanned, group, within, measures, busy_keys)
-        else:
-            scanned = _scan_whole_keys(scanned, group, within, measures)
+        for measures in passes:
+            scanned = _scan_slices(scanned, keys, within, measures, busy_keys=sorted(num_cuts))
+    else:
+        for measures in passes:
+            scanned = _scan_whole_keys(scanned, keys, within, measures)
     return scanned.drop("_slice", *place)
 
 
@@ -165,11 +169,12 @@ def _side(partition: Sequence[str], order: Sequence[str], ahead: bool) -> Window
 
 
 def _scan_whole_keys(
-    rows: DataFrame, group: Sequence[str], within: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
+    one_key = ["_key", *keys]
     return rows.withColumns(
         {
-            name: m.combine(m.fold(m.value).over(_side(group, within, m.ahead)), F.lit(None))
+            name: m.combine(m.fold(m.value).over(_side(one_key, within, m.ahead)), F.lit(None))
             for name, m in measures.items()
         }
     )
@@ -177,17 +182,17 @@ def _scan_whole_keys(
 
 def _scan_slices(
     rows: DataFrame,
-    group: Sequence[str],
+    keys: Sequence[str],
     within: Sequence[str],
     measures: Mapping[str, Measure],
     busy_keys: Sequence[int],
 ) -> DataFrame:
-    one_slice = [group[0], "_slice", *group[1:]]
+    one_key, one_slice = ["_key", *keys], ["_key", "_slice", *keys]
     summaries, far, near, combined = [], {}, {}, {}
     for name, m in measures.items():
         outside, inside = f"_far_{name}", f"_near_{name}"
         summaries.append(m.summarize(m.value, F.struct(*within)).alias(outside))
-        far[outside] = m.fold(F.col(outside)).over(_side(group, ["_slice"], m.ahead))
+        far[outside] = m.fold(F.col(outside)).over(_side(one_key, ["_slice"], m.ahead))
         near[inside] = m.fold(m.value).over(_side(one_slice, within, m.ahead))
         combined[name] = m.combine(F.col(inside), F.col(outside))
 

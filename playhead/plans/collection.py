@@ -7,13 +7,12 @@ from playhead.operators import pauses, polls, samples
 from playhead.operators.keyed import stack
 from playhead.runtime import materialize
 from playhead.schemas import PLAY_COLUMNS, PLAYS_V1
+from playhead.sources.collector import FEED_SOURCES, collect_feeds, collect_first_generation, set_aside_malformed
 from playhead.sources.exports import write_marker
 from playhead.sources.landed import Load, landed_load, read_landed
-from playhead.sources.play_log import CURRENT_GENERATION, PlayLog, append_plays
+from playhead.sources.play_log import PlayLog
 from playhead.sources.warehouse import Warehouse
 
-_SOURCES = {"device_polls": "device", "account_polls": "account"}
-
 
 def parse_device_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the device snapshots into log rows, before any filter or inference."""
@@ -29,7 +28,7 @@ def account_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | No
     """Count usable, idle and malformed replies per user and day, and set the malformed aside."""
     load = landed_load(spark, data_dir, "account_polls")
     classified = materialize(polls.classify_payloads(load.feed))
-    _set_aside_malformed(Warehouse(spark, work_dir), classified, load)
+    set_aside_malformed(Warehouse(spark, work_dir), classified, load)
     return polls.payload_audit(classified)
 
 
@@ -67,51 +66,20 @@ def collect_single_device(
     log = Warehouse(spark, work_dir).table("single_device_log", partition_by="play_date")
     landed = landed_load(spark, data_dir, "device_polls")
     load = Load(f"device_polls of {device}", landed.feed.where(F.col("name") == device), landed.last_seq)
-    if not log.has(load.mark):
-        offered = materialize(samples.active_plays(polls.parse_device_polls(load.unseen_by(log))))
-        rows = stack([offered.withColumn("is_new", F.lit(True)), _history_for(offered, log.read_if_exists())])
-        kept = pauses.drop_repeated_pauses(rows, pauses.DEVICE_RULE).where("is_new")
-        append_plays(log, kept.select(*PLAYS_V1.names), load.mark)
+    collect_first_generation(log, load)
     return log.read().select(*PLAYS_V1.names)
 
 
 def collection_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add both feeds to the stored log, judging pauses against it, and leave a heartbeat."""
+    """Add both feeds to the stored log, comparing pauses with what it holds, and leave a heartbeat."""
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
-    _collect(warehouse, log, data_dir, *_SOURCES)
+    collect_feeds(warehouse, log, *[landed_load(spark, data_dir, feed) for feed in FEED_SOURCES])
     write_marker(spark, warehouse.path("heartbeat"))
     return log.read().drop("generation")
 
 
 def _collect_one_feed(warehouse: Warehouse, data_dir: str, feed: str) -> DataFrame:
     log = PlayLog(warehouse)
-    _collect(warehouse, log, data_dir, feed)
+    collect_feeds(warehouse, log, landed_load(warehouse.spark, data_dir, feed))
     return log.read().select(*PLAY_COLUMNS)
-
-
-def _collect(warehouse: Warehouse, log: PlayLog, data_dir: str, *feeds: str) -> None:
-    """Append all feeds in one last write, so that a stop leaves none of them ahead of the others."""
-    loads = {feed: landed_load(warehouse.spark, data_dir, feed) for feed in feeds}
-    marks = {feed: load.last_seq for feed, load in loads.items()}
-    if log.table.has(marks):
-        return
-    unseen = {feed: load.unseen_by(log.table) for feed, load in loads.items()}
-    normalized = materialize(polls.normalize_feeds(**unseen))
-    if "account_polls" in loads:
-        _set_aside_malformed(warehouse, normalized, loads["account_polls"])
-    offered = polls.offered_plays(normalized).withColumn("generation", F.lit(CURRENT_GENERATION))
-    history = _history_for(offered, log.read_if_exists())
-    log.append(pauses.merge_sources(offered, history, [_SOURCES[feed] for feed in feeds]), marks)
-
-
-def _history_for(offered: DataFrame, stored: DataFrame | None) -> DataFrame | None:
-    if stored is None:
-        return None
-    (since,) = offered.agg(F.min("ts")).first()
-    return materialize(pauses.pause_history(samples.evolve_plays(stored), since))
-
-
-def _set_aside_malformed(warehouse: Warehouse, checked: DataFrame, load: Load) -> None:
-    table = warehouse.table("malformed_polls")
-    table.append(polls.malformed_polls(checked).where(load.is_new_to(table)), load.mark)

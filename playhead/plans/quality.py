@@ -42,6 +42,6 @@ def cross_feed_duplicates(spark: SparkSession, data_dir: str, within_seconds: fl
 
 
 def double_logging_impact(spark: SparkSession, data_dir: str, within_seconds: float = 180) -> DataFrame:
-    """Show how far playback logged by both collectors inflates sessions and hours per media type."""
+    """Show how playback logged by both collectors distorts sessions and hours per media type."""
     plays = read_landed(spark, data_dir, "plays")
     return compare_sessions(sessionize(plays), sessionize(quality.without_double_logging(plays, within_seconds)))

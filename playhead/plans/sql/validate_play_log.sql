@@ -1,3 +1,4 @@
+WITH originals AS (SELECT min(seq) AS seq, * EXCLUDE (seq) FROM plays GROUP BY ALL)
 SELECT * FROM (
     SELECT seq,
            unnest([
@@ -6,7 +7,7 @@ SELECT * FROM (
                if(position < 0, 'negative_position', NULL),
                if(duration <= 0, 'bad_duration', NULL),
                if(duration > 0 AND position > duration, 'past_end', NULL),
-               if(seq IN (SELECT seq FROM (SELECT min(seq) AS seq, * EXCLUDE (seq) FROM plays GROUP BY ALL)), NULL, 'repeated')
+               if(seq IN (SELECT seq FROM originals), NULL, 'repeated')
            ]) AS problem,
            ts, device_name
     FROM plays

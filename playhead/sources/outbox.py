@@ -17,9 +17,9 @@ class AlertOutbox:
         self.rules = rules
 
     def apply(self, outcomes: DataFrame, load: Marks, unsent: Column | None = None) -> None:
-        """Judge outcomes that the state has not seen, as coming after all that it has.
+        """Take in outcomes that the state has not seen, as coming after all that it has.
 
-        The state is written last, so a stop in between repeats the judgement from the same state.
+        The state is written last, so a stop in between repeats the decisions from the same state.
         ``unsent`` then tells which of the alerts the outbox does not hold yet.
         """
         if self.state.has(load):

@@ -10,6 +10,7 @@ commit together with the data, a load that is applied again is recognised and sk
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -51,7 +52,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._format = file_format
         self._options = dict(options or {})
         self._manifest = self._read_manifest(version)
@@ -127,8 +128,17 @@ class Table:
             kept = [name for name in self._manifest.folders if name not in outdated]
             self._commit(rows.schema, kept, self._write(rows), load)
 
+    def consolidate(self) -> None:
+        """Merge what many appends have scattered over folders, keeping the rows and the marks."""
+        if self.partition_by:
+            pieces = Counter(name.rpartition("=")[2] for name in self._manifest.folders)
+            if scattered := [value for value, count in pieces.items() if count > 1]:
+                self.replace_partitions(self.read(scattered), scattered)
+        elif len(self._manifest.folders) > 1:
+            self.replace(self.read())
+
     def _within(self, partitions: Iterable[object]) -> list[str]:
-        wanted = {f"{self._partition_by}={value}" for value in partitions}
+        wanted = {f"{self.partition_by}={value}" for value in partitions}
         return [name for name in self._manifest.folders if name.rpartition("/")[2] in wanted]
 
     def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
@@ -139,18 +149,18 @@ class Table:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
-        if self._partition_by:
+        if self.partition_by:
             reader = reader.options(basePath=self._root / "data", ignoreInvalidPartitionPaths=True)
         return reader.load([self._root / name for name in folders]).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        if not self._partition_by:
+        if not self.partition_by:
             rows.write.save(self._root / folder, self._format, **self._options)
             return [folder]
         # Rebalancing gathers each partition into few files, and splits a large one over tasks.
-        gathered = rows.hint("rebalance", self._partition_by)
-        gathered.write.save(self._root / folder, self._format, partitionBy=self._partition_by, **self._options)
+        gathered = rows.hint("rebalance", self.partition_by)
+        gathered.write.save(self._root / folder, self._format, partitionBy=self.partition_by, **self._options)
         return [f"{folder}/{name}" for name in self._root.names_in(folder) if "=" in name]
 
     def _commit(

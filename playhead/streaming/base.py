@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playhead.functions.clock import date_of, local_time
 from playhead.sources.tables import Marks, Table
 from playhead.sources.warehouse import Warehouse
 
@@ -64,9 +65,19 @@ def as_marks(**times: datetime) -> Marks:
 
 
 def without_redelivered(rows: DataFrame, seen: Table, identity: Sequence[str] = ("seq",)) -> DataFrame:
-    """The rows that ``seen`` does not hold yet. Only files in their range of ``seq`` are read."""
+    """The rows that ``seen``, which may be partitioned by the date of ``ts``, does not hold yet.
+
+    A copy has the same ``seq`` and ``ts``, so only the rows' own dates and range of ``seq`` are read,
+    and rows that are all newer than the table need no join.
+    """
     if not seen.exists:
         return rows
-    first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-    nearby = seen.read().where(F.col("seq").between(first, last))
-    return rows.join(nearby, list(identity), "left_anti").select(*rows.columns)
+    bounds = rows.agg(F.min("seq"), F.max("seq"), F.min("ts"), F.collect_set(date_of("ts")))
+    first, last, oldest, dates = bounds.first()
+    if not dates:
+        return rows
+    in_range = F.col("seq").between(first, last) & (F.col("ts") >= local_time(oldest))
+    nearby = seen.read(dates if seen.partition_by else None).where(in_range)
+    if nearby.isEmpty():
+        return rows
+    return rows.distinct().join(nearby, list(identity), "left_anti").select(*rows.columns)

@@ -9,7 +9,7 @@ from playhead.functions.clock import local_time
 from playhead.operators import polls
 from playhead.operators.keyed import stack
 from playhead.operators.pauses import merge_sources, pause_history
-from playhead.runtime import cached, concurrently
+from playhead.runtime import concurrently, materialize
 from playhead.schemas import ACCOUNT_POLLS, DEVICE_POLLS
 from playhead.sources.play_log import PlayLog
 from playhead.sources.tables import Marks
@@ -38,12 +38,12 @@ class IngestStream(StreamJob):
     def process(self, batch: DataFrame, load: Marks) -> None:
         snapshots = batch.where(F.col("source") == "device").select(*DEVICE_POLLS.names)
         replies = batch.where(F.col("source") == "account").select(*ACCOUNT_POLLS.names)
-        with cached(polls.normalize_feeds(snapshots, replies)) as normalized:
-            concurrently(
-                batch.sparkSession,
-                partial(self._set_aside, polls.malformed_polls(normalized), load),
-                partial(self.store, polls.offered_plays(normalized), load),
-            )
+        normalized = materialize(polls.normalize_feeds(snapshots, replies))
+        concurrently(
+            batch.sparkSession,
+            partial(self._set_aside, polls.malformed_polls(normalized), load),
+            partial(self.store, polls.offered_plays(normalized), load),
+        )
 
     def store(self, offered: DataFrame, load: Marks) -> None:
         """Append the rows that the log does not hold yet."""
@@ -63,7 +63,7 @@ class PauseSuppressingStream(IngestStream):
     """Like :class:`IngestStream`, but without repeated pauses.
 
     The table ``last_kept`` remembers the last row of every device and user for ever. A poll older
-    than the stream's time cannot be judged against it and is kept; compaction settles it later.
+    than the stream's time cannot be compared with it and is kept; compaction settles it later.
     """
 
     name = "suppress_pauses"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import local_time, minutes
+from playhead.functions.clock import date_of, local_time, minutes
 from playhead.functions.columns import present
 from playhead.operators.alerts import DEFAULT_ALERT_RULES, AlertRules
 from playhead.operators.health import interrupted_playback
@@ -27,14 +27,14 @@ class AlertStream(StreamJob):
     def __init__(self, warehouse: Warehouse, rules: AlertRules = DEFAULT_ALERT_RULES) -> None:
         super().__init__(warehouse)
         self.outbox = AlertOutbox(warehouse, rules)
-        self.seen = warehouse.table("seen_outcomes")
+        self.seen = warehouse.table("seen_outcomes", partition_by="date")
 
     def prepare(self, outcomes: DataFrame) -> DataFrame:
         return outcomes.where(present("ok"))
 
     def process(self, batch: DataFrame, load: Marks) -> None:
         self.outbox.apply(without_redelivered(batch, self.seen), load)
-        self.seen.append(batch.select("seq"), load)
+        self.seen.append(batch.select("seq", "ts", date_of("ts").alias("date")).distinct(), load)
 
     def result(self) -> DataFrame:
         return self.outbox.alerts.read()

@@ -34,11 +34,11 @@ def replay(
     if not root.has("waiting"):
         _stage(root, {name: read_landed(spark, data_dir, name) for name in tables}, cut_by, batches)
 
-    for number in range(batches):
-        for name in tables:
+    due = {n: [name for name in tables if root.has(f"waiting/{name}/batch={n}")] for n in range(batches)}
+    for number in [n for n, names in due.items() if names] or [batches - 1]:
+        for name in due[number]:
             root.make(f"landed/{name}")
-            if root.has(f"waiting/{name}/batch={number}"):
-                root.move(f"waiting/{name}/batch={number}", f"landed/{name}/{number}")
+            root.move(f"waiting/{name}/batch={number}", f"landed/{name}/{number}")
         job = make_job(warehouse)
         streams = [stream_feed(spark, root / f"landed/{name}", name) for name in tables]
         job.start(*streams).awaitTermination()

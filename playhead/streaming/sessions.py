@@ -16,7 +16,7 @@ from playhead.operators.sessions import (
     session_fragments,
     summarize_sessions,
 )
-from playhead.runtime import cached
+from playhead.runtime import materialize
 from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
 from playhead.streaming.base import StreamJob, as_marks, time_mark
@@ -56,10 +56,10 @@ class SessionStream(StreamJob):
 
         fragments = session_fragments(batch.where(~too_late), self.rules)
         numbered = number_sessions(stack([fragments, self.open.read_if_exists()]), self.rules)
-        with cached(numbered.withColumn("over", self._is_over(reached))) as judged:
-            self.closed.append(self._sessions(judged.where("over")), load)
-            still_open = judged.where("NOT over").select(*fragments.columns)
-            self.open.replace(still_open, {**load, **as_marks(stream_time=reached)})
+        judged = materialize(numbered.withColumn("over", self._is_over(reached)))
+        self.closed.append(self._sessions(judged.where("over")), load)
+        still_open = judged.where("NOT over").select(*fragments.columns)
+        self.open.replace(still_open, {**load, **as_marks(stream_time=reached)})
 
     def finish(self) -> DataFrame:
         load = {f"{self.name}_finished": self.open.marks[self.name]}
@@ -79,8 +79,8 @@ class SessionStream(StreamJob):
         watermark = self._watermark(stream_time)
         of_key = Window.partitionBy(*self.rules.key)
         last_begun = F.max(F.when(F.col("session_start") < watermark, F.col("session_id")))
-        silent = F.max("session_end").over(of_key.orderBy("session_id")) + minutes(max(self.rules.gaps))
-        return is_true(F.col("session_id") < last_begun.over(of_key)) | (silent < watermark)
+        open_until = F.max("session_end").over(of_key) + minutes(max(self.rules.gaps))
+        return is_true(F.col("session_id") < last_begun.over(of_key)) | (open_until < watermark)
 
     def _sessions(self, numbered: DataFrame) -> DataFrame:
         return summarize_sessions(numbered, self.rules).drop("session_id")

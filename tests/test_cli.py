@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from playhead import cli
@@ -6,9 +8,10 @@ from tests.builders import land, play
 from tests.comparison import rows_of
 
 
-def test_help_lists_every_job():
-    listing = cli.build_parser().format_help()
-    assert all(name in listing for name in JOBS)
+def test_help_and_documentation_list_every_job():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for listing in (cli.build_parser().format_help(), documentation):
+        assert [name for name in JOBS if name not in listing] == []
 
 
 def test_options_reach_the_rules_of_a_job(spark, tmp_path):

@@ -10,8 +10,8 @@ from tests.builders import MICROSECOND, frame, session, stopping_before_commit_o
 from tests.comparison import rows_of
 
 # Deliberately awkward text, made up for the test.
-TEXTS = [None, "", " ", " x ", '"', '""', '"a"', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n", "\t", "#", "null", "\\N"]
-TEXTS += ["居間 🎧", "﻿mark", "nul\0byte", "long " * 2000]
+TEXTS = [None, "", " ", " x ", '"', '""', '"a"', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
+TEXTS += ["\t", "#", "null", "\\N", "居間 🎧", "\ufeffmark", "nul\0byte", "long " * 2000]
 
 
 def test_csv_reads_back_without_loss(spark, tmp_path):

@@ -17,7 +17,8 @@ def comparisons(request, spark, sample_tables, awkward_tables):
     folders = {"sample": sample_tables("0.001"), "awkward": awkward_tables}
 
     def compare(job: str, tables: str) -> None:
-        assert_matches_sql(JOBS[job](spark, folders[tables]), statement_for(job), folders[tables])
+        result = JOBS[job](spark.newSession(), folders[tables])
+        assert_matches_sql(result, statement_for(job), folders[tables])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)

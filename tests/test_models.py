@@ -43,7 +43,8 @@ def test_media_classifier_copes_with_one_class_and_unseen_values(spark, tmp_path
     later = 30 * DAY
     plays = [*[play(0)] * 5, play(later, app="new", duration=-1.0), play(0, media_type=None), play(0, media_type="TV")]
     scored = predictions.classify_media_type(spark, land(tmp_path, plays=plays))
-    assert sorted(rows_of(scored, "seq", "role", "predicted_type")) == [(6, "test", "Music"), (7, "unlabelled", "Music")]
+    proposed = sorted(rows_of(scored, "seq", "role", "predicted_type"))
+    assert proposed == [(6, "test", "Music"), (7, "unlabelled", "Music")]
 
 
 def test_completed_sessions_are_ranked_above_abandoned_ones(sessions):
@@ -158,6 +159,9 @@ def test_attribution_uses_the_narrowest_evidence(spark):
         (session(6 * DAY + 1200), "Ada", "same_device"),
         (session(7 * DAY, device_name="TV", address="192.0.2.8"), "Ada", "same_home"),
         (session(8 * DAY, device_name=None, address="198.51.100.1"), None, None),
+        (session(9 * DAY, device_name="Spotify (Cy): Porch", app="Spotify"), "Cy", "legacy_name"),
+        (session(10 * DAY, device_name="Porch"), "Cy", "same_time_of_day"),
+        (session(11 * DAY, device_name="Spotify (): Shed", app="Spotify"), None, None),
     ]
     credited = attribute_sessions(frame(spark, known + [row for row, *_ in expected], SESSIONS))
     assert rows_of(credited.orderBy("session_start"), "likely_user", "evidence") == [row[1:] for row in expected]

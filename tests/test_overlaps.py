@@ -11,12 +11,12 @@ from tests.builders import frame, play, session
 from tests.comparison import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("broad_above", [0, 6, 1000])
+@pytest.mark.parametrize("broad_above", [0, 6, 40, 1000])
 def test_related_series_equal_brute_force_however_the_work_is_divided(spark, broad_above):
     chance = random.Random(3)
     catalogue = [f"series {number}" for number in range(80)]
     breadths = [78, 50, 30, 9, *[chance.randint(1, 5) for _ in range(40)]]
-    views = [(f"device {n}", series) for n, breadth in enumerate(breadths) for series in chance.sample(catalogue, breadth)]
+    views = [(f"device {n}", series) for n, size in enumerate(breadths) for series in chance.sample(catalogue, size)]
     audience = {series: {device for device, seen in views if seen == series} for series in catalogue}
 
     expected = []

@@ -1,3 +1,4 @@
+import itertools
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ def test_rounding_follows_the_binary_value(spark):
     assert tuple(spark.range(1).select(*values).first()) == (0.14, 0.3, -0.3)
 
 
+def test_a_total_on_a_half_does_not_depend_on_the_order_of_adding(spark):
+    orders = list(itertools.permutations([30.1, 30.2, 30.3, 32.4]))
+    assert len({((a + b) + c) + d for a, b, c, d in orders}) > 1
+    rows = [session(0, artist=str(order), watch_time_seconds=seconds) for order in orders for seconds in order]
+    songs = reports.top_songs(frame(spark, rows, SESSIONS).coalesce(1), limit=len(orders))
+    assert set(rows_of(songs, "total_minutes")) == {(2.1,)}
+
+
 def test_recent_sessions_are_newest_first_with_display_titles(spark):
     sessions = [
         session(0),

@@ -2,13 +2,15 @@
 
 import pytest
 
+from playhead.plans.sql import statement_for
+from playhead.plans.streams import stream_hourly_activity
 from playhead.sources.landed import stream_feed
 from playhead.streaming.activity import HourlyActivityStream, LatestPlayStream
 from playhead.streaming.collection import IngestStream, PauseSuppressingStream
 from playhead.streaming.health import AlertStream, InterruptionStream
 from playhead.streaming.sessions import SessionStream
 from tests.builders import MICROSECOND, at, land, numbered, outcome, play, reply, snapshot, stopping_before_commit_of
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -102,3 +104,14 @@ def test_interruptions_are_found_whichever_stream_runs_ahead(feeder, first):
     }
     feed(**{first: tables.pop(first)})
     assert sorted(rows_of(feed(**tables).finish(), "ts", "title")) == [(at(10), "A"), (at(505), "B")]
+
+
+def test_a_stopped_replay_carries_on_and_the_cuts_do_not_matter(spark, awkward_tables, warehouse):
+    def replay():
+        return stream_hourly_activity(spark, awkward_tables, warehouse.work_dir, batches=5)
+
+    with stopping_before_commit_of("hourly_activity"):
+        replay()
+    replay()
+    assert_matches_sql(replay(), statement_for("stream_hourly_activity"), awkward_tables)
+    assert warehouse.table("hourly_activity").version == 5

@@ -53,6 +53,15 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_rest(spark, warehouse
     assert untouched in table.folders
 
 
+@pytest.mark.parametrize("partition_by, folders", [(None, 1), ("part", 2)])
+def test_consolidating_keeps_rows_and_marks(spark, warehouse, partition_by, folders):
+    table = warehouse.table("t", partition_by)
+    for batch in range(3):
+        table.append(spark.range(batch, batch + 1).withColumn("part", F.col("id") % 2), {"batch": batch})
+    table.consolidate()
+    assert (ids(table), len(table.folders), table.marks) == ([0, 1, 2], folders, {"batch": 2})
+
+
 def test_an_unwritten_table_cannot_be_read(warehouse):
     assert warehouse.table("t").read_if_exists() is None
     with pytest.raises(FileNotFoundError):

@@ -7,7 +7,7 @@ from tests.comparison import rows_of
 SONGS = {
     ("Pia", "Café Nights", 200): "Café Nights",
     ("PIA ", " cafe  nights!", 200): "Café Nights",
-    ("Pia", "Café Nights", None): "Café Nights",
+    ("Pia", "Cafe\u0301 Nights", None): "Café Nights",
     ("Pia", "Café Nights (Live at the Pier)", 260): "Café Nights",
     ("Pia", "Café Nights [feat. Bo] - 2011 Remaster", 201): "Café Nights",
     ("Pia", "Café Nigts", 200): "Café Nights",
