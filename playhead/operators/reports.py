@@ -71,10 +71,20 @@ def top_series(sessions: DataFrame, limit: int = 10) -> DataFrame:
 
 def top_songs(sessions: DataFrame, limit: int = 10) -> DataFrame:
     """The songs with the most sessions, across albums and devices."""
+    return song_chart(song_totals(sessions), limit)
+
+
+def song_totals(sessions: DataFrame) -> DataFrame:
+    """The ``play_count`` and watch time of each artist and title."""
+    per_song = music_sessions(sessions).groupBy("artist", "title")
+    return per_song.agg(F.count("*").alias("play_count"), F.sum("watch_time_seconds").alias("watch_time_seconds"))
+
+
+def song_chart(totals: DataFrame, limit: int = 10) -> DataFrame:
+    """The most played songs in :func:`song_totals`, where a renamed song may have several rows."""
     return (
-        music_sessions(sessions)
-        .groupBy("artist", "title")
-        .agg(F.count("*").alias("play_count"), rounded_watch_time(60, 1).alias("total_minutes"))
+        totals.groupBy("artist", "title")
+        .agg(F.sum("play_count").alias("play_count"), rounded_watch_time(60, 1).alias("total_minutes"))
         .orderBy(F.desc("play_count"), "artist", F.asc_nulls_last("title"))
         .limit(limit)
     )

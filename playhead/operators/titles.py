@@ -76,7 +76,7 @@ def resolve_title_variants(plays: DataFrame) -> DataFrame:
 
 
 def with_canonical_songs(rows: DataFrame, variants: DataFrame) -> DataFrame:
-    """Samples or sessions with each song's ``artist`` and ``title`` replaced by its reported name."""
+    """The rows with each song's ``artist`` and ``title`` replaced by its reported name."""
     canonical = {name: f"canonical_{name}" for name in ("artist", "title")}
     renamed = any_of(F.col(name) != F.col(other) for name, other in canonical.items())
     changes = variants.where((F.col("kind") == "song") & renamed).select(*canonical, *canonical.values())

@@ -62,4 +62,5 @@ def resolve_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs_across_editions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """List the songs with the most sessions, counting all spellings and editions as one song."""
     variants = resolve_title_variants(spark, data_dir)
-    return reports.top_songs(titles.with_canonical_songs(landed_sessions(spark, data_dir), variants), limit)
+    totals = reports.song_totals(landed_sessions(spark, data_dir))
+    return reports.song_chart(titles.with_canonical_songs(totals, variants), limit)

@@ -37,6 +37,14 @@ def read_generations(
     )
 
 
+def import_plays(plays: DataFrame, data_dir: str) -> None:
+    """Land a log that was kept elsewhere, without arrival numbers, as a new ``plays`` table."""
+    typed = evolve_plays(plays).select(*[F.col(field.name).cast(field.dataType) for field in PLAYS])
+    # Sorting by every column makes a retried task give each row the same number again.
+    numbered = typed.orderBy(*PLAY_COLUMNS[1:]).withColumn("seq", F.monotonically_increasing_id())
+    numbered.write.parquet(f"{data_dir}/{GENERATIONS[CURRENT_GENERATION]}.parquet")
+
+
 def append_plays(table: Table, plays: DataFrame, load: Marks | None = None) -> None:
     """Append log rows to a table that is partitioned by ``play_date``."""
     table.append(_dated(plays), load)

@@ -80,11 +80,11 @@ def land(folder: Path, **tables: list[dict]) -> str:
 
 @contextmanager
 def stopping_before_commit_of(table: str) -> Iterator[None]:
-    """Expect the block to be stopped after the named table's data is written but not committed."""
+    """Expect the block to be stopped after a table of the test's warehouse is written but not committed."""
     move = Folder.move
 
     def stopping_move(folder: Folder, name: str, new_name: str) -> None:
-        if folder.path.endswith(f"/{table}"):
+        if folder.path.endswith(f"/work/{table}"):
             raise OSError("stopped by the test")
         move(folder, name, new_name)
 

@@ -48,7 +48,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the statement gives."""
     cursor = connect(data_dir).execute(sql)
     expected_columns = [(name, str(kind)) for name, kind, *_ in cursor.description]
-    assert [(name, SQL_TYPES[kind]) for name, kind in frame.dtypes] == expected_columns
+    columns = [(name, SQL_TYPES[kind]) for name, kind in frame.dtypes]
+    assert columns == expected_columns, f"got {columns}, expected {expected_columns}"
     assert_same_rows(rows_of(frame), cursor.fetchall())
 
 

@@ -1,13 +1,24 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from playhead.catalog import JOBS
+from playhead.plans.sql import statement_for
 from playhead.runtime import session_builder
 from playhead.sources.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import land
+from tests.comparison import assert_matches_sql, rows_of
 
-pytest.register_assert_rewrite("tests.comparison")
+
+def runs_a_whole_job(item):
+    return item.originalname == "test_job"
+
+
+def pytest_collection_modifyitems(items):
+    """Ask for the results of whole jobs last, so that they are computed behind the other tests."""
+    items.sort(key=runs_a_whole_job)
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +32,7 @@ def spark():
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # A zone with daylight saving shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
         .getOrCreate()
@@ -45,6 +57,25 @@ def empty_tables(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def job_runs(request, spark, sample_tables, awkward_tables, empty_tables):
+    """The selected whole-job checks, started at once in threads: a small job leaves most cores idle."""
+
+    def check(job: str, tables: str) -> None:
+        folder = {"awkward": awkward_tables, "empty": empty_tables}.get(tables) or sample_tables("0.001")
+        result = JOBS[job](spark.newSession(), folder)
+        if sql := statement_for(job):
+            assert_matches_sql(result, sql, folder)
+        else:
+            rows = rows_of(result)
+            assert len(set(rows)) == len(rows) and not (rows and tables == "empty")
+
+    cases = [item.callspec.params for item in request.session.items if runs_a_whole_job(item)]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {(case["job"], case["tables"]): pool.submit(check, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "work")

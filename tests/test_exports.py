@@ -37,13 +37,15 @@ def test_csv_files_have_headers_and_run_newest_first(spark, tmp_path):
     assert len(starts) == 200 and starts == sorted(starts, reverse=True)
 
 
-def test_readers_see_only_data_that_a_marker_vouches_for(spark, tmp_path):
+def test_readers_see_only_data_that_a_marker_vouches_for(spark, warehouse):
+    destination = Path(warehouse.work_dir)
+
     def publish(title, day):
         sessions = frame(spark, [session(0, title=title)], SESSIONS)
-        exports.publish_snapshot(sessions, tmp_path.as_uri(), datetime(2024, 4, day, tzinfo=UTC))
+        exports.publish_snapshot(sessions, destination.as_uri(), datetime(2024, 4, day, tzinfo=UTC))
 
     def found():
-        return rows_of(exports.read_published(spark, tmp_path.as_uri()), "title", "generated_at")
+        return rows_of(exports.read_published(spark, destination.as_uri()), "title", "generated_at")
 
     publish("first", 1)
     for table in ("viewing_sessions", "latest"):
@@ -53,5 +55,5 @@ def test_readers_see_only_data_that_a_marker_vouches_for(spark, tmp_path):
     publish("second", 3)
     assert found() == [("second", datetime(2024, 4, 3))]
 
-    [marker] = Path(Table(spark, tmp_path / "latest").folders[0]).glob("*.json")
+    [marker] = Path(Table(spark, destination / "latest").folders[0]).glob("*.json")
     assert json.loads(marker.read_text()) == {"generated_at": "2024-04-03T00:00:00.000000Z"}

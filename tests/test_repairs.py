@@ -2,7 +2,8 @@ from playhead.operators import repair_audits, repairs
 from playhead.operators.samples import evolve_plays
 from playhead.schemas import MODEL_OVERRIDES, PLAYS, PLAYS_V1
 from playhead.sources.landed import read_landed
-from tests.builders import frame, play
+from playhead.sources.play_log import import_plays
+from tests.builders import at, frame, play
 from tests.comparison import assert_same_rows, rows_of
 
 OVERRIDES = [
@@ -67,3 +68,10 @@ def test_evolving_matches_columns_by_name(spark):
     evolved = evolve_plays(shuffled)
     assert evolved.schema == PLAYS
     assert rows_of(evolve_plays(evolved)) == rows_of(frame(spark, [play(0)]))
+
+
+def test_an_imported_log_is_typed_and_numbered_in_time_order(spark, tmp_path):
+    kept_elsewhere = frame(spark, [play(40), play(0), play(0)], PLAYS_V1).drop("seq")
+    import_plays(kept_elsewhere.withColumn("ts", kept_elsewhere.ts.cast("string")), tmp_path)
+    landed = dict(rows_of(read_landed(spark, tmp_path, "plays"), "seq", "ts"))
+    assert [landed[seq] for seq in sorted(landed)] == [at(0), at(0), at(40)]
