@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playhead.operators.keyed import join_on, overall
 from playhead.runtime import materialize, shuffle_partitions
 
-STEPS_PER_CHECKPOINT = 9
+STEPS_PER_CHECKPOINT = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,14 +12,9 @@ from playhead.functions.clock import date_of
 from playhead.functions.columns import present
 from playhead.functions.text import enum_name
 from playhead.operators.keyed import stack
-from playhead.operators.repairs import (
-    ACCOUNT_APP,
-    TV_BOX_MARK,
-    marks_speaker,
-    qualify_generic_devices,
-)
+from playhead.operators.repairs import ACCOUNT_APP, TV_BOX_MARK, marks_speaker, qualify_generic_devices
 from playhead.operators.samples import active_plays, evolve_plays
-from playhead.schemas import ACCOUNT_POLLS, ACCOUNT_REPLY, BOOL, record
+from playhead.schemas import ACCOUNT_REPLY, BOOL, TEXT, record
 
 # What a reply's device is called when the reply leaves its name or type out.
 UNNAMED_DEVICE = "Unknown Device"
@@ -27,8 +22,12 @@ UNTYPED_DEVICE = "Unknown"
 
 PAYLOAD_CLASSES = ("usable", "idle", "malformed")
 
-_FRAME = record(replies=ArrayType(ACCOUNT_REPLY), complete=BOOL)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FRAME = record(replies=ArrayType(ACCOUNT_REPLY), complete=BOOL, troubled=TEXT)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "troubled",
+}
 
 
 def flatten_snapshots(polls: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def parse_device_polls(polls: DataFrame) -> DataFrame:
 def parse_account_polls(polls: DataFrame) -> DataFrame:
     """One log row per account reply that names an item; other replies give none."""
     usable = _classified(polls).where(F.col("payload_class") == "usable")
-    return _flatten_replies(usable).drop("payload")
+    return _flatten_replies(usable).drop("malformed_payload")
 
 
 def infer_media_type(plays: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def normalize_feeds(
     from_devices = from_accounts = None
     if device_polls is not None:
         plays = infer_media_type(active_plays(parse_device_polls(device_polls)))
-        from_devices = plays.withColumns({"source": F.lit("device"), "payload": F.lit(None).cast("string")})
+        from_devices = plays.withColumns({"source": F.lit("device"), "malformed_payload": F.lit(None).cast("string")})
     if account_polls is not None:
         replies = _classified(account_polls).where(F.col("payload_class") != "idle")
         plays = qualify_generic_devices(_flatten_replies(replies))
@@ -95,16 +94,17 @@ def normalize_feeds(
 
 def offered_plays(normalized: DataFrame) -> DataFrame:
     """The active samples with their ``source``, repeated pauses still included."""
-    return normalized.where(F.isnull("payload")).drop("payload")
+    return normalized.where(F.isnull("malformed_payload")).drop("malformed_payload")
 
 
 def malformed_polls(polls: DataFrame) -> DataFrame:
     """Of normalized or classified polls, those whose payload cannot be read, as they landed."""
-    return polls.where(present("payload")).select(*ACCOUNT_POLLS.names)
+    payload = F.col("malformed_payload")
+    return polls.where(present(payload)).select("seq", "ts", "user_name", payload.alias("payload"))
 
 
 def classify_payloads(polls: DataFrame) -> DataFrame:
-    """Each poll once with its ``payload_class``; only a malformed poll keeps its payload.
+    """Each poll once with its ``payload_class`` and, if it is malformed, its ``malformed_payload``.
 
     A poll is usable if it names an item, and idle if it is blank, null or any other JSON object.
     """
@@ -119,11 +119,12 @@ def payload_audit(classified: DataFrame) -> DataFrame:
 
 
 def _classified(polls: DataFrame) -> DataFrame:
-    """Each poll once with its parsed ``reply`` and class; the payload is cleared unless malformed."""
     # Spark's parser ignores whatever follows the first JSON value, and returns what it has read of
     # a cut-off one. Inside a frame, a payload is well-formed only if the frame's end is reached.
     framed = F.concat(F.lit('{"replies": ['), "payload", F.lit('], "complete": true}'))
-    is_object = F.col("frame.complete") & (F.size("frame.replies") == 1) & present("reply")
+    # It also reads on after an error. A second, strict pass tells bad syntax from an unexpected type.
+    intact = F.isnull("frame.troubled") | present(F.json_object_keys("frame.troubled"))
+    is_object = F.col("frame.complete") & (F.size("frame.replies") == 1) & present("reply") & intact
     is_blank = F.isnull("payload") | F.col("payload").rlike(r"\A\s*(null)?\s*\z")
     verdict = (
         F.when(is_object & _names_item(), "usable").when(is_object | is_blank, "idle").otherwise("malformed")
@@ -133,8 +134,8 @@ def _classified(polls: DataFrame) -> DataFrame:
         .withColumn("frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
         .withColumn("reply", F.get("frame.replies", 0))
         .withColumn("payload_class", _once(verdict))
-        .withColumn("payload", F.when(F.col("payload_class") == "malformed", F.col("payload")))
-        .drop("frame")
+        .withColumn("malformed_payload", F.when(F.col("payload_class") == "malformed", F.col("payload")))
+        .drop("frame", "payload")
     )
 
 
@@ -152,7 +153,7 @@ def _names_item() -> Column:
 def _flatten_replies(replies: DataFrame) -> DataFrame:
     artists = F.col("reply.item.artists.name")
     flat = replies.select(
-        "payload",
+        "malformed_payload",
         "seq",
         "ts",
         "user_name",

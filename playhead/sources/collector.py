@@ -29,7 +29,9 @@ def collect_feeds(warehouse: Warehouse, log: PlayLog, *loads: Load) -> None:
     for load in loads:
         if load.name == "account_polls":
             set_aside_malformed(warehouse, normalized, load)
-    offered = polls.offered_plays(normalized).withColumn("generation", F.lit(CURRENT_GENERATION))
+    # A stream may have collected some of these polls into the same log.
+    offered = log.not_yet_appended(polls.offered_plays(normalized))
+    offered = offered.withColumn("generation", F.lit(CURRENT_GENERATION))
     history = _history_for(offered, log.read_if_exists())
     log.append(pauses.merge_sources(offered, history, [FEED_SOURCES[feed] for feed in marks]), marks)
 

@@ -1,10 +1,12 @@
-"""The landed input tables, and their division into loads by arrival number."""
+"""The landed input tables, and how to tell which of their rows are new."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playhead.functions.clock import date_of, local_time
 from playhead.schemas import LANDED
 from playhead.sources.tables import Marks, Table
 
@@ -61,3 +63,22 @@ def landed_loads(spark: SparkSession, data_dir: str, name: str, parts: int) -> l
 def landed_load(spark: SparkSession, data_dir: str, name: str) -> Load:
     """Everything that has landed so far, as one load."""
     return landed_loads(spark, data_dir, name, parts=1)[0]
+
+
+def without_redelivered(rows: DataFrame, seen: Table, identity: Sequence[str] = ("seq",)) -> DataFrame:
+    """The rows that ``seen``, which may be partitioned by the date of ``ts``, does not hold yet.
+
+    A copy has the same ``seq`` and ``ts``, so only the rows' own dates and range of ``seq`` are read,
+    and rows that are all newer than the table need no join.
+    """
+    if not seen.exists:
+        return rows
+    bounds = rows.agg(F.min("seq"), F.max("seq"), F.min("ts"), F.collect_set(date_of("ts")))
+    first, last, oldest, dates = bounds.first()
+    if not dates:
+        return rows
+    in_range = F.col("seq").between(first, last) & (F.col("ts") >= local_time(oldest))
+    nearby = seen.read(dates if seen.partition_by else None).where(in_range)
+    if nearby.isEmpty():
+        return rows
+    return rows.distinct().join(nearby, list(identity), "left_anti").select(*rows.columns)

@@ -10,6 +10,7 @@ from playhead.functions.clock import date_of
 from playhead.operators.keyed import stack
 from playhead.operators.samples import evolve_plays
 from playhead.schemas import PLAY_COLUMNS, PLAYS
+from playhead.sources.landed import without_redelivered
 from playhead.sources.tables import Marks, Table, expect_row_count
 from playhead.sources.warehouse import Warehouse
 
@@ -84,6 +85,10 @@ class PlayLog:
         """All rows, or None if the log has neither landed nor written rows."""
         return self.read() if self._landed or self.table.exists else None
 
+    def not_yet_appended(self, plays: DataFrame) -> DataFrame:
+        """The collected rows that the log does not hold yet."""
+        return without_redelivered(plays, self.table, ("source", "seq"))
+
     def append(self, plays: DataFrame, load: Marks | None = None) -> None:
         """Append collected rows, matched by column name. They must have a ``source``."""
         current = evolve_plays(plays).withColumn("generation", F.lit(CURRENT_GENERATION))

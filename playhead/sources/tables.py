@@ -27,6 +27,7 @@ Marks = Mapping[str, int | str]
 class _Manifest:
     version: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
     marks: dict = field(default_factory=dict)
@@ -52,10 +53,10 @@ class Table:
     ) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
-        self.partition_by = partition_by
         self._format = file_format
         self._options = dict(options or {})
         self._manifest = self._read_manifest(version)
+        self.partition_by = self._manifest.partition_by if self.exists else partition_by
 
     @property
     def version(self) -> int:
@@ -163,11 +164,9 @@ class Table:
         gathered.write.save(self._root / folder, self._format, partitionBy=self.partition_by, **self._options)
         return [f"{folder}/{name}" for name in self._root.names_in(folder) if "=" in name]
 
-    def _commit(
-        self, schema: StructType, kept: list[str], added: list[str], load: Marks | None
-    ) -> None:
+    def _commit(self, schema: StructType, kept: list[str], added: list[str], load: Marks | None) -> None:
         marks = {**self.marks, **(load or {})}
-        manifest = _Manifest(self.version + 1, schema.jsonValue(), kept + added, added, marks)
+        manifest = _Manifest(self.version + 1, schema.jsonValue(), self.partition_by, kept + added, added, marks)
         draft = f"versions/_{uuid.uuid4().hex}"
         self._root.write_text(draft, json.dumps(asdict(manifest)))
         self._root.move(draft, _manifest_name(manifest.version))

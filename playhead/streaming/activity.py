@@ -18,16 +18,13 @@ class LatestPlayStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.latest = warehouse.table("latest_play")
+        self.output = warehouse.table("latest_play")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays
 
     def process(self, batch: DataFrame, load: Marks) -> None:
-        self.latest.replace(latest_play(stack([batch, self.latest.read_if_exists()])), load)
-
-    def result(self) -> DataFrame:
-        return self.latest.read()
+        self.output.replace(latest_play(stack([batch, self.output.read_if_exists()])), load)
 
 
 class HourlyActivityStream(StreamJob):
@@ -42,7 +39,7 @@ class HourlyActivityStream(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.device_hours = warehouse.table("device_hours", partition_by="date")
-        self.hourly = warehouse.table("hourly_activity", partition_by="date")
+        self.output = warehouse.table("hourly_activity", partition_by="date")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return active_plays(plays).select(
@@ -50,7 +47,7 @@ class HourlyActivityStream(StreamJob):
         )
 
     def process(self, batch: DataFrame, load: Marks) -> None:
-        if self.hourly.has(load):
+        if self.output.has(load):
             return
         cell = ["date", "hour_start", "app"]
         counts = batch.groupBy(*cell, "device_name").agg(
@@ -69,7 +66,7 @@ class HourlyActivityStream(StreamJob):
                 F.count_distinct("device_name").alias("num_devices"),
             )
         )
-        self.hourly.replace_partitions(totals, dates, load)
+        self.output.replace_partitions(totals, dates, load)
 
     def result(self) -> DataFrame:
-        return self.hourly.read().drop("date")
+        return self.output.read().drop("date")

@@ -1,14 +1,12 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playhead.functions.clock import date_of, local_time
+from playhead.sources.folders import Folder
 from playhead.sources.tables import Marks, Table
 from playhead.sources.warehouse import Warehouse
 
@@ -21,6 +19,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    output: Table
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -33,9 +32,9 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, load: Marks) -> None:
         """Apply one micro-batch of the prepared stream, marking each write with ``load``."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The output so far."""
+        return self.output.read()
 
     def finish(self) -> DataFrame:
         """The output once the input has ended for good, including whatever was held back."""
@@ -43,11 +42,15 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"3 minutes"``; by default, catch up and then stop."""
+        progress = Folder(self.warehouse.spark, self.warehouse.path("progress"))
+        if self.name in self.output.marks and not progress.has(self.name):
+            # Batches would be numbered from zero again, and skipped as already written.
+            raise FileNotFoundError(f"{progress / self.name} is missing, but the job has written output")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.foreachBatch(lambda batch, number: self.process(batch, {self.name: number}))
-            .option("checkpointLocation", self.warehouse.path(f"progress/{self.name}"))
+            .option("checkpointLocation", progress / self.name)
             .trigger(**trigger)
             .start()
         )
@@ -62,22 +65,3 @@ def time_mark(table: Table, name: str, seen: datetime | None = None) -> datetime
 def as_marks(**times: datetime) -> Marks:
     """Event times in the form in which :func:`time_mark` finds them."""
     return {name: time.isoformat(timespec="microseconds") for name, time in times.items()}
-
-
-def without_redelivered(rows: DataFrame, seen: Table, identity: Sequence[str] = ("seq",)) -> DataFrame:
-    """The rows that ``seen``, which may be partitioned by the date of ``ts``, does not hold yet.
-
-    A copy has the same ``seq`` and ``ts``, so only the rows' own dates and range of ``seq`` are read,
-    and rows that are all newer than the table need no join.
-    """
-    if not seen.exists:
-        return rows
-    bounds = rows.agg(F.min("seq"), F.max("seq"), F.min("ts"), F.collect_set(date_of("ts")))
-    first, last, oldest, dates = bounds.first()
-    if not dates:
-        return rows
-    in_range = F.col("seq").between(first, last) & (F.col("ts") >= local_time(oldest))
-    nearby = seen.read(dates if seen.partition_by else None).where(in_range)
-    if nearby.isEmpty():
-        return rows
-    return rows.distinct().join(nearby, list(identity), "left_anti").select(*rows.columns)

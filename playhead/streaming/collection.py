@@ -11,10 +11,11 @@ from playhead.operators.keyed import stack
 from playhead.operators.pauses import merge_sources, pause_history
 from playhead.runtime import concurrently, materialize
 from playhead.schemas import ACCOUNT_POLLS, DEVICE_POLLS
+from playhead.sources.landed import without_redelivered
 from playhead.sources.play_log import PlayLog
 from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
-from playhead.streaming.base import StreamJob, as_marks, time_mark, without_redelivered
+from playhead.streaming.base import StreamJob, as_marks, time_mark
 
 
 class IngestStream(StreamJob):
@@ -29,6 +30,7 @@ class IngestStream(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.log = PlayLog(warehouse)
+        self.output = self.log.table
         self.malformed = warehouse.table("malformed_polls")
 
     def prepare(self, device_polls: DataFrame, account_polls: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ class IngestStream(StreamJob):
 
     def store(self, offered: DataFrame, load: Marks) -> None:
         """Append the rows that the log does not hold yet."""
-        self.log.append(self._unseen(offered), load)
+        self.log.append(self.log.not_yet_appended(offered), load)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("generation")
@@ -55,9 +57,6 @@ class IngestStream(StreamJob):
     def _set_aside(self, malformed: DataFrame, load: Marks) -> None:
         self.malformed.append(without_redelivered(malformed, self.malformed), load)
 
-    def _unseen(self, offered: DataFrame) -> DataFrame:
-        return without_redelivered(offered, self.log.table, ("source", "seq"))
-
 
 class PauseSuppressingStream(IngestStream):
     """Like :class:`IngestStream`, but without repeated pauses.
@@ -75,15 +74,15 @@ class PauseSuppressingStream(IngestStream):
     def store(self, offered: DataFrame, load: Marks) -> None:
         if self.last_kept.has(load):
             return
-        history = self.last_kept.read_if_exists()
+        history = self.last_kept.read() if self.last_kept.exists else offered.limit(0)
         reached = time_mark(self.last_kept, "stream_time")
         oldest, newest = offered.agg(F.min("ts"), F.max("ts")).first()
 
         on_time = F.col("ts") > local_time(reached)
-        late = self._unseen(offered.where(~on_time)) if oldest and oldest <= reached else None
-        kept = merge_sources(offered.where(on_time), history)
+        late = self.log.not_yet_appended(offered.where(~on_time)) if oldest and oldest <= reached else None
+        kept = merge_sources(offered.where(on_time), stack([history, late]))
         self.log.append(stack([kept, late]), load)
 
-        logged = self.log.table.read_last_write().select(*offered.columns)
+        logged = self.output.read_last_write().select(*offered.columns)
         now = as_marks(stream_time=time_mark(self.last_kept, "stream_time", newest))
         self.last_kept.replace(pause_history(stack([logged, history])), {**load, **now})

@@ -9,10 +9,11 @@ from playhead.operators.alerts import DEFAULT_ALERT_RULES, AlertRules
 from playhead.operators.health import interrupted_playback
 from playhead.operators.keyed import stack
 from playhead.operators.polls import flatten_snapshots
+from playhead.sources.landed import without_redelivered
 from playhead.sources.outbox import AlertOutbox
 from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
-from playhead.streaming.base import StreamJob, as_marks, time_mark, without_redelivered
+from playhead.streaming.base import StreamJob, as_marks, time_mark
 
 
 class AlertStream(StreamJob):
@@ -27,6 +28,7 @@ class AlertStream(StreamJob):
     def __init__(self, warehouse: Warehouse, rules: AlertRules = DEFAULT_ALERT_RULES) -> None:
         super().__init__(warehouse)
         self.outbox = AlertOutbox(warehouse, rules)
+        self.output = self.outbox.alerts
         self.seen = warehouse.table("seen_outcomes", partition_by="date")
 
     def prepare(self, outcomes: DataFrame) -> DataFrame:
@@ -36,9 +38,6 @@ class AlertStream(StreamJob):
         self.outbox.apply(without_redelivered(batch, self.seen), load)
         self.seen.append(batch.select("seq", "ts", date_of("ts").alias("date")).distinct(), load)
 
-    def result(self) -> DataFrame:
-        return self.outbox.alerts.read()
-
 
 class InterruptionStream(StreamJob):
     """Appends to ``interruptions`` the failures that hit a device while it was playing.
@@ -51,7 +50,7 @@ class InterruptionStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse, within_minutes: int = 10, lateness_minutes: int = 0) -> None:
         super().__init__(warehouse)
-        self.flagged = warehouse.table("interruptions")
+        self.output = warehouse.table("interruptions")
         self.waiting = warehouse.table("interruption_candidates")
         self.within_minutes = within_minutes
         self.lateness_minutes = lateness_minutes
@@ -93,10 +92,7 @@ class InterruptionStream(StreamJob):
             self.waiting.replace(rows.where("is_poll"), load)
         return self.result()
 
-    def result(self) -> DataFrame:
-        return self.flagged.read()
-
     def _flag(self, rows: DataFrame, load: Marks) -> None:
-        failures = without_redelivered(rows.where("NOT is_poll"), self.flagged)
+        failures = without_redelivered(rows.where("NOT is_poll"), self.output)
         found = interrupted_playback(failures, rows.where("is_poll"), self.within_minutes)
-        self.flagged.append(found, load)
+        self.output.append(found, load)

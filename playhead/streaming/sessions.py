@@ -36,7 +36,7 @@ class SessionStream(StreamJob):
         self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES, lateness_minutes: int = 0
     ) -> None:
         super().__init__(warehouse)
-        self.closed = warehouse.table("closed_sessions")
+        self.output = warehouse.table("closed_sessions")
         self.open = warehouse.table("open_sessions")
         self.late = warehouse.table("late_plays")
         self.rules = rules
@@ -56,21 +56,18 @@ class SessionStream(StreamJob):
 
         fragments = session_fragments(batch.where(~too_late), self.rules)
         numbered = number_sessions(stack([fragments, self.open.read_if_exists()]), self.rules)
-        judged = materialize(numbered.withColumn("over", self._is_over(reached)))
-        self.closed.append(self._sessions(judged.where("over")), load)
-        still_open = judged.where("NOT over").select(*fragments.columns)
+        sorted_out = materialize(numbered.withColumn("over", self._is_over(reached)))
+        self.output.append(self._sessions(sorted_out.where("over")), load)
+        still_open = sorted_out.where("NOT over").select(*fragments.columns)
         self.open.replace(still_open, {**load, **as_marks(stream_time=reached)})
 
     def finish(self) -> DataFrame:
         load = {f"{self.name}_finished": self.open.marks[self.name]}
         fragments = self.open.read()
-        self.closed.append(self._sessions(number_sessions(fragments, self.rules)), load)
+        self.output.append(self._sessions(number_sessions(fragments, self.rules)), load)
         self.open.replace(fragments.limit(0), load)
         return self.result()
 
-    def result(self) -> DataFrame:
-        return self.closed.read()
-
     def _watermark(self, stream_time: datetime) -> Column:
         return local_time(stream_time) - minutes(self.lateness_minutes)
 

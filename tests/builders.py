@@ -74,7 +74,8 @@ def land(folder: Path, **tables: list[dict]) -> str:
         path = folder / f"{name}.parquet"
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(_arrow(tables.get(name, []), schema), path / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(_arrow(tables.get(name, []), schema), folder / "draft")
+            (folder / "draft").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

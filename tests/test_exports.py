@@ -1,4 +1,5 @@
 import csv
+import itertools
 import json
 from datetime import UTC, datetime
 from pathlib import Path
@@ -24,6 +25,20 @@ def test_csv_reads_back_without_loss(spark, tmp_path):
     assert rows_of(exports.read_csv_export(spark, tmp_path).orderBy("session_id")) == rows_of(sessions)
 
 
+def test_every_short_run_of_special_characters_survives_for_any_csv_reader(spark, tmp_path):
+    texts = ["".join(run) for size in range(6) for run in itertools.product('",\\\r\n a', repeat=size)]
+    rows = [session(0, device_name=text, title=text, session_id=index) for index, text in enumerate(texts)]
+    exports.export_csv(frame(spark, rows, SESSIONS), tmp_path)
+    expected = {(index, text, text) for index, text in enumerate(texts)}
+    assert set(rows_of(exports.read_csv_export(spark, tmp_path), "session_id", "device_name", "title")) == expected
+
+    read_plainly = set()
+    for path in Path(Table(spark, tmp_path).folders[0]).glob("*.csv"):
+        with path.open(newline="") as lines:
+            read_plainly |= {(int(r["session_id"]), r["device_name"], r["title"]) for r in csv.DictReader(lines)}
+    assert read_plainly == expected
+
+
 def test_csv_files_have_headers_and_run_newest_first(spark, tmp_path):
     uncoalesced = spark.newSession()
     uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

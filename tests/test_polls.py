@@ -1,6 +1,7 @@
 """The payloads in this file are made up for the tests, the corrupt ones included."""
 
 import json
+import random
 
 from playhead.operators import polls
 from playhead.schemas import ACCOUNT_POLLS
@@ -52,6 +53,30 @@ def test_payload_classes(spark):
     assert polls.parse_account_polls(landed).count() == polls.offered_plays(normalized).count() == 2
 
 
+def class_by_a_strict_parser(payload):
+    try:
+        value = json.loads(payload) if payload.strip() else None
+    except ValueError:
+        return "malformed"
+    if not isinstance(value, dict):
+        return "idle" if value is None else "malformed"
+    return "usable" if isinstance(value.get("item"), dict) and value["item"] else "idle"
+
+
+def test_cut_off_and_damaged_payloads_are_classed_as_a_strict_parser_would(spark):
+    item = {"name": "é\"", "artists": [{"name": "P"}, {"id": 1}], "album": {"name": None}, "more": [[1], {}]}
+    whole = json.dumps({"device": {"name": "D", "x": [2]}, "item": item, "progress_ms": 10, "is_playing": True})
+    cuts = range(len(whole))
+    payloads = [whole[:i] for i in cuts] + [whole[i:] for i in cuts] + [whole[:i] + whole[i + 1 :] for i in cuts]
+    payloads += [whole[:i] + mark + whole[i + skip :] for i in cuts for mark in '{}[],:"\\x' for skip in (0, 1)]
+    chance = random.Random(5)
+    payloads += [whole[: chance.choice(cuts)] + whole[chance.choice(cuts) :] for _ in range(2000)]
+
+    landed = frame(spark, [reply(0, payload) for payload in payloads], ACCOUNT_POLLS)
+    found = {payloads[seq - 1]: name for seq, name in rows_of(polls.classify_payloads(landed), "seq", "payload_class")}
+    assert [(text, name) for text, name in found.items() if name != class_by_a_strict_parser(text)] == []
+
+
 def test_account_fields(spark):
     item = {"name": "T", "artists": [{"name": "P"}, {"name": None}, {"name": "Q"}], "duration_ms": 200_000}
     payloads = [

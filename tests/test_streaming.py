@@ -2,6 +2,7 @@
 
 import pytest
 
+from playhead.plans.collection import collect_device_plays
 from playhead.plans.sql import statement_for
 from playhead.plans.streams import stream_hourly_activity
 from playhead.sources.landed import stream_feed
@@ -49,6 +50,19 @@ def test_the_last_kept_row_survives_a_stop(feeder):
     assert sorted(rows_of(feed(device_polls=snapshots).result(), "seq")) == [(1,), (2,), (4,)]
 
 
+def test_a_pause_after_a_late_sample_is_compared_with_it(feeder):
+    feed = feeder(PauseSuppressingStream, "device_polls", "account_polls")
+    snapshots = numbered([snapshot(0, "Paused"), snapshot(9, name="Shed"), snapshot(3), snapshot(12, "Paused")])
+    feed(device_polls=snapshots[:2])
+    assert feed(device_polls=snapshots[2:]).result().count() == 4
+
+
+def test_batch_collection_can_take_over_from_a_stream(spark, feeder, tmp_path, warehouse):
+    feeder(IngestStream, "device_polls", "account_polls")(device_polls=[snapshot(0)])
+    log = collect_device_plays(spark, land(tmp_path, device_polls=numbered([snapshot(3)], 2)), warehouse.work_dir)
+    assert sorted(rows_of(log, "seq")) == [(1,), (2,)]
+
+
 def test_a_session_comes_out_once_and_only_when_it_cannot_grow(feeder, warehouse):
     feed = feeder(SessionStream, "plays")
     assert feed(plays=[play(0), play(5), play(50, title="B")]).result().isEmpty()
@@ -75,6 +89,24 @@ def test_a_late_row_never_replaces_a_newer_one(feeder):
     assert sorted(rows_of(job.result(), "device_name", "seq")) == [("Den", 1), ("Shed", 3)]
 
 
+def test_a_running_query_follows_its_folder(spark, tmp_path, warehouse):
+    job = LatestPlayStream(warehouse)
+    query = job.start(stream_feed(spark, f"{land(tmp_path)}/plays.parquet", "plays"), every="1 second")
+    try:
+        for seq in (1, 2):
+            land(tmp_path, plays=[play(seq, seq=seq)])
+            query.processAllAvailable()
+            assert rows_of(job.result(), "seq") == [(seq,)]
+    finally:
+        query.stop()
+
+
+def test_a_job_refuses_to_resume_without_its_progress(spark, feeder, warehouse):
+    warehouse.table("latest_play").replace(spark.range(1), {"latest_play": 7})
+    with pytest.raises(FileNotFoundError, match="progress"):
+        feeder(LatestPlayStream, "plays")(plays=[play(0)])
+
+
 def test_hourly_counts_are_corrected_and_never_doubled(feeder):
     feed = feeder(HourlyActivityStream, "plays")
     feed(plays=[play(30), play(2000)])

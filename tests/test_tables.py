@@ -49,7 +49,7 @@ def test_replacing_partitions_can_empty_one_and_leaves_the_rest(spark, warehouse
     table.replace(spark.range(6).withColumn("part", F.col("id") % 3))
     [untouched] = [folder for folder in table.folders if folder.endswith("part=2")]
     table.replace_partitions(spark.range(9, 10).withColumn("part", F.col("id") % 3), [0, 1])
-    assert sorted(rows_of(table.read())) == [(2, 2), (5, 2), (9, 0)]
+    assert sorted(rows_of(warehouse.table("t").read())) == [(2, 2), (5, 2), (9, 0)]
     assert untouched in table.folders
 
 
