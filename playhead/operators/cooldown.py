@@ -6,8 +6,8 @@ link per cooldown period, and each link is among the earliest events that are al
 first events of each period are gathered and walked. Where the walk would need an event beyond
 those, it stops, and the key is taken up again with its periods realigned to that point.
 
-Ordinary keys finish in one pass and a flooded key in a few. A task never holds more than
-``lookahead`` events per key and period.
+Ordinary keys finish in one pass and a flooded key in a few, each looking further ahead than the
+last. What is gathered for one key is bounded by the calendar, never by the key's traffic.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import dawn_of_time, minutes
 from playhead.operators.keyed import broadcast_if_small, join_on, stack, top_per_key
-from playhead.runtime import materialize
+from playhead.runtime import carry_over, materialize
+
+# The lookahead grows only while the events gathered for one key stay under this number.
+MAX_EVENTS_PER_WALK = 1_000_000
 
 
 def rate_limit(
@@ -30,6 +33,7 @@ def rate_limit(
     """The ``seq`` of the events that pass, taken in ``ts``, ``seq`` order within ``keys``.
 
     ``last_passed`` holds, per key, the ``ts`` of the last event that passed in an earlier run.
+    ``lookahead`` is the number of events gathered per period at first; it never changes the result.
     """
     if cooldown_minutes <= 0:
         return events.select("seq")
@@ -45,36 +49,50 @@ def rate_limit(
 
     passed = []
     while True:
-        walked = materialize(_walk(waiting, keys, cooldown_minutes, lookahead))
+        leading = _leading_events(waiting, keys, cooldown_minutes, lookahead)
+        walked = materialize(_walk(leading, keys, cooldown_minutes))
         passed.append(walked.select(F.explode("passed").alias("seq")))
-        unfinished = walked.where("stopped").select(*keys, "allowed_from")
-        if unfinished.isEmpty():
+        unfinished = walked.where("stopped")
+        (periods,) = unfinished.agg(F.max("periods")).first()
+        if periods is None:
             return stack(passed)
-        waiting = join_on(events, broadcast_if_small(unfinished), keys)
+        if len(passed) > 1:
+            lookahead = max(lookahead, min(4 * lookahead, MAX_EVENTS_PER_WALK // periods))
+        resumed = broadcast_if_small(unfinished.select(*keys, "allowed_from"))
+        waiting = carry_over(join_on(waiting.drop("allowed_from"), resumed, keys).where("ts >= allowed_from"))
 
 
-def _walk(waiting: DataFrame, keys: Sequence[str], cooldown_minutes: int, lookahead: int) -> DataFrame:
-    """Per key: the events that certainly pass, and whether and where the walk had to stop."""
-    cooldown, origin = minutes(cooldown_minutes), F.col("allowed_from")
+def _leading_events(waiting: DataFrame, keys: Sequence[str], cooldown_minutes: int, lookahead: int) -> DataFrame:
+    """The first ``events`` of each cooldown period from ``allowed_from``, and if it may have more."""
+    origin = F.col("allowed_from")
     period = F.floor((F.col("ts") - origin).cast("bigint") / (60 * cooldown_minutes))
-    allowed = waiting.where(F.col("ts") >= origin).withColumn(
-        "period_end", origin + cooldown * (period + 1)
+    period_end = origin + minutes(cooldown_minutes) * (period + 1)
+    allowed = waiting.where(F.col("ts") >= origin).withColumn("period_end", period_end)
+    return (
+        top_per_key(allowed, [*keys, "period_end"], ["ts", "seq"], lookahead)
+        .groupBy(*keys, "period_end")
+        .agg(F.collect_list(F.struct("ts", "seq")).alias("events"), (F.count("*") == lookahead).alias("has_more"))
     )
-    leading = top_per_key(allowed, [*keys, "period_end"], ["ts", "seq"], lookahead)
-    unseen_until = F.when(F.col("rank") == lookahead, F.col("period_end")).alias("unseen_until")
 
-    def step(state: Column, event: Column) -> Column:
-        passes = _state(event["ts"] + cooldown, F.array_append(state["passed"], event["seq"]))
+
+def _walk(periods: DataFrame, keys: Sequence[str], cooldown_minutes: int) -> DataFrame:
+    """Per key: the events that certainly pass, and whether and where the walk had to stop."""
+
+    def step(state: Column, period: Column) -> Column:
+        first = F.array_min(F.filter(period["events"], lambda event: event["ts"] >= state["allowed_from"]))
+        passes = _state(first["ts"] + minutes(cooldown_minutes), F.array_append(state["passed"], first["seq"]))
+        may_pass_unseen = period["has_more"] & (state["allowed_from"] < period["period_end"])
         return (
             F.when(state["stopped"], state)
-            .when(event["ts"] >= state["allowed_from"], passes)
-            .when(event["unseen_until"] > state["allowed_from"], state.withField("stopped", F.lit(True)))
+            .when(first.isNotNull(), passes)
+            .when(may_pass_unseen, state.withField("stopped", F.lit(True)))
             .otherwise(state)
         )
 
-    in_order = F.sort_array(F.collect_list(F.struct("ts", "seq", unseen_until)))
+    in_order = F.sort_array(F.collect_list(F.struct("period_end", "has_more", "events")))
     start = _state(dawn_of_time(), F.array().cast("array<bigint>"))
-    return leading.groupBy(*keys).agg(F.aggregate(in_order, start, step).alias("end")).select(*keys, "end.*")
+    walked = periods.groupBy(*keys).agg(F.aggregate(in_order, start, step).alias("end"), F.count("*").alias("periods"))
+    return walked.select(*keys, "end.*", "periods")
 
 
 def _state(allowed_from: Column, passed: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import join_on, overall
-from playhead.runtime import materialize, shuffle_partitions
+from playhead.runtime import carry_over, materialize, shuffle_partitions
 
 STEPS_PER_CHECKPOINT = 6
 
@@ -65,9 +65,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         for _ in range(STEPS_PER_CHECKPOINT):
             previous, inflows = inflows, _spread(edges, inflows, has_hub)
         change = (F.col("inflow") - F.col("previous")).alias("change")
-        inflows = materialize(
-            inflows.join(previous.toDF("id", "previous"), "id").select("id", "inflow", change)
-        )
+        inflows = carry_over(inflows.join(previous.toDF("id", "previous"), "id").select("id", "inflow", change))
         largest, net = inflows.agg(F.max(F.abs("change")), F.sum("change")).first()
         if largest <= allowed:
             break
@@ -81,7 +79,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
     undirected = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(undirected.where("a <> b").distinct())
+    return carry_over(undirected.where("a <> b").distinct())
 
 
 def _has_hub(edges: DataFrame) -> bool:

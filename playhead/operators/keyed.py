@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playhead.functions.columns import ColumnOrName, all_of
-from playhead.runtime import shuffle_partitions
+from playhead.runtime import materialize, shuffle_partitions
 
 
 def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
@@ -33,16 +33,23 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: int = 64) -> DataFrame:
-    """Inner join that spreads every key over ``salts`` tasks by repeating ``right``.
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500) -> DataFrame:
+    """Inner join that cuts each crowded key of ``left`` into pieces, repeating ``right`` for each.
 
-    It is for joins that multiply small inputs, where adaptive execution sees no skew in the bytes.
+    It is for joins that multiply their rows, where adaptive execution sees no skew in the input.
     """
-    spread = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = [*keys, "_salt"]
-    tasks = shuffle_partitions(left.sparkSession)
-    return spread.repartition(tasks, *salted).join(repeated, salted).drop("_salt")
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    crowded = broadcast_if_small(materialize(left.groupBy(*keys).agg(salts).where("_salts > 1")))
+    pieces = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return join_on(rows, crowded, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = salted(left, F.pmod(F.xxhash64(*left.columns), pieces))
+    repeated = salted(right, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # A stated partition count keeps the small inputs from being coalesced again.
+    spread = spread.repartition(shuffle_partitions(left.sparkSession), *keys, "_salt")
+    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def last_per_key(

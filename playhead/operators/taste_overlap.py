@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.operators.keyed import join_on
+from playhead.operators.keyed import join_on, salted_join
 from playhead.operators.listening import listens
 from playhead.operators.timeline import with_place
 from playhead.runtime import materialize
@@ -24,7 +24,7 @@ def similar_listeners(
     plays: DataFrame, min_jaccard: float = 0.4, min_artists: int = 5
 ) -> DataFrame:
     """Every pair of users, each with enough artists, whose artist sets overlap that much."""
-    threshold = Fraction(str(min_jaccard))
+    threshold = Fraction(min_jaccard).limit_denominator()
     if not 0 < threshold <= 1 or math.ceil(_smaller_share(threshold) * min_artists) < 2:
         raise ValueError("min_jaccard and min_artists must demand at least two shared artists")
     tastes = materialize(_ranked_tastes(plays, min_artists))
@@ -72,7 +72,7 @@ def _candidates(tastes: DataFrame, threshold: Fraction) -> DataFrame:
         (size == F.col("other_size")) & (F.col("user_name") < F.col("other"))
     )
     return (
-        smaller.join(larger, "signature")
+        salted_join(smaller, larger, ["signature"])
         .where(in_order & (size >= _ceil_share(F.col("other_size"), threshold)))
         .drop("signature")
         .distinct()

@@ -153,6 +153,7 @@ def _cut_points(places: DataFrame) -> DataFrame:
 def _with_slice(rows: DataFrame, within: Sequence[str], cuts: DataFrame, most_cuts: int) -> DataFrame:
     """Number each row by how many of its key's cuts it has reached, with an unrolled binary search."""
     here, reached = F.struct(*within), F.col("_slice")
+    # The cuts come from a sample of fixed size, which bounds this broadcast.
     rows = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_slice", F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         step = 1 << power

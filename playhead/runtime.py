@@ -54,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def carry_over(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows that a loop joins again and again.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies, until planning
+    stalls on numbers with millions of digits. A written table has its true size.
+    """
+    path = new_work_dir(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions together and return their results, or raise a failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -3,7 +3,9 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from playhead.functions.clock import local_time, minutes
 from playhead.operators import alerts
 from playhead.operators.cooldown import rate_limit
 from playhead.schemas import POLL_OUTCOMES
@@ -68,3 +70,9 @@ def test_rate_limit_equals_a_sequential_walk_on_a_flooded_key(spark, lookahead,
             expected.append((event["seq"],))
     passed = rate_limit(frame(spark, events, POLL_OUTCOMES), ["device_name"], cooldown_minutes, lookahead=lookahead)
     assert Counter(rows_of(passed)) == Counter(expected)
+
+
+def test_a_device_that_is_down_for_a_year_alerts_every_hour(spark):
+    every_poll = local_time(at(0)) + minutes(3 * F.col("id"))
+    events = spark.range(365 * 480).select(F.col("id").alias("seq"), every_poll.alias("ts"), F.lit("Den").alias("key"))
+    assert sorted(rows_of(rate_limit(events, ["key"], 60))) == [(20 * hour,) for hour in range(365 * 24)]

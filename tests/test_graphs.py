@@ -25,13 +25,14 @@ def solved_exactly(flows):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    chain, star = list(range(150)), list(range(1000, 1300))
+    chain, star = list(range(50_000)), list(range(-300, -10))
     random.Random(0).shuffle(chain)
     links = [*zip(chain, chain[1:], strict=False), *[(star[0], leaf) for leaf in star], (-1, -2), (-2, -1), (-5, -5)]
     labelled = rows_of(connected_components(frame(spark, [{"a": a, "b": b} for a, b in links], FLOWS).select("a", "b")))
-    groups = {frozenset(node for node, label in labelled if label == wanted) for _, wanted in labelled}
+    labels = {label for _, label in labelled}
+    groups = {frozenset(node for node, label in labelled if label == wanted) for wanted in labels}
     assert groups == {frozenset(chain), frozenset(star), frozenset({-1, -2})}
-    assert len(labelled) == 452
+    assert len(labelled) == len(chain) + len(star) + 2
 
 
 def test_page_rank_with_a_hub_a_trap_and_a_dead_end(spark):

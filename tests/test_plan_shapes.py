@@ -1,14 +1,16 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from playhead.operators.keyed import join_on
+from playhead.operators.keyed import broadcast_if_small, join_on, salted_join
 from playhead.operators.sessions import sessionize
-from playhead.plans import reports
+from playhead.plans import quality, reports
 from playhead.sources.landed import landed_load, read_landed
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -50,3 +52,24 @@ def test_a_join_with_a_per_key_summary_is_split_when_skewed(spark, plan_of):
     joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_salted_join_spreads_a_crowded_key_and_loses_nothing(spark):
+    left = spark.range(3000).withColumn("key", F.expr("if(id < 2000, 0, id)"))
+    right = spark.range(0, 3000, 100).select(F.expr("if(id < 2000, 0, id) AS key"), F.col("id").alias("other"))
+    joined = rows_of(salted_join(left, right, ["key"], 50).withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:-1] for row in joined) == sorted(rows_of(left.join(right, "key")))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 3
+
+
+def test_only_a_table_counted_as_small_is_broadcast(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size, expected in ((10, True), (11, False)):
+        joined = session.range(100).join(broadcast_if_small(session.range(size), max_rows=10), "id")
+        assert ("Broadcast" in plan_of(joined)) == expected
+
+
+def test_a_scan_over_the_whole_log_is_sliced_without_a_nested_loop(spark, awkward_tables, plan_of):
+    plan = plan_of(quality.late_play_audit(spark, awkward_tables))
+    assert "_slice" in plan and "SinglePartition" not in plan and "NestedLoop" not in plan
