@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -63,6 +64,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job in a session of its own."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("playhead").setLevel(logging.INFO)
     with session_builder(f"playhead {arguments.job}").getOrCreate() as spark:
         run(spark, arguments)
 

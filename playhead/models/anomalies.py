@@ -1,4 +1,4 @@
-"""Finding the days on which a device departs from its own habits."""
+"""Outliers among the days of each device."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Clustering devices by the times of day at which they are used."""
+"""K-means segments of devices by daily routine."""
 
 from functools import partial
 

@@ -1,11 +1,15 @@
 """Iterative graph algorithms as joins and aggregates, checkpointed as they go."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import join_on, overall
 from playhead.runtime import carry_over, materialize, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 STEPS_PER_CHECKPOINT = 6
 
 
@@ -67,6 +71,7 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         change = (F.col("inflow") - F.col("previous")).alias("change")
         inflows = carry_over(inflows.join(previous.toDF("id", "previous"), "id").select("id", "inflow", change))
         largest, net = inflows.agg(F.max(F.abs("change")), F.sum("change")).first()
+        logger.info("ranks change by up to %.2g, where %.2g is allowed", largest, allowed)
         if largest <= allowed:
             break
         # Scaling to the total at which as much leaves as enters removes the slowest error.

@@ -198,7 +198,7 @@ def compare_sessions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def tag_sessions(plays: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Label every active sample with its gap, threshold, break flag and session id."""
+    """The active samples with ``prev_ts``, their gap and threshold, ``is_new_session`` and ``session_id``."""
     samples = active_plays(plays).withColumn("threshold_minutes", rules.threshold())
     opens = ~is_true(F.col("ts") - F.col("prev_ts") <= minutes(F.col("threshold_minutes")))
     tagged = along_timeline(

@@ -7,6 +7,7 @@ The sample only decides where to cut: any cuts give the same result. When no key
 is a plain window.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from playhead.functions.columns import ColumnOrName, column
 from playhead.operators.keyed import stack
 from playhead.runtime import materialize, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 SAMPLES_PER_PARTITION = 64
 SAMPLES_PER_SLICE = 16
 # Bounds what is broadcast, whatever the size of the data: 4,096 busy keys and 16,384 cuts.
@@ -101,6 +104,7 @@ def along_timeline(
 
     scanned, within = rows.withColumns(place), list(place)[1:]
     if num_cuts:
+        logger.info("cutting %d busy values of %s at %d points", len(num_cuts), keys, sum(num_cuts.values()))
         scanned = _with_slice(scanned, within, cuts, max(num_cuts.values()))
         for measures in passes:
             scanned = _scan_slices(scanned, keys, within, measures, busy_keys=sorted(num_cuts))

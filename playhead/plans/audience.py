@@ -9,48 +9,72 @@ from playhead.sources.landed import read_landed
 
 
 def binge_runs(spark: SparkSession, data_dir: str, min_episodes: int = 3) -> DataFrame:
-    """Find runs of three or more episodes of a series, watched back to back on one device."""
+    """Detect sittings in which a device got through several episodes of one series.
+
+    A break of more than half an hour ends a sitting.
+    """
     return viewing.binge_runs(landed_sessions(spark, data_dir), min_episodes)
 
 
 def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each device left off in each series."""
+    """Give every device its resume point in each series it has started.
+
+    That is the episode watched last, even if a later one was seen before.
+    """
     return viewing.continue_watching(landed_sessions(spark, data_dir))
 
 
 def episode_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where audiences drop out: devices, completion and carry-over for each episode."""
+    """Follow a series' audience from episode to episode.
+
+    Each row has the episode's devices, how much of it they saw, and how many went on to the next.
+    """
     return viewing.episode_retention(landed_sessions(spark, data_dir))
 
 
 def related_series(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """List, for each series, those most often watched on the same devices."""
+    """Suggest for every series the others that share most of its audience.
+
+    Audiences are sets of devices, compared by their exact Jaccard overlap.
+    """
     return series_overlap.related_series(landed_sessions(spark, data_dir), limit)
 
 
 def top_artists_per_user(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """List each user's most played artists."""
+    """Name each user's favourite artists, and their share of that user's listening."""
     return listening.top_artists_per_user(landed_sessions(spark, data_dir), limit)
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which song follows which on a device, as next-song probabilities."""
+    """Learn from consecutive sessions on a device what tends to be played after each song.
+
+    A silence of over ten minutes breaks the sequence.
+    """
     return listening.song_transitions(landed_sessions(spark, data_dir))
 
 
 def song_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Rank songs by how strongly listening flows lead to them."""
+    """Score songs by PageRank over the song transitions.
+
+    A song scores highly if it often follows songs that do, however often it is started by hand.
+    """
     return listening.song_rank(song_transitions(spark, data_dir), damping)
 
 
 def device_handoffs(spark: SparkSession, data_dir: str, within_minutes: int = 10) -> DataFrame:
-    """Find the moments when a listener moves playback from one device to another."""
+    """Catch users switching devices in mid-listening, such as from phone to speaker.
+
+    ``same_track`` tells whether the music carried straight on.
+    """
     plays = qualify_generic_devices(read_landed(spark, data_dir, "plays"))
     return listening.device_handoffs(plays, within_minutes)
 
 
 def similar_listeners(spark: SparkSession, data_dir: str, min_jaccard: float = 0.4) -> DataFrame:
-    """Find all pairs of users who listen to largely the same artists."""
+    """Match users whose sets of artists largely overlap.
+
+    Users with under five artists say too little to be matched. No qualifying pair is missed.
+    """
     return taste_overlap.similar_listeners(read_landed(spark, data_dir, "plays"), min_jaccard)
 
 
@@ -60,7 +84,7 @@ def resolve_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_songs_across_editions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the songs with the most sessions, counting all spellings and editions as one song."""
+    """Chart songs like ``top_songs``, but with all spellings and editions of a song as one."""
     variants = resolve_title_variants(spark, data_dir)
     totals = reports.song_totals(landed_sessions(spark, data_dir))
     return reports.song_chart(titles.with_canonical_songs(totals, variants), limit)

@@ -15,17 +15,26 @@ from playhead.sources.warehouse import Warehouse
 
 
 def parse_device_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the device snapshots into log rows, before any filter or inference."""
+    """Show the device feed in the log's columns, one row per poll.
+
+    Idle polls stay and nothing is inferred, so this is the view for checking what devices really report.
+    """
     return polls.parse_device_polls(read_landed(spark, data_dir, "device_polls"))
 
 
 def parse_account_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the account replies that name an item into log rows."""
+    """Show the account feed in the log's columns, one row per reply that names an item.
+
+    Device names are still as the service gave them. A time of zero is read as unknown.
+    """
     return polls.parse_account_polls(read_landed(spark, data_dir, "account_polls"))
 
 
 def account_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Count usable, idle and malformed replies per user and day, and set the malformed aside."""
+    """Tally each user's daily replies as usable, idle or malformed.
+
+    A rise in malformed replies points to a broken account or gateway. They are kept in ``malformed_polls``.
+    """
     load = landed_load(spark, data_dir, "account_polls")
     classified = materialize(polls.classify_payloads(load.feed))
     set_aside_malformed(Warehouse(spark, work_dir), classified, load)
@@ -33,12 +42,18 @@ def account_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def latest_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the newest log row of each device."""
+    """Return every named device's most recent log row.
+
+    Recency is by sample time, so a row that merely arrived last does not win.
+    """
     return samples.latest_play(read_landed(spark, data_dir, "plays"))
 
 
 def attach_last_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each new poll next to the newest stored row of its device, or its device and user."""
+    """Put each new poll beside the last thing the log knows about its device.
+
+    An account poll looks only at rows of its own user. This helps to explain why a pause was kept or dropped.
+    """
     history = read_landed(spark, data_dir, "plays")
     rules = {"device_polls": pauses.DEVICE_RULE, "account_polls": pauses.ACCOUNT_RULE}
     return stack(
@@ -50,19 +65,29 @@ def attach_last_play(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_device_plays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append new device snapshots to the log, without idle samples or repeated pauses."""
+    """Log what TV boxes and speakers were playing, and return the log.
+
+    Idle polls and repeated pauses are left out, and a missing media type is inferred from the model.
+    """
     return _collect_one_feed(Warehouse(spark, work_dir), data_dir, "device_polls")
 
 
 def collect_account_plays(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append all users' new account replies to the log, without repeated pauses."""
+    """Log what all music accounts were playing, and return the log.
+
+    Phones and tablets get their user's name appended, repeated pauses are left out, and unreadable replies go
+    to ``malformed_polls``.
+    """
     return _collect_one_feed(Warehouse(spark, work_dir), data_dir, "account_polls")
 
 
 def collect_single_device(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, device: str = "Living Room"
 ) -> DataFrame:
-    """Log one device in the first-generation schema, with no model and no inferred media type."""
+    """Keep a log of just one device, in the first-generation schema.
+
+    It serves setups that never moved on from that schema, so it stores no model and infers no media type.
+    """
     log = Warehouse(spark, work_dir).table("single_device_log", partition_by="play_date")
     landed = landed_load(spark, data_dir, "device_polls")
     load = Load(f"device_polls of {device}", landed.feed.where(F.col("name") == device), landed.last_seq)
@@ -71,7 +96,11 @@ def collect_single_device(
 
 
 def collection_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Add both feeds to the stored log, comparing pauses with what it holds, and leave a heartbeat."""
+    """Run both collectors against the stored log, and return the whole log.
+
+    A device that is still paused on its last stored row adds nothing. The ``heartbeat`` marker lets monitoring
+    see that the run finished.
+    """
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
     collect_feeds(warehouse, log, *[landed_load(spark, data_dir, feed) for feed in FEED_SOURCES])

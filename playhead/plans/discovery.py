@@ -9,19 +9,28 @@ from playhead.sources.warehouse import Warehouse
 
 
 def known_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the scan records of real media devices, leaving out hosts with no known model."""
+    """Pick the TV boxes and speakers out of the network scans.
+
+    Printers, laptops and other hosts give themselves away by reporting no known model.
+    """
     return discovery.known_devices(_scans(spark, data_dir))
 
 
 def device_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the name and model of everything that the scans found."""
+    """List every host that the scans saw, as it described itself.
+
+    It helps when a device is missing from ``known_devices``. Blanks are filled with placeholders.
+    """
     return discovery.device_inventory(_scans(spark, data_dir))
 
 
 def upsert_device_registry(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Merge each new load of scans into the registry of media devices, and return the registry."""
+    """Fold new scans into ``device_registry``, which has one row per device name.
+
+    The address and model are those of the latest scan, in whatever order the scans arrive.
+    """
     registry = Warehouse(spark, work_dir).table("device_registry")
     for load in landed_loads(spark, data_dir, "device_scans", loads):
         entries = discovery.registry_entries(load.unseen_by(registry))
@@ -32,7 +41,10 @@ def upsert_device_registry(
 
 
 def plays_with_scanned_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each log row the model that the scans had last reported for its device."""
+    """Look up what the scans knew of each sample's device when the sample was taken.
+
+    It is a second opinion on the logged model. A scan that was a day old or more is ``stale``.
+    """
     plays = read_landed(spark, data_dir, "plays").select("seq", "ts", "device_name", "device_model")
     return discovery.with_scanned_model(plays, _scans(spark, data_dir))
 
@@ -43,13 +55,19 @@ def polling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store which device held each network address and when, and return that history."""
+    """Store the succession of devices at each network address, with the times each one held it.
+
+    Addresses pass between devices, so old samples must be read against this history.
+    """
     history = discovery.address_history(_scans(spark, data_dir))
     return Warehouse(spark, work_dir).save("address_history", history)
 
 
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the names that may be one renamed device, because they were seen at one address."""
+    """Suggest which device names belong to one renamed device.
+
+    Names are grouped if any chain of shared addresses connects them.
+    """
     return discovery.identity_groups(_scans(spark, data_dir))
 
 

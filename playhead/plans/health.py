@@ -15,7 +15,11 @@ def device_alerts(
     work_dir: str | None = None,
     rules: AlertRules = DEFAULT_ALERT_RULES,
 ) -> DataFrame:
-    """Alert when a device fails three polls in a row, at most hourly, and return the outbox."""
+    """Add alerts for devices that keep failing to the outbox, and return the outbox.
+
+    The third failure in a row alerts, and then at most one an hour. Streaks and cooldowns carry over to the
+    next run.
+    """
     outbox = AlertOutbox(Warehouse(spark, work_dir), rules)
     load = landed_load(spark, data_dir, "poll_outcomes")
     outbox.apply(load.unseen_by(outbox.state), load.mark, unsent=load.is_new_to(outbox.alerts))
@@ -23,7 +27,10 @@ def device_alerts(
 
 
 def script_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Alert on every failure of a whole job, and return the outbox."""
+    """Add one alert per crashed job to the outbox, and return the outbox.
+
+    Such failures are rare and serious, so none is held back.
+    """
     outbox = Warehouse(spark, work_dir).table("script_alerts")
     load = landed_load(spark, data_dir, "script_errors")
     outbox.append(alerts.script_alerts(load.unseen_by(outbox)), load.mark)
@@ -37,13 +44,16 @@ def alert_messages(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAU
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every poll outcome its device's count of consecutive failures."""
+    """Number each device's failures since its last success.
+
+    This is the count that alerts are decided on; a success shows zero.
+    """
     outcomes = _outcomes(spark, data_dir).drop("error")
     return alerts.failure_streaks(outcomes).select(*outcomes.columns, "consecutive_failures")
 
 
 def alert_state(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_ALERT_RULES) -> DataFrame:
-    """Show each troubled device's current failure count and last alert time."""
+    """List the devices that are failing now or have ever alerted."""
     outcomes = _outcomes(spark, data_dir).drop("error")
     return alerts.alert_state(alerts.trouble_log(outcomes, rules=rules))
 
@@ -51,17 +61,23 @@ def alert_state(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_
 def device_outages(
     spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_ALERT_RULES
 ) -> DataFrame:
-    """List outages with their length, their recovery time and the alerts they raised."""
+    """Describe each run of failures that was long enough to alert.
+
+    An outage has no alert if the cooldown covered it, and no recovery time while it lasts.
+    """
     return alerts.device_outages(alerts.trouble_log(_outcomes(spark, data_dir), rules=rules), rules)
 
 
 def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each device's daily poll success rate and its longest silence."""
+    """Grade devices day by day on how many polls they answered and how long they went unpolled."""
     return health.device_availability(_outcomes(spark, data_dir))
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group device and job errors by message pattern, to show what fails most and where."""
+    """Find the commonest kinds of error among devices and jobs.
+
+    Messages are alike if their first lines agree apart from numbers and the case of A-Z.
+    """
     script_errors = read_landed(spark, data_dir, "script_errors")
     return health.error_signatures(_outcomes(spark, data_dir), script_errors)
 

@@ -24,7 +24,10 @@ from playhead.sources.warehouse import Warehouse
 def classify_media_type(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date = date(2024, 3, 18)
 ) -> DataFrame:
-    """Learn to tell music from video, save the model, and propose types with the saved one."""
+    """Guess whether untyped samples were music or video, with a model that is saved for reuse.
+
+    Typed samples from the cutoff on are scored too, to show how far the guesses can be trusted.
+    """
     plays = read_landed(spark, data_dir, "plays")
     path = Warehouse(spark, work_dir).path(f"models/media_type/{cutoff}-{uuid.uuid4().hex[:12]}")
     media_type.train_media_classifier(plays, cutoff).save(path)
@@ -34,39 +37,48 @@ def classify_media_type(
 def predict_session_completion(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18)
 ) -> DataFrame:
-    """Estimate, from what is known at its start, whether a video will be watched to the end."""
+    """Give each video session the chance, as known when it began, of being finished.
+
+    Finished means that at least 90% was reached.
+    """
     return completion.predict_completion(landed_sessions(spark, data_dir), cutoff)
 
 
 def predict_poll_failure(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 6)) -> DataFrame:
-    """Estimate from a device's earlier outcomes how likely each poll was to fail."""
+    """Give each poll the chance of failure that its device's record implied beforehand."""
     return poll_failure.predict_failures(read_landed(spark, data_dir, "poll_outcomes"), cutoff)
 
 
 def forecast_daily_hours(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 25), days: int = 7
 ) -> DataFrame:
-    """Forecast the coming week's daily hours for each media type, next to the actual hours."""
+    """Project the hours of each media type for the week from the cutoff, beside what really happened."""
     return forecast.forecast_hours(landed_sessions(spark, data_dir), cutoff, days)
 
 
 def recommend_artists(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18), limit: int = 10
 ) -> DataFrame:
-    """Recommend to each user the unheard artists that like-minded listeners play."""
+    """Offer each user unheard artists that like-minded listeners play."""
     return recommendations.recommend_artists(read_landed(spark, data_dir, "plays"), cutoff, limit)
 
 
 def segment_devices(spark: SparkSession, data_dir: str, num_segments: int = 4) -> DataFrame:
-    """Cluster devices by the times of day at which they are used."""
+    """Sort devices into types by their daily routine, such as morning speakers and evening TVs."""
     return segments.segment_devices(landed_sessions(spark, data_dir), num_segments)
 
 
 def unusual_device_days(spark: SparkSession, data_dir: str, min_score: float = 3.5) -> DataFrame:
-    """Flag days that depart from a device's own habits, such as playback left on overnight."""
+    """Point out days on which a device was used far more, far less or far later than is normal for it.
+
+    The usual find is a TV or speaker that nobody switched off.
+    """
     return anomalies.unusual_days(landed_sessions(spark, data_dir), min_score)
 
 
 def attribute_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit sessions that carry no user to the most likely listener or viewer."""
+    """Work out who was probably behind each session that names no user.
+
+    Each guess comes with its confidence and the kind of evidence it rests on.
+    """
     return attribution.attribute_sessions(landed_sessions(spark, data_dir))

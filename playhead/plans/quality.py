@@ -15,7 +15,10 @@ from playhead.sources.warehouse import Warehouse
 
 
 def validate_play_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the log into ``clean_plays`` and ``quarantined_plays``, and list every problem found."""
+    """Sort the log into ``clean_plays`` and ``quarantined_plays``, and list every problem found.
+
+    It looks for inactive states, missing devices, impossible positions and durations, and double inserts.
+    """
     warehouse = Warehouse(spark, work_dir)
     plays = read_landed(spark, data_dir, "plays")
     quarantined = warehouse.save("quarantined_plays", quality.unsound_plays(plays))
@@ -25,23 +28,35 @@ def validate_play_log(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def compact_play_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the log without inactive samples, double inserts and repeated pauses."""
+    """Shrink the log to what the collectors should have kept.
+
+    Inactive samples, double inserts and repeated pauses go. Running it again changes nothing.
+    """
     log = PlayLog.over(Warehouse(spark, work_dir), data_dir)
     log.rewrite(quality.compact_plays(log.read()), same_row_count=False)
     return log.read().select(*PLAY_COLUMNS)
 
 
 def late_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late log rows arrive, to choose how long a session stream should wait."""
+    """Report per day how far rows lagged behind those that arrived before them.
+
+    The figures guide the choice of ``lateness_minutes`` for the session stream.
+    """
     return quality.late_arrivals(read_landed(spark, data_dir, "plays"))
 
 
 def cross_feed_duplicates(spark: SparkSession, data_dir: str, within_seconds: float = 180) -> DataFrame:
-    """Find playback that both the account collector and the speaker's own collector logged."""
+    """Pair each account sample with the speaker's own sample of the same moment.
+
+    Music sent to a speaker is seen by both collectors, and so lands in the log twice.
+    """
     return quality.cross_feed_duplicates(read_landed(spark, data_dir, "plays"), within_seconds)
 
 
 def double_logging_impact(spark: SparkSession, data_dir: str, within_seconds: float = 180) -> DataFrame:
-    """Show how playback logged by both collectors distorts sessions and hours per media type."""
+    """Show how playback logged by both collectors distorts sessions and hours per media type.
+
+    The figures after are those of the log without the speaker's copies.
+    """
     plays = read_landed(spark, data_dir, "plays")
     return compare_sessions(sessionize(plays), sessionize(quality.without_double_logging(plays, within_seconds)))

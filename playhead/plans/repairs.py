@@ -20,14 +20,20 @@ ACCOUNT_GENERATIONS = (2, 3)
 
 
 def read_log_generations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bring all three schema generations into one log with the current schema."""
+    """Unite the three schema generations in one log with today's columns.
+
+    Columns that a generation never had are null. No value changes.
+    """
     log = PlayLog.over(Warehouse(spark, work_dir), data_dir, tuple(GENERATIONS))
     log.rewrite(log.read())
     return log.read().drop("source")
 
 
 def migrate_user_names(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Give the log a user column, fill it from legacy device names, and strip their prefixes."""
+    """Move account users out of legacy device names and into ``user_name``.
+
+    Afterwards ``Spotify (Ada): Kitchen`` is the device ``Kitchen`` of the user ``Ada``, as in newer rows.
+    """
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir, ACCOUNT_GENERATIONS)
     before = log.read()
@@ -43,7 +49,10 @@ def migrate_user_names(spark: SparkSession, data_dir: str, work_dir: str | None
 def migrate_generic_device_names(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append the user to generic phone and tablet names; a log without any is not rewritten."""
+    """Rename a user's bare ``iPhone`` or ``iPad`` after that user throughout the log.
+
+    Otherwise everybody's phone counts as one device. A log with nothing to rename is not rewritten.
+    """
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
     plays = log.read()
@@ -58,7 +67,10 @@ def migrate_generic_device_names(
 def backfill_models_and_types(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Fill missing device models from device names, then settle unknown media types."""
+    """Give old rows the device models and media types that they were logged without.
+
+    Models come from the device's name or the overrides. Values that are already known never change.
+    """
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
     overrides = _overrides(spark, data_dir)
@@ -74,59 +86,65 @@ def backfill_models_and_types(
 
 
 def repair_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run every migration and backfill over all generations as a single rewrite of the log."""
+    """Apply every migration and backfill to all generations, rewriting the log only once.
+
+    Readers switch after the row count has been checked. ``changed`` marks the rows that were altered.
+    """
     log = PlayLog.over(Warehouse(spark, work_dir), data_dir, tuple(GENERATIONS))
     log.rewrite(repairs.repair_history(log.read(), _overrides(spark, data_dir)))
     return log.table.read().select("generation", *PLAY_COLUMNS, "changed")
 
 
 def repair_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how repairing the history would change sessions and hours per media type."""
+    """Preview what ``repair_history`` would do to sessions and hours per media type.
+
+    Renaming devices and settling types regroups sessions, so totals can move either way.
+    """
     before, after = read_generations(spark, data_dir), repaired_history(spark, data_dir)
     return compare_sessions(sessionize(before), sessionize(after))
 
 
 def legacy_migration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each step of the user migration matches."""
+    """Size up the user migration: how many rows each of its three steps applies to."""
     return audits.legacy_migration_audit(read_generations(spark, data_dir, ACCOUNT_GENERATIONS))
 
 
 def recent_app_plays(
     spark: SparkSession, data_dir: str, app: str = repairs.ACCOUNT_APP, limit: int = 5
 ) -> DataFrame:
-    """Show the newest samples of one app as the user migration leaves them."""
+    """Spot-check the user migration on an app's latest samples."""
     migrated = repairs.migrate_user_names(read_generations(spark, data_dir, ACCOUNT_GENERATIONS))
     return audits.recent_app_plays(migrated, app, limit)
 
 
 def generic_devices_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that the generic-name migration would rename, per name and user."""
+    """Size up the generic-name migration: whose phones and tablets it would rename."""
     return audits.generic_devices_before(read_landed(spark, data_dir, "plays"))
 
 
 def generic_devices_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows per phone or tablet name and user as that migration leaves them."""
+    """Check the generic-name migration: every phone and tablet name that it leaves, by user."""
     migrated = repairs.qualify_generic_devices(read_landed(spark, data_dir, "plays"))
     return audits.generic_devices_after(migrated)
 
 
 def model_backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the backfill's map from names to models, and the rows that agree with it afterwards."""
+    """Check the model backfill: each name's assumed model, and how many rows then have it."""
     return audits.model_backfill_audit(_backfilled(spark, data_dir), _overrides(spark, data_dir))
 
 
 def media_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows in the target state of each media type rule after the backfill."""
+    """Check the media type repair: how many rows then look as each of its rules intends."""
     return audits.media_repair_audit(_backfilled(spark, data_dir))
 
 
 def media_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the backfilled log's samples per device, model and media type."""
+    """Break the backfilled log down by device, model and media type, to spot odd combinations."""
     return audits.media_by_device(_backfilled(spark, data_dir))
 
 
 def media_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each media type's share of the backfilled log."""
+    """Break the backfilled log down by media type, to see how much is still unknown."""
     return audits.media_type_share(_backfilled(spark, data_dir))
 
 

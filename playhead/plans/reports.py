@@ -29,46 +29,72 @@ NEWEST_SESSIONS = """
 
 
 def recent_sessions(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """List the newest sessions with a readable title and the minutes watched."""
+    """List what was played most recently, for a person to read.
+
+    Episodes appear as ``Series S1E2`` and songs as ``Artist - Title``.
+    """
     return reports.recent_sessions(landed_sessions(spark, data_dir), limit)
 
 
 def hours_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the hours and sessions of each device."""
+    """Rank devices by hours played.
+
+    Sessions that overlap on a device all count; ``device_busy_periods`` gives clock time instead.
+    """
     return reports.hours_by_device(landed_sessions(spark, data_dir))
 
 
 def hours_by_media_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the hours and sessions of each media type."""
+    """Rank media types by hours played.
+
+    Sessions without a type are left out, while ``Unknown`` is a type like any other.
+    """
     return reports.hours_by_media_type(landed_sessions(spark, data_dir))
 
 
 def top_series(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the series with the most watch time."""
+    """Chart series by watch time.
+
+    Sessions without a season or episode number add hours but no episode.
+    """
     return reports.top_series(landed_sessions(spark, data_dir), limit)
 
 
 def top_songs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the songs with the most sessions."""
+    """Chart songs by how many sessions they had.
+
+    A song is an exact artist and title, whatever the album.
+    """
     return reports.top_songs(landed_sessions(spark, data_dir), limit)
 
 
 def daily_usage(
     spark: SparkSession, data_dir: str, days: int = 7, as_of: date | None = REPORT_DATE
 ) -> DataFrame:
-    """Total the sessions, hours and devices of each recent day."""
+    """Summarize use day by day, from a week before the report date on.
+
+    A session counts wholly towards the day on which it starts.
+    """
     return reports.daily_usage(landed_sessions(spark, data_dir), days, as_of)
 
 
 def sql_newest_sessions(spark: SparkSession, data_dir: str, sql: str = NEWEST_SESSIONS) -> DataFrame:
-    """Run SQL over ``now_playing`` and ``viewing_sessions``; by default, list ten newest sessions."""
+    """Answer an ad-hoc SQL question about the log or the sessions.
+
+    They are offered as ``now_playing`` and ``viewing_sessions``. The default statement lists ten latest
+    sessions.
+    """
     plays = read_landed(spark, data_dir, "plays")
     exports.register_views(plays, sessionize(plays))
     return spark.sql(sql)
 
 
 def export_sessions_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export all sessions as lossless CSV, newest first, and read the export back."""
+    """Write the sessions as CSV for spreadsheets and other tools, and read the export back.
+
+    Files run from newest to oldest and keep microseconds, line breaks, and the difference between null and
+    empty.
+    """
     path = Warehouse(spark, work_dir).path("csv_export")
     exports.export_csv(materialize(landed_sessions(spark, data_dir)), path)
     return exports.read_csv_export(spark, path)
@@ -81,7 +107,10 @@ def publish_sessions(
     destination: str | None = None,
     generated_at: datetime | None = PUBLISH_TIME,
 ) -> DataFrame:
-    """Publish the sessions as Parquet, then a freshness marker, and return what a reader finds."""
+    """Hand the sessions to downstream readers as Parquet, and return what they would find.
+
+    The freshness marker is written last, so it never announces data that is not there.
+    """
     destination = destination or Warehouse(spark, work_dir).path("published")
     exports.publish_snapshot(landed_sessions(spark, data_dir), destination, generated_at)
     return exports.read_published(spark, destination)
@@ -94,9 +123,10 @@ def session_analysis_run(
     destination: str | None = None,
     as_of: date | None = REPORT_DATE,
 ) -> DataFrame:
-    """Rebuild the sessions, write all reports and exports, publish, and count each output's rows.
+    """Produce the session table, the six reports and the exports, publish, and count each output's rows.
 
-    Publishing comes last, so a failure in any step leaves the published marker as it was.
+    All outputs come from one version of the sessions. Publishing is last, so a failure in any step leaves the
+    published marker as it was.
     """
     warehouse = Warehouse(spark, work_dir)
     csv_path, parquet_path = warehouse.path("csv_export"), warehouse.path("parquet_export")

@@ -19,7 +19,10 @@ def rebuild_sessions(
     work_dir: str | None = None,
     rules: SessionRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Rebuild the table of viewing and listening sessions from the whole play log."""
+    """Cut the whole play log into sessions and replace ``viewing_sessions`` with them.
+
+    Starting afresh makes this the authority after late rows or repairs.
+    """
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
     plays = log.read() if log.table.exists else read_landed(spark, data_dir, "plays")
@@ -27,7 +30,10 @@ def rebuild_sessions(
 
 
 def polls_to_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Collect both feeds onto the stored log, then rebuild the session table from it."""
+    """Go from raw feeds to a fresh session table in one call.
+
+    It runs the collection and then the rebuild, and may be restarted at any point.
+    """
     work_dir = Warehouse(spark, work_dir).work_dir
     collection_run(spark, data_dir, work_dir)
     return rebuild_sessions(spark, data_dir, work_dir)
@@ -36,7 +42,10 @@ def polls_to_sessions(spark: SparkSession, data_dir: str, work_dir: str | None =
 def refresh_sessions_incremental(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Bring the session table up to date load by load, changing only the media that was played."""
+    """Merge newly landed log rows into a stored session table, load by load.
+
+    The result equals a full rebuild, but only media that was played is recomputed.
+    """
     live = LiveSessions(Warehouse(spark, work_dir))
     for load in landed_loads(spark, data_dir, "plays", loads):
         live.apply(load)
@@ -44,7 +53,10 @@ def refresh_sessions_incremental(
 
 
 def tag_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every active sample with its gap, threshold, break flag and session id."""
+    """Explain, sample by sample, where sessions break.
+
+    Each row shows the gap before it, the threshold that applied and the session it fell into.
+    """
     return sessions.tag_sessions(read_landed(spark, data_dir, "plays")).select(
         "seq",
         "ts",
@@ -61,10 +73,16 @@ def tag_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gap_sweep(
     spark: SparkSession, data_dir: str, gaps: Sequence[int] = (5, 10, 15, 30, 60)
 ) -> DataFrame:
-    """Compare session counts and hours under several default gaps, to help choose one."""
+    """Try several default gaps and total the sessions and hours that each would give.
+
+    Use it before changing the gap. The thresholds for video and live TV stay as they are.
+    """
     return sessions.sweep_session_gaps(read_landed(spark, data_dir, "plays"), gaps)
 
 
 def pauses_and_seeks_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure pausing, rewinding and skipping within sessions, per app and media type."""
+    """Count how often people pause, rewind and skip ahead in each app and media type.
+
+    A step is two consecutive samples of one session; a skip outruns the clock by over 30 seconds.
+    """
     return sessions.pauses_and_seeks(read_landed(spark, data_dir, "plays"))

@@ -15,14 +15,20 @@ _POLL_FEEDS = ("device_polls", "account_polls")
 def stream_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Normalize device and account polls into one log as they land, each exactly once."""
+    """Stream both feeds into the play log, each active poll exactly once.
+
+    Repeated pauses stay, which makes the result independent of the order of arrival.
+    """
     return replay(IngestStream, Warehouse(spark, work_dir), data_dir, _POLL_FEEDS, "seq", batches)
 
 
 def stream_suppress_pauses(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Collect both feeds continuously, dropping repeated pauses across batches and restarts."""
+    """Stream both feeds into the play log without their repeated pauses.
+
+    For batches in time order the log is the same as the batch collectors would leave.
+    """
     warehouse = Warehouse(spark, work_dir)
     return replay(PauseSuppressingStream, warehouse, data_dir, _POLL_FEEDS, "ts", batches)
 
@@ -30,21 +36,27 @@ def stream_suppress_pauses(
 def stream_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Emit each session from the log stream once it can no longer grow."""
+    """Stream the log into finished sessions, none of which is ever revised.
+
+    For batches in time order they are those of ``rebuild_sessions``, without ``session_id``.
+    """
     return replay(SessionStream, Warehouse(spark, work_dir), data_dir, ["plays"], "ts", batches)
 
 
 def stream_latest_play(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep a live table of what each device played last."""
+    """Stream the log into a table of each device's most recent row."""
     return replay(LatestPlayStream, Warehouse(spark, work_dir), data_dir, ["plays"], "seq", batches)
 
 
 def stream_hourly_activity(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep hourly activity per app up to date, correcting it as late rows arrive."""
+    """Stream the log into exact hourly counts of samples and devices per app.
+
+    A late row corrects its hour, however old that is.
+    """
     warehouse = Warehouse(spark, work_dir)
     return replay(HourlyActivityStream, warehouse, data_dir, ["plays"], "seq", batches)
 
@@ -52,7 +64,10 @@ def stream_hourly_activity(
 def stream_device_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Raise device alerts continuously, keeping streaks and cooldowns across restarts."""
+    """Stream poll outcomes into the alert outbox.
+
+    For batches in time order the alerts are those of ``device_alerts``.
+    """
     warehouse = Warehouse(spark, work_dir)
     return replay(AlertStream, warehouse, data_dir, ["poll_outcomes"], "ts", batches)
 
@@ -60,6 +75,9 @@ def stream_device_alerts(
 def stream_interrupted_playback(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Join the poll and outcome streams to flag failures that hit a device while it played."""
+    """Stream out the poll failures that somebody probably noticed.
+
+    These come within ten minutes of the device having been seen playing.
+    """
     feeds = ("device_polls", "poll_outcomes")
     return replay(InterruptionStream, Warehouse(spark, work_dir), data_dir, feeds, "ts", batches)

@@ -10,7 +10,10 @@ from playhead.sources.warehouse import Warehouse
 
 
 def user_weekly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each user's weekly hours over the whole repaired history, next to the week before."""
+    """Track each user's listening week on week.
+
+    It runs on the repaired history, so that old rows count for their users too.
+    """
     return usage.user_weekly_usage(sessionize(repaired_history(spark, data_dir)))
 
 
@@ -20,41 +23,59 @@ def hours_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sessions, hours and devices by month, app and media type, with all subtotals."""
+    """Precompute a dashboard's totals for any mix of month, app and media type.
+
+    The ``all_*`` flags tell a subtotal from a group whose value is null.
+    """
     return usage.usage_cube(landed_sessions(spark, data_dir))
 
 
 def hour_of_week_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the hours by weekday, hour of day and media type."""
+    """Map the week's rhythm of use, hour by hour and per media type.
+
+    A session's watch time is shared among the clock hours that it spans.
+    """
     return usage.hour_of_week_usage(landed_sessions(spark, data_dir))
 
 
 def device_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each device's overlapping sessions into periods of continuous use."""
+    """Find the stretches of clock time in which each device was in use.
+
+    Unlike summed watch time, this counts overlapping sessions once.
+    """
     return usage.busy_periods(landed_sessions(spark, data_dir))
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's greatest number of sessions running at once."""
+    """Report each day's busiest moment and how many sessions were open then.
+
+    A session stays open for one poll interval after its last sample.
+    """
     return usage.peak_concurrency(landed_sessions(spark, data_dir))
 
 
 def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, weekly and four-weekly active devices, and new devices, for each day."""
+    """Track reach: devices used in the last 1, 7 and 28 days, and first-time devices."""
     return usage.rolling_active_devices(landed_sessions(spark, data_dir))
 
 
 def approx_audience(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store daily sketches per app, and estimate devices and titles per day, week and all time."""
+    """Estimate how many devices and titles each app reaches per day, per week and overall.
+
+    Longer periods are merged from the small daily sketches in ``audience_sketches``, not from the log.
+    """
     daily = sketches.audience_sketches(read_landed(spark, data_dir, "plays"))
     return sketches.estimate_audience(Warehouse(spark, work_dir).save("audience_sketches", daily))
 
 
 def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of session watch time per app and media type."""
+    """Estimate how long a typical, a long and a very long session is in each app and media type."""
     return sketches.watch_time_quantiles(landed_sessions(spark, data_dir))
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the titles with a notable share of all samples, with estimated counts."""
+    """Spot the hits: titles with at least a thousandth of all samples.
+
+    Counts are estimates from a sketch, which spares counting the long tail.
+    """
     return sketches.frequent_titles(read_landed(spark, data_dir, "plays"), share)

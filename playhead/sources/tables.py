@@ -9,6 +9,7 @@ commit together with the data, a load that is applied again is recognised and sk
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from playhead.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 Marks = Mapping[str, int | str]
 
 
@@ -171,6 +174,7 @@ class Table:
         self._root.write_text(draft, json.dumps(asdict(manifest)))
         self._root.move(draft, _manifest_name(manifest.version))
         self._manifest = manifest
+        logger.info("committed version %d of %s with marks %s", manifest.version, self._root.path, marks)
 
     def _read_manifest(self, version: int | None) -> _Manifest:
         if version is None:

@@ -14,6 +14,14 @@ def test_help_and_documentation_list_every_job():
         assert [name for name in JOBS if name not in listing] == []
 
 
+def test_every_job_explains_itself(capsys):
+    parser = cli.build_parser()
+    for name in JOBS:
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "data_dir" in capsys.readouterr().out
+
+
 def test_options_reach_the_rules_of_a_job(spark, tmp_path):
     folder, output = land(tmp_path, plays=[play(0), play(15)]), str(tmp_path / "result")
     command = ["rebuild_sessions", folder, "--gap-minutes", "20", "--work-dir", f"{folder}/work", "--output", output]
