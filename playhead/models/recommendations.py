@@ -66,10 +66,9 @@ def _clustered(tastes: DataFrame, num_users: int) -> DataFrame:
         return tastes.select("user_name", "num_heard", F.lit(0).alias("cluster"))
     encoder = HashingTF(inputCol="taste", outputCol="features", numFeatures=TASTE_DIMENSIONS)
     points = encoder.transform(tastes)
-    learner = KMeans(
-        k=clusters, distanceMeasure="cosine", initMode="random", maxIter=8, seed=0, predictionCol="cluster"
-    )
-    return materialize(learner.fit(points).transform(points).select("user_name", "num_heard", "cluster"))
+    learner = KMeans(k=clusters, distanceMeasure="cosine", solver="row", initMode="random", maxIter=8, seed=0)
+    assigned = learner.fit(points).transform(points)
+    return materialize(assigned.select("user_name", "num_heard", F.col("prediction").alias("cluster")))
 
 
 def _charts(heard: DataFrame, users: DataFrame, num_users: int) -> DataFrame:

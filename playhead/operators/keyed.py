@@ -28,8 +28,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``rows`` for broadcast if a count shows them to be few; more are joined by shuffle."""
+def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if a count shows them to be few; more are joined by shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playhead.functions.columns import present
-from playhead.operators.keyed import join_on, last_per_key
+from playhead.operators.keyed import broadcast_if_small, join_on, last_per_key
+from playhead.runtime import materialize
 from playhead.schemas import PLAY_COLUMNS, PLAYS
 
 ACTIVE_STATES = ("Playing", "Paused")
@@ -53,4 +54,4 @@ def attach_last_play(incoming: DataFrame, history: DataFrame, keys: Sequence[str
     needed = {*keys, *shown, "generation", "source"}
     newest = latest_play(history.select(*[name for name in history.columns if name in needed]), keys)
     last = newest.select(*keys, *[F.col(name).alias(f"last_{name}") for name in shown])
-    return join_on(incoming, last, keys, "left")
+    return join_on(incoming, broadcast_if_small(materialize(last)), keys, "left")
