@@ -25,8 +25,7 @@ def read_log_generations(spark: SparkSession, data_dir: str, work_dir: str | Non
     Columns that a generation never had are null. No value changes.
     """
     log = PlayLog.over(Warehouse(spark, work_dir), data_dir, tuple(GENERATIONS))
-    log.rewrite(log.read())
-    return log.read().drop("source")
+    return log.rewrite(log.read()).drop("source")
 
 
 def migrate_user_names(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -37,8 +36,7 @@ def migrate_user_names(spark: SparkSession, data_dir: str, work_dir: str | None
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir, ACCOUNT_GENERATIONS)
     before = log.read()
-    log.rewrite(repairs.migrate_user_names(before))
-    after = log.read()
+    after = log.rewrite(repairs.migrate_user_names(before))
     warehouse.save_reports(
         legacy_migration_audit=audits.legacy_migration_audit(before),
         recent_app_plays=audits.recent_app_plays(after),
@@ -58,8 +56,7 @@ def migrate_generic_device_names(
     plays = log.read()
     to_rename = warehouse.save("reports/generic_devices_before", audits.generic_devices_before(plays))
     if not to_rename.isEmpty():
-        log.rewrite(repairs.qualify_generic_devices(plays))
-        plays = log.read()
+        plays = log.rewrite(repairs.qualify_generic_devices(plays))
     warehouse.save_reports(generic_devices_after=audits.generic_devices_after(plays))
     return plays.select(*PLAY_COLUMNS)
 
@@ -74,8 +71,7 @@ def backfill_models_and_types(
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
     overrides = _overrides(spark, data_dir)
-    log.rewrite(repairs.backfill_models_and_types(log.read(), overrides))
-    after = log.read()
+    after = log.rewrite(repairs.backfill_models_and_types(log.read(), overrides))
     warehouse.save_reports(
         model_backfill_audit=audits.model_backfill_audit(after, overrides),
         media_repair_audit=audits.media_repair_audit(after),
@@ -91,8 +87,7 @@ def repair_history(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Readers switch after the row count has been checked. ``changed`` marks the rows that were altered.
     """
     log = PlayLog.over(Warehouse(spark, work_dir), data_dir, tuple(GENERATIONS))
-    log.rewrite(repairs.repair_history(log.read(), _overrides(spark, data_dir)))
-    return log.table.read().select("generation", *PLAY_COLUMNS, "changed")
+    return log.rewrite(repairs.repair_history(log.read(), _overrides(spark, data_dir))).drop("source")
 
 
 def repair_session_impact(spark: SparkSession, data_dir: str) -> DataFrame:

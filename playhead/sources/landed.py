@@ -29,6 +29,11 @@ def stream_feed(spark: SparkSession, path: str, name: str, file_format: str = "p
     return reader.option("recursiveFileLookup", True).load(str(path))
 
 
+def arrived_since(table: Table, mark: str) -> Column:
+    """True for rows with a higher ``seq`` than the table's mark, and for all if it has none."""
+    return F.col("seq") > table.marks[mark] if mark in table.marks else F.lit(True)
+
+
 @dataclass(frozen=True)
 class Load:
     """A feed up to one arrival number. Tables record that number to take each row only once."""
@@ -44,7 +49,7 @@ class Load:
 
     def is_new_to(self, table: Table) -> Column:
         """True for rows that arrived after the last load that ``table`` took in."""
-        return F.col("seq") > table.marks[self.name] if self.name in table.marks else F.lit(True)
+        return arrived_since(table, self.name)
 
     def unseen_by(self, table: Table) -> DataFrame:
         """The rows that ``table`` has yet to take in. The range is pushed down to the files."""

@@ -10,7 +10,7 @@ from playhead.functions.clock import date_of
 from playhead.operators.keyed import stack
 from playhead.operators.samples import evolve_plays
 from playhead.schemas import PLAY_COLUMNS, PLAYS
-from playhead.sources.landed import without_redelivered
+from playhead.sources.landed import arrived_since, without_redelivered
 from playhead.sources.tables import Marks, Table, expect_row_count
 from playhead.sources.warehouse import Warehouse
 
@@ -54,8 +54,8 @@ def append_plays(table: Table, plays: DataFrame, load: Marks | None = None) -> N
 class PlayLog:
     """A working copy of the log, layered over landed generations that stay untouched.
 
-    Appends cost only the new rows. The first rewrite takes the landed rows in, and from then on
-    their generations are read from the working copy alone.
+    Appends cost only the new rows. A rewrite takes in the rows that have landed so far, and from
+    then on only rows that land later are read from outside the working copy.
     """
 
     def __init__(self, warehouse: Warehouse, landed: Mapping[int, DataFrame] | None = None) -> None:
@@ -73,9 +73,8 @@ class PlayLog:
     def read(self) -> DataFrame:
         """All rows. ``generation``, ``source`` and ``seq`` together identify one."""
         parts = [
-            rows.withColumn("source", F.lit("stored"))
+            rows.where(arrived_since(self.table, name)).withColumn("source", F.lit("stored"))
             for name, rows in self._landed.items()
-            if name not in self.table.marks
         ]
         if self.table.exists or not parts:
             parts.append(self.table.read())
@@ -94,11 +93,16 @@ class PlayLog:
         current = evolve_plays(plays).withColumn("generation", F.lit(CURRENT_GENERATION))
         append_plays(self.table, current.select(*LOG_COLUMNS), load)
 
-    def rewrite(self, plays: DataFrame, same_row_count: bool = True) -> None:
-        """Make ``plays`` the whole log. Readers switch only if the row count is as promised."""
+    def rewrite(self, plays: DataFrame, same_row_count: bool = True) -> DataFrame:
+        """Make ``plays`` the whole log and read it back. Readers switch only if the count is as promised."""
         check = partial(expect_row_count, self.read().count()) if same_row_count else None
-        taken_in_by_version = dict.fromkeys(self._landed, self.table.version + 1)
-        self.table.replace(_dated(plays), taken_in_by_version, check)
+        marks = {"rewritten_as_version": self.table.version + 1}
+        for name, rows in self._landed.items():
+            (last_seq,) = rows.agg(F.max("seq")).first()
+            if last_seq is not None:
+                marks[name] = last_seq
+        self.table.replace(_dated(plays), marks, check)
+        return self.table.read().drop("play_date")
 
 
 def _dated(plays: DataFrame) -> DataFrame:

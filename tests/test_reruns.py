@@ -71,6 +71,12 @@ def test_jobs_in_one_warehouse_build_on_each_other(run, warehouse):
     assert sorted(rows_of(history, "generation", "changed")) == [(1, True), (2, False), (3, False), (3, False)]
 
 
+def test_rows_that_land_after_a_rewrite_are_still_part_of_the_log(run):
+    assert run(quality.compact_play_log, plays=[play(0), play(0)]).count() == 1
+    rebuilt = run(sessions.rebuild_sessions, plays=numbered([play(3)], 3))
+    assert rows_of(rebuilt, "num_entries") == [(2,)]
+
+
 def test_validation_accounts_for_every_row(run, warehouse):
     run(quality.validate_play_log, plays=[play(1), play(1), play(2, state=None, device_name="")])
     assert rows_of(warehouse.table("clean_plays").read(), "seq") == [(1,)]
