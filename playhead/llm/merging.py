@@ -7,7 +7,7 @@ from itertools import pairwise
 # For a pair of neighbouring symbols: the rank of their merge, and the symbol that it makes.
 Rules = Mapping[tuple[int, int], tuple[int, int]]
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def merge_pairs(symbols: list[int | None], rules: Rules) -> int:

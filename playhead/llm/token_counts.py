@@ -1,20 +1,22 @@
 """Token counts under a byte-level BPE vocabulary, without producing the tokens."""
 
 import json
-from functools import cached_property
+import sys
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
-from playhead.llm.arrays import binary_array, flat_bytes, offsets
+from playhead.llm.arrays import binary_array, flat_bytes, offsets, runs
 from playhead.llm.merging import WordMemo, merge_pairs
 from playhead.llm.tasks import text_function
 
 # The pattern by which byte-level BPE vocabularies cut a text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
@@ -42,6 +44,7 @@ class TokenCounter:
         self.rules = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
         self.byte_symbols = [ids[character] for character in _byte_alphabet()]
         specials = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
+        self.word = _word_pattern()
         self.special = regex.compile(b"|".join(map(regex.escape, specials)) or b"(?!)")
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -64,13 +67,26 @@ class TokenCounter:
         return WordMemo(self._count_stretch)
 
     def _count_stretch(self, stretch: bytes) -> int:
-        words = WORD.findall(stretch.decode(errors="replace"))
+        text = stretch.decode(errors="replace")
+        words = [text] if text.removeprefix(" ").isalpha() else self.word.findall(text)
         if len(words) != 1:
             return sum([self._memo[word.encode()] for word in words])
         symbols = [self.byte_symbols[byte] for byte in words[0].encode()]
         return len(symbols) - merge_pairs(symbols, self.rules)
 
 
+@cache
+def _word_pattern() -> regex.Pattern:
+    """``WORD``, minus the letters and numbers that are newer than the tokenizer library's Unicode."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    splitter = ByteLevel(add_prefix_space=False)
+    recent = (run for run in regex.findall(r"[\p{L}\p{N}]+", everything) if not run.isalnum())
+    unknown = {c for run in recent for c in run if not c.isalnum() and len(splitter.pre_tokenize_str(f"!{c}")) == 1}
+    starts, ends = runs(np.isin(np.arange(sys.maxunicode + 1), [0, *map(ord, unknown)]))
+    ranges = "".join(rf"\U{start:08x}-\U{end - 1:08x}" for start, end in zip(starts, ends))
+    return regex.compile(regex.sub(r"\\p\{.\}", lambda found: f"[{found[0]}--[{ranges}]]", WORD), regex.V1)
+
+
 def _byte_alphabet() -> list[str]:
     """How vocabularies spell each byte: a visible one as itself, the others from U+0100 on."""
     stand_ins = map(chr, range(256, 512))
