@@ -1,13 +1,19 @@
 """Each operator applied, with its production settings, to a whole table in ``data_dir``."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playhead.llm import mixing, neighbours, quality, toxicity
+from playhead.llm.examples import in_fold
+from playhead.llm.jaccard_join import jaccard_groups
+from playhead.llm.language import fit_languages, identify_languages
+from playhead.llm.pieces import encode_pieces
 from playhead.llm.token_counts import count_tokens
 from playhead.llm.warc import archive_pages, list_records, page_id_of, read_chunks
-from playhead.runtime import new_work_dir
+from playhead.runtime import carry_over, new_work_dir
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages)
@@ -42,6 +48,65 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of one third of them, which are ``held_out``.
+
+    ``predicted`` applies the general threshold, and ``flagged`` the one calibrated for the language.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    scored = carry_over(scored.select("doc_id", "lang", "score"))
+    flagged = toxicity.flag_toxic(scored, toxicity.language_thresholds(scored.join(labels, "doc_id")))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return flagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
+def language_mixture(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] | None = None, max_rate: float = 4.0
+) -> DataFrame:
+    """How often to take each document so that the languages reach ``weights``, with as many tokens in all.
+
+    The domains are learned from ``lang``. By default a language's weight is the root of its share.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.plan_mixture(docs, docs.select("doc_id", "lang"), weights, max_rate)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where 85% of the four-word shingles make a link."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, its three next best segmentations, and whether it decodes back."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trip")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of one fifth of them, which are ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all ``embeddings`` for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.search(index, vectors.where(F.col("vec_id") % 100 == 0), neighbours.tune_ratio(index))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without one quarter of them, which are ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
     docs = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
