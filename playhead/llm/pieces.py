@@ -84,8 +84,8 @@ class Segmenter:
         lattice = self.vocabulary.lattice(encoded.dictionary.take(searched))
         options = {word: lattice.n_best(place, self.n_best) for place, word in enumerate(searched.tolist())}
         alternatives = [
-            self._combine(score, [(int(by_piece[at]), options[words[at]]) for at in places])
-            for score, places in zip(scores.tolist(), closest)
+            self._combine(score, [(int(by_piece[at] - origin), options[words[at]]) for at in places])
+            for score, places, origin in zip(scores.tolist(), closest, by_piece[by_word])
         ]
         return arrays.struct_array(
             ids=ids,
