@@ -1,6 +1,7 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +9,16 @@ import pyarrow as pa
 from playhead.llm.arrays import Characters, changes, decoded, offsets, owners
 from playhead.llm.tasks import text_blocks
 
+# The share of words expected to mark the positive class, and how much one multiplies its odds.
+_MARKER_PRIOR, _MARKER_ODDS = 1e-4, 100
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
     """A word's vector is the sum of the embeddings of the whole word and of its first ``stems`` letters."""
 
     buckets: int = 2**17
-    stems: tuple[int, ...] = (4, 6)
+    stems: tuple[int, ...] = (3, 5, 7)
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -33,7 +37,7 @@ class ConvolutionalClassifier:
     hash, so a harmless word never inherits the vector of an offensive one.
 
     Max pooling passes gradients only to the winning words, and from a random start rarely finds the
-    few that matter. So the first embedding dimension starts as the word's naive Bayes log ratio.
+    few that matter. So the first embedding dimension starts as the evidence of the word's counts.
     """
 
     def __init__(self, texts: pa.Array, positive: np.ndarray, prior: float, settings: NetworkSettings) -> None:
@@ -92,7 +96,7 @@ class ConvolutionalClassifier:
         return responses
 
     def _probability(self, features: np.ndarray) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -(features @ self.output + self.intercept)))
+        return _sigmoid(features @ self.output + self.intercept)
 
     def _train(self, documents: list, positive: np.ndarray, own_share: np.ndarray, random: np.random.Generator) -> None:
         """Adam for the dense weights, and plain gradient steps for the embeddings that were used."""
@@ -140,16 +144,28 @@ def _claim_buckets(parts: list, positive: np.ndarray, buckets: int) -> tuple[np.
     occurrences.sort()
     starts = np.flatnonzero(changes(occurrences >> 1))
     hashes, texts = occurrences[starts] >> 1, np.diff(starts, append=len(occurrences))
-    for_it = np.diff(offsets(occurrences & 1)[[*starts, len(occurrences)]])
-    share = positive.mean()
-
-    def log_ratio(positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
-        return np.log((np.maximum(positives, 0) / share + 4) / (np.maximum(negatives, 0) / (1 - share) + 4))
+    for_it = np.diff(offsets(occurrences & 1)[np.append(starts, len(occurrences))])
+    weigh = partial(_evidence, (for_it.sum() + 1) / (texts.sum() + 2))
 
-    order = np.lexsort([-np.abs(log_ratio(for_it, texts - for_it)), hashes % buckets])
+    order = np.lexsort([-texts, -weigh(for_it, texts - for_it).round(1), hashes % buckets])
     order = order[changes(hashes[order] % buckets)]
     claimed, for_it, against = hashes[order] % buckets, for_it[order], (texts - for_it)[order]
     holders, evidence, own_share = np.zeros(buckets, np.uint32), np.zeros(buckets + 1), np.zeros((2, buckets + 1))
-    holders[claimed], evidence[claimed] = hashes[order], log_ratio(for_it, against)
-    own_share[:, claimed] = evidence[claimed] - [log_ratio(for_it, against - 1), log_ratio(for_it - 1, against)]
+    holders[claimed], evidence[claimed] = hashes[order], weigh(for_it, against)
+    own_share[:, claimed] = evidence[claimed] - [weigh(for_it, against - 1), weigh(for_it - 1, against)]
     return holders, evidence, own_share
+
+
+def _evidence(share: float, positives: np.ndarray, negatives: np.ndarray) -> np.ndarray:
+    """How surely words that occur in so many texts of each class mark the positive one.
+
+    A ``share`` of an ordinary word's texts is positive, and a marker has far higher odds. Since few
+    words are markers, the many that lean one way by chance get next to nothing.
+    """
+    marked = 1 / (1 + (1 - share) / (share * _MARKER_ODDS))
+    support = positives.clip(0) * np.log(marked / share) + negatives.clip(0) * np.log((1 - marked) / (1 - share))
+    return np.log(_MARKER_ODDS) * _sigmoid(support + np.log(_MARKER_PRIOR))
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))

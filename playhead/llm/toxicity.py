@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playhead.llm.arrays import Characters, decoded, gram_hashes, places
 from playhead.llm.convolution import ConvolutionalClassifier, NetworkSettings
-from playhead.llm.examples import collect_examples
-from playhead.llm.tasks import text_function
+from playhead.llm.examples import Examples, collect_examples
+from playhead.llm.tasks import text_blocks, text_function
 from playhead.operators.keyed import broadcast_if_small, join_on
 from playhead.runtime import materialize
 
@@ -35,7 +38,8 @@ def fit_toxicity(
     examples = collect_examples(docs, labels, max_examples, max_bytes)
     if len(examples.labels) < 2:
         return partial(_constant, float(sum(examples.labels)))
-    return ConvolutionalClassifier(examples.texts, examples.classes, examples.priors[1], settings)
+    varied = _without_most_near_copies(examples)
+    return ConvolutionalClassifier(examples.texts.take(varied), examples.classes[varied], examples.priors[1], settings)
 
 
 def score_toxicity(docs: DataFrame, model: Scorer) -> DataFrame:
@@ -75,3 +79,18 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame, default: float = THRESH
     rows = join_on(scored.drop("threshold"), broadcast_if_small(materialize(thresholds)), ["lang"], "left")
     threshold = F.coalesce("threshold", F.lit(default))
     return rows.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
+
+
+def _without_most_near_copies(examples: Examples, kept: int = 3) -> np.ndarray:
+    """The places of a few examples per class and MinHash, lest one much copied text make its words toxic."""
+    min_hashes = []
+    for part in text_blocks(examples.texts):
+        trigrams, bounds = gram_hashes(*map(np.ravel, Characters.of(decoded(examples.texts[part])).word_hashes()), 3)
+        min_hashes += [trigrams[start:end].min(initial=2**64 - 1) for start, end in pairwise(bounds)]
+    groups = np.array(min_hashes).view(np.int64) ^ examples.classes
+    order = np.argsort(groups, kind="stable")
+    return np.sort(order[places(groups[order]) < kept])
+
+
+def _constant(score: float, texts: pa.Array) -> pa.Array:
+    return pa.array(np.full(len(texts), score))
