@@ -22,6 +22,38 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_sha1,
 FROM payloads
 """
 
+NEAR_COPY_GROUPS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[start:start + 3], ' ') FOR start IN generate_series(1, greatest(len(words) - 3, 1))]
+    ) AS shingle
+    FROM split WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM sizes
+    UNION
+    SELECT other, origin FROM reached JOIN links ON one = doc_id WHERE origin < other
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, a file or a folder."""
