@@ -5,8 +5,8 @@
    has counts only towards that set's size, and sets that then agree form one *family*.
 3. Families are stored in blocks of bounded size, similar ones together. Each visits only the blocks
    with which it shares one of its rarest shingles, as every linked pair must.
-4. A block becomes a trie, which its visitors descend together. It reports link counts and a
-   spanning forest, so a large group of near copies never turns into all of its pairs.
+4. A block becomes a trie, which its visitors descend together, in several tasks if they are many.
+   It reports link counts and a spanning forest, so a group of near copies never turns into all its pairs.
 """
 
 from functools import partial
@@ -24,12 +24,11 @@ from playhead.operators.graphs import connected_components
 from playhead.operators.keyed import broadcast_if_small, join_on
 from playhead.runtime import carry_over
 
-BLOCK_TOKENS = 100_000
+# On average a block has at most this many tokens and sets, and one copy of it this many visitors.
+BLOCK_TOKENS, BLOCK_SETS, BLOCK_VISITORS = 100_000, 64, 128
 
 # A task's table of which visitor holds which of the block's shingles has at most this many cells.
 _TABLE_CELLS = 2**24
-# A short set counts as this many tokens, which bounds the number of sets in a block.
-_LEAST_TOKENS = 200
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -95,14 +94,15 @@ def _families(ordered: DataFrame, percent: int) -> DataFrame:
         {
             "close_knit": (100 + percent) * _n_tokens() >= 2 * percent * F.col("n_shingles"),
             "min_hash": F.array_min(F.transform("tokens", lambda token: token % 2**HASH_BITS)),
-            "load": F.greatest(_n_tokens(), F.lit(_LEAST_TOKENS)),
+            "n_tokens": _n_tokens(),
         }
     )
 
 
 def _join_families(families: DataFrame, percent: int, block_tokens: int) -> DataFrame:
     """For each ``node`` and block in which it found links: how many, and the ``root`` they tie it to."""
-    pieces = families.groupBy("min_hash").agg(F.ceil(F.sum("load") / block_tokens).alias("pieces"))
+    load = F.greatest(F.sum("n_tokens") / block_tokens, F.count("*") / BLOCK_SETS)
+    pieces = families.groupBy("min_hash").agg(F.ceil(load).alias("pieces"))
     block = F.xxhash64("min_hash", F.pmod(F.xxhash64("node"), "pieces"))
     homes = carry_over(join_on(families, pieces, ["min_hash"]).select("node", block.alias("block")))
 
@@ -120,8 +120,17 @@ def _join_families(families: DataFrame, percent: int, block_tokens: int) -> Data
 
     roles = visits.select("node", "block", F.lit(False).alias("home")).union(homes.withColumn("home", F.lit(True)))
     roles = roles.groupBy("node", "block").agg(F.max("home").alias("resident"), (~F.min("home")).alias("visitor"))
-    rows = join_on(roles, families.select("node", "n_shingles", "documents", "tokens"), ["node"])
-    return visit_cells(rows, ["block"], partial(_search_block, percent), "node long, root long, links long")
+    rows = join_on(_salted(carry_over(roles)), families.select("node", "n_shingles", "documents", "tokens"), ["node"])
+    return visit_cells(rows, ["block", "salt"], partial(_search_block, percent), "node long, root long, links long")
+
+
+def _salted(roles: DataFrame) -> DataFrame:
+    """Repeat the residents of a much visited block under several ``salt`` values, and divide its visitors."""
+    crowds = roles.groupBy("block").agg(F.ceil(F.count_if("visitor") / BLOCK_VISITORS).alias("salts"))
+    own = F.pmod(F.xxhash64("node", "block"), "salts")
+    salt = F.explode(F.when(F.col("resident"), F.sequence(F.lit(0), F.col("salts") - 1)).otherwise(F.array(own)))
+    salted = join_on(roles, crowds.where("salts > 0"), ["block"]).withColumn("salt", salt)
+    return salted.withColumn("visitor", F.col("visitor") & (F.col("salt") == own)).drop("salts")
 
 
 def _family_groups(families: DataFrame, found: DataFrame) -> DataFrame:
