@@ -6,21 +6,24 @@ link per cooldown period, and each link is among the earliest events that are al
 first events of each period are gathered and walked. Where the walk would need an event beyond
 those, it stops, and the key is taken up again with its periods realigned to that point.
 
-Ordinary keys finish in one pass and a flooded key in a few, each looking further ahead than the
-last. What is gathered for one key is bounded by the calendar, never by the key's traffic.
+Time is walked in blocks of a fixed number of periods, and only one timestamp per key is carried
+from block to block. So what is gathered for a key is bounded whatever its traffic and however long
+its history. Ordinary keys finish a block in one pass, and a flooded key in a few.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import dawn_of_time, minutes
+from playhead.functions.clock import dawn_of_time, local_time, minutes
 from playhead.operators.keyed import broadcast_if_small, join_on, stack, top_per_key
 from playhead.runtime import carry_over, materialize
 
-# The lookahead grows only while the events gathered for one key stay under this number.
-MAX_EVENTS_PER_WALK = 1_000_000
+PERIODS_PER_BLOCK = 1000
+# Up to this rank Spark prunes a top list before the shuffle, so a flooded period never meets in one task.
+MAX_LOOKAHEAD = 1000
 
 
 def rate_limit(
@@ -38,28 +41,46 @@ def rate_limit(
     if cooldown_minutes <= 0:
         return events.select("seq")
     events = events.select(*keys, "ts", "seq")
-    if last_passed is None:
-        waiting = events.withColumn("allowed_from", dawn_of_time())
-    else:
-        resume = (F.col("ts") + minutes(cooldown_minutes)).alias("allowed_from")
-        cooling = broadcast_if_small(last_passed.select(*keys, resume))
-        waiting = join_on(events, cooling, keys, "left").withColumn(
-            "allowed_from", F.coalesce("allowed_from", dawn_of_time())
-        )
-
-    passed = []
+    resume = (F.col("ts") + minutes(cooldown_minutes)).alias("allowed_from")
+    cooling = None if last_passed is None else last_passed.select(*keys, resume)
+    passed, walks = [], []
+    for block in _blocks(events, timedelta(minutes=cooldown_minutes) * PERIODS_PER_BLOCK):
+        if walks:
+            reached = stack([cooling, *(walked.select(*keys, "allowed_from") for walked in walks)])
+            cooling = carry_over(reached.groupBy(*keys).agg(F.max("allowed_from").alias("allowed_from")))
+        if cooling is None:
+            waiting = block.withColumn("allowed_from", dawn_of_time())
+        else:
+            waiting = join_on(block, broadcast_if_small(cooling), keys, "left")
+            waiting = waiting.withColumn("allowed_from", F.coalesce("allowed_from", dawn_of_time()))
+        walks = list(_walks(waiting, keys, cooldown_minutes, lookahead))
+        passed += [walked.select(F.explode("passed").alias("seq")) for walked in walks]
+    return stack(passed)
+
+
+def _blocks(events: DataFrame, length: timedelta) -> list[DataFrame]:
+    """The events in consecutive stretches of time. Several are stored apart, so that each is read once."""
+    first, last = events.agg(F.min("ts"), F.max("ts")).first()
+    if first is None or last - first < length:
+        return [events]
+    number = F.floor((F.col("ts") - local_time(first)).cast("bigint") / length.total_seconds())
+    stored = carry_over(events.withColumn("block", number), partition_by="block")
+    (numbers,) = stored.agg(F.collect_set("block")).first()
+    return [stored.where(F.col("block") == number).drop("block") for number in sorted(numbers)]
+
+
+def _walks(waiting: DataFrame, keys: Sequence[str], cooldown_minutes: int, lookahead: int) -> Iterator[DataFrame]:
+    """The passes over one block, each taking up the keys at which the last had to stop."""
     while True:
-        leading = _leading_events(waiting, keys, cooldown_minutes, lookahead)
-        walked = materialize(_walk(leading, keys, cooldown_minutes))
-        passed.append(walked.select(F.explode("passed").alias("seq")))
-        unfinished = walked.where("stopped")
-        (periods,) = unfinished.agg(F.max("periods")).first()
-        if periods is None:
-            return stack(passed)
-        if len(passed) > 1:
-            lookahead = max(lookahead, min(4 * lookahead, MAX_EVENTS_PER_WALK // periods))
-        resumed = broadcast_if_small(unfinished.select(*keys, "allowed_from"))
-        waiting = carry_over(join_on(waiting.drop("allowed_from"), resumed, keys).where("ts >= allowed_from"))
+        walked = materialize(_walk(_leading_events(waiting, keys, cooldown_minutes, lookahead), keys, cooldown_minutes))
+        yield walked
+        unfinished = walked.where("stopped").select(*keys, "allowed_from")
+        if unfinished.isEmpty():
+            return
+        rest = join_on(waiting.drop("allowed_from"), broadcast_if_small(unfinished), keys).where("ts >= allowed_from")
+        # Of the events at one instant only the first can pass.
+        waiting = carry_over(rest.groupBy(*keys, "allowed_from", "ts").agg(F.min("seq").alias("seq")))
+        lookahead = min(4 * lookahead, MAX_LOOKAHEAD)
 
 
 def _leading_events(waiting: DataFrame, keys: Sequence[str], cooldown_minutes: int, lookahead: int) -> DataFrame:
@@ -91,8 +112,7 @@ def _walk(periods: DataFrame, keys: Sequence[str], cooldown_minutes: int) -> Dat
 
     in_order = F.sort_array(F.collect_list(F.struct("period_end", "has_more", "events")))
     start = _state(dawn_of_time(), F.array().cast("array<bigint>"))
-    walked = periods.groupBy(*keys).agg(F.aggregate(in_order, start, step).alias("end"), F.count("*").alias("periods"))
-    return walked.select(*keys, "end.*", "periods")
+    return periods.groupBy(*keys).agg(F.aggregate(in_order, start, step).alias("end")).select(*keys, "end.*")
 
 
 def _state(allowed_from: Column, passed: Column) -> Column:

@@ -7,7 +7,7 @@ from playhead.functions.clock import minutes
 from playhead.functions.columns import present
 from playhead.functions.text import enum_name, or_placeholder
 from playhead.operators.graphs import connected_components
-from playhead.operators.keyed import join_on, stack
+from playhead.operators.keyed import join_on, overall, stack
 from playhead.operators.timeline import along_timeline, count_before, join_as_of, last_before
 from playhead.runtime import materialize
 
@@ -77,16 +77,26 @@ def with_scanned_model(
 def polling_coverage(scans: DataFrame, outcomes: DataFrame, valid_hours: int = SCAN_VALID_HOURS) -> DataFrame:
     """When each named device was last found, polled and heard from, and what that implies.
 
-    The ``status`` is the first that applies of ``never_polled``, ``never_answered``, ``not_polled``
-    (found long after its last poll), ``not_found`` (polled long after it was last found) and ``ok``.
+    Only the period that the outcomes cover can be judged. A device without outcomes is ``retired``
+    if it was last found before that, ``too_new`` if it was first found after it, and otherwise
+    ``never_polled``. For the others the ``status`` is the first that applies of ``never_answered``,
+    ``not_polled`` (found long after its last poll), ``not_found`` (polled long after it was last
+    found) and ``ok``.
     """
     found = _with_known_model(scans).select(F.col("name").alias("device_name"), "scan_ts")
     polled = outcomes.where(present("ok")).select("device_name", "ts", "ok")
     validity = minutes(60 * valid_hours)
+    period = overall(polled, F.struct(F.min("ts").alias("start"), F.max("ts").alias("end")))
+    unpolled = (
+        F.when(F.col("last_found") < period["start"], "retired")
+        .when(F.col("first_found") <= period["end"], "never_polled")
+        .otherwise("too_new")
+    )
+    overdue = F.col("last_polled") + validity
     status = (
-        F.when(F.isnull("last_polled"), "never_polled")
+        F.when(F.isnull("last_polled"), unpolled)
         .when(F.isnull("last_answered"), "never_answered")
-        .when(F.col("last_found") - F.col("last_polled") >= validity, "not_polled")
+        .when((F.col("last_found") >= overdue) & (period["end"] >= overdue), "not_polled")
         .when(F.col("last_polled") - F.col("last_found") < validity, "ok")
         .otherwise("not_found")
     )
@@ -95,11 +105,13 @@ def polling_coverage(scans: DataFrame, outcomes: DataFrame, valid_hours: int = S
         .where(present("device_name"))
         .groupBy("device_name")
         .agg(
+            F.min("scan_ts").alias("first_found"),
             F.max("scan_ts").alias("last_found"),
             F.max("ts").alias("last_polled"),
             F.max(F.when(F.col("ok"), F.col("ts"))).alias("last_answered"),
         )
         .withColumn("status", status)
+        .drop("first_found")
     )
 
 

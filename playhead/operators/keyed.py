@@ -5,10 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from playhead.functions.columns import ColumnOrName, all_of
 from playhead.runtime import materialize, shuffle_partitions
 
+# What a row takes in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 32
+
 
 def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
     """All rows of the frames that exist, matched by name; a column that a frame lacks is null."""
@@ -28,9 +32,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if a count shows them to be few; more are joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 2**26) -> DataFrame:
+    """Mark ``rows`` for broadcast if they measure small in number and in bytes; others are joined by shuffle."""
+    sizes = [
+        F.lit(8) if isinstance(field.dataType, NumericType) else 8 + F.zeroifnull(F.octet_length(value.cast("string")))
+        for index, field in enumerate(rows.schema)
+        for value in [rows[index]]
+    ]
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(sizes, F.lit(_ROW_OVERHEAD_BYTES))))).first()
+    return F.broadcast(rows) if count <= max_rows and size <= max_bytes else rows
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = 500) -> DataFrame:

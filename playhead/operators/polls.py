@@ -14,7 +14,7 @@ from playhead.functions.text import enum_name
 from playhead.operators.keyed import stack
 from playhead.operators.repairs import ACCOUNT_APP, TV_BOX_MARK, marks_speaker, qualify_generic_devices
 from playhead.operators.samples import active_plays, evolve_plays
-from playhead.schemas import ACCOUNT_REPLY, BOOL, TEXT, record
+from playhead.schemas import ACCOUNT_REPLY, BOOL, record
 
 # What a reply's device is called when the reply leaves its name or type out.
 UNNAMED_DEVICE = "Unknown Device"
@@ -22,12 +22,8 @@ UNTYPED_DEVICE = "Unknown"
 
 PAYLOAD_CLASSES = ("usable", "idle", "malformed")
 
-_FRAME = record(replies=ArrayType(ACCOUNT_REPLY), complete=BOOL, troubled=TEXT)
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "troubled",
-}
+_FRAME = record(replies=ArrayType(ACCOUNT_REPLY), complete=BOOL)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def flatten_snapshots(polls: DataFrame) -> DataFrame:
@@ -119,11 +115,11 @@ def payload_audit(classified: DataFrame) -> DataFrame:
 
 
 def _classified(polls: DataFrame) -> DataFrame:
-    # Spark's parser ignores whatever follows the first JSON value, and returns what it has read of
-    # a cut-off one. Inside a frame, a payload is well-formed only if the frame's end is reached.
+    # Spark's parser ignores whatever follows the first JSON value, returns what it has read of a
+    # cut-off one, and reads on after an error. So the payload is put into two frames, one with each
+    # kind of bracket. It can close neither without breaking the other, so only one whole value passes.
     framed = F.concat(F.lit('{"replies": ['), "payload", F.lit('], "complete": true}'))
-    # It also reads on after an error. A second, strict pass tells bad syntax from an unexpected type.
-    intact = F.isnull("frame.troubled") | present(F.json_object_keys("frame.troubled"))
+    intact = F.json_array_length(F.concat(F.lit('[{"reply": '), "payload", F.lit("}]"))) == 1
     is_object = F.col("frame.complete") & (F.size("frame.replies") == 1) & present("reply") & intact
     is_blank = F.isnull("payload") | F.col("payload").rlike(r"\A\s*(null)?\s*\z")
     verdict = (

@@ -12,6 +12,8 @@ from playhead.operators.sessions import DEFAULT_RULES, SessionRules
 from playhead.operators.timeline import along_timeline, first_after, last_before, max_before
 from playhead.runtime import materialize
 
+_SONG = ("device_name", "title", "artist")
+
 
 def unsound_plays(plays: DataFrame) -> DataFrame:
     """The rows that fail any check, with the names of those checks as ``problems``."""
@@ -61,18 +63,17 @@ def cross_feed_duplicates(plays: DataFrame, within_seconds: float = 180) -> Data
     The nearest sample is the one just before or just after, so both feeds are interleaved on one
     timeline instead of being paired up.
     """
-    song = ["device_name", "title", "artist"]
-    samples = active_plays(plays).where(present("device_name", "title"))
-    from_accounts = samples.where(present("user_name")).select(*song, "ts", "seq", "user_name")
+    samples = _song_samples(plays)
+    from_accounts = samples.where(present("user_name")).select(*_SONG, "ts", "seq", "user_name")
     from_devices = (
         samples.where(F.isnull("user_name") & present("address"))
-        .groupBy(*song, "ts")
+        .groupBy(*_SONG, "ts")
         .agg(F.min("seq").alias("seq"))
     )
     device_sample = F.when(F.isnull("user_name"), F.struct("ts", "seq"))
     flanked = along_timeline(
         stack([from_accounts, from_devices]),
-        song,
+        _SONG,
         ["ts", "seq"],
         {"before": last_before(device_sample), "after": first_after(device_sample)},
         like=samples,
@@ -94,9 +95,18 @@ def cross_feed_duplicates(plays: DataFrame, within_seconds: float = 180) -> Data
 
 
 def without_double_logging(plays: DataFrame, within_seconds: float = 180) -> DataFrame:
-    """The log without the device's copy of samples that an account, which names the user, also took."""
-    copies = cross_feed_duplicates(plays, within_seconds).select(F.col("device_seq").alias("seq"))
-    return plays.join(copies.distinct(), "seq", "left_anti")
+    """The log without every device sample that has an account's sample, which names the user, close by."""
+    samples = _song_samples(plays).where(present("user_name") | present("address"))
+    account_sample = F.when(present("user_name"), F.struct("ts", "seq"))
+    flanked = along_timeline(
+        samples, _SONG, ["ts", "seq"], {"before": last_before(account_sample), "after": first_after(account_sample)}
+    )
+    nearby = F.coalesce(_if_close("before", within_seconds), _if_close("after", within_seconds))
+    return plays.join(flanked.where(F.isnull("user_name") & present(nearby)).select("seq"), "seq", "left_anti")
+
+
+def _song_samples(plays: DataFrame) -> DataFrame:
+    return active_plays(plays).where(present("device_name", "title"))
 
 
 def _content_columns(plays: DataFrame) -> list[str]:

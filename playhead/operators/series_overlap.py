@@ -9,48 +9,49 @@ catalogue and would pair everything with everything. Its series are never paired
 - Only a series with a small audience can reach its floor through broad devices alone. For those,
   series are grouped into *circles* by the exact set of broad devices that watched them. All
   members of a circle overlap equally that way, so just its smallest few are candidates.
+- The long tail of a catalogue has *narrow* circles, of a few devices. These meet without being
+  paired: each is listed under every subset of its devices, and each subset keeps its smallest few.
+- Only a *wide* circle is compared with other circles, and only with those whose audiences are of a
+  size that could still beat the floor, which by then includes what the narrow circles found.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.columns import present
+from playhead.functions.columns import ColumnOrName, present
 from playhead.operators.keyed import join_on, salted_join, stack, top_per_key
 from playhead.runtime import materialize
 
 _PAIR = ("series", "related_series", "audience", "related_audience")
+_SMALLEST = ("related_audience", "related_series")
 
 
-def related_series(sessions: DataFrame, limit: int = 5, broad_above: int = 100) -> DataFrame:
+def related_series(sessions: DataFrame, limit: int = 5, broad_above: int = 100, wide_above: int = 7) -> DataFrame:
     """For each series, the ``limit`` others with the greatest Jaccard overlap of devices.
 
-    A device is broad if it has watched more than ``broad_above`` series. That only divides the
-    work; the result does not depend on it.
+    A device is broad if it has watched more than ``broad_above`` series, and a circle wide if it
+    has more than ``wide_above`` devices. These only divide the work; the result does not depend on them.
     """
     views = _views(sessions, broad_above)
     catalogue = materialize(_catalogue(views))
     broad_views = views.where("is_broad").select("device", "series")
 
     direct = materialize(_ordinary_pairs(views.where("NOT is_broad"), catalogue))
-    certain = direct.select("series", _jaccard(F.col("ordinary")).alias("floor"))
-    floors = top_per_key(certain, ["series"], [F.desc("floor")], limit).where(F.col("rank") == limit)
-
-    def reaching_floor(rows: DataFrame, best_case: Column) -> DataFrame:
-        return join_on(rows, floors, ["series"], "left").where(best_case >= F.zeroifnull("floor"))
-
-    contenders = reaching_floor(direct, _jaccard(F.col("ordinary") + F.least("num_broad", "related_num_broad")))
-    unsettled = reaching_floor(catalogue, F.col("num_broad") / F.col("audience")).select(*catalogue.columns)
+    floors = _floors(direct.withColumn("jaccard", _jaccard(F.col("ordinary"))), limit)
+    contenders = _reaching(floors, direct, _jaccard(F.col("ordinary") + F.least("num_broad", "related_num_broad")))
+    best_case = F.col("num_broad") / F.col("audience")
+    circles = materialize(_circles(catalogue, broad_views, wide_above))
+    leaders = materialize(top_per_key(_as_related(catalogue), ["related_circle"], _SMALLEST, limit + 1).drop("rank"))
     evidence = [
         contenders.select(*_PAIR, "ordinary"),
         _shared_broad_devices(contenders, broad_views),
-        _pairs_through_circles(unsettled, catalogue, broad_views, limit + 1),
+        _pairs_through_subsets(_reaching(floors, catalogue, best_case), circles, leaders, limit + 1),
     ]
-    scored = (
-        stack(evidence)
-        .groupBy(*_PAIR)
-        .agg((F.zeroifnull(F.max("ordinary")) + F.zeroifnull(F.max("broad"))).alias("shared_devices"))
-        .withColumn("jaccard", _jaccard(F.col("shared_devices")))
-    )
+    evidence = materialize(stack(evidence))
+    unsettled = materialize(_reaching(_floors(_scored(evidence), limit), catalogue, best_case))
+    overlaps = join_on(_wide_overlaps(unsettled, circles), leaders, ["related_circle"])
+    best = top_per_key(overlaps, ["circle", "broad"], _SMALLEST, limit + 1)
+    scored = _scored(stack([evidence, join_on(unsettled, best, ["circle"]).select(*_PAIR, "broad")]))
     ranked = top_per_key(scored, ["series"], [F.desc("jaccard"), "related_series"], limit)
     return ranked.select(F.col("series").alias("series_name"), "rank", "related_series", "shared_devices", "jaccard")
 
@@ -59,6 +60,22 @@ def _jaccard(shared: Column) -> Column:
     return shared / (F.col("audience") + F.col("related_audience") - shared)
 
 
+def _scored(evidence: DataFrame) -> DataFrame:
+    shared = F.zeroifnull(F.max("ordinary")) + F.zeroifnull(F.max("broad"))
+    pairs = evidence.where("series <> related_series").groupBy(*_PAIR).agg(shared.alias("shared_devices"))
+    return pairs.withColumn("jaccard", _jaccard(F.col("shared_devices")))
+
+
+def _floors(scored: DataFrame, limit: int) -> DataFrame:
+    """The ``floor`` of each series that has a full list among the pairs so far."""
+    ranked = top_per_key(scored.select("series", F.col("jaccard").alias("floor")), ["series"], [F.desc("floor")], limit)
+    return ranked.where(F.col("rank") == limit).drop("rank")
+
+
+def _reaching(floors: DataFrame, rows: DataFrame, best_case: Column) -> DataFrame:
+    return join_on(rows, floors, ["series"], "left").fillna(0, "floor").where(best_case >= F.col("floor"))
+
+
 def _as_related(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"related_{name}" for name in rows.columns])
 
@@ -105,21 +122,54 @@ def _shared_broad_devices(pairs: DataFrame, broad_views: DataFrame) -> DataFrame
     )
 
 
-def _pairs_through_circles(
-    unsettled: DataFrame, catalogue: DataFrame, broad_views: DataFrame, count: int
-) -> DataFrame:
-    """For each unsettled series and size of broad overlap, the ``count`` smallest series with it."""
+def _circles(catalogue: DataFrame, broad_views: DataFrame, wide_above: int) -> DataFrame:
+    """Each ``device`` of each ``circle``, with the ``smallest`` audience in the circle and if it ``is_wide``."""
+    members = join_on(broad_views, catalogue, ["series"]).withColumn("is_wide", F.col("num_broad") > wide_above)
+    return members.groupBy("circle", "device", "num_broad", "is_wide").agg(F.min("audience").alias("smallest"))
+
 
-    def devices_of_circles(series: DataFrame) -> DataFrame:
-        return join_on(broad_views, series, ["series"]).select("device", "circle").distinct()
+def _pairs_through_subsets(unsettled: DataFrame, circles: DataFrame, leaders: DataFrame, count: int) -> DataFrame:
+    """For each subset of an unsettled series' narrow circle, the ``count`` smallest narrow series that have it."""
 
-    anywhere = devices_of_circles(catalogue).toDF("device", "related_circle")
-    overlaps = (
-        salted_join(anywhere, devices_of_circles(unsettled), ["device"])
+    def extended(subsets: Column, device: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, device)))
+
+    only_empty = F.array(F.array()).cast("array<array<string>>")
+    power_set = F.aggregate(F.sort_array(F.collect_list("device")), only_empty, extended)
+    subsets = circles.where("NOT is_wide").groupBy("circle").agg(power_set.alias("subsets"))
+    subsets = subsets.select("circle", F.explode("subsets").alias("subset")).where(F.size("subset") > 0)
+    holders = join_on(subsets.toDF("related_circle", "subset"), leaders, ["related_circle"])
+    best = top_per_key(holders, ["subset"], _SMALLEST, count)
+    asked = join_on(unsettled, subsets, ["circle"])
+    return join_on(asked, best, ["subset"]).groupBy(*_PAIR).agg(F.max(F.size("subset")).cast("bigint").alias("broad"))
+
+
+def _wide_overlaps(unsettled: DataFrame, circles: DataFrame) -> DataFrame:
+    """The ``broad`` devices that unsettled circles share with others, where at least one of the two is wide.
+
+    To reach a series' floor, another needs ``floor * audience`` of its broad devices, and an audience
+    of at most ``num_broad / floor``. The join asks only for the size classes below that.
+    """
+    (largest,) = circles.agg(F.coalesce(F.max("smallest"), F.lit(1))).first()
+    needs = unsettled.groupBy("circle").agg(
+        F.min(F.floor(F.col("floor") * F.col("audience"))).alias("fewest_devices"),
+        F.max(F.least(F.ceil(F.try_divide("num_broad", "floor")), F.lit(largest))).alias("largest_audience"),
+    )
+    kinds = F.when(F.col("is_wide"), F.lit([True, False])).otherwise(F.lit([True]))
+    classes = F.sequence(_size_class(F.greatest("fewest_devices", F.lit(1))), _size_class("largest_audience"))
+    asking = (
+        join_on(circles, needs, ["circle"])
+        .select("circle", "device", "fewest_devices", "largest_audience", F.explode(kinds).alias("is_wide"))
+        .withColumn("size_class", F.explode(classes))
+    )
+    offered = circles.withColumnRenamed("circle", "related_circle").withColumn("size_class", _size_class("smallest"))
+    return (
+        salted_join(offered, asking, ["device", "is_wide", "size_class"])
+        .where("smallest <= largest_audience AND num_broad >= fewest_devices")
         .groupBy("circle", "related_circle")
         .agg(F.count("*").alias("broad"))
     )
-    smallest_first = ["related_audience", "related_series"]
-    leaders = top_per_key(_as_related(catalogue), ["related_circle"], smallest_first, count)
-    best = top_per_key(join_on(overlaps, leaders, ["related_circle"]), ["circle", "broad"], smallest_first, count)
-    return join_on(unsettled, best, ["circle"]).where("series <> related_series").select(*_PAIR, "broad")
+
+
+def _size_class(audience: ColumnOrName) -> Column:
+    return F.floor(2 * F.log2(audience))

@@ -61,7 +61,7 @@ def frequent_titles(plays: DataFrame, share: float = 0.001) -> DataFrame:
     size = math.ceil(14 / share)
     titled = active_plays(plays).where(present("title")).select(*item)
     # Merging in two levels spares one task from reading the sketch of every other.
-    merger = F.spark_partition_id() % shuffle_partitions(plays.sparkSession)
+    merger = F.spark_partition_id() % math.isqrt(shuffle_partitions(plays.sparkSession))
     merged = (
         titled.select(F.to_json(F.struct(*item)).alias("item"), merger.alias("merger"))
         .groupBy("merger")

@@ -20,10 +20,9 @@ from playhead.runtime import materialize, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
+# Whatever the size of the data, this allows one busy key and four cuts per shuffle partition.
 SAMPLES_PER_PARTITION = 64
 SAMPLES_PER_SLICE = 16
-# Bounds what is broadcast, whatever the size of the data: 4,096 busy keys and 16,384 cuts.
-MAX_PARTITIONS = 4096
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,7 @@ def along_timeline(
     """Add one column per measure, computed within ``keys`` in ascending ``order``.
 
     Null keys form a group; the order columns must not be null. A pass may use the columns of the
-    passes before it, and all passes share one shuffle. Calling this runs the sampling job, on
+    passes before it; without a busy key they share one shuffle. Calling this runs the sampling job, on
     ``like`` if given: a DataFrame with similar keys and order that is cheaper to compute.
 
     >>> along_timeline(plays, ["device_name"], ["ts", "seq"], {"last_title": last_before("title")})
@@ -106,7 +105,9 @@ def along_timeline(
     if num_cuts:
         logger.info("cutting %d busy values of %s at %d points", len(num_cuts), keys, sum(num_cuts.values()))
         scanned = _with_slice(scanned, within, cuts, max(num_cuts.values()))
-        for measures in passes:
+        for number, measures in enumerate(passes):
+            # A pass reads its input twice, so storing it keeps every further pass from doubling the work.
+            scanned = materialize(scanned) if number else scanned
             scanned = _scan_slices(scanned, keys, within, measures, busy_keys=sorted(num_cuts))
     else:
         for measures in passes:
@@ -139,7 +140,7 @@ def join_as_of(
 def _cut_points(places: DataFrame) -> DataFrame:
     """Each busy ``_key`` with ``_cuts``, a sorted array of evenly spaced places within it."""
     key, *within = places.columns
-    size = SAMPLES_PER_PARTITION * min(shuffle_partitions(places.sparkSession), MAX_PARTITIONS)
+    size = SAMPLES_PER_PARTITION * shuffle_partitions(places.sparkSession)
     # The row with the least hash in each of `size` cells: a uniform sample in a single pass.
     draw = F.xxhash64(*places.columns)
     sample = places.groupBy(F.pmod(draw, F.lit(size))).agg(
@@ -204,6 +205,6 @@ def _scan_slices(
     busy = rows.where(F.col("_key").isin(busy_keys))
     slice_id = F.struct(*one_slice)
     carried = busy.groupBy(*one_slice).agg(*summaries).withColumns(far).select(slice_id.alias("_id"), *far)
-    # One row per slice of a busy key, so MAX_PARTITIONS bounds this broadcast.
+    # One row per slice of a busy key, so the size of the sample bounds this broadcast.
     joined = rows.withColumns(near).join(F.broadcast(carried), slice_id == F.col("_id"), "left")
     return joined.withColumns(combined).drop("_id", *far, *near)

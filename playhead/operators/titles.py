@@ -35,21 +35,21 @@ EDITION_WORDS = (
 )
 _NOTE = rf"(?=[^()\[\]]*\b(?:{'|'.join(EDITION_WORDS)})\b)[^()\[\]]*+"
 _EDITION_NOTE = rf"(?i)(?<=\S)(?:\s*[(\[]{_NOTE}[)\]]|\s+-\s(?!.*\s-\s){_NOTE}$)"
+# What ends the name of a sequel such as "Tide II".
+_ROMAN_NUMBER = r"(?i)\s([ivx]+)\s*$"
 
-# Shorter names are too often one letter away from a different name.
-MIN_LENGTH_FOR_TYPOS = 6
 
-
-def resolve_title_variants(plays: DataFrame) -> DataFrame:
+def resolve_title_variants(plays: DataFrame, min_length_for_typos: int = 6) -> DataFrame:
     """One row per spelling of a song or series, with the name under which to report it.
 
     Spellings are the same work if they differ only in case, accents, spacing, punctuation or an
-    edition note such as ``(Live)``. A one-letter slip also counts, but only between names that were
-    seen with the same artist, or episode, and the same duration. The reported name is the most
-    played spelling without an edition note.
+    edition note such as ``(Live)``. One lost, added or wrong letter or two swapped ones also count,
+    but only between names of at least ``min_length_for_typos`` that were seen with the same artist,
+    or episode, and the same duration and numbers. The reported name is the most played spelling
+    without an edition note.
     """
     sightings = materialize(_sightings(plays))
-    slips = connected_components(_typo_links(sightings)).toDF("work", "corrected")
+    slips = connected_components(_typo_links(sightings, min_length_for_typos)).toDF("work", "corrected")
     spellings = (
         join_on(sightings, slips, ["work"], "left")
         .groupBy(F.coalesce("corrected", "work").alias("work"), "kind", "artist", "title", "is_edition")
@@ -105,25 +105,32 @@ def _sightings(plays: DataFrame) -> DataFrame:
     )
     bare = F.regexp_replace("title", _EDITION_NOTE, "")
     work = F.struct("kind", folded("artist").alias("by"), folded(bare).alias("name"))
-    return counted.withColumns({"work": work, "is_edition": bare != F.col("title")})
+    numbers = F.concat(F.regexp_replace(bare, r"\D+", ""), F.upper(F.regexp_extract(bare, _ROMAN_NUMBER, 1)))
+    return counted.withColumns({"work": work, "numbers": numbers, "is_edition": bare != F.col("title")})
 
 
-def _typo_links(sightings: DataFrame) -> DataFrame:
-    """Links from a name to the most played name of the same recording, if one letter apart."""
-    recording = ["kind", "by", "season", "episode", "duration", "digits"]
+def _typo_links(sightings: DataFrame, min_length: int) -> DataFrame:
+    """Links that connect the names of one recording that are a slip apart, whatever other names there are."""
     name = F.col("work.name")
-    comparable = sightings.where(
-        (F.col("duration") > 0) & (F.length(name) >= MIN_LENGTH_FOR_TYPOS)
-    ).withColumns({"by": F.col("work.by"), "digits": _digits(name)})
-    usual = comparable.groupBy(*recording).agg(
-        F.max_by("work", F.struct("num_samples", "work")).alias("usual")
-    )
-    return (
-        join_on(comparable, usual, recording)
-        .where(F.levenshtein(name, "usual.name", 1) == 1)
-        .select("work", "usual")
-    )
+    recording = F.xxhash64(F.to_json(F.struct("kind", "work.by", "season", "episode", "duration", "numbers")))
+    comparable = sightings.where((F.col("duration") > 0) & (F.length(name) >= min_length))
+    names = comparable.select("work", recording.alias("recording")).distinct()
+    slips = names.withColumn("slip", F.explode(_slips(name)))
+    hubs = slips.groupBy("recording", "slip").agg(F.min("work").alias("hub"), F.count("*").alias("names"))
+    return join_on(slips, hubs.where("names > 1"), ["recording", "slip"]).select("work", "hub")
+
+
+def _slips(name: Column) -> Column:
+    """Digests of the name with a gap put in, a letter blanked, or two neighbours sorted, at every place.
+
+    Two names share one exactly if they are at most one slip apart.
+    """
+
+    def at(place: Column) -> Column:
+        def around(middle: Column, skipped: int) -> Column:
+            return F.xxhash64(F.left(name, place), middle, F.substr(name, place + 1 + skipped))
 
+        pair = F.substring(name, place + 1, 2)
+        return F.array(around(F.lit(""), 0), around(F.lit(""), 1), around(F.least(pair, F.reverse(pair)), 2))
 
-def _digits(name: Column) -> Column:
-    return F.regexp_replace(name, r"\D+", "")
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), at)))

@@ -1,8 +1,13 @@
 WITH logged_once AS (
     WITH samples AS (
         SELECT *, struct_pack(ts, seq) AS place, 10 AS default_gap
-        FROM plays
-        WHERE seq NOT IN (SELECT device_seq FROM {{cross_feed_duplicates}})
+        FROM plays d
+        WHERE user_name IS NOT NULL OR address IS NULL OR NOT EXISTS (
+            FROM plays a
+            WHERE a.user_name IS NOT NULL AND a.state IN ('Playing', 'Paused')
+              AND a.device_name = d.device_name AND a.title = d.title AND a.artist IS NOT DISTINCT FROM d.artist
+              AND a.ts BETWEEN d.ts - INTERVAL 180 SECOND AND d.ts + INTERVAL 180 SECOND
+        )
     )
     SELECT * FROM {{sessions_of_samples}}
 )

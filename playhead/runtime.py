@@ -54,14 +54,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def carry_over(rows: DataFrame) -> DataFrame:
+def carry_over(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, for rows that a loop joins again and again.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies, until planning
     stalls on numbers with millions of digits. A written table has its true size.
     """
     path = new_work_dir(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import local_time, minutes
-from playhead.operators import alerts
+from playhead.operators import alerts, cooldown
 from playhead.operators.cooldown import rate_limit
 from playhead.schemas import POLL_OUTCOMES
 from tests.builders import MICROSECOND, at, frame, numbered, outcome
@@ -53,8 +53,12 @@ def test_outages_end_at_the_first_success(trouble):
     assert sorted(rows_of(outages, *columns)) == [(at(0), at(6), at(9), 3, 1), (at(12), at(70), None, 4, 1)]
 
 
-@pytest.mark.parametrize("lookahead, cooldown_minutes", [(500, 60), (12, 60), (1, 240), (500, 0)])
-def test_rate_limit_equals_a_sequential_walk_on_a_flooded_key(spark, lookahead, cooldown_minutes):
+@pytest.mark.parametrize(
+    "lookahead, cooldown_minutes, block",
+    [(500, 60, 1000), (12, 60, 1000), (1, 240, 1000), (500, 0, 1000), (500, 60, 4)],
+)
+def test_rate_limit_equals_a_sequential_walk_on_a_flooded_key(spark, monkeypatch, lookahead, cooldown_minutes, block):
+    monkeypatch.setattr(cooldown, "PERIODS_PER_BLOCK", block)
     chance = random.Random(lookahead)
     bursts = [(0, 300), (337, 345), (400, 720)]
     events = numbered(

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from playhead.operators import series_overlap
 from playhead.operators.series_overlap import related_series
 from playhead.operators.taste_overlap import similar_listeners
 from playhead.schemas import SESSIONS
@@ -11,8 +12,8 @@ from tests.builders import frame, play, session
 from tests.comparison import assert_same_rows, rows_of
 
 
-@pytest.mark.parametrize("broad_above", [0, 6, 40, 1000])
-def test_related_series_equal_brute_force_however_the_work_is_divided(spark, broad_above):
+@pytest.mark.parametrize("broad_above, wide_above", [(0, 7), (0, 2), (6, 0), (40, 1), (1000, 7)])
+def test_related_series_equal_brute_force_however_the_work_is_divided(spark, broad_above, wide_above):
     chance = random.Random(3)
     catalogue = [f"series {number}" for number in range(80)]
     breadths = [78, 50, 30, 9, *[chance.randint(1, 5) for _ in range(40)]]
@@ -31,7 +32,26 @@ def test_related_series_equal_brute_force_however_the_work_is_divided(spark, bro
 
     unnamed = [(None, catalogue[0]), (None, catalogue[1]), ("device 0", None)]
     sessions = [session(0, device_name=device, series_name=series) for device, series in views * 2 + unnamed]
-    assert_same_rows(rows_of(related_series(frame(spark, sessions, SESSIONS), broad_above=broad_above)), expected)
+    assert_same_rows(rows_of(related_series(frame(spark, sessions, SESSIONS), 5, broad_above, wide_above)), expected)
+
+
+def test_candidates_grow_with_the_catalogue_and_not_with_its_square(spark, monkeypatch):
+    counts = []
+
+    def counted(function):
+        return lambda *arguments: counts.append((rows := function(*arguments)).count()) or rows
+
+    def candidates(size):
+        chance = random.Random(size)
+        audiences = [chance.sample(range(50), 20 if series < 5 else 4) for series in range(size)]
+        views = [(device, series) for series, devices in enumerate(audiences) for device in devices]
+        sessions = [session(0, device_name=str(device), series_name=str(series)) for device, series in views]
+        related_series(frame(spark, sessions, SESSIONS), broad_above=0)
+        return sum(counts[-2:])
+
+    for name in ("_pairs_through_subsets", "_wide_overlaps"):
+        monkeypatch.setattr(series_overlap, name, counted(getattr(series_overlap, name)))
+    assert candidates(2000) < 6 * candidates(500)
 
 
 @pytest.mark.parametrize("min_jaccard", [0.4, 0.75])

@@ -34,6 +34,10 @@ PAYLOAD_CLASSES = {
     '{"item": {"name": "A", "other": [1, }}': "malformed",
     '{"item": {"name": "A"}, "progress_ms": tru}': "malformed",
     '{"item": {"name": "A", "album": {"name": "bad \\x escape"}}}': "malformed",
+    '{"item": {"name": "x"}}], "k": [1': "malformed",
+    '{"item": {"name": "x"}}], "k": [{}': "malformed",
+    '{"item": {"name": "y"}}], "complete": true} junk': "malformed",
+    '{"item": {"name": "y"}}}] junk': "malformed",
     "[]": "malformed",
     "<html>": "malformed",
     "12": "malformed",

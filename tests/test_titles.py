@@ -46,3 +46,11 @@ def test_editions_count_as_one_song_in_the_chart(spark, tmp_path):
     plays = [play(60 * hour, artist="Pia", title=title) for hour, title in enumerate(titles)]
     chart = top_songs_across_editions(spark, land(tmp_path, plays=plays))
     assert rows_of(chart, "title", "play_count") == [("Tide", 3), ("Ember", 2), (None, 1)]
+
+
+def test_an_unrelated_title_cannot_change_a_group(spark):
+    names = ["Salt and Stone"] * 2 + ["Salt and Stine", "Salt and Stoone", "Salt and Sotne", "Sal and Stone"]
+    others = ["Wind and Water"] * 9 + ["Salt and Stone II", "Salt and Stone III"]
+    plays = [play(0, series_name=name, season=1, episode=1) for name in names + others]
+    resolved = dict(rows_of(resolve_title_variants(frame(spark, plays)), "title", "canonical_title"))
+    assert resolved == dict.fromkeys(names, "Salt and Stone") | dict(zip(others, others))
