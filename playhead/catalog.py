@@ -9,8 +9,10 @@ from playhead.plans import (
     audience,
     collection,
     discovery,
+    erasure,
     health,
     predictions,
+    presets,
     quality,
     repairs,
     reports,
@@ -26,6 +28,7 @@ _MODULES = (
     sessions,
     reports,
     repairs,
+    erasure,
     quality,
     health,
     discovery,
@@ -42,6 +45,9 @@ JOBS: dict[str, Job] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Every job in the form whose result depends on nothing but the landed tables.
+REPEATABLE_JOBS: dict[str, Job] = {name: getattr(presets, name, job) for name, job in JOBS.items()}
+
 
 def purpose(job: Job) -> str:
     """The first line of a job's documentation."""

@@ -24,7 +24,7 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
-    date: {"type": date.fromisoformat, "metavar": "DATE"},
+    Sequence[str]: {"nargs": "+"},
     date | None: {"type": _or_now(date.fromisoformat), "metavar": "DATE|now"},
     datetime | None: {"type": _or_now(datetime.fromisoformat), "metavar": "TIME|now"},
 }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, day_part
 from playhead.operators.usage import busy_periods, split_by_hour
+from playhead.runtime import materialize
 
 # Scales a median absolute deviation to the standard deviation of normal data.
 MAD_TO_SIGMA = 1.4826
@@ -30,16 +31,21 @@ def unusual_days(sessions: DataFrame, min_score: float = 3.5, min_days: int = 7)
     """The days of use that stand out, with the device's typical day, a ``score`` and a ``reason``.
 
     The score is a robust z-score against the median of the device's days of use, so the odd days
-    do not shift the standard they are held to. Devices with under ``min_days`` have no habits yet.
-    Reasons are ``overnight``, ``heavy_use`` and ``light_use``.
+    do not shift the standard they are held to. A device with under ``min_days`` has no habits yet:
+    its ``baseline`` is the days of ``all_devices`` and not its ``own``. Reasons are ``overnight``,
+    ``heavy_use`` and ``light_use``.
     """
-    of_device = Window.partitionBy("device_name")
-    measures = ("hours", "night_hours")
+    days, of_device = materialize(daily_device_use(sessions)), Window.partitionBy("device_name")
+    measures, has_habits = ("hours", "night_hours"), F.col("days_used") >= min_days
+    usual = _medians(days, {name: F.col(name) for name in measures})
+    usual_spread = _medians(days, {name: F.abs(F.col(name) - usual[name]) for name in measures})
+
+    def median(value: Column, of_all: float) -> Column:
+        return F.when(has_habits, F.median(value).over(of_device)).otherwise(of_all)
 
     def deviation(name: str) -> Column:
         excess = F.col(name) - F.col(f"typical_{name}")
-        spread = MAD_TO_SIGMA * F.median(F.abs(excess)).over(of_device)
-        return excess / F.greatest(spread, F.lit(MIN_SPREAD_HOURS))
+        return excess / F.greatest(MAD_TO_SIGMA * median(F.abs(excess), usual_spread[name]), F.lit(MIN_SPREAD_HOURS))
 
     overall, nightly = F.col("hours_score"), F.col("night_hours_score")
     reason = (
@@ -47,19 +53,25 @@ def unusual_days(sessions: DataFrame, min_score: float = 3.5, min_days: int = 7)
         .when(overall >= min_score, "heavy_use")
         .when(overall <= -min_score, "light_use")
     )
-    typical = {f"typical_{name}": F.median(name).over(of_device) for name in measures}
+    typical = {f"typical_{name}": median(F.col(name), usual[name]) for name in measures}
     return (
-        daily_device_use(sessions)
-        .withColumns({**typical, "days_used": F.count("*").over(of_device)})
+        days.withColumn("days_used", F.count("*").over(of_device))
+        .withColumns(typical)
         .withColumns({f"{name}_score": deviation(name) for name in measures})
-        .where((F.col("days_used") >= min_days) & reason.isNotNull())
+        .where(reason.isNotNull())
         .select(
             "device_name",
             "date",
             *measures,
             *typical,
             "days_used",
+            F.when(has_habits, "own").otherwise("all_devices").alias("baseline"),
             F.greatest(F.abs(overall), nightly).alias("score"),
             reason.alias("reason"),
         )
     )
+
+
+def _medians(days: DataFrame, values: dict[str, Column]) -> dict[str, float]:
+    medians = [F.zeroifnull(F.percentile_approx(value, 0.5)).alias(name) for name, value in values.items()]
+    return days.agg(*medians).first().asDict()

@@ -3,6 +3,8 @@
 Sessions with a user vote for that user in each of several *contexts*, from the narrowest to the
 widest. A session without a user takes the winner of the narrowest context that has any votes. Each
 context is reduced to its winner before the join, so sessions are never paired with candidates.
+Every context lies within one home, so homes that give their speakers the same name share no listeners.
+Only a session whose home is unknown draws on the votes of all homes.
 
 A session with a legacy device name needs no vote, since the name says whose it is.
 """
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import day_part, slot_of
 from playhead.functions.columns import ColumnOrName, present
-from playhead.functions.text import network_of
-from playhead.operators.keyed import join_on, stack
+from playhead.operators.homes import with_home
+from playhead.operators.keyed import join_on
 from playhead.operators.repairs import extract_legacy_user, strip_device_prefix
 from playhead.runtime import materialize
 from playhead.schemas import MEDIA_KEY
@@ -24,35 +26,27 @@ EVIDENCE = ("same_playback", "same_hour", "same_artist", "same_time_of_day", "sa
 _IDENTITY = (*MEDIA_KEY, "media_type", "session_id", "session_start", "watch_time_seconds")
 
 
-def attribute_sessions(sessions: DataFrame) -> DataFrame:
+def attribute_sessions(sessions: DataFrame, homes: DataFrame | None = None) -> DataFrame:
     """Every session without a user, with its ``likely_user``, a ``confidence`` and the ``evidence``.
 
     The confidence is the winner's share of the votes, counting one more vote for somebody unseen.
-    All three are null where nothing points to anyone.
+    All three are null where nothing points to anyone. ``homes`` helps to tell where each user lives.
     """
     as_given = F.when(F.isnull("user_name"), F.struct(*_IDENTITY))
     migrated = strip_device_prefix(extract_legacy_user(sessions.withColumn("uncredited", as_given)))
-    described = materialize(
-        migrated.select(
-            F.monotonically_increasing_id().alias("row"),
-            network_of("address").alias("network"),
-            # A broken legacy name yields the empty user, which points to nobody.
-            F.nullif("user_name", F.lit("")).alias("user_name"),
-            "uncredited",
-            "device_name",
-            "title",
-            "artist",
-            "session_start",
-        )
-    )
-    known = described.where(present("user_name", "device_name"))
+    # A broken legacy name yields the empty user, which points to nobody.
+    user = F.nullif("user_name", F.lit("")).alias("user_name")
+    clues = ("uncredited", "device_name", "address", "title", "artist", "session_start")
+    numbered = materialize(migrated.select(F.monotonically_increasing_id().alias("row"), user, *clues))
+    described = with_home(numbered, homes)
+    known = described.where(present("user_name"))
     unknown = described.where(F.isnull("user_name"))
 
-    contexts = F.posexplode(F.array(*_device_contexts(), _home_context())).alias("level", "context")
+    contexts = F.posexplode(_contexts()).alias("level", "context")
     answers = (
         unknown.select("row", contexts)
         .where(present("context"))
-        .transform(join_on, _winners(known, unknown), ["context"])
+        .transform(join_on, _winners(known), ["context"])
         .groupBy("row")
         .agg(F.min(F.struct("level", "likely_user", "confidence")).alias("best"))
     )
@@ -62,6 +56,7 @@ def attribute_sessions(sessions: DataFrame) -> DataFrame:
         .join(answers, "row", "left")
         .select(
             "uncredited.*",
+            "network",
             F.coalesce("user_name", "best.likely_user").alias("likely_user"),
             F.when(named, 1.0).otherwise(F.col("best.confidence")).alias("confidence"),
             F.when(named, "legacy_name").otherwise(F.get(F.lit(list(EVIDENCE)), "best.level")).alias("evidence"),
@@ -69,13 +64,14 @@ def attribute_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _winners(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    on_device = known.select(F.explode(F.array(*_device_contexts())).alias("context"), "user_name")
+def _winners(known: DataFrame) -> DataFrame:
+    at_home_and_anywhere = F.explode(F.array_distinct(F.array("network", F.lit(None))))
     return (
-        stack([on_device.withColumn("votes", F.lit(1)), _home_votes(known, unknown)])
+        known.withColumn("network", at_home_and_anywhere)
+        .select(F.explode(_contexts()).alias("context"), "user_name")
         .where(present("context"))
         .groupBy("context", "user_name")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.count("*").alias("votes"))
         .groupBy("context")
         .agg(
             F.min_by("user_name", F.struct(-F.col("votes"), "user_name")).alias("likely_user"),
@@ -85,33 +81,17 @@ def _winners(known: DataFrame, unknown: DataFrame) -> DataFrame:
 
 
 def _context(kind: str, *parts: ColumnOrName) -> Column:
-    """A digest of the context, or null if a part of it is unknown."""
-    return F.when(present(*parts), F.xxhash64(F.lit(kind), *parts))
+    """A digest of the context within its home, or null if a part of it is unknown."""
+    return F.when(present(*parts), F.xxhash64("network", F.lit(kind), *parts))
 
 
-def _device_contexts() -> list[Column]:
+def _contexts() -> Column:
     hour = slot_of("session_start", 60)
-    return [
+    return F.array(
         _context("same_playback", "device_name", hour, "title"),
         _context("same_hour", "device_name", hour),
         _context("same_artist", "device_name", "artist"),
         _context("same_time_of_day", "device_name", day_part("session_start")),
         _context("same_device", "device_name"),
-    ]
-
-
-def _home_context() -> Column:
-    return _context("same_home", "network")
-
-
-def _home_votes(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Votes for a home from the users of its devices. A name seen in several homes tells nothing."""
-    homes = (
-        unknown.groupBy("device_name")
-        .agg(F.min("network").alias("network"), F.max("network").alias("other"))
-        .where("network = other")
-    )
-    per_device = known.groupBy("device_name", "user_name").agg(F.count("*").alias("votes"))
-    return join_on(per_device, homes, ["device_name"]).select(
-        _home_context().alias("context"), "user_name", "votes"
+        _context("same_home", "network"),
     )

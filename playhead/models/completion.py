@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import day_part, local_time
 from playhead.functions.columns import present
-from playhead.models.logistic import fit_logistic, size_class, traits, with_probability
+from playhead.models.logistic import LogisticSettings, fit_logistic, size_class, traits, with_probability
 from playhead.runtime import materialize
 from playhead.schemas import MEDIA_KEY
 
 
-def predict_completion(sessions: DataFrame, cutoff: date, completed_pct: float = 90) -> DataFrame:
+def predict_completion(
+    sessions: DataFrame, cutoff: date, completed_pct: float = 90, settings: LogisticSettings = LogisticSettings()
+) -> DataFrame:
     """Learn from video sessions before ``cutoff`` and give the later ones ``p_completed``.
 
     Only what is known at the start of a session is used.
@@ -34,6 +36,6 @@ def predict_completion(sessions: DataFrame, cutoff: date, completed_pct: float =
         day_part=day_part("session_start"),
     )
     known = F.col("session_start") < local_time(cutoff)
-    model = fit_logistic(videos.where(known), features, F.col("completed"))
+    model = fit_logistic(videos.where(known), features, F.col("completed"), settings)
     scored = with_probability(videos.where(~known), model, features, "p_completed")
     return scored.select(*identity, "completed", "p_completed")

@@ -1,5 +1,7 @@
 """Logistic regression on categorical traits."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -9,7 +11,14 @@ from pyspark.sql import functions as F
 from playhead.functions.columns import ColumnOrName, column
 from playhead.runtime import materialize
 
-HASHED_FEATURES = 4096
+
+@dataclass(frozen=True)
+class LogisticSettings:
+    """Traits are hashed into ``hashed_features``; the solver stops at ``tolerance`` or ``max_iterations``."""
+
+    hashed_features: int = 4096
+    max_iterations: int = 30
+    tolerance: float = 1e-4
 
 
 def traits(**values: ColumnOrName) -> Column:
@@ -24,7 +33,9 @@ def size_class(value: ColumnOrName) -> Column:
     return F.floor(F.log(value) * 2)
 
 
-def fit_logistic(examples: DataFrame, features: Column, label: Column) -> LogisticRegressionModel:
+def fit_logistic(
+    examples: DataFrame, features: Column, label: Column, settings: LogisticSettings
+) -> LogisticRegressionModel:
     """Learn the probability of a condition from :func:`traits`.
 
     Equal examples are merged into one weighted row, so the solver iterates over the combinations
@@ -36,9 +47,13 @@ def fit_logistic(examples: DataFrame, features: Column, label: Column) -> Logist
         F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(1)
     )
     learner = LogisticRegression(
-        weightCol="count", regParam=0.001, standardization=False, maxIter=30, tol=1e-4
+        weightCol="count",
+        regParam=0.001,
+        standardization=False,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
     )
-    return learner.fit(_hashed(materialize(weighted.union(prior)), HASHED_FEATURES))
+    return learner.fit(_hashed(materialize(weighted.union(prior)), settings.hashed_features))
 
 
 def with_probability(

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import local_time
 from playhead.functions.columns import present
-from playhead.models.logistic import fit_logistic, size_class, traits, with_probability
+from playhead.models.logistic import LogisticSettings, fit_logistic, size_class, traits, with_probability
 
 
-def train_media_classifier(plays: DataFrame, cutoff: date) -> LogisticRegressionModel:
+def train_media_classifier(
+    plays: DataFrame, cutoff: date, settings: LogisticSettings = LogisticSettings()
+) -> LogisticRegressionModel:
     """Learn the probability of music from the labelled samples before ``cutoff``."""
     training = plays.where(_is_labelled() & (F.col("ts") < local_time(cutoff)))
-    return fit_logistic(training, _features(), F.col("media_type") == "Music")
+    return fit_logistic(training, _features(), F.col("media_type") == "Music", settings)
 
 
 def propose_media_types(plays: DataFrame, model: LogisticRegressionModel, cutoff: date) -> DataFrame:

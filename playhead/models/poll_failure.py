@@ -11,17 +11,16 @@ from playhead.operators.alerts import failure_streaks
 from playhead.operators.keyed import overall
 from playhead.runtime import materialize
 
-# Streaks from this length on behave alike: the device is simply down.
-LONG_STREAK = 6
 # How many polls of evidence the overall failure rate is worth.
 PRIOR_POLLS = 5
 
 
-def predict_failures(outcomes: DataFrame, cutoff: date) -> DataFrame:
+def predict_failures(outcomes: DataFrame, cutoff: date, long_streak: int = 6) -> DataFrame:
     """Give each outcome from ``cutoff`` on the failure probability that its past implied.
 
     The model is a hazard table: the share of polls before ``cutoff`` that failed after each length
-    of failure streak, drawn towards the overall rate where there were few.
+    of failure streak, drawn towards the overall rate where there were few. From ``long_streak``
+    on, all lengths count as one: the device is simply down.
     """
     named = outcomes.where(present("device_name")).select("seq", "ts", "device_name", "ok")
     polls = materialize(
@@ -30,7 +29,7 @@ def predict_failures(outcomes: DataFrame, cutoff: date) -> DataFrame:
             "ts",
             "device_name",
             (~F.col("ok")).alias("failed"),
-            F.least("streak_before", F.lit(LONG_STREAK)).alias("streak"),
+            F.least("streak_before", F.lit(long_streak)).alias("streak"),
         )
     )
     known = F.col("ts") < local_time(cutoff)
@@ -41,6 +40,6 @@ def predict_failures(outcomes: DataFrame, cutoff: date) -> DataFrame:
     )
     usual = F.coalesce(overall(hazards, F.sum("failures") / F.sum("polls")), F.lit(0.5))
     estimate = (F.zeroifnull("failures") + PRIOR_POLLS * usual) / (F.zeroifnull("polls") + PRIOR_POLLS)
-    # The table has at most LONG_STREAK + 1 rows.
+    # The table has at most long_streak + 1 rows.
     scored = polls.where(~known).join(F.broadcast(hazards), "streak", "left")
     return scored.select("seq", "ts", "device_name", "failed", estimate.alias("p_failure"))

@@ -6,10 +6,11 @@ artists needs only the first ``h + limit`` entries, so users are never crossed w
 """
 
 import math
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,22 +20,36 @@ from playhead.operators.listening import listens
 from playhead.operators.timeline import with_place
 from playhead.runtime import materialize
 
-TASTE_DIMENSIONS = 8192
-MAX_CLUSTERS = 256
 # The chart of all users, which fills up the list when a cluster's own chart runs out.
 EVERYONE = -1
 
 
-def recommend_artists(plays: DataFrame, cutoff: date, limit: int = 10) -> DataFrame:
+@dataclass(frozen=True)
+class TasteSettings:
+    """Artists are hashed into ``dimensions``, and users fall into as many clusters as the root of their number.
+
+    Every task holds all cluster centres, which ``max_clusters`` bounds. Clustering runs until no centre
+    moves by more than ``tolerance``, or for ``max_iterations``.
+    """
+
+    dimensions: int = 8192
+    max_clusters: int = 1024
+    tolerance: float = 0.01
+    max_iterations: int = 100
+
+
+def recommend_artists(
+    plays: DataFrame, cutoff: date, limit: int = 10, settings: TasteSettings = TasteSettings()
+) -> DataFrame:
     """Up to ``limit`` unheard artists per user, learned from listens before ``cutoff``.
 
     ``score`` estimates the share of like-minded users who play the artist.
     """
     history = listens(plays).where(F.col("ts") < local_time(cutoff))
     heard = materialize(history.select("user_name", "artist").distinct())
-    tastes = materialize(_tastes(heard))
+    tastes = materialize(_tastes(heard, settings.dimensions))
     num_users = tastes.count()
-    users = _clustered(tastes, num_users)
+    users = _clustered(tastes, num_users, settings)
 
     wanted = users.select(
         "user_name", "cluster", "num_heard", F.explode(F.array("cluster", F.lit(EVERYONE))).alias("chart")
@@ -52,21 +67,27 @@ def recommend_artists(plays: DataFrame, cutoff: date, limit: int = 10) -> DataFr
     return ranked.select("user_name", "rank", "artist", "score")
 
 
-def _tastes(heard: DataFrame) -> DataFrame:
-    """Each user's artists, hashed into a set of at most ``TASTE_DIMENSIONS`` numbers."""
-    dimension = F.pmod(F.xxhash64("artist"), F.lit(TASTE_DIMENSIONS))
+def _tastes(heard: DataFrame, dimensions: int) -> DataFrame:
+    """Each user's artists, hashed into a set of at most ``dimensions`` numbers."""
+    dimension = F.pmod(F.xxhash64("artist"), F.lit(dimensions)).cast("string")
     return heard.groupBy("user_name").agg(
         F.collect_set(dimension).alias("taste"), F.count("*").alias("num_heard")
     )
 
 
-def _clustered(tastes: DataFrame, num_users: int) -> DataFrame:
-    clusters = min(math.isqrt(num_users), MAX_CLUSTERS)
-    if clusters < 2:
+def _clustered(tastes: DataFrame, num_users: int, settings: TasteSettings) -> DataFrame:
+    if not num_users:
         return tastes.select("user_name", "num_heard", F.lit(0).alias("cluster"))
-    encoder = HashingTF(inputCol="taste", outputCol="features", numFeatures=TASTE_DIMENSIONS)
-    points = encoder.transform(tastes)
-    learner = KMeans(k=clusters, distanceMeasure="cosine", solver="row", initMode="random", maxIter=8, seed=0)
+    numbers = list(map(str, range(settings.dimensions)))
+    points = CountVectorizerModel.from_vocabulary(numbers, "taste", "features").transform(tastes)
+    learner = KMeans(
+        k=max(2, min(math.isqrt(num_users), settings.max_clusters)),
+        distanceMeasure="cosine",
+        solver="row",
+        tol=settings.tolerance,
+        maxIter=settings.max_iterations,
+        seed=0,
+    )
     assigned = learner.fit(points).transform(points)
     return materialize(assigned.select("user_name", "num_heard", F.col("prediction").alias("cluster")))
 

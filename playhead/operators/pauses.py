@@ -7,14 +7,13 @@ each row with the row just before it gives the same result as remembering the la
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import local_time
+from playhead.functions.clock import date_of
 from playhead.functions.columns import is_true, present
-from playhead.operators.keyed import last_per_key, stack
+from playhead.operators.keyed import join_on, last_per_key, stack
 from playhead.operators.samples import log_order
 from playhead.operators.timeline import along_timeline, last_before
 
@@ -73,16 +72,41 @@ def merge_sources(
     return kept.where(present("offered_by")).select(*offered.columns)
 
 
-def pause_history(stored: DataFrame, since: datetime | None = None) -> DataFrame:
-    """The stored rows that a poll taken at or after ``since`` could be compared with.
+def pause_spans(offered: DataFrame) -> DataFrame:
+    """For each device with a pause among the rows, the time ``since`` and ``until`` which it has any."""
+    paused = offered.where((F.col("state") == "Paused") & present("device_name"))
+    return paused.groupBy("device_name").agg(F.min("ts").alias("since"), F.max("ts").alias("until"))
 
-    Per device and user these are the last row before ``since`` and the rows from then on. Without
-    ``since`` it is just the last row, which is enough for polls newer than the whole log.
+
+def pause_history(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored rows that pauses within :func:`pause_spans` could be compared with.
+
+    Per device and user these are the last row before the span and the rows within it.
     """
+    near = join_on(stored.drop(*_IRRELEVANT), spans, ["device_name"]).where("ts <= until")
+    order = log_order(near)
+    within = F.when(F.col("ts") >= F.col("since"), F.struct(*order))
+    return last_per_key(near, [*ACCOUNT_RULE.keys, within], order).drop("since", "until")
+
+
+def last_rows(stored: DataFrame) -> DataFrame:
+    """Per device and user, the ``last`` row with its ``place`` in the log, and the ``dates`` of all rows."""
     named = stored.where(present("device_name")).drop(*_IRRELEVANT)
-    order = log_order(named)
-    recent = [] if since is None else [F.when(F.col("ts") >= local_time(since), F.struct(*order))]
-    return last_per_key(named, [*ACCOUNT_RULE.keys, *recent], order)
+    place = F.struct(*log_order(named))
+    return named.groupBy(*ACCOUNT_RULE.keys).agg(
+        F.max_by(F.struct(*named.columns), place).alias("last"),
+        F.max(place).alias("place"),
+        F.collect_set(date_of("ts")).alias("dates"),
+    )
+
+
+def merge_last_rows(summaries: DataFrame) -> DataFrame:
+    """The :func:`last_rows` of a log from those of its parts."""
+    return summaries.groupBy(*ACCOUNT_RULE.keys).agg(
+        F.max_by("last", "place").alias("last"),
+        F.max("place").alias("place"),
+        F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
+    )
 
 
 def _drop_repeats(plays: DataFrame, rule: PauseRule, only: Column | None, like: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.columns import present
+from playhead.functions.columns import any_of, is_true, present
 from playhead.operators.keyed import broadcast_if_small
 from playhead.operators.samples import evolve_plays
 
@@ -48,6 +48,13 @@ def has_generic_name(names: Sequence[str] = GENERIC_NAMES) -> Column:
     return F.col("device_name").isin(*names) & present("user_name")
 
 
+def belongs_to(users: Sequence[str]) -> Column:
+    """True for the rows of these users, by ``user_name`` or, where that is null, by the legacy name."""
+    legacy = (F.col("device_name").startswith(f"{LEGACY_NAME_START}{user}{LEGACY_USER_END}") for user in users)
+    by_name = F.col("user_name").isin(*users)
+    return is_true(F.when(present("user_name"), by_name).otherwise(any_of([F.lit(False), *legacy])))
+
+
 def marks_speaker(name: str) -> Column:
     """True where the named column identifies a speaker."""
     return F.col(name).contains(SPEAKER_MARK)

@@ -33,6 +33,11 @@ def evolve_plays(plays: DataFrame) -> DataFrame:
     return plays.withColumns(missing).select(*extra, *PLAY_COLUMNS)
 
 
+def row_identity(plays: DataFrame) -> list[str]:
+    """The columns that together tell one log row from all others."""
+    return [name for name in ("generation", "source", "seq") if name in plays.columns]
+
+
 def log_order(plays: DataFrame) -> list[Column]:
     """The total order of log rows: time, then generation and source where known, then arrival."""
     order = [F.col("ts")]

@@ -197,6 +197,21 @@ def compare_sessions(before: DataFrame, after: DataFrame) -> DataFrame:
     return stack(totals).groupBy("media_type").agg(*[F.sum(m).alias(m) for m in measures]).fillna(0)
 
 
+def session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows to ``insert``, ``update`` and ``delete`` that turn one session table into another."""
+    sides = [rows.select(F.struct(*SESSIONS.names).alias(side)) for side, rows in (("old", before), ("new", after))]
+    identity = [F.coalesce("new", "old")[name] for name in (*MEDIA_KEY, "media_type", "session_id")]
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return (
+        stack(sides)
+        .groupBy(*identity)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(~F.equal_null("old", "new"))
+        .select(change.alias("change"), F.coalesce("new", "old").alias("session"))
+        .select("change", "session.*")
+    )
+
+
 def tag_sessions(plays: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """The active samples with ``prev_ts``, their gap and threshold, ``is_new_session`` and ``session_id``."""
     samples = active_plays(plays).withColumn("threshold_minutes", rules.threshold())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playhead.functions.clock import date_of, minutes, seconds_between, slot_of, slot_start, week_of
 from playhead.functions.columns import present
 from playhead.functions.numbers import watched_hours
-from playhead.functions.text import network_of
+from playhead.operators.homes import with_home
 from playhead.operators.runs import session_runs
 from playhead.operators.sessions import SessionRules, sessionize
 
@@ -14,13 +14,12 @@ from playhead.operators.sessions import SessionRules, sessionize
 POLL_MINUTES = 3
 
 
-def hours_by_home(plays: DataFrame) -> DataFrame:
-    """Sessions, hours and devices per home network, from the samples that have an address.
+def hours_by_home(plays: DataFrame, homes: DataFrame | None = None) -> DataFrame:
+    """Sessions, hours and devices per home ``network``, which is null for samples that cannot be placed.
 
     Sessions are cut within each network, so that a name that many homes use no longer merges them.
     """
-    located = plays.withColumn("network", network_of("address")).where(present("network"))
-    return sessionize(located, SessionRules(scope=("network",))).groupBy("network").agg(*_totals())
+    return sessionize(with_home(plays, homes), SessionRules(scope=("network",))).groupBy("network").agg(*_totals())
 
 
 def user_weekly_usage(sessions: DataFrame) -> DataFrame:

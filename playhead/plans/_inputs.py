@@ -5,15 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from playhead.operators.repairs import repair_history
 from playhead.operators.sessions import sessionize
 from playhead.sources.landed import read_landed
-from playhead.sources.play_log import read_generations
+from playhead.sources.play_log import GENERATIONS, PlayLog, read_generations
+from playhead.sources.session_table import SessionTable
+from playhead.sources.warehouse import Warehouse
 
 
-def landed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions of the landed log, left lazy so that a job reads only the columns it needs."""
-    return sessionize(read_landed(spark, data_dir, "plays"))
+def current_plays(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    """The landed log or, with a ``work_dir``, that warehouse's log with its collected and repaired rows."""
+    if work_dir is None:
+        return read_landed(spark, data_dir, "plays")
+    return PlayLog.over(Warehouse(spark, work_dir), data_dir).samples()
 
 
-def repaired_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All generations of the landed log with every repair applied, without storing them."""
-    overrides = read_landed(spark, data_dir, "model_overrides")
-    return repair_history(read_generations(spark, data_dir), overrides)
+def current_sessions(spark: SparkSession, data_dir: str, work_dir: str | None) -> DataFrame:
+    """The sessions of :func:`current_plays`: the stored table where it is up to date, else a lazy plan."""
+    if work_dir is None:
+        return sessionize(read_landed(spark, data_dir, "plays"))
+    return SessionTable(Warehouse(spark, work_dir), data_dir).current()
+
+
+def repaired_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All generations of the log with every repair applied, without storing them."""
+    if work_dir is None:
+        history = read_generations(spark, data_dir)
+    else:
+        history = PlayLog.over(Warehouse(spark, work_dir), data_dir, tuple(GENERATIONS)).read()
+    return repair_history(history, read_landed(spark, data_dir, "model_overrides"))

@@ -4,61 +4,61 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playhead.operators import listening, reports, series_overlap, taste_overlap, titles, viewing
 from playhead.operators.repairs import qualify_generic_devices
-from playhead.plans._inputs import landed_sessions
+from playhead.plans._inputs import current_plays, current_sessions
 from playhead.sources.landed import read_landed
 
 
-def binge_runs(spark: SparkSession, data_dir: str, min_episodes: int = 3) -> DataFrame:
+def binge_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None, min_episodes: int = 3) -> DataFrame:
     """Detect sittings in which a device got through several episodes of one series.
 
     A break of more than half an hour ends a sitting.
     """
-    return viewing.binge_runs(landed_sessions(spark, data_dir), min_episodes)
+    return viewing.binge_runs(current_sessions(spark, data_dir, work_dir), min_episodes)
 
 
-def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
+def continue_watching(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Give every device its resume point in each series it has started.
 
     That is the episode watched last, even if a later one was seen before.
     """
-    return viewing.continue_watching(landed_sessions(spark, data_dir))
+    return viewing.continue_watching(current_sessions(spark, data_dir, work_dir))
 
 
-def episode_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Follow a series' audience from episode to episode.
 
     Each row has the episode's devices, how much of it they saw, and how many went on to the next.
     """
-    return viewing.episode_retention(landed_sessions(spark, data_dir))
+    return viewing.episode_retention(current_sessions(spark, data_dir, work_dir))
 
 
-def related_series(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def related_series(spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 5) -> DataFrame:
     """Suggest for every series the others that share most of its audience.
 
     Audiences are sets of devices, compared by their exact Jaccard overlap.
     """
-    return series_overlap.related_series(landed_sessions(spark, data_dir), limit)
+    return series_overlap.related_series(current_sessions(spark, data_dir, work_dir), limit)
 
 
-def top_artists_per_user(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_artists_per_user(spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 5) -> DataFrame:
     """Name each user's favourite artists, and their share of that user's listening."""
-    return listening.top_artists_per_user(landed_sessions(spark, data_dir), limit)
+    return listening.top_artists_per_user(current_sessions(spark, data_dir, work_dir), limit)
 
 
-def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_transitions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn from consecutive sessions on a device what tends to be played after each song.
 
     A silence of over ten minutes breaks the sequence.
     """
-    return listening.song_transitions(landed_sessions(spark, data_dir))
+    return listening.song_transitions(current_sessions(spark, data_dir, work_dir))
 
 
-def song_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+def song_rank(spark: SparkSession, data_dir: str, work_dir: str | None = None, damping: float = 0.85) -> DataFrame:
     """Score songs by PageRank over the song transitions.
 
     A song scores highly if it often follows songs that do, however often it is started by hand.
     """
-    return listening.song_rank(song_transitions(spark, data_dir), damping)
+    return listening.song_rank(song_transitions(spark, data_dir, work_dir), damping)
 
 
 def device_handoffs(spark: SparkSession, data_dir: str, within_minutes: int = 10) -> DataFrame:
@@ -78,13 +78,20 @@ def similar_listeners(spark: SparkSession, data_dir: str, min_jaccard: float = 0
     return taste_overlap.similar_listeners(read_landed(spark, data_dir, "plays"), min_jaccard)
 
 
-def resolve_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spellings and editions of each song or series to one name, for reports to join."""
-    return titles.resolve_title_variants(read_landed(spark, data_dir, "plays"))
+def resolve_title_variants(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, min_length_for_typos: int = 6
+) -> DataFrame:
+    """Map the spellings and editions of each song or series to one name, for reports to join.
+
+    A name of under ``min_length_for_typos`` letters is too often one letter away from another to count as a slip.
+    """
+    return titles.resolve_title_variants(current_plays(spark, data_dir, work_dir), min_length_for_typos)
 
 
-def top_songs_across_editions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_songs_across_editions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 10
+) -> DataFrame:
     """Chart songs like ``top_songs``, but with all spellings and editions of a song as one."""
-    variants = resolve_title_variants(spark, data_dir)
-    totals = reports.song_totals(landed_sessions(spark, data_dir))
+    variants = resolve_title_variants(spark, data_dir, work_dir)
+    totals = reports.song_totals(current_sessions(spark, data_dir, work_dir))
     return reports.song_chart(titles.with_canonical_songs(totals, variants), limit)

@@ -1,7 +1,8 @@
 """Jobs that turn the landed device and account feeds into the play log."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playhead.operators import pauses, polls, samples
 from playhead.operators.keyed import stack
@@ -9,7 +10,8 @@ from playhead.runtime import materialize
 from playhead.schemas import PLAY_COLUMNS, PLAYS_V1
 from playhead.sources.collector import FEED_SOURCES, collect_feeds, collect_first_generation, set_aside_malformed
 from playhead.sources.exports import write_marker
-from playhead.sources.landed import Load, landed_load, read_landed
+from playhead.sources.landed import read_landed
+from playhead.sources.loads import LandedTable
 from playhead.sources.play_log import PlayLog
 from playhead.sources.warehouse import Warehouse
 
@@ -35,9 +37,10 @@ def account_payload_audit(spark: SparkSession, data_dir: str, work_dir: str | No
 
     A rise in malformed replies points to a broken account or gateway. They are kept in ``malformed_polls``.
     """
-    load = landed_load(spark, data_dir, "account_polls")
-    classified = materialize(polls.classify_payloads(load.feed))
-    set_aside_malformed(Warehouse(spark, work_dir), classified, load)
+    warehouse = Warehouse(spark, work_dir)
+    landed = LandedTable(warehouse, data_dir, "account_polls")
+    classified = materialize(polls.classify_payloads(landed.rows))
+    set_aside_malformed(warehouse.table("malformed_polls"), classified, landed.load().mark)
     return polls.payload_audit(classified)
 
 
@@ -88,27 +91,27 @@ def collect_single_device(
 
     It serves setups that never moved on from that schema, so it stores no model and infers no media type.
     """
-    log = Warehouse(spark, work_dir).table("single_device_log", partition_by="play_date")
-    landed = landed_load(spark, data_dir, "device_polls")
-    load = Load(f"device_polls of {device}", landed.feed.where(F.col("name") == device), landed.last_seq)
-    collect_first_generation(log, load)
+    warehouse = Warehouse(spark, work_dir)
+    log = warehouse.table("single_device_log", partition_by="play_date")
+    load = replace(LandedTable(warehouse, data_dir, "device_polls").load(), name=f"device_polls of {device}")
+    collect_first_generation(log, load, device)
     return log.read().select(*PLAYS_V1.names)
 
 
 def collection_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run both collectors against the stored log, and return the whole log.
 
-    A device that is still paused on its last stored row adds nothing. The ``heartbeat`` marker lets monitoring
-    see that the run finished.
+    A device that is still paused on its last stored row adds nothing. ``heartbeat/latest.json`` lets
+    monitoring see that the run finished.
     """
     warehouse = Warehouse(spark, work_dir)
     log = PlayLog.over(warehouse, data_dir)
-    collect_feeds(warehouse, log, *[landed_load(spark, data_dir, feed) for feed in FEED_SOURCES])
+    collect_feeds(warehouse, log, *[LandedTable(warehouse, data_dir, feed).load() for feed in FEED_SOURCES])
     write_marker(spark, warehouse.path("heartbeat"))
     return log.read().drop("generation")
 
 
 def _collect_one_feed(warehouse: Warehouse, data_dir: str, feed: str) -> DataFrame:
     log = PlayLog(warehouse)
-    collect_feeds(warehouse, log, landed_load(warehouse.spark, data_dir, feed))
+    collect_feeds(warehouse, log, LandedTable(warehouse, data_dir, feed).load())
     return log.read().select(*PLAY_COLUMNS)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playhead.operators import discovery
-from playhead.operators.keyed import stack
-from playhead.sources.landed import landed_loads, read_landed
+from playhead.sources.keyed_table import KeyedTable
+from playhead.sources.landed import read_landed
+from playhead.sources.loads import LandedTable
 from playhead.sources.warehouse import Warehouse
 
 
@@ -31,12 +32,12 @@ def upsert_device_registry(
 
     The address and model are those of the latest scan, in whatever order the scans arrive.
     """
-    registry = Warehouse(spark, work_dir).table("device_registry")
-    for load in landed_loads(spark, data_dir, "device_scans", loads):
-        entries = discovery.registry_entries(load.unseen_by(registry))
-        if not (registry.exists and entries.isEmpty()):
-            merged = discovery.merge_registry(stack([entries, registry.read_if_exists()]))
-            registry.replace(merged, load.mark)
+    warehouse = Warehouse(spark, work_dir)
+    registry = KeyedTable(warehouse, "device_registry", ["name"])
+    for load in LandedTable(warehouse, data_dir, "device_scans").loads(loads):
+        entries = discovery.registry_entries(load.unseen_by(registry.table))
+        if not (registry.table.exists and entries.isEmpty()):
+            registry.upsert(entries, discovery.merge_registry, load.mark)
     return registry.read().drop("last_seq")
 
 
@@ -50,7 +51,10 @@ def plays_with_scanned_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def polling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every device the scans find is polled, and that every polled one is still found."""
+    """Check that every device the scans find is polled, and that every polled one is still found.
+
+    Only the period that the outcomes cover is judged; a device found only outside it is ``retired`` or ``too_new``.
+    """
     return discovery.polling_coverage(_scans(spark, data_dir), read_landed(spark, data_dir, "poll_outcomes"))
 
 

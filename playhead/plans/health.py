@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playhead.operators import alerts, health
 from playhead.operators.alerts import DEFAULT_ALERT_RULES, AlertRules
-from playhead.sources.landed import landed_load, read_landed
+from playhead.sources.landed import read_landed
+from playhead.sources.loads import LandedTable
 from playhead.sources.outbox import AlertOutbox
 from playhead.sources.warehouse import Warehouse
 
@@ -20,9 +21,9 @@ def device_alerts(
     The third failure in a row alerts, and then at most one an hour. Streaks and cooldowns carry over to the
     next run.
     """
-    outbox = AlertOutbox(Warehouse(spark, work_dir), rules)
-    load = landed_load(spark, data_dir, "poll_outcomes")
-    outbox.apply(load.unseen_by(outbox.state), load.mark, unsent=load.is_new_to(outbox.alerts))
+    warehouse = Warehouse(spark, work_dir)
+    outbox = AlertOutbox(warehouse, rules)
+    outbox.take_in(LandedTable(warehouse, data_dir, "poll_outcomes").load())
     return outbox.alerts.read()
 
 
@@ -31,8 +32,8 @@ def script_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     Such failures are rare and serious, so none is held back.
     """
-    outbox = Warehouse(spark, work_dir).table("script_alerts")
-    load = landed_load(spark, data_dir, "script_errors")
+    warehouse = Warehouse(spark, work_dir)
+    outbox, load = warehouse.table("script_alerts"), LandedTable(warehouse, data_dir, "script_errors").load()
     outbox.append(alerts.script_alerts(load.unseen_by(outbox)), load.mark)
     return outbox.read()
 

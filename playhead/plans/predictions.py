@@ -1,4 +1,4 @@
-"""Jobs that learn from the history. Those with a ``cutoff`` learn only from before that date."""
+"""Jobs that learn from the history. Those with a ``cutoff`` learn only from before it, by default today."""
 
 import uuid
 from datetime import date
@@ -16,69 +16,95 @@ from playhead.models import (
     recommendations,
     segments,
 )
-from playhead.plans._inputs import landed_sessions
+from playhead.models.logistic import LogisticSettings
+from playhead.models.recommendations import TasteSettings
+from playhead.plans._inputs import current_sessions
 from playhead.sources.landed import read_landed
 from playhead.sources.warehouse import Warehouse
 
 
 def classify_media_type(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date = date(2024, 3, 18)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cutoff: date | None = None,
+    settings: LogisticSettings = LogisticSettings(),
 ) -> DataFrame:
     """Guess whether untyped samples were music or video, with a model that is saved for reuse.
 
     Typed samples from the cutoff on are scored too, to show how far the guesses can be trusted.
     """
-    plays = read_landed(spark, data_dir, "plays")
+    plays, cutoff = read_landed(spark, data_dir, "plays"), cutoff or date.today()
     path = Warehouse(spark, work_dir).path(f"models/media_type/{cutoff}-{uuid.uuid4().hex[:12]}")
-    media_type.train_media_classifier(plays, cutoff).save(path)
+    media_type.train_media_classifier(plays, cutoff, settings).save(path)
     return media_type.propose_media_types(plays, LogisticRegressionModel.load(path), cutoff)
 
 
 def predict_session_completion(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18)
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cutoff: date | None = None,
+    settings: LogisticSettings = LogisticSettings(),
 ) -> DataFrame:
     """Give each video session the chance, as known when it began, of being finished.
 
     Finished means that at least 90% was reached.
     """
-    return completion.predict_completion(landed_sessions(spark, data_dir), cutoff)
+    sessions = current_sessions(spark, data_dir, work_dir)
+    return completion.predict_completion(sessions, cutoff or date.today(), settings=settings)
 
 
-def predict_poll_failure(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 6)) -> DataFrame:
+def predict_poll_failure(
+    spark: SparkSession, data_dir: str, cutoff: date | None = None, long_streak: int = 6
+) -> DataFrame:
     """Give each poll the chance of failure that its device's record implied beforehand."""
-    return poll_failure.predict_failures(read_landed(spark, data_dir, "poll_outcomes"), cutoff)
+    outcomes = read_landed(spark, data_dir, "poll_outcomes")
+    return poll_failure.predict_failures(outcomes, cutoff or date.today(), long_streak)
 
 
 def forecast_daily_hours(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 25), days: int = 7
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date | None = None, days: int = 7
 ) -> DataFrame:
     """Project the hours of each media type for the week from the cutoff, beside what really happened."""
-    return forecast.forecast_hours(landed_sessions(spark, data_dir), cutoff, days)
+    return forecast.forecast_hours(current_sessions(spark, data_dir, work_dir), cutoff or date.today(), days)
 
 
 def recommend_artists(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18), limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date | None = None,
+    limit: int = 10,
+    settings: TasteSettings = TasteSettings(),
 ) -> DataFrame:
     """Offer each user unheard artists that like-minded listeners play."""
-    return recommendations.recommend_artists(read_landed(spark, data_dir, "plays"), cutoff, limit)
+    plays = read_landed(spark, data_dir, "plays")
+    return recommendations.recommend_artists(plays, cutoff or date.today(), limit, settings)
 
 
-def segment_devices(spark: SparkSession, data_dir: str, num_segments: int = 4) -> DataFrame:
+def segment_devices(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, num_segments: int = 4
+) -> DataFrame:
     """Sort devices into types by their daily routine, such as morning speakers and evening TVs."""
-    return segments.segment_devices(landed_sessions(spark, data_dir), num_segments)
+    return segments.segment_devices(current_sessions(spark, data_dir, work_dir), num_segments)
 
 
-def unusual_device_days(spark: SparkSession, data_dir: str, min_score: float = 3.5) -> DataFrame:
+def unusual_device_days(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, min_score: float = 3.5, min_days: int = 7
+) -> DataFrame:
     """Point out days on which a device was used far more, far less or far later than is normal for it.
 
-    The usual find is a TV or speaker that nobody switched off.
+    The usual find is a TV or speaker that nobody switched off. A device with under ``min_days`` of use is compared
+    with all devices instead.
     """
-    return anomalies.unusual_days(landed_sessions(spark, data_dir), min_score)
+    return anomalies.unusual_days(current_sessions(spark, data_dir, work_dir), min_score, min_days)
 
 
-def attribute_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_device_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Work out who was probably behind each session that names no user.
 
-    Each guess comes with its confidence and the kind of evidence it rests on.
+    Only people of the session's own home are considered. Each guess comes with its confidence and the kind of
+    evidence it rests on.
     """
-    return attribution.attribute_sessions(landed_sessions(spark, data_dir))
+    sessions = current_sessions(spark, data_dir, work_dir)
+    return attribution.attribute_sessions(sessions, read_landed(spark, data_dir, "homes"))

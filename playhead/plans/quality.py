@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.operators import quality
+from playhead.operators.samples import row_identity
 from playhead.operators.sessions import compare_sessions, sessionize
+from playhead.plans._inputs import current_plays
 from playhead.schemas import PLAY_COLUMNS
 from playhead.sources.landed import read_landed
 from playhead.sources.play_log import PlayLog
@@ -20,11 +22,11 @@ def validate_play_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     It looks for inactive states, missing devices, impossible positions and durations, and double inserts.
     """
     warehouse = Warehouse(spark, work_dir)
-    plays = read_landed(spark, data_dir, "plays")
+    plays = current_plays(spark, data_dir, work_dir)
     quarantined = warehouse.save("quarantined_plays", quality.unsound_plays(plays))
     adds_up = partial(expect_row_count, plays.count() - quarantined.count())
-    warehouse.table("clean_plays").replace(plays.join(quarantined, "seq", "left_anti"), check=adds_up)
-    return quarantined.select("seq", F.explode("problems").alias("problem"), "ts", "device_name")
+    warehouse.table("clean_plays").replace(plays.join(quarantined, row_identity(plays), "left_anti"), check=adds_up)
+    return quarantined.select(*row_identity(plays), F.explode("problems").alias("problem"), "ts", "device_name")
 
 
 def compact_play_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The six standard reports, the exports, and the run that produces them all."""
+"""The six standard reports, the exports, and the runs that produce them all.
+
+Given a ``work_dir``, a report reads the stored session table, unless the log has moved on since it was built.
+"""
 
 from datetime import UTC, date, datetime
 
@@ -7,18 +10,20 @@ from pyspark.sql import functions as F
 
 from playhead.operators import reports
 from playhead.operators.keyed import stack
-from playhead.operators.sessions import sessionize
-from playhead.plans._inputs import landed_sessions
-from playhead.plans.sessions import rebuild_sessions
-from playhead.runtime import concurrently, materialize
+from playhead.operators.repairs import repair_history
+from playhead.operators.sessions import session_changes
+from playhead.plans._inputs import current_plays, current_sessions
+from playhead.plans.collection import collection_run
+from playhead.plans.sessions import polls_to_sessions, rebuild_sessions
+from playhead.runtime import concurrently
 from playhead.sources import exports
+from playhead.sources.folders import Folder
 from playhead.sources.landed import read_landed
+from playhead.sources.play_log import PlayLog
+from playhead.sources.session_table import SessionTable
 from playhead.sources.warehouse import Warehouse
 
-# The default clock is fixed so that runs can be repeated. Pass None to use the wall clock.
-REPORT_DATE = date(2024, 3, 30)
-PUBLISH_TIME = datetime(2024, 4, 1, tzinfo=UTC)
-
+SESSIONS_PER_USER = "SELECT user_name, count(*) AS num_sessions FROM viewing_sessions GROUP BY user_name"
 NEWEST_SESSIONS = """
     SELECT * FROM viewing_sessions
     ORDER BY session_start DESC, device_name NULLS LAST, title NULLS LAST, series_name NULLS LAST,
@@ -27,77 +32,84 @@ NEWEST_SESSIONS = """
     LIMIT 10
 """
 
+# The columns of all reports together: what they group by, then what they measure.
+_REPORT_COLUMNS = (
+    *("report", "device_name", "media_type", "series_name", "artist", "title", "date", "user_name"),
+    *("num_sessions", "total_hours", "num_episodes", "play_count", "total_minutes", "num_devices_used"),
+)
+
 
-def recent_sessions(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def recent_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 20) -> DataFrame:
     """List what was played most recently, for a person to read.
 
     Episodes appear as ``Series S1E2`` and songs as ``Artist - Title``.
     """
-    return reports.recent_sessions(landed_sessions(spark, data_dir), limit)
+    return reports.recent_sessions(current_sessions(spark, data_dir, work_dir), limit)
 
 
-def hours_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_by_device(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rank devices by hours played.
 
     Sessions that overlap on a device all count; ``device_busy_periods`` gives clock time instead.
     """
-    return reports.hours_by_device(landed_sessions(spark, data_dir))
+    return reports.hours_by_device(current_sessions(spark, data_dir, work_dir))
 
 
-def hours_by_media_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_by_media_type(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rank media types by hours played.
 
     Sessions without a type are left out, while ``Unknown`` is a type like any other.
     """
-    return reports.hours_by_media_type(landed_sessions(spark, data_dir))
+    return reports.hours_by_media_type(current_sessions(spark, data_dir, work_dir))
 
 
-def top_series(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_series(spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Chart series by watch time.
 
     Sessions without a season or episode number add hours but no episode.
     """
-    return reports.top_series(landed_sessions(spark, data_dir), limit)
+    return reports.top_series(current_sessions(spark, data_dir, work_dir), limit)
 
 
-def top_songs(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_songs(spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Chart songs by how many sessions they had.
 
     A song is an exact artist and title, whatever the album.
     """
-    return reports.top_songs(landed_sessions(spark, data_dir), limit)
+    return reports.top_songs(current_sessions(spark, data_dir, work_dir), limit)
 
 
 def daily_usage(
-    spark: SparkSession, data_dir: str, days: int = 7, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, days: int = 7, as_of: date | None = None
 ) -> DataFrame:
-    """Summarize use day by day, from a week before the report date on.
+    """Summarize use day by day, from a week before the report date on, which is today by default.
 
     A session counts wholly towards the day on which it starts.
     """
-    return reports.daily_usage(landed_sessions(spark, data_dir), days, as_of)
+    return reports.daily_usage(current_sessions(spark, data_dir, work_dir), days, as_of)
 
 
-def sql_newest_sessions(spark: SparkSession, data_dir: str, sql: str = NEWEST_SESSIONS) -> DataFrame:
+def sql_newest_sessions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, sql: str = NEWEST_SESSIONS
+) -> DataFrame:
     """Answer an ad-hoc SQL question about the log or the sessions.
 
     They are offered as ``now_playing`` and ``viewing_sessions``. The default statement lists ten latest
     sessions.
     """
-    plays = read_landed(spark, data_dir, "plays")
-    exports.register_views(plays, sessionize(plays))
+    exports.register_views(current_plays(spark, data_dir, work_dir), current_sessions(spark, data_dir, work_dir))
     return spark.sql(sql)
 
 
 def export_sessions_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the sessions as CSV for spreadsheets and other tools, and read the export back.
 
-    Files run from newest to oldest and keep microseconds, line breaks, and the difference between null and
-    empty.
+    The files in ``exports/viewing_sessions.csv`` run from newest to oldest and keep microseconds, line breaks, and
+    the difference between null and empty.
     """
-    path = Warehouse(spark, work_dir).path("csv_export")
-    exports.export_csv(materialize(landed_sessions(spark, data_dir)), path)
-    return exports.read_csv_export(spark, path)
+    warehouse = Warehouse(spark, work_dir)
+    exports.export_csv(SessionTable(warehouse, data_dir).refreshed(), warehouse.path("exports"))
+    return exports.read_csv_export(spark, warehouse.path("exports"))
 
 
 def publish_sessions(
@@ -105,23 +117,49 @@ def publish_sessions(
     data_dir: str,
     work_dir: str | None = None,
     destination: str | None = None,
-    generated_at: datetime | None = PUBLISH_TIME,
+    generated_at: datetime | None = None,
 ) -> DataFrame:
     """Hand the sessions to downstream readers as Parquet, and return what they would find.
 
-    The freshness marker is written last, so it never announces data that is not there.
+    They find ``viewing_sessions.parquet`` and the freshness marker ``latest.json`` in the destination. The marker is
+    written last, so it never announces data that is not there.
     """
-    destination = destination or Warehouse(spark, work_dir).path("published")
-    exports.publish_snapshot(landed_sessions(spark, data_dir), destination, generated_at)
+    warehouse = Warehouse(spark, work_dir)
+    destination = destination or warehouse.path("published")
+    exports.publish_snapshot(SessionTable(warehouse, data_dir).refreshed(), destination, generated_at)
     return exports.read_published(spark, destination)
 
 
+def publish_session_changes(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    destination: str | None = None,
+    generated_at: datetime | None = None,
+    first_generated_at: datetime | None = None,
+) -> DataFrame:
+    """Collect the new polls, publish the sessions as Parquet and CSV, and list what that changes for readers.
+
+    A destination that has no marker yet first gets the sessions as they are before collecting. The inserts, updates
+    and deletes are stored in ``session_changes`` before the publication that they describe.
+    """
+    warehouse, both = Warehouse(spark, work_dir), [exports.PARQUET, exports.CSV]
+    destination = destination or warehouse.path("published")
+    if not Folder(spark, destination).has(exports.MARKER):
+        exports.publish_snapshot(SessionTable(warehouse, data_dir).refreshed(), destination, first_generated_at, both)
+    sessions = polls_to_sessions(spark, data_dir, warehouse.work_dir)
+    changes = session_changes(exports.read_parquet_export(spark, destination), sessions)
+    changes = warehouse.save("session_changes", changes)
+    exports.publish_snapshot(sessions, destination, generated_at, both)
+    return exports.with_marker(changes, destination)
+
+
 def session_analysis_run(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     destination: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Produce the session table, the six reports and the exports, publish, and count each output's rows.
 
@@ -129,35 +167,57 @@ def session_analysis_run(
     published marker as it was.
     """
     warehouse = Warehouse(spark, work_dir)
-    csv_path, parquet_path = warehouse.path("csv_export"), warehouse.path("parquet_export")
-    destination = destination or warehouse.path("published")
+    exported, destination = warehouse.path("exports"), destination or warehouse.path("published")
     sessions = rebuild_sessions(spark, data_dir, warehouse.work_dir)
     generated_at = datetime.now(UTC)
 
-    written, _, _ = concurrently(
+    written, _ = concurrently(
         spark,
-        lambda: warehouse.save_reports(
-            recent_sessions=reports.recent_sessions(sessions),
-            hours_by_device=reports.hours_by_device(sessions),
-            hours_by_media_type=reports.hours_by_media_type(sessions),
-            top_series=reports.top_series(sessions),
-            top_songs=reports.top_songs(sessions),
-            daily_usage=reports.daily_usage(sessions, as_of=as_of),
-        ),
-        lambda: exports.export_csv(sessions, csv_path),
-        lambda: exports.publish_snapshot(sessions, parquet_path, generated_at),
+        lambda: warehouse.save_reports(recent_sessions=reports.recent_sessions(sessions), **_totals(sessions, as_of)),
+        lambda: exports.publish_snapshot(sessions, exported, generated_at, [exports.PARQUET, exports.CSV]),
     )
     exports.publish_snapshot(sessions, destination, generated_at)
 
     outputs = {
         "sessions": sessions,
         **written,
-        "csv_export": exports.read_csv_export(spark, csv_path),
-        "parquet_export": exports.read_published(spark, parquet_path),
-        "published": exports.read_published(spark, destination),
-        "manifest": exports.marker_table(spark, f"{destination}/latest").read(),
+        "csv_export": exports.read_csv_export(spark, exported),
+        "parquet_export": exports.read_parquet_export(spark, exported),
+        "published": exports.read_parquet_export(spark, destination),
+        "manifest": exports.read_marker(spark, destination),
     }
     return stack(
         rows.agg(F.lit(name).alias("output"), F.count("*").alias("num_rows"))
         for name, rows in outputs.items()
     )
+
+
+def stored_session_reports(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    sql: str = SESSIONS_PER_USER,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Collect, repair and store the sessions once, then answer five reports and a statement from the store.
+
+    Each row names its ``report``. Any report can be run again later from the same ``work_dir``, without the log.
+    """
+    warehouse = Warehouse(spark, work_dir)
+    collection_run(spark, data_dir, warehouse.work_dir)
+    log = PlayLog.over(warehouse, data_dir)
+    log.rewrite(repair_history(log.read(), read_landed(spark, data_dir, "model_overrides")))
+    answers = _totals(rebuild_sessions(spark, data_dir, warehouse.work_dir), as_of)
+    answers["sql"] = sql_newest_sessions(spark, data_dir, warehouse.work_dir, sql)
+    rows = stack(answer.withColumn("report", F.lit(name)) for name, answer in answers.items())
+    return rows.select(*dict.fromkeys(name for name in (*_REPORT_COLUMNS, *rows.columns) if name in rows.columns))
+
+
+def _totals(sessions: DataFrame, as_of: date | None) -> dict[str, DataFrame]:
+    return {
+        "hours_by_device": reports.hours_by_device(sessions),
+        "hours_by_media_type": reports.hours_by_media_type(sessions),
+        "top_series": reports.top_series(sessions),
+        "top_songs": reports.top_songs(sessions),
+        "daily_usage": reports.daily_usage(sessions, as_of=as_of),
+    }

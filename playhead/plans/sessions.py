@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playhead.operators import sessions
 from playhead.operators.sessions import DEFAULT_RULES, SessionRules
 from playhead.plans.collection import collection_run
-from playhead.sources.landed import landed_loads, read_landed
+from playhead.sources.landed import read_landed
 from playhead.sources.live_sessions import LiveSessions
-from playhead.sources.play_log import PlayLog
+from playhead.sources.loads import LandedTable
+from playhead.sources.session_table import SessionTable
 from playhead.sources.warehouse import Warehouse
 
 
@@ -23,10 +24,7 @@ def rebuild_sessions(
 
     Starting afresh makes this the authority after late rows or repairs.
     """
-    warehouse = Warehouse(spark, work_dir)
-    log = PlayLog.over(warehouse, data_dir)
-    plays = log.read() if log.table.exists else read_landed(spark, data_dir, "plays")
-    return warehouse.save("viewing_sessions", sessions.sessionize(plays, rules))
+    return SessionTable(Warehouse(spark, work_dir), data_dir).rebuild(rules)
 
 
 def polls_to_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -44,10 +42,11 @@ def refresh_sessions_incremental(
 ) -> DataFrame:
     """Merge newly landed log rows into a stored session table, load by load.
 
-    The result equals a full rebuild, but only media that was played is recomputed.
+    The result equals a full rebuild, but only the sessions and dates that the new rows can reach are recomputed.
     """
-    live = LiveSessions(Warehouse(spark, work_dir))
-    for load in landed_loads(spark, data_dir, "plays", loads):
+    warehouse = Warehouse(spark, work_dir)
+    live = LiveSessions(warehouse)
+    for load in LandedTable(warehouse, data_dir, "plays").loads(loads):
         live.apply(load)
     return live.read()
 

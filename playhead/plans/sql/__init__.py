@@ -23,7 +23,7 @@ _STATED_BY = {
 
 
 def statement_for(job: str) -> str | None:
-    """What the job returns with its default parameters; None if SQL cannot say."""
+    """What the job returns with its default parameters or its preset; None if SQL cannot say."""
     name = _STATED_BY.get(job, job)
     return statement(name) if files(__package__).joinpath(f"{name}.sql").is_file() else None
 

@@ -1,4 +1,7 @@
-"""The streaming jobs, replayed over the landed tables with a restart after every batch."""
+"""The streaming jobs, replayed over the landed tables with a restart after every batch.
+
+Run again in the same ``work_dir``, each takes in the files that have landed since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +30,8 @@ def stream_suppress_pauses(
 ) -> DataFrame:
     """Stream both feeds into the play log without their repeated pauses.
 
-    For batches in time order the log is the same as the batch collectors would leave.
+    For batches in time order the log is the same as the batch collectors would leave, and polls that they have
+    already collected are not added again.
     """
     warehouse = Warehouse(spark, work_dir)
     return replay(PauseSuppressingStream, warehouse, data_dir, _POLL_FEEDS, "ts", batches)
@@ -36,9 +40,9 @@ def stream_suppress_pauses(
 def stream_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Stream the log into finished sessions, none of which is ever revised.
+    """Stream the log into finished sessions, which are those of ``rebuild_sessions`` without ``session_id``.
 
-    For batches in time order they are those of ``rebuild_sessions``, without ``session_id``.
+    A session is revised only if samples that belong to it land after it has come out.
     """
     return replay(SessionStream, Warehouse(spark, work_dir), data_dir, ["plays"], "ts", batches)
 

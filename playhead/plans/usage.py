@@ -4,59 +4,62 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playhead.operators import sketches, usage
 from playhead.operators.sessions import sessionize
-from playhead.plans._inputs import landed_sessions, repaired_history
+from playhead.plans._inputs import current_plays, current_sessions, repaired_history
 from playhead.sources.landed import read_landed
 from playhead.sources.warehouse import Warehouse
 
 
-def user_weekly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_weekly_usage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Track each user's listening week on week.
 
     It runs on the repaired history, so that old rows count for their users too.
     """
-    return usage.user_weekly_usage(sessionize(repaired_history(spark, data_dir)))
+    return usage.user_weekly_usage(sessionize(repaired_history(spark, data_dir, work_dir)))
 
 
-def hours_by_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the use of each home network, keeping equally named devices of different homes apart."""
-    return usage.hours_by_home(read_landed(spark, data_dir, "plays"))
+def hours_by_home(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Total the use of each home network, keeping equally named devices of different homes apart.
+
+    Account samples are placed by their user or device. Those that cannot be placed are totalled under a null network.
+    """
+    return usage.hours_by_home(current_plays(spark, data_dir, work_dir), read_landed(spark, data_dir, "homes"))
 
 
-def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_cube(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Precompute a dashboard's totals for any mix of month, app and media type.
 
     The ``all_*`` flags tell a subtotal from a group whose value is null.
     """
-    return usage.usage_cube(landed_sessions(spark, data_dir))
+    return usage.usage_cube(current_sessions(spark, data_dir, work_dir))
 
 
-def hour_of_week_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_week_usage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Map the week's rhythm of use, hour by hour and per media type.
 
     A session's watch time is shared among the clock hours that it spans.
     """
-    return usage.hour_of_week_usage(landed_sessions(spark, data_dir))
+    return usage.hour_of_week_usage(current_sessions(spark, data_dir, work_dir))
 
 
-def device_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def device_busy_periods(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Find the stretches of clock time in which each device was in use.
 
     Unlike summed watch time, this counts overlapping sessions once.
     """
-    return usage.busy_periods(landed_sessions(spark, data_dir))
+    return usage.busy_periods(current_sessions(spark, data_dir, work_dir))
 
 
-def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Report each day's busiest moment and how many sessions were open then.
 
     A session stays open for one poll interval after its last sample.
     """
-    return usage.peak_concurrency(landed_sessions(spark, data_dir))
+    return usage.peak_concurrency(current_sessions(spark, data_dir, work_dir))
 
 
-def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_devices(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Track reach: devices used in the last 1, 7 and 28 days, and first-time devices."""
-    return usage.rolling_active_devices(landed_sessions(spark, data_dir))
+    return usage.rolling_active_devices(current_sessions(spark, data_dir, work_dir))
 
 
 def approx_audience(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -68,9 +71,9 @@ def approx_audience(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return sketches.estimate_audience(Warehouse(spark, work_dir).save("audience_sketches", daily))
 
 
-def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_watch_time_quantiles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate how long a typical, a long and a very long session is in each app and media type."""
-    return sketches.watch_time_quantiles(landed_sessions(spark, data_dir))
+    return sketches.watch_time_quantiles(current_sessions(spark, data_dir, work_dir))
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

@@ -75,6 +75,7 @@ POLL_OUTCOMES = record(seq=LONG, ts=LOCAL_TIME, device_name=TEXT, ok=BOOL, error
 DEVICE_SCANS = record(seq=LONG, scan_ts=LOCAL_TIME, name=TEXT, address=TEXT, model=TEXT)
 SCRIPT_ERRORS = record(seq=LONG, ts=LOCAL_TIME, script_name=TEXT, error=TEXT)
 MODEL_OVERRIDES = record(device_name=TEXT, device_model=TEXT)
+HOMES = record(home_id=LONG, network=TEXT, user_names=T.ArrayType(TEXT))
 
 LANDED = {
     "plays": PLAYS,
@@ -86,6 +87,7 @@ LANDED = {
     "device_scans": DEVICE_SCANS,
     "script_errors": SCRIPT_ERRORS,
     "model_overrides": MODEL_OVERRIDES,
+    "homes": HOMES,
 }
 
 SESSIONS = record(

@@ -1,58 +1,101 @@
-"""Appending loads of landed polls to the play log."""
+"""Appending polls to the play log, at a cost that follows the number of polls and not the size of the log."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playhead.functions.clock import date_of
 from playhead.operators import pauses, polls
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import broadcast_if_small, join_on, stack
 from playhead.operators.samples import active_plays, evolve_plays
 from playhead.runtime import materialize
 from playhead.schemas import PLAYS_V1
-from playhead.sources.landed import Load
+from playhead.sources.keyed_table import KeyedTable
+from playhead.sources.landed import without_redelivered
+from playhead.sources.loads import Load
 from playhead.sources.play_log import CURRENT_GENERATION, PlayLog, append_plays
-from playhead.sources.tables import Table
+from playhead.sources.tables import Marks, Table
 from playhead.sources.warehouse import Warehouse
 
 # The `source` that the rows of each feed have in the log.
 FEED_SOURCES = {"device_polls": "device", "account_polls": "account"}
 
 
+class Collector:
+    """Appends offered rows to a log without those it holds already, and without repeated pauses.
+
+    ``last_kept`` indexes the log: the last row of each device and user, and the dates on which they
+    have rows. Most pauses need only that row. For a backlog, just the dates around it are read.
+    The index follows the log, whichever job wrote it, and is built anew after a rewrite.
+    """
+
+    def __init__(self, warehouse: Warehouse, log: PlayLog) -> None:
+        self.log = log
+        self.last_kept = KeyedTable(warehouse, "_over_".join(["last_kept", *log.landed_names]))
+
+    def append(self, offered: DataFrame, load: Marks, sources: Iterable[str] = FEED_SOURCES.values()) -> None:
+        """Add what belongs in the log of the stored rows ``offered``, in one write."""
+        if self.log.table.has(load):
+            return
+        new = self.log.not_yet_appended(offered).withColumn("generation", F.lit(CURRENT_GENERATION))
+        self.log.append(pauses.merge_sources(new, self._history_for(offered), sources), load)
+
+    def update_index(self) -> None:
+        """Bring ``last_kept`` up to the log."""
+        index, state = self.last_kept.table, self.log.state
+        if state.items() <= index.marks.items():
+            return
+        load = {**state, "update": index.version + 1}
+        if self.log.is_one_append_after(index.marks):
+            self.last_kept.upsert(pauses.last_rows(self.log.read_last_append()), pauses.merge_last_rows, load)
+        else:
+            self.last_kept.replace(pauses.last_rows(self.log.read()), None, load)
+
+    def _history_for(self, offered: DataFrame) -> DataFrame | None:
+        if not self.log.table.exists:
+            return _scanned_history(offered, self.log.read_if_exists())
+        self.update_index()
+        spans = broadcast_if_small(materialize(pauses.pause_spans(offered)))
+        known = materialize(join_on(self.last_kept.read(self.last_kept.buckets_of(spans)), spans, ["device_name"]))
+        is_behind = F.col("last.ts") >= F.col("since")
+        day_before = F.array_max(F.filter("dates", lambda day: day < date_of("since")))
+        around = F.filter("dates", lambda day: day.between(F.least(day_before, date_of("since")), date_of("until")))
+        (dates,) = known.where(is_behind).select(F.explode(around)).agg(F.collect_set("col")).first()
+        return materialize(pauses.pause_history(stack([known.select("last.*"), self.log.read(dates)]), spans))
+
+
 def collect_feeds(warehouse: Warehouse, log: PlayLog, *loads: Load) -> None:
     """Append the new polls of one or both feeds, without idle samples or repeated pauses.
 
     All feeds go into one last write, so a stop leaves none of them ahead of the others.
     """
-    marks = {load.name: load.last_seq for load in loads}
+    marks = {load.name: load.number for load in loads}
     if log.table.has(marks):
         return
     normalized = materialize(polls.normalize_feeds(**{load.name: load.unseen_by(log.table) for load in loads}))
-    for load in loads:
-        if load.name == "account_polls":
-            set_aside_malformed(warehouse, normalized, load)
-    # A stream may have collected some of these polls into the same log.
-    offered = log.not_yet_appended(polls.offered_plays(normalized))
-    offered = offered.withColumn("generation", F.lit(CURRENT_GENERATION))
-    history = _history_for(offered, log.read_if_exists())
-    log.append(pauses.merge_sources(offered, history, [FEED_SOURCES[feed] for feed in marks]), marks)
-
-
-def collect_first_generation(log: Table, load: Load) -> None:
-    """Append new device polls to a log of the first schema, which has no model and infers no type."""
+    if "account_polls" in marks:
+        set_aside_malformed(warehouse.table("malformed_polls"), normalized, marks)
+    Collector(warehouse, log).append(polls.offered_plays(normalized), marks, [FEED_SOURCES[feed] for feed in marks])
+
+
+def collect_first_generation(log: Table, load: Load, device: str) -> None:
+    """Append a device's new polls to a log of the first schema, which has no model and infers no type."""
     if log.has(load.mark):
         return
-    offered = materialize(active_plays(polls.parse_device_polls(load.unseen_by(log))))
-    rows = stack([offered.withColumn("is_new", F.lit(True)), _history_for(offered, log.read_if_exists())])
+    offered = materialize(active_plays(polls.parse_device_polls(load.unseen_by(log).where(F.col("name") == device))))
+    rows = stack([offered.withColumn("is_new", F.lit(True)), _scanned_history(offered, log.read_if_exists())])
     append_plays(log, pauses.suppress_device_pauses(rows).where("is_new").select(*PLAYS_V1.names), load.mark)
 
 
-def set_aside_malformed(warehouse: Warehouse, checked: DataFrame, load: Load) -> None:
-    """Append to ``malformed_polls`` those normalized or classified polls that it does not hold yet."""
-    table = warehouse.table("malformed_polls")
-    table.append(polls.malformed_polls(checked).where(load.is_new_to(table)), load.mark)
+def set_aside_malformed(table: Table, checked: DataFrame, load: Marks) -> None:
+    """Append the malformed among normalized or classified polls, unless ``table`` holds them already."""
+    if not table.has(load):
+        table.append(without_redelivered(polls.malformed_polls(checked), table), load)
 
 
-def _history_for(offered: DataFrame, stored: DataFrame | None) -> DataFrame | None:
+def _scanned_history(offered: DataFrame, stored: DataFrame | None) -> DataFrame | None:
     if stored is None:
         return None
-    (since,) = offered.agg(F.min("ts")).first()
-    return materialize(pauses.pause_history(evolve_plays(stored), since))
+    spans = broadcast_if_small(materialize(pauses.pause_spans(offered)))
+    return materialize(pauses.pause_history(evolve_plays(stored), spans))

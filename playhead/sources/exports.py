@@ -1,14 +1,23 @@
-"""Exports of the session table for other tools, and ad-hoc SQL access."""
+"""Exports of the session table at fixed paths that any tool can read, and ad-hoc SQL access.
+
+An export is written under ``_drafts`` and then renamed into place, so its path never shows a part
+of a write. The export that it replaces is kept under ``_previous``.
+"""
 
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.operators.keyed import overall
+from playhead.runtime import concurrently
 from playhead.schemas import MEDIA_KEY, SESSIONS
-from playhead.sources.tables import Table
+from playhead.sources.folders import Folder
+
+PARQUET, CSV, MARKER = "viewing_sessions.parquet", "viewing_sessions.csv", "latest.json"
 
 # RFC 4180 quoting with full precision. Spark's defaults would trim spaces and cut microseconds.
 CSV_DIALECT = {
@@ -19,65 +28,112 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MARKER_DIALECT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def export_csv(sessions: DataFrame, path: str) -> None:
-    """Replace the CSV export. Read in name order, its files run from newest session to oldest.
+def export_csv(sessions: DataFrame, destination: str) -> None:
+    """Replace ``viewing_sessions.csv``. Read in name order, its files run from newest session to oldest.
 
     Null is an empty field and empty text is ``""``.
     """
-    table = Table(sessions.sparkSession, path, file_format="csv", options=CSV_DIALECT)
-    table.replace(sessions.select(*SESSIONS.names).orderBy(F.desc("session_start"), *MEDIA_KEY))
+    _replace(sessions, destination, [CSV])
+
+
+def export_parquet(sessions: DataFrame, destination: str) -> None:
+    """Replace ``viewing_sessions.parquet``."""
+    _replace(sessions, destination, [PARQUET])
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The current CSV export with the declared session schema."""
+def write_marker(spark: SparkSession, destination: str, generated_at: datetime | None = None) -> None:
+    """Replace the file ``latest.json`` with ``generated_at``, by default now. A naive time is taken as UTC."""
+    instant = generated_at or datetime.now(UTC)
+    instant = instant.astimezone(UTC) if instant.tzinfo else instant
+    root, draft = Folder(spark, destination), _new_name()
+    root.write_text(f"_drafts/{draft}/{MARKER}", f'{{"generated_at": "{instant:%Y-%m-%dT%H:%M:%S.%fZ}"}}\n')
+    _put_in_place(root, draft, MARKER)
+
+
+def publish_snapshot(
+    sessions: DataFrame, destination: str, generated_at: datetime | None = None, exports: Sequence[str] = (PARQUET,)
+) -> None:
+    """Replace the ``exports`` once all are written, and only then the freshness marker."""
+    _replace(sessions, destination, exports)
+    write_marker(sessions.sparkSession, destination, generated_at)
+
+
+def read_csv_export(spark: SparkSession, destination: str) -> DataFrame:
+    """The CSV export with the declared session schema."""
     # Spark reads an empty field as `nullValue`; only if that is not "" does empty text survive.
     options = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": uuid.uuid4().hex}
-    reader = spark.read.schema(SESSIONS).options(**options, mode="FAILFAST")
-    return reader.csv(Table(spark, path).folders)
+    return spark.read.schema(SESSIONS).options(**options, mode="FAILFAST").csv(f"{destination}/{CSV}")
 
 
-def export_parquet(sessions: DataFrame, destination: str) -> Table:
-    """Replace ``<destination>/viewing_sessions``."""
-    table = Table(sessions.sparkSession, f"{destination}/viewing_sessions")
-    table.replace(sessions)
-    return table
+def read_parquet_export(spark: SparkSession, destination: str) -> DataFrame:
+    """The Parquet export."""
+    return spark.read.schema(SESSIONS).parquet(f"{destination}/{PARQUET}")
 
 
-def marker_table(spark: SparkSession, path: str) -> Table:
-    """A one-row JSON table that tells when something last happened."""
-    return Table(spark, path, file_format="json", options=MARKER_DIALECT)
+def read_marker(spark: SparkSession, destination: str) -> DataFrame:
+    """The marker's one row."""
+    return spark.read.schema("generated_at timestamp").json(f"{destination}/{MARKER}")
 
 
-def write_marker(
-    spark: SparkSession, path: str, generated_at: datetime | None = None, **marks: int
-) -> None:
-    """Replace a marker with ``generated_at``, by default now. A naive time is taken as UTC."""
-    instant = generated_at or datetime.now(UTC)
-    instant = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
-    row = spark.range(1, numPartitions=1).select(F.lit(instant).alias("generated_at"))
-    marker_table(spark, path).replace(row, marks)
+def with_marker(rows: DataFrame, destination: str) -> DataFrame:
+    """Add the marker's ``generated_at`` to every row."""
+    return rows.withColumn("generated_at", overall(read_marker(rows.sparkSession, destination), F.max("generated_at")))
 
 
-def publish_snapshot(
-    sessions: DataFrame, destination: str, generated_at: datetime | None = None
-) -> None:
-    """Write the sessions as Parquet, and only then the freshness marker that vouches for them."""
-    data = export_parquet(sessions, destination)
-    write_marker(data.spark, f"{destination}/latest", generated_at, data_version=data.version)
+def read_published(spark: SparkSession, destination: str) -> DataFrame:
+    """The published sessions, each with the marker's ``generated_at``."""
+    return with_marker(read_parquet_export(spark, destination), destination)
 
 
-def read_published(spark: SparkSession, destination: str) -> DataFrame:
-    """The sessions that the newest marker vouches for, each with its ``generated_at``."""
-    marker = marker_table(spark, f"{destination}/latest")
-    generated_at = overall(marker.read(), F.max("generated_at"))
-    data = Table(spark, f"{destination}/viewing_sessions", version=marker.marks["data_version"])
-    return data.read().withColumn("generated_at", generated_at)
+def replaced_exports(spark: SparkSession, destination: str) -> dict[str, DataFrame]:
+    """The folders of the data exports that have been replaced, oldest first, with their rows."""
+    previous = Folder(spark, f"{destination}/_previous")
+    return {
+        previous / folder: read(spark, previous / folder)
+        for folder in previous.names_in("")
+        for name, read in ((CSV, read_csv_export), (PARQUET, read_parquet_export))
+        if previous.has(f"{folder}/{name}")
+    }
 
 
 def register_views(plays: DataFrame, sessions: DataFrame) -> None:
     """Offer the log to SQL as ``now_playing`` and the sessions as ``viewing_sessions``."""
     plays.createOrReplaceTempView("now_playing")
     sessions.createOrReplaceTempView("viewing_sessions")
+
+
+def _write_csv(sessions: DataFrame, path: str) -> None:
+    sessions.select(*SESSIONS.names).orderBy(F.desc("session_start"), *MEDIA_KEY).write.options(**CSV_DIALECT).csv(path)
+
+
+def _write_parquet(sessions: DataFrame, path: str) -> None:
+    sessions.write.parquet(path)
+
+
+_WRITERS: Mapping[str, Callable[[DataFrame, str], None]] = {CSV: _write_csv, PARQUET: _write_parquet}
+
+
+def _replace(sessions: DataFrame, destination: str, exports: Sequence[str]) -> None:
+    root, draft = Folder(sessions.sparkSession, destination), _new_name()
+    writes = [partial(_WRITERS[name], sessions, root / f"_drafts/{draft}/{name}") for name in exports]
+    concurrently(sessions.sparkSession, *writes)
+    for name in exports:
+        _put_in_place(root, draft, name)
+
+
+def _put_in_place(root: Folder, draft: str, name: str) -> None:
+    previous = f"_previous/{draft}/{name}"
+    if root.has(name):
+        root.make(f"_previous/{draft}")
+        root.move(name, previous)
+    try:
+        root.move(f"_drafts/{draft}/{name}", name)
+    finally:
+        if root.has(previous) and not root.has(name):
+            root.move(previous, name)
+
+
+def _new_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -24,6 +24,11 @@ class Folder:
         """Whether the file or folder exists."""
         return self._fs.exists(self._at(name))
 
+    def file_stamp(self, name: str) -> str | None:
+        """A file's size and time of change as text; None for a folder."""
+        status = self._fs.getFileStatus(self._at(name))
+        return f"{status.getLen()}@{status.getModificationTime()}" if status.isFile() else None
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.has(name):

@@ -1,16 +1,15 @@
-"""The landed input tables, and how to tell which of their rows are new."""
+"""The landed input tables, as batches and as streams."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, local_time
 from playhead.schemas import LANDED
-from playhead.sources.tables import Marks, Table
+from playhead.sources.tables import Table
 
-_BEFORE_ANY_SEQ = -(2**63)
+MAX_BATCH_BYTES = 2**34
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,51 +22,19 @@ def read_feed(spark: SparkSession, path: str, name: str, file_format: str = "par
     return spark.read.format(file_format).schema(LANDED[name]).load(str(path))
 
 
-def stream_feed(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the files of the named kind of table as they land anywhere under ``path``."""
-    reader = spark.readStream.format(file_format).schema(LANDED[name])
-    return reader.option("recursiveFileLookup", True).load(str(path))
+def stream_feed(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    file_format: str = "parquet",
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """A stream of the files of the named kind of table as they land anywhere under ``path``.
 
-
-def arrived_since(table: Table, mark: str) -> Column:
-    """True for rows with a higher ``seq`` than the table's mark, and for all if it has none."""
-    return F.col("seq") > table.marks[mark] if mark in table.marks else F.lit(True)
-
-
-@dataclass(frozen=True)
-class Load:
-    """A feed up to one arrival number. Tables record that number to take each row only once."""
-
-    name: str
-    feed: DataFrame
-    last_seq: int
-
-    @property
-    def mark(self) -> Marks:
-        """What a table records when it takes this load in."""
-        return {self.name: self.last_seq}
-
-    def is_new_to(self, table: Table) -> Column:
-        """True for rows that arrived after the last load that ``table`` took in."""
-        return arrived_since(table, self.name)
-
-    def unseen_by(self, table: Table) -> DataFrame:
-        """The rows that ``table`` has yet to take in. The range is pushed down to the files."""
-        return self.feed.where(self.is_new_to(table) & (F.col("seq") <= self.last_seq))
-
-
-def landed_loads(spark: SparkSession, data_dir: str, name: str, parts: int) -> list[Load]:
-    """What has landed so far, as ``parts`` consecutive loads of about equal size."""
-    feed = read_landed(spark, data_dir, name)
-    cuts = F.percentile_approx("seq", [i / parts for i in range(1, parts)]) if parts > 1 else F.array()
-    inner, last = feed.agg(cuts, F.max("seq")).first()
-    ends = [_BEFORE_ANY_SEQ] if last is None else [*(min(cut, last) for cut in inner), last]
-    return [Load(name, feed, end) for end in ends]
-
-
-def landed_load(spark: SparkSession, data_dir: str, name: str) -> Load:
-    """Everything that has landed so far, as one load."""
-    return landed_loads(spark, data_dir, name, parts=1)[0]
+    A backlog is taken oldest file first, in batches of at most ``max_batch_bytes`` if that is given.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.load(str(path), file_format, LANDED[name], recursiveFileLookup=True, **limit)
 
 
 def without_redelivered(rows: DataFrame, seen: Table, identity: Sequence[str] = ("seq",)) -> DataFrame:

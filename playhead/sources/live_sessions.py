@@ -1,67 +1,119 @@
 """A session table that is kept current by merging, load by load."""
 
+import math
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import date_of
-from playhead.operators.keyed import broadcast_if_small, join_on, stack
+from playhead.functions.clock import date_of, minutes
+from playhead.functions.columns import is_true
+from playhead.operators.keyed import broadcast_if_small, join_on, last_per_key, stack
 from playhead.operators.samples import active_plays
 from playhead.operators.sessions import DEFAULT_RULES, SessionRules, sessionize
 from playhead.runtime import materialize
-from playhead.sources.landed import Load
+from playhead.schemas import SESSIONS
+from playhead.sources.keyed_table import KeyedTable
+from playhead.sources.loads import Load
+from playhead.sources.play_log import append_plays
 from playhead.sources.warehouse import Warehouse
 
-# Up to this many touched keys, of eight bytes each, filter the log without shuffling it.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 class LiveSessions:
-    """A stored log and its sessions, partitioned by start date.
+    """A stored log and its sessions, both partitioned by date.
+
+    A late sample can extend, join, split or renumber sessions, but only those of its own media key
+    that end no more than one gap before it. Each load reopens just those, reads just their dates,
+    and numbers on from the sessions before them. ``heads`` has each key's last session for that.
 
-    A late sample can extend, join, split or renumber sessions, but only those of its own media
-    key. Each load therefore recomputes just the keys it touches, and rewrites just the dates on
-    which a session really changed.
+    The table also holds the sessions that are too short to be shown, since they take up ids. A
+    session's rows, one per media type, share its ``run_start`` and ``run_end``.
     """
 
     def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
-        self.log = warehouse.table("live_sessions/log")
-        self.sessions = warehouse.table("live_sessions/sessions", partition_by="session_date")
+        self.log = warehouse.table("live_sessions/log", partition_by="play_date")
+        self.sessions = warehouse.table("live_sessions/sessions", partition_by="end_date")
+        self.heads = KeyedTable(warehouse, "live_sessions/heads", rules.key)
         self.rules = rules
 
     def read(self) -> DataFrame:
         """The current sessions."""
-        return self.sessions.read().drop("session_date")
+        long_enough = F.col("watch_time_seconds") >= self.rules.min_watch_seconds
+        return self.sessions.read().where(long_enough).select(*self.rules.scope, *SESSIONS.names)
 
     def apply(self, load: Load) -> None:
         """Take a load in. After a stop this picks up at whichever write was missing."""
-        self.log.append(load.unseen_by(self.log), load.mark)
+        append_plays(self.log, load.unseen_by(self.log), load.mark)
         if not self.sessions.exists:
             self.sessions.replace(self._sessions_of(self.log.read()), load.mark)
         elif not self.sessions.has(load.mark):
+            self._update_heads()
             self._merge(load)
 
+    def _update_heads(self) -> None:
+        behind = self.sessions.version - self.heads.table.marks.get("sessions", 0)
+        written = self.sessions.read_last_write() if behind == 1 else self.sessions.read()
+        heads = written.select(*self.rules.key, "session_id", "run_end", F.lit(self.sessions.version).alias("version"))
+        self.heads.upsert(
+            heads,
+            lambda rows: last_per_key(rows, self.rules.key, ["run_end", "version"]),
+            {"sessions": self.sessions.version},
+        )
+
     def _merge(self, load: Load) -> None:
-        # A digest keeps the join narrow; a collision merely recomputes one more key.
-        digest = F.xxhash64(*self.rules.key).alias("digest")
-        touched = materialize(active_plays(load.unseen_by(self.sessions)).select(digest).distinct())
-        touched = broadcast_if_small(touched, MAX_BROADCAST_KEYS)
+        key = self.rules.key
+        touched = materialize(
+            active_plays(load.unseen_by(self.sessions))
+            .groupBy(*key)
+            .agg(F.min("ts").alias("first_new"), F.collect_set(date_of("ts")).alias("new_dates"))
+            .withColumn("reach", F.col("first_new") - minutes(max(self.rules.gaps)))
+        )
+        heads = self.heads.read(self.heads.buckets_of(touched)).toDF(*key, "last_id", "last_end", "version")
+        touched = broadcast_if_small(materialize(join_on(touched, heads, key, "left")))
+
+        ends = _dates(touched.where("last_end >= reach").select(_days("reach", "last_end")))
+        reopened = join_on(self.sessions.read(ends), touched.select(*key, "reach"), key).where("run_end >= reach")
+        reopened = materialize(reopened.drop("reach"))
+        earliest = reopened.groupBy(*key).agg(F.min("run_start").alias("start"), F.min("session_id").alias("first_id"))
+        restarts = join_on(touched, earliest, key, "left").select(
+            *key,
+            F.least("start", "first_new").alias("restart"),
+            F.coalesce(F.col("first_id") - 1, "last_id", F.lit(0)).alias("ids_before"),
+        )
+        restarts = broadcast_if_small(materialize(restarts))
+
+        days = _dates(touched.select("new_dates").union(reopened.select(_days("run_start", "run_end"))))
+        samples = join_on(self.log.read(days), restarts, key).where("ts >= restart")
+        fresh = join_on(self._sessions_of(samples), restarts, key)
+        fresh = fresh.withColumn("session_id", F.col("session_id") + F.col("ids_before"))
+        fresh = materialize(fresh.select(*reopened.columns))
+
+        changed = _dates_that_differ(reopened, fresh)
+        stored = join_on(self.sessions.read(changed), restarts, key, "left")
+        others = stored.where(~is_true(F.col("run_end") >= F.col("restart")))
+        merged = stack([others.select(*fresh.columns), fresh.where(F.col("end_date").isin(changed))])
+        self.sessions.replace_partitions(merged, changed, load.mark)
 
-        def matching(rows: DataFrame, how: str) -> DataFrame:
-            return join_on(rows.select("*", digest), touched, ["digest"], how).drop("digest")
+    def _sessions_of(self, plays: DataFrame) -> DataFrame:
+        whole = Window.partitionBy(*self.rules.key, "session_id")
+        return (
+            sessionize(plays, replace(self.rules, min_watch_seconds=-math.inf))
+            .withColumns({"run_start": F.min("session_start").over(whole), "run_end": F.max("session_end").over(whole)})
+            .withColumn("end_date", date_of("run_end"))
+        )
 
-        fresh = materialize(self._sessions_of(matching(self.log.read(), "left_semi")))
-        dates = _dates_that_differ(matching(self.sessions.read(), "left_semi"), fresh)
-        others = matching(self.sessions.read(dates), "left_anti")
-        merged = stack([others, fresh.where(F.col("session_date").isin(dates))])
-        self.sessions.replace_partitions(merged, dates, load.mark)
 
-    def _sessions_of(self, plays: DataFrame) -> DataFrame:
-        return sessionize(plays, self.rules).withColumn("session_date", date_of("session_start"))
+def _days(start: str, end: str) -> Column:
+    return F.sequence(date_of(start), date_of(end))
+
+
+def _dates(lists: DataFrame) -> list[date]:
+    """The distinct dates in a column of arrays."""
+    return lists.toDF("dates").select(F.explode("dates")).agg(F.collect_set("col")).first()[0]
 
 
 def _dates_that_differ(stored: DataFrame, fresh: DataFrame) -> list[date]:
     signed = stack([stored.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
     changes = signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("net")).where("net <> 0")
-    return changes.agg(F.collect_set("session_date")).first()[0]
+    return changes.agg(F.collect_set("end_date")).first()[0]

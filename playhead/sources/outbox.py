@@ -1,9 +1,11 @@
 """The outbox of device alerts, with the state that carries streaks and cooldowns between loads."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from playhead.operators import alerts
 from playhead.operators.alerts import DEFAULT_ALERT_RULES, AlertRules
+from playhead.sources.keyed_table import KeyedTable
+from playhead.sources.loads import Load
 from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
 
@@ -13,19 +15,23 @@ class AlertOutbox:
 
     def __init__(self, warehouse: Warehouse, rules: AlertRules = DEFAULT_ALERT_RULES) -> None:
         self.alerts = warehouse.table("device_alerts")
-        self.state = warehouse.table("alert_state")
+        self.state = KeyedTable(warehouse, "alert_state")
         self.rules = rules
 
-    def apply(self, outcomes: DataFrame, load: Marks, unsent: Column | None = None) -> None:
+    def take_in(self, load: Load) -> None:
+        """Apply the new outcomes of a load, after those whose alerts a stopped run has already sent."""
+        for step in [load.as_far_as(self.alerts), load] if self.alerts.exists else [load]:
+            self.apply(step.unseen_by(self.state.table), step.mark)
+
+    def apply(self, outcomes: DataFrame, load: Marks) -> None:
         """Take in outcomes that the state has not seen, as coming after all that it has.
 
         The state is written last, so a stop in between repeats the decisions from the same state.
-        ``unsent`` then tells which of the alerts the outbox does not hold yet.
         """
-        if self.state.has(load):
+        if self.state.table.has(load):
             return
-        before = self.state.read_if_exists()
+        buckets = self.state.buckets_of(outcomes)
+        before = self.state.read(buckets)
         trouble = alerts.trouble_log(outcomes, before, self.rules)
-        raised = alerts.device_alerts(trouble)
-        self.alerts.append(raised if unsent is None else raised.where(unsent), load)
-        self.state.replace(alerts.alert_state(trouble, before), load)
+        self.alerts.append(alerts.device_alerts(trouble), load)
+        self.state.replace(alerts.alert_state(trouble, before), buckets, load)

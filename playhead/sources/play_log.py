@@ -1,6 +1,7 @@
 """The play log: its landed generations, and the working copy that jobs append to and rewrite."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from playhead.functions.clock import date_of
 from playhead.operators.keyed import stack
 from playhead.operators.samples import evolve_plays
 from playhead.schemas import PLAY_COLUMNS, PLAYS
-from playhead.sources.landed import arrived_since, without_redelivered
+from playhead.sources.landed import without_redelivered
+from playhead.sources.loads import LandedTable
 from playhead.sources.tables import Marks, Table, expect_row_count
 from playhead.sources.warehouse import Warehouse
 
@@ -58,28 +60,53 @@ class PlayLog:
     then on only rows that land later are read from outside the working copy.
     """
 
-    def __init__(self, warehouse: Warehouse, landed: Mapping[int, DataFrame] | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, landed: Mapping[int, LandedTable] | None = None) -> None:
         self.table = warehouse.table("play_log", partition_by="play_date")
-        self._landed = {f"generation_{number}": rows for number, rows in (landed or {}).items()}
+        self._landed = dict(landed or {})
 
     @classmethod
     def over(
         cls, warehouse: Warehouse, data_dir: str, generations: Sequence[int] = (CURRENT_GENERATION,)
     ) -> "PlayLog":
         """The warehouse's log on top of the given generations in ``data_dir``."""
-        spark = warehouse.spark
-        return cls(warehouse, {n: read_generations(spark, data_dir, [n]) for n in generations})
-
-    def read(self) -> DataFrame:
-        """All rows. ``generation``, ``source`` and ``seq`` together identify one."""
-        parts = [
-            rows.where(arrived_since(self.table, name)).withColumn("source", F.lit("stored"))
-            for name, rows in self._landed.items()
-        ]
+        return cls(warehouse, {n: LandedTable(warehouse, data_dir, GENERATIONS[n]) for n in generations})
+
+    @property
+    def landed_names(self) -> list[str]:
+        """The landed tables that the log lies over."""
+        return [landed.name for landed in self._landed.values()]
+
+    @property
+    def state(self) -> dict[str, int | str]:
+        """Marks that change whenever the log does, for a table that is derived from it to record."""
+        signatures = {landed.name: landed.signature for landed in self._landed.values() if landed.exists}
+        return {"play_log": self.table.version, **signatures}
+
+    def is_one_append_after(self, marks: Marks) -> bool:
+        """Whether the last append is all that has happened since the log had the :attr:`state` in ``marks``."""
+        before = {**self.state, "play_log": self.table.version - 1}
+        return before.items() <= marks.items() and self.table.marks.get("rewritten_as_version") != self.table.version
+
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of some dates. ``generation``, ``source`` and ``seq`` together identify one."""
+        parts = []
+        for generation, landed in self._landed.items():
+            rows = landed.load().unseen_by(self.table) if landed.name in self.table.marks else landed.rows
+            rows = rows if dates is None else rows.where(date_of("ts").isin(dates))
+            parts.append(evolve_plays(rows).withColumns({"generation": F.lit(generation), "source": F.lit("stored")}))
         if self.table.exists or not parts:
-            parts.append(self.table.read())
+            parts.append(self.table.read(dates))
         return stack(part.select(*LOG_COLUMNS) for part in parts)
 
+    def samples(self) -> DataFrame:
+        """Like :meth:`read`, but without the columns that tell sources apart while there is only one."""
+        only_landed = not self.table.exists and list(self._landed) == [CURRENT_GENERATION]
+        return self._landed[CURRENT_GENERATION].rows if only_landed else self.read()
+
+    def read_last_append(self) -> DataFrame:
+        """The rows that the latest write added."""
+        return self.table.read_last_write().select(*LOG_COLUMNS)
+
     def read_if_exists(self) -> DataFrame | None:
         """All rows, or None if the log has neither landed nor written rows."""
         return self.read() if self._landed or self.table.exists else None
@@ -97,10 +124,8 @@ class PlayLog:
         """Make ``plays`` the whole log and read it back. Readers switch only if the count is as promised."""
         check = partial(expect_row_count, self.read().count()) if same_row_count else None
         marks = {"rewritten_as_version": self.table.version + 1}
-        for name, rows in self._landed.items():
-            (last_seq,) = rows.agg(F.max("seq")).first()
-            if last_seq is not None:
-                marks[name] = last_seq
+        for landed in self._landed.values():
+            marks |= landed.load().mark
         self.table.replace(_dated(plays), marks, check)
         return self.table.read().drop("play_date")
 

@@ -4,27 +4,34 @@ Every write goes to a new folder under ``data/``. It takes effect when a small n
 that lists the live folders appears under ``versions/``. A stopped run therefore leaves the previous
 version readable, and nothing is ever overwritten or deleted.
 
-The manifest also carries *marks*, such as the last ``seq`` or stream batch taken in. As they
+The manifest also carries *marks*, such as the last delivery or stream batch taken in. As they
 commit together with the data, a load that is applied again is recognised and skipped.
+
+Many small writes would leave many folders. So whenever a partition has eight of one *tier*, the
+next write first merges them into one of the next tier. Both the number of folders and the number of
+times that a row is copied then grow only with the logarithm of the number of writes.
 """
 
-import json
 import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playhead.sources.folders import Folder
+from playhead.sources.versions import newest_version, read_version, write_version
 
 logger = logging.getLogger(__name__)
 
 Marks = Mapping[str, int | str]
 
+FOLDERS_PER_TIER = 8
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -42,23 +49,16 @@ class Table:
     If another writer has committed in between, a write fails instead of undoing that change.
     Each writing method takes an optional ``load``, marks that only ever grow, and does nothing if
     the table has already reached them.
+
+    A write first gathers the rows of each partition into few files. ``gather=False`` saves that
+    shuffle where there are only a few partitions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, object] | None = None,
-        version: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: str | None = None, gather: bool = True) -> None:
         self.spark = spark
         self._root = Folder(spark, path)
-        self._format = file_format
-        self._options = dict(options or {})
-        self._manifest = self._read_manifest(version)
+        self._gather = gather
+        self._manifest = _Manifest(**read_version(self._root, newest_version(self._root)))
         self.partition_by = self._manifest.partition_by if self.exists else partition_by
 
     @property
@@ -87,6 +87,11 @@ class Table:
         settled = [name for name in self._root.names_in("data") if name < f"{self.version + 1:08d}"]
         return [self._root / f"data/{name}" for name in settled if name not in live]
 
+    def read_superseded(self) -> dict[str, DataFrame]:
+        """The rows in each of the :meth:`superseded_folders`."""
+        schema = StructType.fromJson(self._manifest.schema)
+        return {folder: self.spark.read.schema(schema).parquet(folder) for folder in self.superseded_folders()}
+
     def has(self, load: Marks | None) -> bool:
         """Whether the table has reached every mark of ``load``."""
         return bool(load) and all(n in self.marks and self.marks[n] >= v for n, v in load.items())
@@ -107,7 +112,7 @@ class Table:
     def append(self, rows: DataFrame, load: Marks | None = None) -> None:
         """Add rows, creating the table if need be."""
         if not self.has(load):
-            self._commit(rows.schema, self._manifest.folders, self._write(rows), load)
+            self._commit(rows.schema, self._merged(self._manifest.folders), self._write(rows), load)
 
     def replace(
         self,
@@ -130,7 +135,7 @@ class Table:
         if not self.has(load):
             outdated = set(self._within(partitions))
             kept = [name for name in self._manifest.folders if name not in outdated]
-            self._commit(rows.schema, kept, self._write(rows), load)
+            self._commit(rows.schema, self._merged(kept), self._write(rows), load)
 
     def consolidate(self) -> None:
         """Merge what many appends have scattered over folders, keeping the rows and the marks."""
@@ -141,6 +146,16 @@ class Table:
         elif len(self._manifest.folders) > 1:
             self.replace(self.read())
 
+    def _merged(self, folders: list[str]) -> list[str]:
+        """``folders``, with every full tier of a partition replaced by one folder of the next."""
+        for tier in count():
+            peers = [name for name in folders if _tier_of(name) == tier]
+            pieces = Counter(name.partition("=")[2] for name in peers)
+            full = {name for name in peers if pieces[name.partition("=")[2]] >= FOLDERS_PER_TIER}
+            if not full:
+                return folders
+            folders = [name for name in folders if name not in full] + self._write(self._scan(sorted(full)), tier + 1)
+
     def _within(self, partitions: Iterable[object]) -> list[str]:
         wanted = {f"{self.partition_by}={value}" for value in partitions}
         return [name for name in self._manifest.folders if name.rpartition("/")[2] in wanted]
@@ -152,38 +167,28 @@ class Table:
             schema = StructType.fromJson(self._manifest.schema)
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
+        reader = self.spark.read.schema(schema)
         if self.partition_by:
             reader = reader.options(basePath=self._root / "data", ignoreInvalidPartitionPaths=True)
-        return reader.load([self._root / name for name in folders]).select(*schema.names)
+        return reader.parquet(*[self._root / name for name in folders]).select(*schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+        folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}-tier{tier}"
         if not self.partition_by:
-            rows.write.save(self._root / folder, self._format, **self._options)
+            rows.write.parquet(self._root / folder)
             return [folder]
         # Rebalancing gathers each partition into few files, and splits a large one over tasks.
-        gathered = rows.hint("rebalance", self.partition_by)
-        gathered.write.save(self._root / folder, self._format, partitionBy=self.partition_by, **self._options)
+        gathered = rows.hint("rebalance", self.partition_by) if self._gather else rows
+        gathered.write.parquet(self._root / folder, partitionBy=self.partition_by)
         return [f"{folder}/{name}" for name in self._root.names_in(folder) if "=" in name]
 
     def _commit(self, schema: StructType, kept: list[str], added: list[str], load: Marks | None) -> None:
         marks = {**self.marks, **(load or {})}
         manifest = _Manifest(self.version + 1, schema.jsonValue(), self.partition_by, kept + added, added, marks)
-        draft = f"versions/_{uuid.uuid4().hex}"
-        self._root.write_text(draft, json.dumps(asdict(manifest)))
-        self._root.move(draft, _manifest_name(manifest.version))
+        write_version(self._root, manifest.version, asdict(manifest))
         self._manifest = manifest
         logger.info("committed version %d of %s with marks %s", manifest.version, self._root.path, marks)
 
-    def _read_manifest(self, version: int | None) -> _Manifest:
-        if version is None:
-            stems = [name.removesuffix(".json") for name in self._root.names_in("versions")]
-            version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(self._root.read_text(_manifest_name(version))))
-
 
 def expect_row_count(expected: int, written: DataFrame) -> None:
     """A check for :meth:`Table.replace` that fails unless exactly ``expected`` rows were written."""
@@ -197,5 +202,5 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def _manifest_name(version: int) -> str:
-    return f"versions/{version:08d}.json"
+def _tier_of(folder: str) -> int:
+    return int(folder.split("/")[1].partition("-tier")[2] or 0)

@@ -19,9 +19,9 @@ class Warehouse:
         """Where the named table or folder lies."""
         return f"{self.work_dir}/{name}"
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, partition_by: str | None = None, gather: bool = True) -> Table:
         """The newest version of the named Parquet table."""
-        return Table(self.spark, self.path(name), partition_by=partition_by)
+        return Table(self.spark, self.path(name), partition_by=partition_by, gather=gather)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table and return its rows, read back."""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import date_of, hour_start
+from playhead.functions.clock import date_of, hour_start, slot_of
 from playhead.operators.keyed import stack
 from playhead.operators.samples import active_plays, latest_play
+from playhead.sources.keyed_table import KeyedTable
 from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
 from playhead.streaming.base import StreamJob
@@ -18,20 +19,24 @@ class LatestPlayStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.output = warehouse.table("latest_play")
+        self.latest = KeyedTable(warehouse, "latest_play")
+        self.output = self.latest.table
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays
 
     def process(self, batch: DataFrame, load: Marks) -> None:
-        self.output.replace(latest_play(stack([batch, self.output.read_if_exists()])), load)
+        self.latest.upsert(batch, latest_play, load)
+
+    def result(self) -> DataFrame:
+        return self.latest.read()
 
 
 class HourlyActivityStream(StreamJob):
     """Keeps exact sample and device counts per hour and app in ``hourly_activity``.
 
     Distinct devices cannot be added up, so each batch appends its counts per device to
-    ``device_hours``. The totals of the dates it touched are then taken again from there.
+    ``device_hours``. The totals of the hours it touched are then taken again from there.
     """
 
     name = "hourly_activity"
@@ -56,9 +61,12 @@ class HourlyActivityStream(StreamJob):
         )
         self.device_hours.append(counts, load)
 
-        dates = batch.agg(F.collect_set("date")).first()[0]
+        hour = slot_of("hour_start", 60)
+        dates, hours = self.device_hours.read_last_write().agg(F.collect_set("date"), F.collect_set(hour)).first()
+        touched = F.array_contains(F.from_json(F.lit(str(hours)), "array<long>"), hour)
         totals = (
             self.device_hours.read(dates)
+            .where(touched)
             .groupBy(*cell)
             .agg(
                 F.sum("num_samples").alias("num_samples"),
@@ -66,7 +74,8 @@ class HourlyActivityStream(StreamJob):
                 F.count_distinct("device_name").alias("num_devices"),
             )
         )
-        self.output.replace_partitions(totals, dates, load)
+        unchanged = self.output.read(dates).where(~touched) if self.output.exists else None
+        self.output.replace_partitions(stack([totals, unchanged]), dates, load)
 
     def result(self) -> DataFrame:
         return self.output.read().drop("date")

@@ -5,17 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import local_time
 from playhead.operators import polls
 from playhead.operators.keyed import stack
-from playhead.operators.pauses import merge_sources, pause_history
 from playhead.runtime import concurrently, materialize
 from playhead.schemas import ACCOUNT_POLLS, DEVICE_POLLS
-from playhead.sources.landed import without_redelivered
+from playhead.sources.collector import Collector, set_aside_malformed
 from playhead.sources.play_log import PlayLog
 from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
-from playhead.streaming.base import StreamJob, as_marks, time_mark
+from playhead.streaming.base import StreamJob
 
 
 class IngestStream(StreamJob):
@@ -43,7 +41,7 @@ class IngestStream(StreamJob):
         normalized = materialize(polls.normalize_feeds(snapshots, replies))
         concurrently(
             batch.sparkSession,
-            partial(self._set_aside, polls.malformed_polls(normalized), load),
+            partial(set_aside_malformed, self.malformed, normalized, load),
             partial(self.store, polls.offered_plays(normalized), load),
         )
 
@@ -54,35 +52,20 @@ class IngestStream(StreamJob):
     def result(self) -> DataFrame:
         return self.log.read().drop("generation")
 
-    def _set_aside(self, malformed: DataFrame, load: Marks) -> None:
-        self.malformed.append(without_redelivered(malformed, self.malformed), load)
-
 
 class PauseSuppressingStream(IngestStream):
     """Like :class:`IngestStream`, but without repeated pauses.
 
-    The table ``last_kept`` remembers the last row of every device and user for ever. A poll older
-    than the stream's time cannot be compared with it and is kept; compaction settles it later.
+    A pause is compared with the row before it in the log, however old that is, however late the
+    pause arrives, and whichever job stored the row.
     """
 
     name = "suppress_pauses"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.last_kept = warehouse.table("last_kept")
+        self.collector = Collector(warehouse, self.log)
 
     def store(self, offered: DataFrame, load: Marks) -> None:
-        if self.last_kept.has(load):
-            return
-        history = self.last_kept.read() if self.last_kept.exists else offered.limit(0)
-        reached = time_mark(self.last_kept, "stream_time")
-        oldest, newest = offered.agg(F.min("ts"), F.max("ts")).first()
-
-        on_time = F.col("ts") > local_time(reached)
-        late = self.log.not_yet_appended(offered.where(~on_time)) if oldest and oldest <= reached else None
-        kept = merge_sources(offered.where(on_time), stack([history, late]))
-        self.log.append(stack([kept, late]), load)
-
-        logged = self.output.read_last_write().select(*offered.columns)
-        now = as_marks(stream_time=time_mark(self.last_kept, "stream_time", newest))
-        self.last_kept.replace(pause_history(stack([logged, history])), {**load, **now})
+        self.collector.append(offered, load)
+        self.collector.update_index()

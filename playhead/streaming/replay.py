@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from playhead.operators.keyed import stack
 from playhead.runtime import concurrently
 from playhead.sources.folders import Folder
-from playhead.sources.landed import read_landed, stream_feed
+from playhead.sources.landed import stream_feed
+from playhead.sources.loads import LandedTable
 from playhead.sources.warehouse import Warehouse
 from playhead.streaming.base import StreamJob
 
@@ -26,26 +27,42 @@ def replay(
     """Feed landed tables to a job, unchanged, in consecutive ranges of ``cut_by``.
 
     The query is stopped after each batch and a new one resumes from the saved progress. A replay
-    that was itself stopped carries on where it was.
+    that was itself stopped carries on where it was, and any later one feeds what has landed since.
     """
     spark = warehouse.spark
-    job = make_job(warehouse)
-    root = Folder(spark, warehouse.path(f"replay/{job.name}"))
-    if not root.has("waiting"):
-        _stage(root, {name: read_landed(spark, data_dir, name) for name in tables}, cut_by, batches)
+    root = Folder(spark, warehouse.path(f"replay/{make_job(warehouse).name}"))
 
-    due = {n: [name for name in tables if root.has(f"waiting/{name}/batch={n}")] for n in range(batches)}
-    for number in [n for n, names in due.items() if names] or [batches - 1]:
-        for name in due[number]:
-            root.make(f"landed/{name}")
-            root.move(f"waiting/{name}/batch={number}", f"landed/{name}/{number}")
-        job = make_job(warehouse)
-        streams = [stream_feed(spark, root / f"landed/{name}", name) for name in tables]
-        job.start(*streams).awaitTermination()
-    return job.finish()
+    def catch_up() -> None:
+        # A size limit would cut a batch by files, and so out of order.
+        streams = [stream_feed(spark, root / f"landed/{name}", name, max_batch_bytes=None) for name in tables]
+        make_job(warehouse).start(*streams).awaitTermination()
 
+    def feed(staging: str) -> None:
+        due = {name: root.names_in(f"waiting/{staging}/{name}") for name in tables}
+        numbers = {int(entry.removeprefix("batch=")) for entries in due.values() for entry in entries if "=" in entry}
+        for number in sorted(numbers):
+            for name in (name for name in tables if f"batch={number}" in due[name]):
+                root.move(f"waiting/{staging}/{name}/batch={number}", f"landed/{name}/{staging}-{number}")
+            catch_up()
+        if not numbers:
+            catch_up()
 
-def _stage(root: Folder, tables: Mapping[str, DataFrame], cut_by: str, batches: int) -> None:
+    for name in tables:
+        root.make(f"landed/{name}")
+    # A staging is named after the last delivery of each table that it holds.
+    staged = [0] * len(tables)
+    for staging in root.names_in("waiting")[-1:]:
+        feed(staging)
+        staged = list(map(int, staging.split("-")))
+    loads = [LandedTable(warehouse, data_dir, name).load() for name in tables]
+    staging = "-".join(f"{load.number:08d}" for load in loads)
+    if not root.has(f"waiting/{staging}"):
+        _stage(root, staging, {load.name: load.after(taken) for load, taken in zip(loads, staged)}, cut_by, batches)
+        feed(staging)
+    return make_job(warehouse).finish()
+
+
+def _stage(root: Folder, staging: str, tables: Mapping[str, DataFrame], cut_by: str, batches: int) -> None:
     """Write each table's batches under ``waiting``. Times compare across tables; ``seq`` does not."""
     everything = stack(rows.select(cut_by) for rows in tables.values())
     shared = None if cut_by == "seq" else _batch_number(everything, cut_by, batches)
@@ -59,7 +76,8 @@ def _stage(root: Folder, tables: Mapping[str, DataFrame], cut_by: str, batches:
             rows.limit(0).write.parquet(root / f"{draft}/{name}/batch=0")
 
     concurrently(everything.sparkSession, *[partial(write, *table) for table in tables.items()])
-    root.move(draft, "waiting")
+    root.make("waiting")
+    root.move(draft, f"waiting/{staging}")
 
 
 def _batch_number(rows: DataFrame, cut_by: str, batches: int) -> Column:

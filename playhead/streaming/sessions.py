@@ -1,13 +1,13 @@
 """Sessions from the log stream, each emitted once it can no longer change."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playhead.functions.clock import local_time, minutes
+from playhead.functions.clock import date_of, local_time, minutes
 from playhead.functions.columns import is_true
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import broadcast_if_small, join_on, stack
 from playhead.operators.samples import active_plays
 from playhead.operators.sessions import (
     DEFAULT_RULES,
@@ -21,13 +21,18 @@ from playhead.sources.tables import Marks
 from playhead.sources.warehouse import Warehouse
 from playhead.streaming.base import StreamJob, as_marks, time_mark
 
+OPEN, CLOSED = "open", "closed"
+
 
 class SessionStream(StreamJob):
-    """Appends closed sessions to ``closed_sessions`` and keeps the fragments of open ones.
+    """Keeps the fragments of all sessions, open or closed, and appends closed ones to ``closed_sessions``.
+
+    Sessions close by a watermark that trails a batch's time by ``lateness_minutes``. That time is
+    the one that over half of the batch's devices have reached, and a device that is alone in a batch
+    closes only its own sessions, so one wrong clock affects no other device.
 
-    The watermark trails the newest sample by ``lateness_minutes``. Samples that arrive behind it
-    could change a session that is already out, so they go to ``late_plays`` instead. Sessions have
-    no ``session_id``: counting them would mean remembering every media key for ever.
+    A sample is late only if it could change a closed session of its own media key. It then waits in
+    ``late_plays`` for :meth:`settle`. Sessions have no ``session_id``.
     """
 
     name = "sessions"
@@ -37,47 +42,86 @@ class SessionStream(StreamJob):
     ) -> None:
         super().__init__(warehouse)
         self.output = warehouse.table("closed_sessions")
-        self.open = warehouse.table("open_sessions")
+        self.fragments = warehouse.table("session_fragments", partition_by="status", gather=False)
         self.late = warehouse.table("late_plays")
         self.rules = rules
-        self.lateness_minutes = lateness_minutes
+        self.lateness = timedelta(minutes=lateness_minutes)
+        self.longest_gap = timedelta(minutes=max(rules.gaps))
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return active_plays(plays)
 
     def process(self, batch: DataFrame, load: Marks) -> None:
-        if self.open.has(load):
+        self._emit()
+        if self.fragments.has(load):
             return
-        too_late = F.col("ts") < self._watermark(time_mark(self.open, "stream_time"))
-        newest, any_late = batch.agg(F.max("ts"), F.bool_or(too_late)).first()
-        if any_late:
-            self.late.append(batch.where(too_late), load)
-        reached = time_mark(self.open, "stream_time", newest)
-
-        fragments = session_fragments(batch.where(~too_late), self.rules)
-        numbered = number_sessions(stack([fragments, self.open.read_if_exists()]), self.rules)
-        sorted_out = materialize(numbered.withColumn("over", self._is_over(reached)))
-        self.output.append(self._sessions(sorted_out.where("over")), load)
-        still_open = sorted_out.where("NOT over").select(*fragments.columns)
-        self.open.replace(still_open, {**load, **as_marks(stream_time=reached)})
+        devices = batch.groupBy("device_name").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+        oldest, agreed, newest, voters, device = devices.agg(
+            F.min("oldest"), F.percentile_approx("newest", 0.5), F.max("newest"), F.count("*"), F.max("device_name")
+        ).first()
+        if oldest and oldest < time_mark(self.fragments, "closed_before"):
+            batch = self._without_late(batch, oldest, load)
+
+        watermark = agreed - self.lateness if agreed else datetime.min
+        is_over = self._is_over(watermark) & (F.lit(voters > 1) | F.col("device_name").eqNullSafe(device))
+        times = {"closed_before": watermark, "newest": newest}
+        marks = as_marks(**{name: time_mark(self.fragments, name, seen) for name, seen in times.items()})
+        still_open = self.fragments.read([OPEN]) if self.fragments.exists else None
+        fragments = self._sorted_out(stack([session_fragments(batch, self.rules), still_open]), is_over)
+        self.fragments.replace_partitions(fragments, [OPEN], {**load, **marks})
+        self._emit()
+
+    def settle(self) -> None:
+        """Fold the waiting late samples in, revising the sessions that they change.
+
+        It rewrites both tables, so call it now and then while the query is stopped.
+        """
+        self._emit()
+        settled, reached = self.fragments.marks.get("settled", -1), self.fragments.marks.get(self.name, -1)
+        if self.late.marks.get(self.name, -1) <= settled or reached <= settled:
+            return
+        waiting = self.late.read().where(F.col("batch").between(settled + 1, reached))
+        session = Window.partitionBy(*self.rules.key, "session_id")
+        is_over = F.count_if(F.col("status") == OPEN).over(session) == 0
+        fragments = self._sorted_out(stack([session_fragments(waiting, self.rules), self.fragments.read()]), is_over)
+        self.fragments.replace(fragments, {"settled": reached, "settled_as": self.fragments.version + 1})
+        self._emit()
 
     def finish(self) -> DataFrame:
-        load = {f"{self.name}_finished": self.open.marks[self.name]}
-        fragments = self.open.read()
-        self.output.append(self._sessions(number_sessions(fragments, self.rules)), load)
-        self.open.replace(fragments.limit(0), load)
+        self._emit()
+        reachable = time_mark(self.fragments, "newest") + self.longest_gap + timedelta.resolution
+        load = {"finished": self.fragments.marks[self.name], **as_marks(closed_before=reachable)}
+        self.fragments.replace_partitions(self.fragments.read([OPEN]).withColumn("status", F.lit(CLOSED)), [OPEN], load)
+        self.settle()
         return self.result()
 
-    def _watermark(self, stream_time: datetime) -> Column:
-        return local_time(stream_time) - minutes(self.lateness_minutes)
+    def _without_late(self, batch: DataFrame, oldest: datetime, load: Marks) -> DataFrame:
+        """Set the late samples aside. Only the fragments of the days that the batch reaches back to are read."""
+        key, behind = self.rules.key, F.col("ts") < local_time(time_mark(self.fragments, "closed_before"))
+        suspects = broadcast_if_small(materialize(batch.where(behind).select(*key).distinct()))
+        recent = self.fragments.read([CLOSED]).where(F.col("day") >= (oldest - self.longest_gap).date())
+        ends = join_on(recent, suspects, key, "left_semi").groupBy(*key).agg(F.max("session_end").alias("closed_at"))
+        is_late = is_true(behind & (F.col("ts") <= F.col("closed_at") + self.longest_gap))
+        flagged = materialize(join_on(batch, ends, key, "left").select(*batch.columns, is_late.alias("is_late")))
+        if not (late := flagged.where("is_late")).isEmpty():
+            self.late.append(late.select(*batch.columns, F.lit(load[self.name]).alias("batch")), load)
+        return flagged.where("NOT is_late")
 
-    def _is_over(self, stream_time: datetime) -> Column:
+    def _is_over(self, watermark: datetime) -> Column:
         """True once the watermark has passed the next session's start, or the longest gap."""
-        watermark = self._watermark(stream_time)
         of_key = Window.partitionBy(*self.rules.key)
-        last_begun = F.max(F.when(F.col("session_start") < watermark, F.col("session_id")))
+        last_begun = F.max(F.when(F.col("session_start") < local_time(watermark), F.col("session_id")))
         open_until = F.max("session_end").over(of_key) + minutes(max(self.rules.gaps))
-        return is_true(F.col("session_id") < last_begun.over(of_key)) | (open_until < watermark)
+        return is_true(F.col("session_id") < last_begun.over(of_key)) | (open_until < local_time(watermark))
+
+    def _sorted_out(self, fragments: DataFrame, is_over: Column) -> DataFrame:
+        status = F.when(is_over, CLOSED).otherwise(OPEN)
+        return number_sessions(fragments, self.rules).withColumns({"day": date_of("session_end"), "status": status})
 
-    def _sessions(self, numbered: DataFrame) -> DataFrame:
-        return summarize_sessions(numbered, self.rules).drop("session_id")
+    def _emit(self) -> None:
+        """Bring the output up to the last write of the fragments, also after a stop between the two."""
+        load = {**self.fragments.marks, "fragments": self.fragments.version}
+        if self.fragments.exists and not self.output.has(load):
+            sessions = summarize_sessions(self.fragments.read_last_write().where(F.col("status") == CLOSED), self.rules)
+            write = self.output.replace if load.get("settled_as") == self.fragments.version else self.output.append
+            write(sessions.drop("session_id"), load)

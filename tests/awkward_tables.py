@@ -172,4 +172,10 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         device_scans=make.redelivered(make.table(make.scan, 600, early, time="scan_ts")),
         script_errors=make.redelivered(make.table(make.script_error, 30, early)),
         model_overrides=[{"device_name": name, "device_model": model} for name, model in overrides.items()],
+        homes=[
+            {"home_id": 1, "network": "192.0.2.", "user_names": ["Ada", "Ada", ""]},
+            {"home_id": 2, "network": "2001:db8:1::", "user_names": ["", None, "Zed"]},
+            {"home_id": 3, "network": None, "user_names": ["Ada"]},
+            {"home_id": 4, "network": "2001:db8:2::", "user_names": None},
+        ],
     )

@@ -85,7 +85,7 @@ def stopping_before_commit_of(table: str) -> Iterator[None]:
     move = Folder.move
 
     def stopping_move(folder: Folder, name: str, new_name: str) -> None:
-        if folder.path.endswith(f"/work/{table}"):
+        if folder.path.endswith(f"/work/{table}") and name.startswith(("versions/", "_drafts/")):
             raise OSError("stopped by the test")
         move(folder, name, new_name)
 

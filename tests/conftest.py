@@ -3,7 +3,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from playhead.catalog import JOBS
+from playhead.catalog import REPEATABLE_JOBS
 from playhead.plans.sql import statement_for
 from playhead.runtime import session_builder
 from playhead.sources.warehouse import Warehouse
@@ -63,7 +63,7 @@ def job_runs(request, spark, sample_tables, awkward_tables, empty_tables):
 
     def check(job: str, tables: str) -> None:
         folder = {"awkward": awkward_tables, "empty": empty_tables}.get(tables) or sample_tables("0.001")
-        result = JOBS[job](spark.newSession(), folder)
+        result = REPEATABLE_JOBS[job](spark.newSession(), folder)
         if sql := statement_for(job):
             assert_matches_sql(result, sql, folder)
         else:

@@ -38,6 +38,6 @@ def test_ad_hoc_sql_is_printed(spark, tmp_path, capsys):
 
 def test_clocks_are_dates_or_now():
     parse = cli.build_parser().parse_args
-    assert parse(["daily_usage", "tables", "--as-of", "now"]).as_of is None
+    assert parse(["daily_usage", "tables", "--as-of", "now"]).as_of is parse(["daily_usage", "tables"]).as_of is None
     with pytest.raises(SystemExit):
         parse(["daily_usage", "tables", "--as-of", "soon"])

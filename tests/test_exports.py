@@ -4,9 +4,11 @@ import json
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from playhead.schemas import SESSIONS
 from playhead.sources import exports
-from playhead.sources.tables import Table
 from tests.builders import MICROSECOND, frame, session, stopping_before_commit_of
 from tests.comparison import rows_of
 
@@ -33,7 +35,7 @@ def test_every_short_run_of_special_characters_survives_for_any_csv_reader(spark
     assert set(rows_of(exports.read_csv_export(spark, tmp_path), "session_id", "device_name", "title")) == expected
 
     read_plainly = set()
-    for path in Path(Table(spark, tmp_path).folders[0]).glob("*.csv"):
+    for path in (tmp_path / exports.CSV).glob("*.csv"):
         with path.open(newline="") as lines:
             read_plainly |= {(int(r["session_id"]), r["device_name"], r["title"]) for r in csv.DictReader(lines)}
     assert read_plainly == expected
@@ -45,30 +47,33 @@ def test_csv_files_have_headers_and_run_newest_first(spark, tmp_path):
     exports.export_csv(frame(spark, [session(9999)], SESSIONS), tmp_path)
     exports.export_csv(frame(uncoalesced, [session(7 * n % 200) for n in range(200)], SESSIONS), tmp_path)
 
-    [folder] = Table(spark, tmp_path).folders
-    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(Path(folder).glob("*.csv"))]
+    folder = tmp_path / exports.CSV
+    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))]
     assert len(files) > 1 and all(header == SESSIONS.names for header, *_ in files)
     starts = [row[SESSIONS.names.index("session_start")] for _, *rows in files for row in rows]
     assert len(starts) == 200 and starts == sorted(starts, reverse=True)
 
 
-def test_readers_see_only_data_that_a_marker_vouches_for(spark, warehouse):
-    destination = Path(warehouse.work_dir)
+def test_a_failed_publication_leaves_the_earlier_data_and_marker(spark, warehouse):
+    destination = Path(warehouse.path("published"))
 
     def publish(title, day):
         sessions = frame(spark, [session(0, title=title)], SESSIONS)
+        sessions = sessions.where(F.assert_true(F.col("title") != "unwritable", "broken row").isNull())
         exports.publish_snapshot(sessions, destination.as_uri(), datetime(2024, 4, day, tzinfo=UTC))
 
     def found():
         return rows_of(exports.read_published(spark, destination.as_uri()), "title", "generated_at")
 
     publish("first", 1)
-    for table in ("viewing_sessions", "latest"):
-        with stopping_before_commit_of(table):
-            publish("lost", 2)
-        assert found() == [("first", datetime(2024, 4, 1))]
+    with pytest.raises(Exception, match="broken row"):
+        publish("unwritable", 2)
+    assert found() == [("first", datetime(2024, 4, 1))]
+    with stopping_before_commit_of("published"):
+        publish("lost", 2)
+    assert found() == [("first", datetime(2024, 4, 1))]
     publish("second", 3)
     assert found() == [("second", datetime(2024, 4, 3))]
 
-    [marker] = Path(Table(spark, destination / "latest").folders[0]).glob("*.json")
+    marker = destination / "latest.json"
     assert json.loads(marker.read_text()) == {"generated_at": "2024-04-03T00:00:00.000000Z"}

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playhead.functions.text import network_of
 from playhead.models.anomalies import unusual_days
 from playhead.models.attribution import attribute_sessions
 from playhead.models.completion import predict_completion
@@ -13,9 +14,10 @@ from playhead.models.forecast import forecast_hours
 from playhead.models.poll_failure import predict_failures
 from playhead.models.recommendations import recommend_artists
 from playhead.models.segments import DAY_PARTS, segment_devices
-from playhead.plans import predictions
+from playhead.plans import presets
 from playhead.plans.sessions import rebuild_sessions
-from playhead.schemas import POLL_OUTCOMES, SESSIONS
+from playhead.schemas import HOMES, POLL_OUTCOMES, SESSIONS
+from playhead.sources.landed import read_landed
 from tests.builders import frame, land, outcome, play, session
 from tests.comparison import connect, rows_of
 
@@ -33,7 +35,7 @@ def table_of(result):
 
 
 def test_media_classifier_halves_the_errors_of_always_guessing_music(spark, sample_tables):
-    scored = table_of(predictions.classify_media_type(spark, sample_tables("0.01")))
+    scored = table_of(presets.classify_media_type(spark, sample_tables("0.01")))
     held_out = scored[scored.role == "test"]
     assert scored.seq.is_unique and scored.p_music.between(0, 1).all()
     assert (held_out.predicted_type != held_out.media_type).mean() <= (held_out.media_type != "Music").mean() / 2
@@ -42,7 +44,7 @@ def test_media_classifier_halves_the_errors_of_always_guessing_music(spark, samp
 def test_media_classifier_copes_with_one_class_and_unseen_values(spark, tmp_path):
     later = 30 * DAY
     plays = [*[play(0)] * 5, play(later, app="new", duration=-1.0), play(0, media_type=None), play(0, media_type="TV")]
-    scored = predictions.classify_media_type(spark, land(tmp_path, plays=plays))
+    scored = presets.classify_media_type(spark, land(tmp_path, plays=plays))
     proposed = sorted(rows_of(scored, "seq", "role", "predicted_type"))
     assert proposed == [(6, "test", "Music"), (7, "unlabelled", "Music")]
 
@@ -55,7 +57,7 @@ def test_completed_sessions_are_ranked_above_abandoned_ones(sessions):
 
 
 def test_failure_estimates_beat_the_overall_rate(spark, sample_tables):
-    scored = table_of(predictions.predict_poll_failure(spark, sample_tables("0.01")))
+    scored = table_of(presets.predict_poll_failure(spark, sample_tables("0.01")))
     assert scored.seq.is_unique
     assert ((scored.p_failure - scored.failed) ** 2).mean() <= 0.8 * scored.failed.var(ddof=0)
 
@@ -116,7 +118,7 @@ def test_recommendations_beat_popularity(spark, sample_tables):
     chart = list(training.groupby("artist").size().sort_values(ascending=False, kind="stable").index)
     popular = {(user, artist) for user, own in heard.items() for artist in [a for a in chart if a not in own][:10]}
 
-    found = table_of(predictions.recommend_artists(spark, folder)).sort_values("rank")
+    found = table_of(presets.recommend_artists(spark, folder)).sort_values("rank")
     assert set(found.user_name) == set(heard.index)
     for user, own in found.groupby("user_name"):
         assert list(own["rank"]) == list(range(1, 11)) and own.score.is_monotonic_decreasing
@@ -140,12 +142,15 @@ def test_unusual_days_are_judged_by_each_devices_own_habits(spark):
     rows = [use("Den", day, 20, 1 + day % 2 / 2) for day in range(14)]
     rows += [use("Nursery", day, 0, 7) for day in range(14)]
     rows += [use("Den", 4, 23, 6), use("Den", 9, 8, 9), use("Nursery", 14, 0, 1), use("New", 0, 0, 20)]
-    flagged = rows_of(unusual_days(frame(spark, rows, SESSIONS)), "device_name", "date", "reason")
-    assert sorted(flagged) == [
-        ("Den", date(2024, 3, 15), "overnight"),
-        ("Den", date(2024, 3, 19), "heavy_use"),
-        ("Nursery", date(2024, 3, 24), "light_use"),
+    rows.append(use("Modest", 0, 20, 2))
+    flagged = rows_of(unusual_days(frame(spark, rows, SESSIONS)), "device_name", "date", "baseline", "reason")
+    assert sorted(row for row in flagged if row[2] == "own") == [
+        ("Den", date(2024, 3, 15), "own", "overnight"),
+        ("Den", date(2024, 3, 19), "own", "heavy_use"),
+        ("Nursery", date(2024, 3, 24), "own", "light_use"),
     ]
+    without_nursery = frame(spark, [row for row in rows if row["device_name"] != "Nursery"], SESSIONS)
+    assert rows_of(unusual_days(without_nursery).where("baseline = 'all_devices'"), "device_name") == [("New",)]
 
 
 def test_attribution_uses_the_narrowest_evidence(spark):
@@ -175,3 +180,18 @@ def test_attribution_recovers_hidden_users(sessions):
     right = credited.likely_user == credited.album
     assert len(credited) > 5000 and right.mean() > 0.75
     assert right[credited.confidence >= 0.8].mean() > 0.95
+
+
+def test_homes_with_one_speaker_name_never_share_a_listener(spark):
+    homes = [{"network": f"2001:db8:{n}::", "user_names": [user, "Default"]} for n, user in enumerate(["Ada", "Bo"])]
+    known = [session(0, user_name="Ada")] * 5 + [session(9 * DAY, user_name="Bo"), session(0, user_name="Default")]
+    unknown = [session(0, address=f"2001:db8:{n}::7") for n in range(3)]
+    credited = attribute_sessions(frame(spark, known + unknown, SESSIONS), frame(spark, homes, HOMES))
+    assert rows_of(credited.orderBy("network"), "likely_user") == [("Ada",), ("Bo",), (None,)]
+
+
+def test_device_sessions_are_credited_to_residents_without_knowing_who_they_are(spark, sample_tables, sessions):
+    homes = read_landed(spark, sample_tables("0.1"), "homes").withColumn("network", network_of("network"))
+    credited = attribute_sessions(sessions).where("evidence <> 'legacy_name'").join(homes, "network")
+    at_home = table_of(credited.select(F.array_contains("user_names", F.col("likely_user")).alias("right"))).dropna()
+    assert len(at_home) > 1000 and at_home.right.mean() > 0.97

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from playhead.operators.keyed import broadcast_if_small, join_on, salted_join
 from playhead.operators.sessions import sessionize
+from playhead.operators.timeline import along_timeline, count_before
 from playhead.plans import quality, reports
-from playhead.sources.landed import landed_load, read_landed
+from playhead.sources.landed import read_landed
+from playhead.sources.loads import LandedTable
+from tests.builders import frame, land, numbered, outcome, play
 from tests.comparison import rows_of
 
 
@@ -36,11 +39,26 @@ def test_a_report_reads_only_the_rows_and_columns_it_needs(spark, awkward_tables
     assert "TakeOrderedAndProject" in plan
 
 
-def test_a_rerun_skips_files_that_were_already_taken_in(spark, awkward_tables, warehouse, plan_of):
+def test_a_rerun_skips_files_that_were_already_taken_in(spark, tmp_path, warehouse):
+    def load(first_seq):
+        folder = land(tmp_path, poll_outcomes=numbered([outcome(0, True)] * 3, first_seq))
+        return LandedTable(warehouse, folder, "poll_outcomes").load()
+
     table = warehouse.table("t")
-    table.append(spark.range(1), {"poll_outcomes": 30})
-    unseen = landed_load(spark, awkward_tables, "poll_outcomes").unseen_by(table)
-    assert "GreaterThan(seq,30)" in plan_of(unseen, "formatted")
+    table.append(spark.range(1), load(30).mark)
+    unseen = load(33).unseen_by(table)
+    assert len(unseen.inputFiles()) == 1 and sorted(rows_of(unseen, "seq")) == [(33,), (34,), (35,)]
+
+
+def test_further_passes_over_a_busy_key_do_not_multiply_the_scans(spark, plan_of):
+    def scans(passes):
+        measures = [{f"sum{n + 1}": count_before(f"sum{n}")} for n in range(passes)]
+        rows = frame(spark, [play(0)] * 1000).withColumn("sum0", F.lit(1))
+        plan = plan_of(along_timeline(rows, ["device_name"], ["seq"], *measures))
+        assert "_slice" in plan
+        return plan.count("Scan")
+
+    assert scans(3) <= scans(1)
 
 
 def test_a_join_with_a_per_key_summary_is_split_when_skewed(spark, plan_of):
@@ -70,6 +88,15 @@ def test_only_a_table_counted_as_small_is_broadcast(spark, plan_of):
         assert ("Broadcast" in plan_of(joined)) == expected
 
 
+def test_a_few_rows_of_long_text_are_not_broadcast(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for length, expected in ((10, True), (1000, False)):
+        texts = session.range(5).withColumn("last", F.struct(F.repeat(F.lit("x"), length)))
+        joined = session.range(9).join(broadcast_if_small(texts, max_bytes=1000), "id")
+        assert ("Broadcast" in plan_of(joined)) == expected
+
+
 def test_a_scan_over_the_whole_log_is_sliced_without_a_nested_loop(spark, awkward_tables, plan_of):
     plan = plan_of(quality.late_play_audit(spark, awkward_tables))
     assert "_slice" in plan and "SinglePartition" not in plan and "NestedLoop" not in plan

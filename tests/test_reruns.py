@@ -36,7 +36,8 @@ def test_collection_appends_only_what_is_new(run, warehouse):
     assert sorted(rows_of(log, "source", "seq")) == expected
     assert sorted(rows_of(run(collection.collection_run), "source", "seq")) == expected
     assert rows_of(warehouse.table("malformed_polls").read(), "payload") == [("{broken",)]
-    assert (warehouse.table("play_log").version, warehouse.table("heartbeat").version) == (2, 3)
+    heartbeats = list(Path(warehouse.path("heartbeat")).rglob("latest.json"))
+    assert (warehouse.table("play_log").version, len(heartbeats)) == (2, 3)
 
 
 def test_single_device_collector_remembers_its_last_row(run):
@@ -110,7 +111,7 @@ def test_alerts_continue_from_the_stored_state(run, warehouse):
     run(health.device_alerts, poll_outcomes=numbered([outcome(9, False)], 4))
     run(health.device_alerts, poll_outcomes=numbered([outcome(65, False), outcome(66, False), outcome(67, True)], 5))
     assert sorted(rows_of(run(health.device_alerts), "ts", "consecutive_failures")) == [(at(6), 3), (at(66), 6)]
-    assert rows_of(warehouse.table("alert_state").read()) == [("Den", 0, at(66))]
+    assert rows_of(warehouse.table("alert_state").read().drop("bucket")) == [("Den", 0, at(66))]
 
 
 def test_script_alerts_are_sent_once(run):
@@ -130,9 +131,11 @@ def test_registry_ignores_late_records_and_loads_without_devices(run, warehouse)
 
 def test_a_failed_analysis_leaves_the_published_marker_alone(run, warehouse):
     first = dict(rows_of(run(reports.session_analysis_run, plays=[play(0)])))
+    marker = Path(warehouse.path("published/latest.json"))
+    published = marker.read_text()
     with stopping_before_commit_of("reports/top_songs"):
         run(reports.session_analysis_run)
-    assert warehouse.table("published/latest").version == 1
+    assert marker.read_text() == published
     assert dict(rows_of(run(reports.session_analysis_run))) == first
 
 

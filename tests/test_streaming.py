@@ -66,7 +66,7 @@ def test_batch_collection_can_take_over_from_a_stream(spark, feeder, tmp_path, w
 def test_a_session_comes_out_once_and_only_when_it_cannot_grow(feeder, warehouse):
     feed = feeder(SessionStream, "plays")
     assert feed(plays=[play(0), play(5), play(50, title="B")]).result().isEmpty()
-    with stopping_before_commit_of("open_sessions"):
+    with stopping_before_commit_of("session_fragments"):
         feed(plays=numbered([play(50 + MICROSECOND, title="B"), play(7)], 10))
     job = feed(plays=numbered([play(58, title="B")], 20))
     assert rows_of(job.result(), "title", "num_entries") == [("A", 2)]
