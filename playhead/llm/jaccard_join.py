@@ -107,7 +107,7 @@ def _join_families(families: DataFrame, percent: int, block_tokens: int) -> Data
     homes = carry_over(join_on(families, pieces, ["min_hash"]).select("node", block.alias("block")))
 
     def rarest(overlap: Column) -> DataFrame:
-        """Two sets with this ``overlap`` cannot both avoid their first shared token for longer."""
+        """The ``prefix`` of each set that must hold its first match with any set it has ``overlap`` with."""
         length = F.greatest(_n_tokens() - F.ceil(overlap) + 1, F.lit(0)).cast("int")
         return families.select("node", "n_shingles", F.slice("tokens", 1, length).alias("prefix"))
 
@@ -168,7 +168,8 @@ def _search_block(percent: int, residents: pa.RecordBatch, visitors: Batches) ->
             hosts, callers = np.nonzero(linked)
             callers = callers + residents.num_rows
             # A pair counts in one place only: the block of its smaller set, or smaller id on a tie.
-            here = np.where(sizes[hosts] == sizes[callers], nodes[hosts] < nodes[callers], sizes[hosts] < sizes[callers])
+            excess = sizes[callers] - sizes[hosts]
+            here = np.where(excess == 0, nodes[hosts] < nodes[callers], excess > 0)
             if here.any():
                 yield _forest(nodes, documents, hosts[here], callers[here])
 

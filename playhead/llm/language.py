@@ -23,8 +23,8 @@ UNDETERMINED = "und"
 
 _EXAMPLES_PER_TASK = 2000
 _ROWS_AT_ONCE = 128
-# Added to every language's output, so that a text unlike all of them gets no confident verdict.
-_DOUBT = 0.001
+# A known language's outputs add up to about 1. Any shortfall below this speaks for an unknown one.
+_LEAST_SUPPORT = 0.75
 
 
 @dataclass(frozen=True)
@@ -70,11 +70,11 @@ class LanguageModel:
         present = self.spectrum.presence(characters)
         norms = np.sqrt([np.count_nonzero(row) for row in present])
         outputs = present.astype(np.float32) @ self.weights / norms[:, None]
-        support = np.maximum(outputs, 0) + _DOUBT
         classes = np.bitwise_or.reduceat(character_classes().take(characters.codes), characters.bounds[:-1])
         verdicts = np.where(classes & LETTER, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
-        score = np.where(verdicts == UNDETERMINED, 0, support.max(axis=1) / support.sum(axis=1))
-        return struct_array(lang_pred=verdicts, score=score)
+        support = outputs.clip(0)
+        share = support.max(axis=1) / support.sum(axis=1).clip(_LEAST_SUPPORT)
+        return struct_array(lang_pred=verdicts, score=np.where(verdicts == UNDETERMINED, 0, share))
 
 
 def fit_languages(
@@ -110,7 +110,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, the winner's share of all languages' positive outputs.
+    """Add ``lang_pred`` and its ``score``, the winner's share of the outputs: low for mixed or foreign text.
 
     A text that is null or has no letter is ``und`` with score 0; a tie goes to the first language
     by name. Nothing is shuffled.

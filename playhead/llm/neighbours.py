@@ -94,7 +94,8 @@ def tune_ratio(index: VectorIndex, k: int = 10, recall: float = 0.97, trials: in
     needed = index.entries.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "lists").distinct().collect()
     if not needed:
         return 1.0
-    distances = np.sqrt(np.maximum(squared_distances(matrix(queries["embedding"].combine_chunks()), index.graph.centroids), 0))
+    points = matrix(queries["embedding"].combine_chunks())
+    distances = np.sqrt(squared_distances(points, index.graph.centroids).clip(0))
     ratios = distances / np.maximum(distances.min(axis=1, keepdims=True), np.sqrt(np.finfo(float).tiny))
     by_query = dict(zip(queries["vec_id"].to_pylist(), ratios, strict=True))
     reached_at = [by_query[query_id][lists].min() for query_id, _, lists in needed]
@@ -128,6 +129,7 @@ def search(index: VectorIndex, queries: DataFrame, ratio: float, k: int = 10) ->
 
 def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int = 10) -> DataFrame:
     """What :func:`search` should find for a small table of queries, by scanning every vector."""
+    # Taking the rows copies them, where a slice would bring the whole table behind it along.
     shared = index.entries.sparkSession.sparkContext.broadcast(queries.take(np.arange(len(queries))))
     return _ranked(index.entries.drop("lists").mapInArrow(partial(_scan_everything, shared, k), _HITS), k)
 
@@ -149,12 +151,11 @@ def _as_lists(found: Found, chosen: np.ndarray) -> pa.Array:
 
 
 def _posted_lists(graph: CentroidGraph, settings: IndexSettings, embeddings: pa.Array) -> pa.Array:
-    return pa.concat_arrays(
-        [
-            _as_lists(found, (found.ranks == 0) | (found.ranks < settings.replicas) & (found.ratios <= settings.closure))
-            for found in _searches(graph, embeddings, settings.beam, 1.0)
-        ]
-    )
+    def posted(found: Found) -> pa.Array:
+        on_boundary = (found.ranks < settings.replicas) & (found.ratios <= settings.closure)
+        return _as_lists(found, (found.ranks == 0) | on_boundary)
+
+    return pa.concat_arrays(list(map(posted, _searches(graph, embeddings, settings.beam, 1.0))))
 
 
 def _scanned_lists(graph: CentroidGraph, ample: np.ndarray, beam: int, ratio: float, embeddings: pa.Array) -> pa.Array:

@@ -105,8 +105,8 @@ class PieceVocabulary:
         flat = ids.flatten().fill_null(self.unknown).to_numpy()
         data, ends = flat_bytes(self.spellings.take(np.where((flat >= 0) & (flat < self.size), flat, self.unknown)))
         texts = binary_array(data, ends[offsets(ids.value_lengths().fill_null(0).to_numpy())]).to_pylist()
-        prefix, missing = " " * self.adds_blank, ids.is_null().to_numpy(False)
-        return pa.array([text.decode(errors="replace").removeprefix(prefix) for text in texts], pa.string(), mask=missing)
+        texts = [text.decode(errors="replace").removeprefix(" " * self.adds_blank) for text in texts]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(False))
 
     def _index_pieces(self, longer: dict[str, int], ids: dict[str, int]) -> None:
         """Build a trie as a hash table of steps. A state is a symbol, or ``size`` plus a step's number."""

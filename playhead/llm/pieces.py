@@ -43,7 +43,8 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
 
 def decode_pieces(rows: DataFrame, model_file: str, ids: ColumnOrName = "ids") -> DataFrame:
     """Add ``decoded``, the text of ``ids``: null for null, and with the unknown mark for an invalid id."""
-    return rows.withColumn("decoded", array_function(rows.sparkSession, PieceVocabulary(model_file).decode, "string")(ids))
+    decode = array_function(rows.sparkSession, PieceVocabulary(model_file).decode, "string")
+    return rows.withColumn("decoded", decode(ids))
 
 
 def segmentation(rank: int) -> Column:
@@ -53,7 +54,9 @@ def segmentation(rank: int) -> Column:
         rest = F.slice(ids, edit["end"] + 1, F.size(ids) - edit["end"])
         return F.concat(F.slice(ids, 1, edit["start"]), edit["ids"], rest)
 
-    return F.col("ids") if rank == 1 else F.aggregate(F.reverse(F.get("alternatives", rank - 2)["edits"]), "ids", edited)
+    if rank == 1:
+        return F.col("ids")
+    return F.aggregate(F.reverse(F.get("alternatives", rank - 2)["edits"]), "ids", edited)
 
 
 @dataclass
@@ -78,8 +81,8 @@ class Segmenter:
         ids = arrays.list_array(pieces, by_piece[by_word])
         scores = np.bincount(arrays.owners(by_word), measures["score"][words], len(texts)).astype(np.float64)
 
-        margins = measures["margin"][words]
-        closest = [np.sort(a + np.argsort(margins[a:b], kind="stable")[: self.n_best - 1]) for a, b in pairwise(by_word)]
+        margins, others = measures["margin"][words], self.n_best - 1
+        closest = [np.sort(a + np.argsort(margins[a:b], kind="stable")[:others]) for a, b in pairwise(by_word)]
         searched = np.unique(words[np.concatenate(closest)])
         lattice = self.vocabulary.lattice(encoded.dictionary.take(searched))
         options = {word: lattice.n_best(place, self.n_best) for place, word in enumerate(searched.tolist())}

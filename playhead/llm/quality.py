@@ -54,7 +54,8 @@ class FourierFeatures:
     def draw(cls, bandwidths: np.ndarray, count: int, seed: int = 0) -> "FourierFeatures":
         """``count`` features for a kernel with the given width along each statistic."""
         random = np.random.default_rng(seed)
-        return cls(random.normal(size=(len(bandwidths), count)) / bandwidths[:, None], random.uniform(0, 2 * np.pi, count))
+        frequencies = random.normal(size=(len(bandwidths), count)) / bandwidths[:, None]
+        return cls(frequencies, random.uniform(0, 2 * np.pi, count))
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
         waves = np.cos((statistics @ self.frequencies + self.phases).astype(np.float32))

@@ -101,7 +101,8 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
         files = spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
         splits = files.select(F.substring_index("path", "/", -1).alias("archive"), F.lit(0).alias("offset"), "length")
     tasks = max(1, min(splits.count(), shuffle_partitions(spark)))
-    return splits.repartition(tasks).mapInArrow(partial(_read_splits, folder.uri, chunk_bytes), from_arrow_schema(CHUNKS))
+    read = partial(_read_splits, folder.uri, chunk_bytes)
+    return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(CHUNKS))
 
 
 def list_records(chunks: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def marks(fingerprint: ColumnOrName) -> Column:
 
     def unpack(mark: Column) -> Column:
         digits = F.hex(F.unbase64(mark))
-        parts = {"hash": F.left(digits, F.lit(2 * _HASH_BYTES)), "position": F.right(digits, F.lit(2 * _POSITION_BYTES))}
+        parts = {"hash": digits.substr(1, 2 * _HASH_BYTES), "position": F.right(digits, F.lit(2 * _POSITION_BYTES))}
         return F.struct(*(F.conv(part, 16, 10).cast("long").alias(name) for name, part in parts.items()))
 
     return F.transform(F.regexp_extract_all(fingerprint, F.lit(".{12}"), 0), unpack)

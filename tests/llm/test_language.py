@@ -37,12 +37,19 @@ def test_unseen_texts_of_any_length_are_identified_even_in_a_rare_language(spark
     assert [lang for _, lang, _ in found] == [lang for lang, _ in cases] and min(score for *_, score in found) > 0.5
 
 
+def test_an_unknown_script_gets_a_low_score(model):
+    assert model(pa.array(["αυτό είναι ένα μικρό κείμενο σε άλλη γλώσσα"], pa.binary()))[0]["score"].as_py() < 0.25
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clutter(documents(spark, ODD_TEXTS * 2), "lang_pred", "score")
     found = rows_of(identify_languages(docs, model), "text", "lang_pred", "score")
     assert model.languages == ["east", "north", "south"] and len(found) == 2 * len(ODD_TEXTS)
     for text, lang, score in found:
-        assert 0 < score <= 1 and lang in SYLLABLES if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert 0 < score <= 1 and lang in SYLLABLES
+        else:
+            assert (lang, score) == ("und", 0)
     assert identify_languages(documents(spark, []), model).collect() == []
 
 

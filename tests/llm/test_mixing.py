@@ -44,7 +44,8 @@ def test_a_hot_source_is_brought_down_to_its_weight(spark):
     sources = chance.choices(["north", "south", "east"], [8, 1, 1], k=1500)
     texts = [prose(chance, chance.randint(10, 30), source) for source in sources]
     texts += [f"{prose(chance, 1)} {prose(chance, 1, 'east')}", *ODD_TEXTS]
-    docs, weights = with_clutter(documents(spark, texts), "copies", "rate", "posteriors"), {"north": 2, "south": 1, "east": 1}
+    docs = with_clutter(documents(spark, texts), "copies", "rate", "posteriors")
+    weights = {"north": 2, "south": 1, "east": 1}
     plan = mixing.plan_mixture(docs, table(spark, [*enumerate(sources[:500]), (501, None)], LABELS), weights)
 
     planned = sorted(rows_of(plan, "doc_id", "n_tokens", "posteriors", "rate", "copies"))

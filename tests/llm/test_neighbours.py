@@ -28,7 +28,8 @@ def recall(found, expected):
 
 def clustered(count, seed=0):
     chance = np.random.default_rng(seed)
-    return (chance.normal(size=(30, 12))[chance.integers(30, size=count)] * 3 + chance.normal(size=(count, 12))).astype("f4")
+    centres = 3 * chance.normal(size=(30, 12))
+    return (centres[chance.integers(30, size=count)] + chance.normal(size=(count, 12))).astype("f4")
 
 
 def test_bisection_balances_the_lists():
@@ -57,7 +58,7 @@ def test_clustered_vectors_reach_the_recall_from_a_few_lists(spark):
 
 
 def test_a_much_repeated_vector_is_split_and_its_ties_go_to_the_smaller_id(spark):
-    rows = [(number, [1.0] * 12 if number % 3 == 0 else vector) for number, vector in enumerate(clustered(900).tolist())]
+    rows = [(n, [1.0] * 12 if n % 3 == 0 else vector) for n, vector in enumerate(clustered(900).tolist())]
     vectors = table(spark, rows, COLUMNS)
     index = build_index(vectors, IndexSettings(list_size=30, shard_size=40))
     assert index.sizes.max() >= 300

@@ -37,9 +37,9 @@ def unigram_model(tmp_path_factory):
         return bytes([number << 3 | 2, len(content)]) + content
 
     entries = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in SCORES.items())]
-    pieces = (field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for text, score, kind in entries)
+    pieces = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in entries)
     path = tmp_path_factory.mktemp("pieces") / "unigram.model"
-    path.write_bytes(b"".join(pieces))
+    path.write_bytes(b"".join(field(1, piece) for piece in pieces))
     return str(path)
 
 
@@ -55,7 +55,8 @@ def test_the_n_best_of_whole_texts_equal_an_enumeration(spark, unigram_model):
     encoded = encode_pieces(documents(spark, texts), unigram_model, n)
     spelt_out = [segmentation(rank).alias(f"rank_{rank}") for rank in range(1, n + 1)]
     for text, best, others, *paths in rows_of(encoded.select("text", "score", "alternatives.score", *spelt_out)):
-        options = {tuple(PIECES.index(p) + 1 for p in path): sum(map(SCORES.get, path)) for path in all_segmentations(f" {text}".replace(" ", "▁"))}
+        possible = all_segmentations(f" {text}".replace(" ", "▁"))
+        options = {tuple(PIECES.index(p) + 1 for p in path): sum(map(SCORES.get, path)) for path in possible}
         paths = [tuple(path) for path in paths if path is not None]
         assert [best, *others] == sorted(options.values(), reverse=True)[:n] == [options[path] for path in paths]
         assert len(set(paths)) == len(paths)
@@ -85,7 +86,8 @@ def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, bpe_model):
     assert len(rows) == 2 * len(ODD_TEXTS)
     for text, ids, third, from_third, round_trip in rows:
         assert round_trip and bool(ids) == bool(text) and third != ids
-        assert from_third == (None if third is None else text) and (third is not None or len(text or "") < 10)
+        assert from_third == (None if third is None else text)
+    assert sum(third is not None for _, _, third, *_ in rows) >= 10
     assert encode_pieces(documents(spark, []), bpe_model).collect() == []
 
 

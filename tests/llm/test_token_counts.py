@@ -39,7 +39,7 @@ def test_the_heap_merges_as_a_search_of_all_pairs_would():
         rules = {pair: (chance.randrange(5), chance.randrange(6)) for pair in pairs}
         symbols = chance.choices(range(4), k=chance.randrange(30))
         expected = list(symbols)
-        while options := [(rules[pair][0], at, rules[pair][1]) for at, pair in enumerate(pairwise(expected)) if pair in rules]:
+        while options := [(rules[p][0], at, rules[p][1]) for at, p in enumerate(pairwise(expected)) if p in rules]:
             _, at, merged = min(options)
             expected[at : at + 2] = [merged]
         assert len(symbols) - merging.merge_pairs(symbols, rules) == len(expected)
@@ -72,5 +72,5 @@ def test_other_kinds_of_vocabulary_are_refused():
 
 def test_the_query_counts_every_document(spark, sample_tables, by_library):
     ids, texts = zip(*sorted(rows_of(read_table(spark, sample_tables("0.001"), "documents"), "doc_id", "text")))
-    expected = [(doc, len(text.encode()), count, count > 1024) for doc, text, count in zip(ids, texts, by_library(texts))]
+    expected = [(doc, len(text.encode()), n, n > 1024) for doc, text, n in zip(ids, texts, by_library(texts))]
     assert sorted(rows_of(token_counts(spark, sample_tables("0.001")))) == expected

@@ -73,7 +73,8 @@ def test_the_sample_keeps_its_bounds_and_its_rare_class(spark):
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     spans = {"low": (0.1, 0.35), "high": (0.845, 0.95), None: (0.2, 0.9)}
     rows = [(lang, score, toxic) for lang, scores in spans.items() for toxic, score in enumerate(scores)] * 20
-    scored = table(spark, [*rows, ("rare", 0.1, 0), ("rare", 0.2, 1), ("low", 0.3, None)], "lang string, score double, toxic int")
+    rows += [("rare", 0.1, 0), ("rare", 0.2, 1), ("low", 0.3, None)]
+    scored = table(spark, rows, "lang string, score double, toxic int")
     flagged = flag_toxic(with_clutter(scored, "threshold", "flagged"), language_thresholds(scored))
     assert set(rows_of(flagged, "lang", "threshold")) == {("low", 0.35), ("high", 0.85), (None, 0.7), ("rare", 0.7)}
     assert set(rows_of(flagged.where("flagged <> (toxic = 1)"), "lang")) == {("rare",)}
@@ -84,4 +85,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_tables):
     labelled = scored.join(read_table(spark, sample_tables("0.1"), "labels"), "doc_id", "left").toArrow().to_pandas()
     held_out = labelled[labelled.held_out]
     assert len(labelled) == 10_000 and labelled.score.between(0, 1).all()
-    assert held_out[held_out.toxic == 1].predicted.mean() > 0.8 and held_out[held_out.toxic == 0].predicted.mean() < 0.01
+    assert held_out[held_out.toxic == 1].predicted.mean() > 0.8
+    assert held_out[held_out.toxic == 0].predicted.mean() < 0.01
