@@ -13,7 +13,8 @@ from playhead.llm.pieces import encode_pieces
 from playhead.llm.queries import read_table, tokenizer_file
 from playhead.runtime import carry_over
 
-MIN_LANGUAGE_SCORE = 0.4
+# Even a text that mixes three known languages scores above this.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
