@@ -100,7 +100,7 @@ def _families(ordered: DataFrame, percent: int) -> DataFrame:
 
 
 def _join_families(families: DataFrame, percent: int, block_tokens: int) -> DataFrame:
-    """For each ``node`` and block in which it found links: how many, and the ``root`` they tie it to."""
+    """For each ``node`` and task in which it found links: how many, and the ``root`` they tie it to."""
     load = F.greatest(F.sum("n_tokens") / block_tokens, F.count("*") / BLOCK_SETS)
     pieces = families.groupBy("min_hash").agg(F.ceil(load).alias("pieces"))
     block = F.xxhash64("min_hash", F.pmod(F.xxhash64("node"), "pieces"))
@@ -121,7 +121,8 @@ def _join_families(families: DataFrame, percent: int, block_tokens: int) -> Data
     roles = visits.select("node", "block", F.lit(False).alias("home")).union(homes.withColumn("home", F.lit(True)))
     roles = roles.groupBy("node", "block").agg(F.max("home").alias("resident"), (~F.min("home")).alias("visitor"))
     rows = join_on(_salted(carry_over(roles)), families.select("node", "n_shingles", "documents", "tokens"), ["node"])
-    return visit_cells(rows, ["block", "salt"], partial(_search_block, percent), "node long, root long, links long")
+    search = partial(_search_block, percent)
+    return visit_cells(rows, ["block", "salt"], search, "node long, root long, links long", combine=_forest)
 
 
 def _salted(roles: DataFrame) -> DataFrame:
@@ -170,16 +171,17 @@ def _search_block(percent: int, residents: pa.RecordBatch, visitors: Batches) ->
             # A pair counts in one place only: the block of its smaller set, or smaller id on a tie.
             excess = sizes[callers] - sizes[hosts]
             here = np.where(excess == 0, nodes[hosts] < nodes[callers], excess > 0)
-            if here.any():
-                yield _forest(nodes, documents, hosts[here], callers[here])
+            ends, others = np.append(hosts[here], callers[here]), np.append(callers[here], hosts[here])
+            yield _forest(pa.record_batch({"node": nodes[ends], "root": nodes[others], "links": documents[others]}))
 
 
-def _forest(nodes: np.ndarray, documents: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Reduce the links ``left``-``right`` to one row per node, by hooking roots and shortening paths."""
-    ends, others, roots = np.concatenate([left, right]), np.concatenate([right, left]), np.arange(len(nodes))
-    while (roots[left] != roots[right]).any():
-        np.minimum.at(roots, roots[ends], roots[others])
+def _forest(ties: pa.RecordBatch) -> pa.RecordBatch:
+    """Reduce rows that tie a ``node`` to a ``root`` to one per node, by hooking roots and shortening paths."""
+    nodes, ends = np.unique(ties["node"].to_numpy(), return_inverse=True)
+    others, roots = np.searchsorted(nodes, ties["root"].to_numpy()), np.arange(len(nodes))
+    while (roots[ends] != roots[others]).any():
+        np.minimum.at(roots, np.maximum(roots[ends], roots[others]), np.minimum(roots[ends], roots[others]))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-    links = np.bincount(ends, documents[others], len(nodes)).astype(np.int64)
-    return pa.record_batch({"node": nodes[links > 0], "root": nodes[roots[links > 0]], "links": links[links > 0]})
+    links = np.bincount(ends, ties["links"].to_numpy()).astype(np.int64)
+    return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links})

@@ -102,18 +102,23 @@ def sum_over(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], task
 
 
 def visit_cells(
-    rows: DataFrame, cell: Sequence[str], meet: Callable[[pa.RecordBatch, Batches], Batches], schema: str
+    rows: DataFrame,
+    cell: Sequence[str],
+    meet: Callable[[pa.RecordBatch, Batches], Batches],
+    schema: str,
+    combine: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """Call ``meet(residents, visitors)`` for each cell, which the integer columns ``cell`` identify.
 
     Every row is flagged as a ``resident`` of its cell, a ``visitor``, or both. Only the residents,
     whose number the caller bounds, are held in memory; any number of visitors stream past them.
+    ``combine`` may reduce the results of several cells before they leave their task.
     """
     spark = rows.sparkSession
     prepare(spark)
     # A stated count keeps these tasks, which compute far more than they read, from being coalesced.
     ordered = rows.repartition(shuffle_partitions(spark), *cell).sortWithinPartitions(*cell, F.desc("resident"))
-    return ordered.mapInArrow(partial(_meet_in_cells, cell, meet), schema)
+    return ordered.mapInArrow(partial(_visit, cell, meet, combine), schema)
 
 
 def _by_blocks(compute: Callable[..., pa.Array], block_bytes: int, *columns: pa.Array) -> pa.Array:
@@ -140,6 +145,18 @@ def _cell_parts(cell: Sequence[str], batches: Batches) -> Iterator[tuple[list, p
             yield [key[start] for key in keys], batch[start:end]
 
 
+def _visit(cell: Sequence[str], meet: Callable, combine: Callable | None, batches: Batches) -> Batches:
+    results = _meet_in_cells(cell, meet, batches)
+    for first in results:
+        held, size = [], 0
+        for result in chain([first], results):
+            held.append(result)
+            size += result.nbytes + _ROW_BYTES
+            if size >= _BATCH_BYTES:
+                break
+        yield combine(pa.concat_batches(held)) if combine else pa.concat_batches(held)
+
+
 def _meet_in_cells(cell: Sequence[str], meet: Callable, batches: Batches) -> Batches:
     for _, keyed_parts in groupby(_cell_parts(cell, batches), itemgetter(0)):
         parts, head = map(itemgetter(1), keyed_parts), []
