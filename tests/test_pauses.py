@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructField, StructType
 
-from playhead.operators.pauses import ACCOUNT_RULE, DEVICE_RULE, merge_sources, pause_history
+from playhead.operators.pauses import ACCOUNT_RULE, DEVICE_RULE, merge_sources, pause_history, pause_spans
 from playhead.operators.quality import compact_plays
 from playhead.schemas import PLAYS, TEXT
 from playhead.sources.landed import read_landed
@@ -34,8 +34,7 @@ CASES = {
 
 def kept_by_spark(spark, rows):
     table = frame(spark, rows, SOURCED)
-    since = min((row["ts"] for row in rows if row["source"] != "stored"), default=None)
-    history = pause_history(table.where("source = 'stored'"), since)
+    history = pause_history(table.where("source = 'stored'"), pause_spans(table.where("source <> 'stored'")))
     return sorted(seq for (seq,) in rows_of(merge_sources(table.where("source <> 'stored'"), history), "seq"))
 
 
