@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playhead.llm.arrays import changes, list_array, matrix, places
 from playhead.llm.centroids import CentroidGraph, Found, balanced_centroids, pair_distances, squared_distances
 from playhead.llm.examples import draw
-from playhead.llm.tasks import Batches, array_function, visit_cells
+from playhead.llm.tasks import Batches, array_function, map_batches, visit_cells
 from playhead.runtime import carry_over
 
 logger = logging.getLogger(__name__)
@@ -131,7 +131,7 @@ def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int = 10) -> Data
     """What :func:`search` should find for a small table of queries, by scanning every vector."""
     # Taking the rows copies them, where a slice would bring the whole table behind it along.
     shared = index.entries.sparkSession.sparkContext.broadcast(queries.take(np.arange(len(queries))))
-    return _ranked(index.entries.drop("lists").mapInArrow(partial(_scan_everything, shared, k), _HITS), k)
+    return _ranked(map_batches(index.entries.drop("lists"), partial(_scan_everything, shared, k), _HITS), k)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:

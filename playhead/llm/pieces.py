@@ -1,7 +1,7 @@
 """SentencePiece encoding with the n best segmentations of each whole text, and decoding."""
 
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from playhead.functions.columns import ColumnOrName
 from playhead.llm import arrays
 from playhead.llm.lattice import Path
-from playhead.llm.merging import REMEMBERED_WORDS
 from playhead.llm.piece_vocabulary import PieceVocabulary
 from playhead.llm.tasks import array_function, text_function, with_fields
 
@@ -22,8 +21,8 @@ _ENCODING = (
     "ids array<int>, score double, round_trip boolean, "
     "alternatives array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"
 )
-_BLOCK_BYTES = 2**21
-_LONGEST_REMEMBERED = 128
+_BLOCK_BYTES, _LATTICE_BYTES = 2**19, 2**16
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 170_000, 128
 _SCORES = np.dtype([("score", "f8"), ("margin", "f4")])
 
 
@@ -102,9 +101,10 @@ class Segmenter:
         keys = words.to_numpy(False)
         records = list(map(self.solved.get, keys))
         if new := [place for place, record in enumerate(records) if record is None]:
-            if len(self.solved) + len(new) > REMEMBERED_WORDS // 2:
-                self.solved.clear()
-            for part in arrays.blocks([len(keys[place]) for place in new], _BLOCK_BYTES // 8):
+            if len(self.solved) + len(new) > _REMEMBERED_WORDS:
+                # The common words were met first, so the older half is the one worth keeping.
+                self.solved = dict(islice(self.solved.items(), _REMEMBERED_WORDS // 2))
+            for part in arrays.blocks([len(keys[place]) for place in new], _LATTICE_BYTES):
                 for place, record in zip(new[part], self._records(words.take(new[part])), strict=True):
                     records[place] = record
                     if len(keys[place]) <= _LONGEST_REMEMBERED:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playhead.llm import arrays
-from playhead.llm.tasks import Batches, prepare, text_blocks, text_function, utf8, with_fields
+from playhead.llm.tasks import Batches, map_batches, text_blocks, text_function, utf8, with_fields
 from playhead.runtime import carry_over, shuffle_partitions
 
 HASH_BITS = 56
@@ -23,7 +23,7 @@ _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _LONGEST_ROLLED_WORD = 64
 
 _BYTES_PER_BUCKET = 2**25
-_SHINGLES_PER_PARCEL = 2**20
+_SHINGLES_PER_PARCEL = 2**19
 _NOBODY = np.iinfo(np.int64).min
 _CENSUS_ROWS = pa.schema(
     {
@@ -55,12 +55,12 @@ def census(docs: DataFrame, width: int, percent: int) -> DataFrame:
     the hash range, in all documents. A document without such proof loses nothing: it is joined in full.
     """
     spark = docs.sparkSession
-    prepare(spark)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna()
     (size,) = texts.agg(F.zeroifnull(F.sum(F.length("text")))).first()
     buckets = max(4 * shuffle_partitions(spark), math.ceil(size / _BYTES_PER_BUCKET))
     cutoff = 2 * (100 - percent) * 2**HASH_BITS // 100
-    rows = carry_over(texts.mapInArrow(partial(_take_census, width, cutoff, buckets), from_arrow_schema(_CENSUS_ROWS)))
+    take = partial(_take_census, width, cutoff, buckets)
+    rows = carry_over(map_batches(texts, take, from_arrow_schema(_CENSUS_ROWS)))
 
     parcels = rows.select("bucket", "keys", "holders").dropna()
     private = parcels.groupBy("bucket").applyInArrow(_private_counts, "doc_id long, private long")

@@ -1,12 +1,15 @@
-"""The three ways in which these operators run NumPy in Spark tasks: per row, as a sum, and per cell."""
+"""The ways in which these operators run NumPy in Spark tasks: per row, per batch, as a sum and per cell."""
 
+import ctypes
 import io
 import math
+import sys
 import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -17,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playhead.functions.columns import ColumnOrName, column
 from playhead.llm.arrays import blocks, changes
@@ -29,7 +33,7 @@ Batches = Iterator[pa.RecordBatch]
 BLOCK_BYTES = 2**18
 SUMS_PER_TASK = 16
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 _ROW_BYTES = 2**10
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -69,8 +73,10 @@ def array_function(spark: SparkSession, compute: Callable[..., pa.Array], return
     prepare(spark)
     shared = spark.sparkContext.broadcast(compute)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        return shared.value(*columns)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _lean_worker():
+            for columns in batches:
+                yield shared.value(*columns) if isinstance(columns, tuple) else shared.value(columns)
 
     # Otherwise a filter on the result would be pushed down as a second evaluation.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -91,13 +97,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for a function of this package."""
+
+    def apply(batches: Batches) -> Batches:
+        with _lean_worker():
+            yield from transform(batches)
+
+    prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def sum_over(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], tasks: int) -> np.ndarray:
     """The sum of an array per batch of non-empty ``rows``: within each of ``tasks`` tasks, then in a tree."""
-    prepare(rows.sparkSession)
-    sums = rows.repartition(tasks).mapInArrow(partial(_add_up, term), "sum binary")
+    sums = map_batches(rows.repartition(tasks), partial(_add_up, term), "sum binary")
     while tasks > SUMS_PER_TASK:
         tasks = math.ceil(tasks / SUMS_PER_TASK)
-        sums = sums.repartition(tasks).mapInArrow(partial(_add_up, _stored_sum), "sum binary")
+        sums = map_batches(sums.repartition(tasks), partial(_add_up, _stored_sum), "sum binary")
     return _stored_sum(sums.toArrow())
 
 
@@ -115,10 +131,23 @@ def visit_cells(
     ``combine`` may reduce the results of several cells before they leave their task.
     """
     spark = rows.sparkSession
-    prepare(spark)
     # A stated count keeps these tasks, which compute far more than they read, from being coalesced.
     ordered = rows.repartition(shuffle_partitions(spark), *cell).sortWithinPartitions(*cell, F.desc("resident"))
-    return ordered.mapInArrow(partial(_visit, cell, meet, combine), schema)
+    return map_batches(ordered, partial(_visit, cell, meet, combine), schema)
+
+
+@contextmanager
+def _lean_worker() -> Iterator[None]:
+    """Hand freed memory back before and after a task. A reused worker would otherwise keep its highest use."""
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    release()
+    yield
+    release()
 
 
 def _by_blocks(compute: Callable[..., pa.Array], block_bytes: int, *columns: pa.Array) -> pa.Array:

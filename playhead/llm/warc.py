@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playhead.llm.tasks import Batches, prepare, utf8
+from playhead.llm.tasks import Batches, map_batches, utf8
 from playhead.operators.keyed import broadcast_if_small, join_on
 from playhead.runtime import materialize, shuffle_partitions
 from playhead.sources.folders import Folder
@@ -93,7 +93,6 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
     Archives written here are read in the splits that their writer listed; others by one task each.
     A record without payload is one empty chunk. A cut-off or garbled archive fails the read.
     """
-    prepare(spark)
     folder = Folder(spark, path)
     if folder.has(_SPLITS):
         splits = spark.read.schema(_SPLIT_COLUMNS).parquet(folder / _SPLITS)
@@ -102,7 +101,7 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES)
         splits = files.select(F.substring_index("path", "/", -1).alias("archive"), F.lit(0).alias("offset"), "length")
     tasks = max(1, min(splits.count(), shuffle_partitions(spark)))
     read = partial(_read_splits, folder.uri, chunk_bytes)
-    return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(CHUNKS))
+    return map_batches(splits.repartition(tasks), read, from_arrow_schema(CHUNKS))
 
 
 def list_records(chunks: DataFrame) -> DataFrame:
@@ -178,10 +177,9 @@ def _base32(sha1: str) -> Column:
 
 def _write(chunks: DataFrame, path: str) -> None:
     """Every task attempt writes a file of its own; only those whose splits Spark commits count."""
-    prepare(chunks.sparkSession)
     folder = Folder(chunks.sparkSession, path)
     rows = chunks.select("chunk_no", "warc_header", "http_header", "data")
-    rows.mapInArrow(partial(_write_archive, folder.uri, SPLIT_BYTES), _SPLIT_COLUMNS).write.parquet(folder / _SPLITS)
+    map_batches(rows, partial(_write_archive, folder.uri, SPLIT_BYTES), _SPLIT_COLUMNS).write.parquet(folder / _SPLITS)
 
 
 def _write_archive(uri: str, split_bytes: int, batches: Batches) -> Batches:
