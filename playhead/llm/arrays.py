@@ -36,6 +36,12 @@ def places(ordered: np.ndarray) -> np.ndarray:
     return index - np.maximum.accumulate(np.where(changes(ordered), index, 0))
 
 
+def padded(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The lists as rows of a matrix, cut to ``width`` or filled up with zeros."""
+    index = bounds[:-1, None] + np.arange(width)
+    return values.take(index, mode="clip") * (index < bounds[1:, None])
+
+
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

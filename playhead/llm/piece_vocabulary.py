@@ -79,13 +79,17 @@ class PieceVocabulary:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def lattice(self, words: pa.Array) -> Lattice:
-        """The lattice of words that are given as the bytes of their symbols."""
+    def unpack(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols and bounds of words that are given as the bytes of their symbols."""
         data, bounds = flat_bytes(words)
-        symbols, bounds = data.view(self.symbol_type).astype(np.int64), bounds // self.symbol_type.itemsize
+        return data.view(self.symbol_type), bounds // self.symbol_type.itemsize
+
+    def lattice(self, words: pa.Array) -> Lattice:
+        """The lattice of words as :meth:`unpack` takes them."""
+        symbols, bounds = self.unpack(words)
         is_bound = np.zeros(len(symbols) + 1, bool)
         is_bound[bounds] = True
-        by_length, ends, states = [symbols], np.arange(len(symbols)), symbols
+        by_length, ends, states = [symbols], np.arange(len(symbols)), symbols.astype(np.int64)
         while len(ends):
             inside = ~is_bound[ends + 1]
             ends = ends[inside] + 1

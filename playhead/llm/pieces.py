@@ -1,7 +1,8 @@
 """SentencePiece encoding with the n best segmentations of each whole text, and decoding."""
 
 from dataclasses import dataclass
-from itertools import islice, pairwise, product
+from functools import cached_property
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,9 @@ _ENCODING = (
     "ids array<int>, score double, round_trip boolean, "
     "alternatives array<struct<score: double, edits: array<struct<start: int, end: int, ids: array<int>>>>>"
 )
-_BLOCK_BYTES, _LATTICE_BYTES = 2**19, 2**16
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 170_000, 128
-_SCORES = np.dtype([("score", "f8"), ("margin", "f4")])
+_BLOCK_BYTES, _LATTICE_SYMBOLS = 2**20, 2**15
+# The cache of solved words has this many slots, each for a word of so many symbols and pieces.
+_SLOTS, _SLOT_SYMBOLS, _SLOT_PIECES = 2**19, 16, 8
 
 
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
@@ -36,7 +37,7 @@ def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be positive")
-    segmenter = Segmenter(PieceVocabulary(model_file), n_best, {})
+    segmenter = Segmenter(PieceVocabulary(model_file), n_best)
     return with_fields(docs, text_function(docs.sparkSession, segmenter, _ENCODING, _BLOCK_BYTES)("text"))
 
 
@@ -60,7 +61,7 @@ def segmentation(rank: int) -> Column:
 
 @dataclass
 class Segmenter:
-    """A text's lattice falls apart into words, so each distinct word is solved once and remembered.
+    """A text's lattice falls apart into words, so each distinct word is solved once and cached.
 
     A segmentation among the n best can depart from the best only in the n - 1 words whose second
     path costs least. The backward search is therefore needed for those words alone.
@@ -68,7 +69,6 @@ class Segmenter:
 
     vocabulary: PieceVocabulary
     n_best: int
-    solved: dict[bytes, bytes]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         symbols, bounds = self.vocabulary.symbols(arrays.decoded(texts))
@@ -96,29 +96,33 @@ class Segmenter:
             alternatives=pa.array(alternatives, _ALTERNATIVES),
         )
 
+    @cached_property
+    def _cache(self) -> np.ndarray:
+        """A slot holds the last word that hashed to it. Ids are stored plus one, so 0 is padding."""
+        ids = self.vocabulary.symbol_type
+        slot = [("word", ids, _SLOT_SYMBOLS), ("path", ids, _SLOT_PIECES), ("score", "f8"), ("margin", "f4")]
+        return np.zeros(_SLOTS, slot)
+
     def _solve(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each word's best path, score and margin. They are remembered as one compact string of bytes."""
-        keys = words.to_numpy(False)
-        records = list(map(self.solved.get, keys))
-        if new := [place for place, record in enumerate(records) if record is None]:
-            if len(self.solved) + len(new) > _REMEMBERED_WORDS:
-                # The common words were met first, so the older half is the one worth keeping.
-                self.solved = dict(islice(self.solved.items(), _REMEMBERED_WORDS // 2))
-            for part in arrays.blocks([len(keys[place]) for place in new], _LATTICE_BYTES):
-                for place, record in zip(new[part], self._records(words.take(new[part])), strict=True):
-                    records[place] = record
-                    if len(keys[place]) <= _LONGEST_REMEMBERED:
-                        self.solved[keys[place]] = record
-        stored = pa.array(records, pa.large_binary())
-        measures, _ = arrays.flat_bytes(pc.binary_slice(stored, 0, _SCORES.itemsize))
-        pieces, bounds = arrays.flat_bytes(pc.binary_replace_slice(stored, 0, _SCORES.itemsize, b""))
-        return arrays.list_array(pieces.view(np.int32), bounds // 4), measures.view(_SCORES)
-
-    def _records(self, words: pa.Array) -> np.ndarray:
-        lattice = self.vocabulary.lattice(words)
-        measures = np.rec.fromarrays([lattice.score, lattice.margin], _SCORES).view(np.uint8)
-        heads = arrays.binary_array(measures, np.arange(len(words) + 1) * _SCORES.itemsize)
-        return heads.to_numpy(False) + arrays.binary_array(*lattice.best_paths()).to_numpy(False)
+        """Each word's best path, and a record with its ``score`` and ``margin``."""
+        symbols, bounds = self.vocabulary.unpack(words)
+        keys, lengths = arrays.padded(symbols + 1, bounds, _SLOT_SYMBOLS), np.diff(bounds)
+        slots = (arrays.span_hashes(symbols, bounds[:-1], bounds[1:]) % _SLOTS).view(np.int64)
+        records = self._cache.take(slots)
+        new = np.flatnonzero((records["word"] != keys).any(axis=1) | (lengths > _SLOT_SYMBOLS))
+        filled = records["path"] > 0
+        paths = [arrays.list_array(records["path"][filled].astype(np.int32) - 1, arrays.offsets(filled.sum(axis=1)))]
+        for at in (new[part] for part in arrays.blocks(lengths[new], _LATTICE_SYMBOLS)):
+            lattice = self.vocabulary.lattice(words.take(at))
+            pieces, ends = lattice.best_paths()
+            paths.append(arrays.list_array(pieces, ends))
+            records["word"][at], records["path"][at] = keys[at], arrays.padded(pieces + 1, ends, _SLOT_PIECES)
+            records["score"][at], records["margin"][at] = lattice.score, lattice.margin
+            fitting = at[(lengths[at] <= _SLOT_SYMBOLS) & (np.diff(ends) <= _SLOT_PIECES)]
+            self._cache[slots[fitting]] = records[fitting]
+        latest = np.arange(len(words))
+        latest[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays(paths).take(latest), records
 
     def _combine(self, score: float, choices: list[tuple[int, list[Path]]]) -> list[tuple]:
         """The best combinations of the words' paths, after the very best, as scores and edits."""

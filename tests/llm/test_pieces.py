@@ -7,11 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from playhead.llm import pieces
 from playhead.llm.piece_vocabulary import PieceVocabulary
 from playhead.llm.pieces import Segmenter, decode_pieces, encode_pieces, segmentation
 from playhead.llm.queries import piece_encodings, read_table, tokenizer_file
 from tests.comparison import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, table, with_clutter
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 
 # A made-up unigram vocabulary. Its scores are exact in binary, and one piece spans a blank.
 PIECES = ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "aa", "aaa", "c▁b", "bcab"]
@@ -26,7 +27,7 @@ def bpe_model():
 
 @pytest.fixture(scope="module")
 def bpe_segmenter(bpe_model):
-    return Segmenter(PieceVocabulary(bpe_model), 3, {})
+    return Segmenter(PieceVocabulary(bpe_model), 3)
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +38,9 @@ def unigram_model(tmp_path_factory):
         return bytes([number << 3 | 2, len(content)]) + content
 
     entries = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in SCORES.items())]
-    pieces = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in entries)
+    packed = (field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in entries)
     path = tmp_path_factory.mktemp("pieces") / "unigram.model"
-    path.write_bytes(b"".join(field(1, piece) for piece in pieces))
+    path.write_bytes(b"".join(field(1, piece) for piece in packed))
     return str(path)
 
 
@@ -66,7 +67,7 @@ def test_a_unigram_model_encodes_as_the_library_does(unigram_model):
     chance = random.Random(1)
     texts = ["".join(chance.choices("aaabbc  ?", k=size)) for size in range(200)]
     vocabulary = PieceVocabulary(unigram_model)
-    ids = Segmenter(vocabulary, 1, {})(pa.array(texts, pa.binary())).field("ids")
+    ids = Segmenter(vocabulary, 1)(pa.array(texts, pa.binary())).field("ids")
     assert ids.to_pylist() == vocabulary.model.encode(texts, num_threads=1)
     assert vocabulary.decode(ids).to_pylist() == [vocabulary.model.decode(each) for each in ids.to_pylist()]
 
@@ -79,6 +80,14 @@ def test_a_bpe_model_encodes_any_text_as_the_library_does(bpe_segmenter, texts):
     assert encoded.field("round_trip").to_pylist() == ["▁" not in text for text in texts]
 
 
+def test_words_that_share_a_cache_slot_or_its_width_stay_apart(bpe_segmenter, monkeypatch):
+    monkeypatch.setattr(pieces, "_SLOTS", 3)
+    segmenter, chance = Segmenter(bpe_segmenter.vocabulary, 2), random.Random(2)
+    for text in ["la" * 8, "la" * 9, "la" * 8, "", *(prose(chance, 30) for _ in range(20))]:
+        ids = segmenter(pa.array([text], pa.binary())).field("ids")
+        assert ids.to_pylist() == [segmenter.vocabulary.model.encode(text)]
+
+
 def test_every_segmentation_of_odd_rows_decodes_to_its_text(spark, bpe_model):
     encoded = encode_pieces(with_clutter(documents(spark, ODD_TEXTS * 2), "ids", "score", "decoded"), bpe_model)
     decoded = decode_pieces(encoded.withColumn("third", segmentation(3)), bpe_model, "third")
