@@ -71,10 +71,10 @@ class LanguageModel:
         norms = np.sqrt([np.count_nonzero(row) for row in present])
         outputs = present.astype(np.float32) @ self.weights / norms[:, None]
         classes = np.bitwise_or.reduceat(character_classes().take(characters.codes), characters.bounds[:-1])
-        verdicts = np.where(classes & LETTER, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
+        guesses = np.where(classes & LETTER, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
         support = outputs.clip(0)
         share = support.max(axis=1) / support.sum(axis=1).clip(_LEAST_SUPPORT)
-        return struct_array(lang_pred=verdicts, score=np.where(verdicts == UNDETERMINED, 0, share))
+        return struct_array(lang_pred=guesses, score=np.where(guesses == UNDETERMINED, 0, share))
 
 
 def fit_languages(

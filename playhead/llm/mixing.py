@@ -85,10 +85,11 @@ def fit_rates(
     for step in range(1, max_steps + 1):
         gaps = (totals - targets) / supply
         error = gaps**2 @ supply
-        if np.abs(gaps).max() <= tolerance and not streak or resting > 2:
+        is_close = np.abs(gaps).max() <= tolerance
+        if (is_close and not streak) or resting > 2:
             break
         # Momentum is dropped after an overshoot, and to confirm a result at the rates themselves.
-        streak = streak + 1 if error < earlier_error and np.abs(gaps).max() > tolerance else 0
+        streak = streak + 1 if error < earlier_error and not is_close else 0
         momentum = max(streak - 1, 0) / (streak + 2)
         slope = F.aggregate(F.zip_with("posteriors", F.lit(gaps.tolist()), lambda p, gap: p * gap), F.lit(0.0), _add)
         projected = F.greatest(F.lit(0.0), F.least(F.lit(float(max_rate)), F.col("_ahead") - F.zeroifnull(slope)))
