@@ -77,3 +77,11 @@ def test_a_failed_publication_leaves_the_earlier_data_and_marker(spark, warehous
 
     marker = destination / "latest.json"
     assert json.loads(marker.read_text()) == {"generated_at": "2024-04-03T00:00:00.000000Z"}
+
+
+def test_a_parquet_export_replaces_the_last_and_keeps_it_aside(spark, tmp_path):
+    for title in ("first", "second"):
+        exports.export_parquet(frame(spark, [session(0, title=title)], SESSIONS), tmp_path)
+    [earlier] = exports.replaced_exports(spark, tmp_path).values()
+    assert rows_of(exports.read_parquet_export(spark, tmp_path), "title") == [("second",)]
+    assert rows_of(earlier, "title") == [("first",)]

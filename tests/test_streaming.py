@@ -67,12 +67,12 @@ def test_a_session_comes_out_once_and_only_when_it_cannot_grow(feeder, warehouse
     feed = feeder(SessionStream, "plays")
     assert feed(plays=[play(0), play(5), play(50, title="B")]).result().isEmpty()
     with stopping_before_commit_of("session_fragments"):
-        feed(plays=numbered([play(50 + MICROSECOND, title="B"), play(7)], 10))
-    job = feed(plays=numbered([play(58, title="B")], 20))
+        feed(plays=numbered([play(50 + MICROSECOND, title="B")], 10))
+    job = feed(plays=numbered([play(58, title="B"), play(7)], 20))
     assert rows_of(job.result(), "title", "num_entries") == [("A", 2)]
     assert rows_of(warehouse.table("late_plays").read(), "ts") == [(at(7),)]
     job.finish()
-    assert sorted(rows_of(job.finish(), "title", "num_entries")) == [("A", 2), ("B", 3)]
+    assert sorted(rows_of(job.finish(), "title", "num_entries")) == [("A", 3), ("B", 3)]
 
 
 def test_allowed_lateness_lets_a_late_sample_join_two_sessions(feeder):
