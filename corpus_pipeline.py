@@ -20,7 +20,7 @@ MIN_LANGUAGE_SCORE = 0.3
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that fit none of the languages learned from ``lang``.
 
-    If no document has a ``lang`` there is nothing to judge by, and all stay.
+    If no document has a ``lang`` there is nothing to learn from, and all stay.
     """
     model = language.fit_languages(docs)
     if model.languages == [language.UNDETERMINED]:
