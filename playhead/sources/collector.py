@@ -71,9 +71,10 @@ def collect_feeds(warehouse: Warehouse, log: PlayLog, *loads: Load) -> None:
     All feeds go into one last write, so a stop leaves none of them ahead of the others.
     """
     marks = {load.name: load.number for load in loads}
+    unseen = {load.name: load.unseen_by(log.table) for load in loads}
     if log.table.has(marks):
         return
-    normalized = materialize(polls.normalize_feeds(**{load.name: load.unseen_by(log.table) for load in loads}))
+    normalized = materialize(polls.normalize_feeds(**unseen))
     if "account_polls" in marks:
         set_aside_malformed(warehouse.table("malformed_polls"), normalized, marks)
     Collector(warehouse, log).append(polls.offered_plays(normalized), marks, [FEED_SOURCES[feed] for feed in marks])
@@ -81,9 +82,10 @@ def collect_feeds(warehouse: Warehouse, log: PlayLog, *loads: Load) -> None:
 
 def collect_first_generation(log: Table, load: Load, device: str) -> None:
     """Append a device's new polls to a log of the first schema, which has no model and infers no type."""
+    unseen = load.unseen_by(log).where(F.col("name") == device)
     if log.has(load.mark):
         return
-    offered = materialize(active_plays(polls.parse_device_polls(load.unseen_by(log).where(F.col("name") == device))))
+    offered = materialize(active_plays(polls.parse_device_polls(unseen)))
     rows = stack([offered.withColumn("is_new", F.lit(True)), _scanned_history(offered, log.read_if_exists())])
     append_plays(log, pauses.suppress_device_pauses(rows).where("is_new").select(*PLAYS_V1.names), load.mark)
 

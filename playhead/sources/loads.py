@@ -116,7 +116,11 @@ class Load:
 
     def as_far_as(self, table: Table) -> "Load":
         """The part of this load that ``table`` has taken in."""
-        return replace(self, number=min(self.number, table.marks.get(self.name, 0)))
+        taken = table.marks.get(self.name, 0)
+        if taken > max(self.number, *(delivery.number for delivery in self.deliveries), 0):
+            # New deliveries would be skipped as already taken in.
+            raise FileNotFoundError(f"the ledger of {self.name} lacks delivery {taken}, which a table has taken in")
+        return replace(self, number=min(self.number, taken))
 
     def unseen_by(self, table: Table) -> DataFrame:
         """The rows that ``table`` has yet to take in."""

@@ -74,6 +74,12 @@ def test_late_files_reach_the_registry_and_a_rewritten_log(run, tmp_path, wareho
     assert sorted(rows_of(log.read(), "seq")) == [(1,), (10,)]
 
 
+def test_a_table_that_is_ahead_of_the_ledger_is_refused(spark, run, warehouse):
+    warehouse.table("play_log").append(spark.range(1), {"device_polls": 500})
+    with pytest.raises(FileNotFoundError, match="ledger"):
+        run(collection.collect_device_plays, device_polls=[snapshot(0)])
+
+
 def test_a_single_file_may_be_replaced_by_a_longer_one(spark, tmp_path, warehouse):
     table = warehouse.table("t")
     for numbers in ([5, 6], [5, 6, 7, 8]):
