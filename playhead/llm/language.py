@@ -3,10 +3,16 @@
 The kernel of two texts is the number of character n-grams, of all lengths up to ``longest``, that
 both contain, scaled so that a text has 1 with itself. A few hundred landmark texts stand in for the
 full kernel matrix (the Nyström method), and one regression per language tells it from the rest.
+
+Presence says little about a long text, which contains almost every n-gram somewhere. Texts are
+therefore cut into passages, and the kernel of two texts is the mean over their passages.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playhead.llm.arrays import LETTER, Characters, binary_array, character_classes, decoded, flat_bytes, struct_array
+from playhead.llm import arrays
+from playhead.llm.arrays import LETTER, Characters
 from playhead.llm.examples import labelled_sample, looked_up
 from playhead.llm.tasks import sum_over, text_function, with_fields
 from playhead.runtime import materialize
 
 UNDETERMINED = "und"
 
-_EXAMPLES_PER_TASK = 2000
+_PASSAGES_PER_TASK = 2000
 _ROWS_AT_ONCE = 128
 # A known language's outputs add up to about 1. Any shortfall below this speaks for an unknown one.
 _LEAST_SUPPORT = 0.75
@@ -29,17 +36,21 @@ _LEAST_SUPPORT = 0.75
 
 @dataclass(frozen=True)
 class Spectrum:
-    """Which n-grams a text contains, hashed into ``2 ** bits`` columns. Case and punctuation are ignored."""
+    """Which n-grams a passage contains, hashed into ``2 ** bits`` columns. Case and punctuation are ignored."""
 
     longest: int = 4
     bits: int = 15
+    passage_length: int = 2048
 
-    def characters(self, texts: pa.Array) -> Characters:
-        """The texts with enough blanks ahead of each that no n-gram spans two."""
-        return Characters.of([" " * (self.longest - 1) + text for text in decoded(texts)])
+    def passages(self, texts: pa.Array) -> tuple[Iterator[Characters], np.ndarray]:
+        """The passages of all texts in blocks of bounded size, and each text's bounds among them."""
+        by_text = list(map(self._cut, arrays.decoded(texts)))
+        flat = list(chain.from_iterable(by_text))
+        blocks = (Characters.of(flat[at : at + _ROWS_AT_ONCE]) for at in range(0, len(flat), _ROWS_AT_ONCE))
+        return blocks, arrays.offsets(list(map(len, by_text)))
 
     def presence(self, characters: Characters) -> np.ndarray:
-        """A row of 0s and 1s for each text."""
+        """A row of 0s and 1s for each passage."""
         size, lengths = len(characters.codes), np.diff(characters.bounds)
         symbols = np.pad(characters.folded(), (0, self.longest)) + np.uint32(1)
         present = np.zeros((len(lengths), 2**self.bits), np.uint8)
@@ -52,9 +63,17 @@ class Spectrum:
         return present
 
     def packed(self, texts: pa.Array) -> pa.Array:
-        """Each text's row of :meth:`presence` as bits."""
-        bits = np.packbits(self.presence(self.characters(texts)), axis=1)
-        return binary_array(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]).cast(pa.binary())
+        """For each text, the rows of :meth:`presence` of its passages as bits."""
+        blocks, bounds = self.passages(texts)
+        bits = np.vstack([np.packbits(self.presence(block), axis=1) for block in blocks])
+        rows = arrays.binary_array(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1])
+        return arrays.list_array(rows.cast(pa.binary()), bounds)
+
+    def _cut(self, text: str) -> list[str]:
+        """Equal parts that overlap so that no n-gram is lost, with blanks ahead so that none spans two."""
+        count, reach = max(1, math.ceil(len(text) / self.passage_length)), self.longest - 1
+        cuts = (len(text) * part // count for part in range(count + 1))
+        return [" " * reach + text[start : end + reach] for start, end in pairwise(cuts)]
 
 
 @dataclass(frozen=True)
@@ -66,15 +85,22 @@ class LanguageModel:
     weights: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        characters = self.spectrum.characters(texts)
-        present = self.spectrum.presence(characters)
-        norms = np.sqrt([np.count_nonzero(row) for row in present])
-        outputs = present.astype(np.float32) @ self.weights / norms[:, None]
-        classes = np.bitwise_or.reduceat(character_classes().take(characters.codes), characters.bounds[:-1])
-        guesses = np.where(classes & LETTER, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
+        blocks, bounds = self.spectrum.passages(texts)
+        outputs, letters = map(np.concatenate, zip(*map(self._score_passages, blocks)))
+        all_letters = np.add.reduceat(letters, bounds[:-1])
+        outputs = np.add.reduceat(outputs * letters[:, None], bounds[:-1]) / all_letters.clip(1)[:, None]
+        guesses = np.where(all_letters > 0, np.array(self.languages)[outputs.argmax(axis=1)], UNDETERMINED)
         support = outputs.clip(0)
         share = support.max(axis=1) / support.sum(axis=1).clip(_LEAST_SUPPORT)
-        return struct_array(lang_pred=guesses, score=np.where(guesses == UNDETERMINED, 0, share))
+        return arrays.struct_array(lang_pred=guesses, score=np.where(guesses == UNDETERMINED, 0, share))
+
+    def _score_passages(self, passages: Characters) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's output for every language, and its number of letters."""
+        present = self.spectrum.presence(passages)
+        norms = np.sqrt([np.count_nonzero(row) for row in present])
+        is_letter = arrays.character_classes().take(passages.codes) & LETTER
+        letters = np.add.reduceat(is_letter, passages.bounds[:-1], dtype=np.int64)
+        return present.astype(np.float32) @ self.weights / norms[:, None], letters
 
 
 def fit_languages(
@@ -86,22 +112,24 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` texts that have a ``lang``, evenly from each language.
 
-    Without any such text, the model calls everything ``und``.
+    The passages of a text share one example's weight. Without any such text, the model calls everything ``und``.
     """
     sample, _ = labelled_sample(docs, docs.select("doc_id", "lang"), max_examples)
-    grams = text_function(docs.sparkSession, spectrum.packed, "binary")("text")
-    sample = materialize(sample.select("label", "draw", grams.alias("grams")))
-    spans = sorted(sample.groupBy("label").agg(F.max("draw"), F.count("*")).collect())
+    sample = sample.withColumn("passages", text_function(docs.sparkSession, spectrum.packed, "array<binary>")("text"))
+    weight, passage = (1 / F.size("passages")).alias("weight"), F.posexplode("passages").alias("place", "grams")
+    sample = materialize(sample.select("label", "draw", weight, "passages").select("label", "draw", "weight", passage))
+    is_first = F.col("place") == 0
+    spans = sorted(sample.groupBy("label").agg(F.max("draw"), F.count_if(is_first), F.count("*")).collect())
     if not spans:
         return LanguageModel(spectrum, [UNDETERMINED], np.zeros((2**spectrum.bits, 1), np.float32))
-    languages, last_draws, sizes = map(list, zip(*spans))
+    languages, last_draws, sizes, n_passages = map(list, zip(*spans))
 
     # A row's draw over its language's spacing is about its rank there, so languages take turns.
     spacing = {language: last / size for language, last, size in zip(languages, last_draws, sizes)}
-    chosen = sample.orderBy(F.try_divide("draw", looked_up(spacing, "label")), "label").limit(landmarks)
-    anchors = chosen.toArrow()["grams"].combine_chunks()
+    chosen = sample.where(is_first).orderBy(F.try_divide("draw", looked_up(spacing, "label")), "label")
+    anchors = chosen.limit(landmarks).toArrow()["grams"].combine_chunks()
     term = partial(_normal_equations, docs.sparkSession.sparkContext.broadcast(anchors), languages)
-    sums = sum_over(sample, term, tasks=1 + sum(sizes) // _EXAMPLES_PER_TASK)
+    sums = sum_over(sample, term, tasks=1 + sum(n_passages) // _PASSAGES_PER_TASK)
 
     basis = _unit_rows(anchors)
     system = sums[:, : len(basis)] + ridge * (basis @ basis.T + 1e-3 * np.eye(len(basis)))
@@ -112,21 +140,21 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, the winner's share of the outputs: low for mixed or foreign text.
 
-    A text that is null or has no letter is ``und`` with score 0; a tie goes to the first language
-    by name. Nothing is shuffled.
+    Every passage of a text counts by its number of letters. A text that is null or has no letter is
+    ``und`` with score 0; a tie goes to the first language by name. Nothing is shuffled.
     """
     return with_fields(docs, text_function(docs.sparkSession, model, "lang_pred string, score double")("text"))
 
 
 def _unit_rows(grams: pa.Array) -> np.ndarray:
-    rows = np.unpackbits(flat_bytes(grams)[0]).reshape(len(grams), -1).astype(np.float32)
+    rows = np.unpackbits(arrays.flat_bytes(grams)[0]).reshape(len(grams), -1).astype(np.float32)
     rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
     return rows
 
 
 def _normal_equations(anchors: Broadcast, languages: list[str], batch: pa.RecordBatch) -> np.ndarray:
-    """K'K next to K'Y, for the kernel K between the batch and the landmarks."""
+    """K'WK next to K'WY, for the kernel K between the batch and the landmarks, and the weights W."""
     basis, starts = _unit_rows(anchors.value), range(0, batch.num_rows, _ROWS_AT_ONCE)
     kernel = np.vstack([_unit_rows(batch["grams"][at : at + _ROWS_AT_ONCE]) @ basis.T for at in starts], dtype=float)
     targets = batch["label"].to_numpy(False)[:, None] == np.array(languages, object)
-    return kernel.T @ np.hstack([kernel, targets])
+    return (kernel.T * batch["weight"].to_numpy()) @ np.hstack([kernel, targets])

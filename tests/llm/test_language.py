@@ -23,7 +23,8 @@ def model(spark):
 
 def test_the_kernel_counts_shared_n_grams_of_every_length():
     spectrum, texts = Spectrum(longest=3, bits=22), ["Banana, band", "", "nab a ÄNN"]
-    present = spectrum.presence(spectrum.characters(pa.array(texts, pa.binary()))).astype(np.int64)
+    (passages,), _ = spectrum.passages(pa.array(texts, pa.binary()))
+    present = spectrum.presence(passages).astype(np.int64)
     padded = [f"  {text.lower().replace(',', ' ')}   " for text in texts]
     grams = [{text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)} for text in padded]
     assert (present @ present.T).tolist() == [[len(first & second) for second in grams] for first in grams]
@@ -37,6 +38,26 @@ def test_unseen_texts_of_any_length_are_identified_even_in_a_rare_language(spark
     assert [lang for _, lang, _ in found] == [lang for lang, _ in cases] and min(score for *_, score in found) > 0.5
 
 
+@pytest.mark.parametrize("length", [0, 1, 49, 50, 51, 9000])
+def test_passages_lose_no_n_gram(length):
+    texts = pa.array([prose(random.Random(length), 2000)[:length]], pa.binary())
+
+    def present(passage_length):
+        spectrum = Spectrum(bits=18, passage_length=passage_length)
+        return np.any([spectrum.presence(block).any(axis=0) for block in spectrum.passages(texts)[0]], axis=0)
+
+    assert (present(50) >= present(10_000)).all()
+
+
+def test_a_book_keeps_its_language_despite_quotations_and_an_appendix_of_noise(model):
+    chance = random.Random(2)
+    noise = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=50_000))
+    quotations = " ".join(prose(chance, 1000, lang) for lang in SYLLABLES)
+    books = [f"{quotations} {prose(chance, 60_000, lang)} {noise}" for lang in SYLLABLES]
+    found = model(pa.array(books, pa.binary())).to_pylist()
+    assert [book["lang_pred"] for book in found] == list(SYLLABLES) and min(book["score"] for book in found) > 0.7
+
+
 def test_an_unknown_script_gets_a_low_score(model):
     assert model(pa.array(["αυτό είναι ένα μικρό κείμενο σε άλλη γλώσσα"], pa.binary()))[0]["score"].as_py() < 0.25
 
