@@ -2,6 +2,8 @@
 
 Every vector is posted to its nearest centroid's list and, if it lies near a boundary, to the lists
 beyond it too. A query scans the lists whose centroids are within a distance ratio of its nearest.
+Neighbouring lists are packed into shards, and a query travels once to each shard that it needs.
+
 Vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows
 without id or with another length than most have.
 """
@@ -11,15 +13,16 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playhead.llm.arrays import changes, list_array, matrix, places
-from playhead.llm.centroids import CentroidGraph, Found, balanced_centroids, pair_distances, squared_distances
+from playhead.llm.arrays import changes, flat_lists, list_array, matrix, offsets, owners, places
+from playhead.llm.centroids import CentroidGraph, balanced_centroids, pair_distances, squared_distances
 from playhead.llm.examples import draw
 from playhead.llm.tasks import Batches, array_function, map_batches, visit_cells
 from playhead.runtime import carry_over
@@ -27,7 +30,9 @@ from playhead.runtime import carry_over
 logger = logging.getLogger(__name__)
 
 _HITS = "query_id long, vec_id long, score double"
-_CELLS_AT_ONCE = 2**20
+_CELLS_AT_ONCE, _QUERIES_AT_ONCE = 2**20, 2**11
+# Shards of long vectors have fewer entries, so that they hold about this many numbers.
+_SHARD_VALUES = 2**21
 # However the ratio turns out, a query scans this many of its nearest lists.
 _LEAST_LISTS = 2
 
@@ -37,7 +42,8 @@ class IndexSettings:
     """Centroids are fitted on at most ``max_sample`` vectors; every vector is then indexed.
 
     A vector goes to at most ``replicas`` lists, whose centroids are within ``closure`` times the
-    distance of its nearest. A list of over ``shard_size`` entries is split, and all parts are scanned.
+    distance of its nearest. A shard has about ``shard_size`` entries; a longer
+    list is split, and all parts are scanned.
     """
 
     list_size: int = 256
@@ -46,7 +52,7 @@ class IndexSettings:
     replicas: int = 3
     closure: float = 1.1
     beam: int = 6
-    shard_size: int = 4096
+    shard_size: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -60,6 +66,32 @@ class VectorIndex:
     settings: IndexSettings
 
 
+class Shards(NamedTuple):
+    """Each list lies in ``spans`` consecutive shards, from the one in ``firsts`` on."""
+
+    firsts: np.ndarray
+    spans: np.ndarray
+
+    @classmethod
+    def packing(cls, sizes: np.ndarray, capacity: int) -> "Shards":
+        """Lay lists of these sizes end to end. No shard gets over three times its ``capacity``."""
+        return cls(offsets(sizes)[:-1] // capacity, np.maximum(1, -(-sizes // capacity)))
+
+    def of_posting(self) -> Column:
+        """The shard of a row's ``vec_id`` in its ``list``."""
+        first, span = (F.get(F.from_json(F.lit(str(table.tolist())), "array<long>"), "list") for table in self)
+        return first + F.pmod(F.xxhash64("vec_id"), span)
+
+    def visits(self, queries: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
+        """Each query once per ``shard``, with the ``lists`` there that its row of ``wanted`` marks."""
+        part_lists = owners(offsets(self.spans))
+        rows, parts = np.nonzero(wanted[:, part_lists])
+        shards = (self.firsts[part_lists] + places(part_lists))[parts]
+        starts = np.flatnonzero(changes(rows) | changes(shards))
+        lists = list_array(part_lists[parts].astype(np.int32), np.append(starts, len(parts)))
+        return queries.take(rows[starts]).append_column("shard", pa.array(shards[starts])).append_column("lists", lists)
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The ``vec_id`` and ``embedding`` of the rows that take part."""
     finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
@@ -111,20 +143,17 @@ def search(index: VectorIndex, queries: DataFrame, ratio: float, k: int = 10) ->
     The score is the exact distance, and ties go to the smaller id. A query never finds its own id,
     gets fewer than ``k`` rows only if there are no more candidates, and counts once if repeated.
     """
-    asked = usable_vectors(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
-    choose = partial(_scanned_lists, index.graph, index.sizes > k, index.settings.beam, ratio)
-    probe = array_function(queries.sparkSession, choose, "array<int>")
-    shard_counts = np.maximum(1, -(-index.sizes // index.settings.shard_size))
-    shards = F.get(F.from_json(F.lit(str(shard_counts.tolist())), "array<long>"), "list")
-
-    def listed(rows: DataFrame, resident: bool) -> DataFrame:
-        roles = F.lit(resident).alias("resident"), F.lit(not resident).alias("visitor")
-        return rows.select("vec_id", "embedding", F.explode("lists").alias("list"), *roles)
-
-    postings = listed(index.entries, True).withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
-    probes = listed(asked.withColumn("lists", probe("embedding")), False)
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return _ranked(visit_cells(postings.union(probes), ["list", "shard"], partial(_scan_list, k), _HITS), k)
+    length = index.graph.centroids.shape[1]
+    shards = Shards.packing(index.sizes, min(index.settings.shard_size, math.ceil(_SHARD_VALUES / length)))
+    postings = index.entries.withColumn("list", F.explode("lists")).select(
+        "vec_id", "embedding", shards.of_posting().alias("shard"), F.array("list").alias("lists")
+    )
+    asked = usable_vectors(queries).where(F.size("embedding") == length)
+    route = partial(_route, index.graph, shards, index.sizes > k, index.settings.beam, ratio)
+    probes = map_batches(asked, route, f"{asked.schema.toDDL()}, shard long, lists array<int>")
+    rows = postings.withColumn("resident", F.lit(True)).union(probes.withColumn("resident", F.lit(False)))
+    rows = rows.withColumn("visitor", ~F.col("resident"))
+    return _ranked(visit_cells(rows, ["shard"], partial(_scan_shard, k), _HITS), k)
 
 
 def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int = 10) -> DataFrame:
@@ -140,33 +169,54 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _searches(graph: CentroidGraph, embeddings: pa.Array, beam: int, ratio: float) -> Iterator[Found]:
-    for start in range(0, len(embeddings), graph.batch_size):
-        yield graph.search(matrix(embeddings[start : start + graph.batch_size]), beam, ratio)
+def _slices(rows: pa.Array | pa.RecordBatch, size: int) -> Iterator:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
-def _as_lists(found: Found, chosen: np.ndarray) -> pa.Array:
-    bounds = np.flatnonzero(np.append(changes(found.vectors[chosen]), True))
-    return list_array(found.centroids[chosen].astype(np.int32), bounds)
+def _posted_lists(graph: CentroidGraph, settings: IndexSettings, embeddings: pa.Array) -> pa.Array:
+    def posted(part: pa.Array) -> pa.Array:
+        found = graph.search(matrix(part), settings.beam)
+        chosen = (found.ranks == 0) | ((found.ranks < settings.replicas) & (found.ratios <= settings.closure))
+        bounds = np.flatnonzero(np.append(changes(found.vectors[chosen]), True))
+        return list_array(found.centroids[chosen].astype(np.int32), bounds)
 
+    return pa.concat_arrays(list(map(posted, _slices(embeddings, graph.batch_size))))
 
-def _posted_lists(graph: CentroidGraph, settings: IndexSettings, embeddings: pa.Array) -> pa.Array:
-    def posted(found: Found) -> pa.Array:
-        on_boundary = (found.ranks < settings.replicas) & (found.ratios <= settings.closure)
-        return _as_lists(found, (found.ranks == 0) | on_boundary)
 
-    return pa.concat_arrays(list(map(posted, _searches(graph, embeddings, settings.beam, 1.0))))
+def _route(
+    graph: CentroidGraph, shards: Shards, ample: np.ndarray, beam: int, ratio: float, batches: Batches
+) -> Batches:
+    """Send queries to the lists within the ratio, or to all if none of those is ``ample`` enough to fill a result."""
+    for queries in (part for batch in batches for part in _slices(batch, graph.batch_size)):
+        found = graph.search(matrix(queries["embedding"]), beam, ratio)
+        wanted = np.zeros((len(queries), len(ample)), bool)
+        wanted[found.vectors, found.centroids] = (found.ranks < _LEAST_LISTS) | (found.ratios <= ratio)
+        wanted[~(wanted & ample).any(axis=1)] = True
+        yield shards.visits(queries, wanted)
 
 
-def _scanned_lists(graph: CentroidGraph, ample: np.ndarray, beam: int, ratio: float, embeddings: pa.Array) -> pa.Array:
-    """The lists within the ratio, or all lists where none of those is ``ample`` enough to fill a result."""
-    chosen = (
-        lists
-        for found in _searches(graph, embeddings, beam, ratio)
-        for lists in _as_lists(found, (found.ranks < _LEAST_LISTS) | (found.ratios <= ratio)).to_numpy(False)
-    )
-    every = np.arange(len(ample), dtype=np.int32)
-    return pa.array([lists if ample[lists].any() else every for lists in chosen], pa.list_(pa.int32()))
+def _rows_by_list(rows: pa.RecordBatch) -> dict[int, np.ndarray]:
+    lists, bounds = flat_lists(rows["lists"])
+    order = np.argsort(lists, kind="stable")
+    starts = np.flatnonzero(changes(lists[order]))
+    return dict(zip(lists[order[starts]].tolist(), np.split(owners(bounds)[order], starts[1:]), strict=True))
+
+
+def _scan_shard(k: int, entries: pa.RecordBatch, queries: Batches) -> Batches:
+    """Each query scans only the lists that it names, and keeps ``k`` hits of the whole shard."""
+    posted = {number: entries.take(rows) for number, rows in _rows_by_list(entries).items()}
+    for part in (part for batch in queries for part in _slices(batch, _QUERIES_AT_ONCE)):
+        asking, vectors = _rows_by_list(part), part.select(["vec_id", "embedding"])
+        scans = (_scan_list(k, posted[number], [vectors.take(asking[number])]) for number in asking.keys() & posted)
+        if hits := [found for scan in scans for found in scan]:
+            yield _nearest(k, pa.concat_batches(hits))
+
+
+def _nearest(k: int, hits: pa.RecordBatch) -> pa.RecordBatch:
+    asking, ids, scores = (hits[name].to_numpy() for name in ("query_id", "vec_id", "score"))
+    order = np.lexsort([ids, scores, asking])
+    order = order[changes(asking[order]) | changes(ids[order])]
+    return hits.take(order[places(asking[order]) < k])
 
 
 def _scan_everything(queries: Broadcast, k: int, batches: Batches) -> Batches:
@@ -179,7 +229,7 @@ def _scan_list(k: int, entries: pa.RecordBatch, queries: Batches) -> Batches:
     ids, firsts = np.unique(entries["vec_id"].to_numpy(), return_index=True)
     vectors, step = matrix(entries["embedding"])[firsts], max(1, _CELLS_AT_ONCE // len(ids))
     largest, last = (vectors**2).sum(axis=1).max(), min(k, len(ids) - 1)
-    for part in (batch[start : start + step] for batch in queries for start in range(0, len(batch), step)):
+    for part in (part for batch in queries for part in _slices(batch, step)):
         asking, points = part["vec_id"].to_numpy(), matrix(part["embedding"])
         rough = squared_distances(points, vectors)
         limits = np.partition(rough, last, axis=1)[:, last] + 1e-12 * (largest + (points**2).sum(axis=1))

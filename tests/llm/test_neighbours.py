@@ -1,10 +1,12 @@
 import math
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playhead.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
-from playhead.llm.neighbours import IndexSettings, build_index, search, tune_ratio
+from playhead.llm.neighbours import IndexSettings, Shards, build_index, search, tune_ratio
 from playhead.llm.queries import nearest_neighbours, read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import table, with_clutter
@@ -55,6 +57,20 @@ def test_clustered_vectors_reach_the_recall_from_a_few_lists(spark):
     assert len(index.graph.search(clustered(3000)[:100].astype(float), 2, ratio).centroids) < 100 * len(index.sizes) / 4
     found = rows_of(search(index, vectors.where("vec_id % 50 = 0"), ratio))
     assert len(found) == 600 and recall(found, by_brute_force(rows, range(0, 3000, 50))) >= 0.9
+    finely_cut = replace(index, settings=replace(index.settings, shard_size=70))
+    assert sorted(rows_of(search(finely_cut, vectors.where("vec_id % 50 = 0"), ratio))) == sorted(found)
+
+
+def test_a_query_travels_once_to_each_shard_and_shards_stay_bounded():
+    sizes = np.array([100] * 95 + [0, 5500] + [100] * 100)
+    shards = Shards.packing(sizes, 1000)
+    wanted = np.array([np.ones(len(sizes), bool), sizes == 5500])
+    visits = shards.visits(pa.record_batch({"vec_id": [0, 1]}), wanted).to_pylist()
+    everywhere, hot_only = ([visit for visit in visits if visit["vec_id"] == query] for query in (0, 1))
+    assert [visit["shard"] for visit in everywhere] == list(range(25))
+    assert [(visit["shard"], visit["lists"]) for visit in hot_only] == [(shard, [96]) for shard in range(9, 15)]
+    loads = [(sizes / shards.spans)[visit["lists"]].sum() for visit in everywhere]
+    assert sum(loads) == pytest.approx(sizes.sum()) and max(loads) < 3000
 
 
 def test_a_much_repeated_vector_is_split_and_its_ties_go_to_the_smaller_id(spark):
