@@ -3,14 +3,16 @@
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 LETTER, UPPER, DIGIT, SPACE = 1, 2, 4, 8
 
-ODD_BASE = np.uint64(0x9E3779B97F4A7C15)
+# The base of the rolling hash, its inverse modulo 2 ** 64, and how many powers of each are tabulated.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE, _STRIDE = pow(_BASE, -1, 2**64), 2**19
 
 
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -66,12 +68,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """A 64-bit rolling hash of each span, taken from prefix sums at a cost independent of its length."""
-    powers, inverses = _powers(max(19, len(symbols).bit_length()))
+    powers, inverses = _powers(_BASE), _powers(_INVERSE)
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.add(symbols, np.uint64(1), out=sums[1:])
-    sums[1:] *= powers[: len(symbols)]
+    for at in range(0, len(symbols), _STRIDE):
+        terms = sums[1 + at : 1 + at + _STRIDE]
+        terms *= powers[: len(terms)]
+        if at:
+            terms *= np.uint64(pow(_BASE, at, 2**64))
     np.cumsum(sums, out=sums)
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    sums = sums[ends] - sums[starts]
+    if len(symbols) >= _STRIDE:
+        strides, starts = np.divmod(np.r_[starts], _STRIDE)
+        sums *= (inverses[-1] ** np.arange(1 + len(symbols) // _STRIDE, dtype=np.uint64))[strides]
+    sums *= inverses[starts]
+    return mix(sums)
 
 
 def gram_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,10 +154,9 @@ def _folding() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> list[np.ndarray]:
-    bases = ODD_BASE, pow(int(ODD_BASE), -1, 2**64)
-    return [np.cumprod(np.full(2**bits, base, np.uint64)) for base in bases]
+@cache
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(_STRIDE, base, np.uint64))
 
 
 @dataclass(frozen=True)
@@ -170,5 +180,10 @@ class Characters:
         """A row of hashes of the folded words, a row for each stem length, and each text's bounds."""
         folded = self.folded()
         starts, ends = runs(folded > 0)
-        cuts = np.stack([ends, *(np.minimum(ends, starts + stem) for stem in stems)])
-        return span_hashes(folded, starts, cuts), np.searchsorted(starts, self.bounds)
+        hashes = np.empty((1 + len(stems), len(starts)), np.uint64)
+        for part in blocks(np.diff(ends, prepend=0), _STRIDE - 1):
+            origin = starts[part.start]
+            first, last = starts[part] - origin, ends[part] - origin
+            cuts = np.stack([last, *(np.minimum(last, first + stem) for stem in stems)])
+            hashes[:, part] = span_hashes(folded[origin : origin + last[-1]], first, cuts)
+        return hashes, np.searchsorted(starts, self.bounds)

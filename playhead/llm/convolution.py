@@ -11,6 +11,7 @@ from playhead.llm.tasks import text_blocks
 
 # The share of words expected to mark the positive class, and how much one multiplies its odds.
 _MARKER_PRIOR, _MARKER_ODDS = 1e-4, 100
+_POSITIONS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -65,10 +66,20 @@ class ConvolutionalClassifier:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The probability of the positive class for each text."""
-        rows, bounds = self._rows(*self._hashes(texts))
-        pooled = np.maximum.reduceat(self._convolve(self._embed(rows)), bounds[:-1], axis=1).T
+        pooled = self._pool(*self._rows(*self._hashes(texts)))
         return pa.array(self._probability(np.maximum(pooled + self.biases, 0)))
 
+    def _pool(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each filter's highest response in each text, found in overlapping windows of bounded length."""
+        pooled = np.full((len(bounds) - 1, len(self.biases)), -np.inf, np.float32)
+        for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
+            end = min(start + _POSITIONS_AT_ONCE, bounds[-1])
+            responses = self._convolve(self._embed(rows[:, start : end + self.taps - 1]))[:, : end - start]
+            texts = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
+            highest = np.maximum.reduceat(responses, (bounds[texts] - start).clip(0), axis=1).T
+            pooled[texts] = np.maximum(pooled[texts], highest)
+        return pooled
+
     def _hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes, bounds = Characters.of(decoded(texts)).word_hashes(self.settings.stems)
         return hashes.astype(np.uint32) + np.arange(len(hashes), dtype=np.uint32)[:, None], bounds

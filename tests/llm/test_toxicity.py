@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playhead.llm import convolution
 from playhead.llm.convolution import ConvolutionalClassifier, NetworkSettings
 from playhead.llm.examples import collect_examples
 from playhead.llm.queries import read_table, toxicity_scores
@@ -37,6 +38,16 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless():
     assert ((network(texts[1000:]).to_numpy() > 0.5) == positive[1000:]).mean() > 0.95
 
 
+@pytest.mark.parametrize("positions", [1, 2, 7, 50])
+def test_scores_do_not_depend_on_where_windows_are_cut(positions, monkeypatch):
+    chance = random.Random(positions)
+    texts = pa.array([prose(chance, words) for words in (0, 1, 2, 90, 0, 5, 40, 3)], pa.binary())
+    network = ConvolutionalClassifier(texts, np.arange(8) % 2, 0.5, NetworkSettings(min_steps=20))
+    at_once = network(texts).to_pylist()
+    monkeypatch.setattr(convolution, "_POSITIONS_AT_ONCE", positions)
+    assert network(texts).to_pylist() == pytest.approx(at_once, rel=1e-5)
+
+
 def test_one_insult_is_found_at_the_end_of_a_long_text_and_odd_rows_are_clean(spark):
     chance = random.Random(1)
     training = [prose(chance, 40) + " grobnak" * (doc % 4 == 0) for doc in range(200)]
