@@ -1,6 +1,7 @@
 """The lattice of all ways to cut words into pieces, and its n best paths (Nagata, 1994)."""
 
-from heapq import heappop, heappush
+from collections import deque
+from math import inf
 
 import numpy as np
 
@@ -8,6 +9,9 @@ from playhead.llm.arrays import offsets
 
 Path = tuple[float, tuple[int, ...]]
 
+# With fewer words than this left, a step on arrays costs more than one on plain numbers for each.
+_FEW_WORDS = 8
+
 
 class Lattice:
     """Many words side by side within ``bounds``, with forward Viterbi scores for all their positions.
@@ -24,7 +28,8 @@ class Lattice:
         lengths = np.diff(bounds)
         longest_first = bounds[:-1][np.argsort(-lengths, kind="stable")]
         still_going = len(lengths) - np.cumsum(np.bincount(lengths))
-        for depth, count in enumerate(still_going[:-1]):
+        together = still_going[still_going >= _FEW_WORDS]
+        for depth, count in enumerate(together):
             ends, rows = longest_first[:count] + depth, np.arange(count)
             edges = weights[ends, : depth + 1].astype(np.float64)
             totals = edges.copy()
@@ -34,6 +39,8 @@ class Lattice:
             self.forward[ends], self._last_length[ends] = totals[rows, choice], choice + 1
             totals[rows, choice] = np.where(choice < depth, runner_up[ends - choice - 1] + edges[rows, choice], -np.inf)
             runner_up[ends] = totals.max(axis=1)
+        for word in np.flatnonzero(lengths > len(together)):
+            self._finish_alone(bounds[word], bounds[word] + len(together), bounds[word + 1], runner_up)
         self.score = self.forward[bounds[1:] - 1]
         self.margin = self.score - runner_up[bounds[1:] - 1]
 
@@ -51,14 +58,15 @@ class Lattice:
         """The ``n`` best paths of one word, best first, by A* search from its end to its start.
 
         The forward score is exactly the best that the rest of a path can add, so complete paths
-        leave the queue in order of score, and no other path is ever extended.
+        leave the queue in order of score, and no other path is ever extended. The queue therefore
+        needs only as many entries as there are paths left to find.
         """
         span = slice(self.bounds[word], self.bounds[word + 1])
-        pieces, weights, forward = self.pieces[span], self.weights[span], [0.0, *self.forward[span].tolist()]
+        pieces, weights, forward = self.pieces[span], self.weights[span], np.append(0.0, self.forward[span]).data
         # Entries: the shortfall against the best path, the position reached, a serial number, the pieces so far.
         queue, found, serial = [(0.0, len(pieces), 0, None)], [], 0
         while queue and len(found) < n:
-            shortfall, position, _, tail = heappop(queue)
+            shortfall, position, _, tail = queue.pop(0)
             if position == 0:
                 found.append((forward[-1] - shortfall, tuple(_unchain(tail))))
                 continue
@@ -67,9 +75,24 @@ class Lattice:
                 if piece >= 0:
                     start, serial = position - length, serial + 1
                     loss = forward[position] - (forward[start] + weight)
-                    heappush(queue, (shortfall + loss, start, serial, (piece, tail)))
+                    queue.append((shortfall + loss, start, serial, (piece, tail)))
+            queue = sorted(queue)[: n - len(found)]
         return found
 
+    def _finish_alone(self, start: int, reached: int, stop: int, runner_up: np.ndarray) -> None:
+        """Carry the forward pass of one long word on to its end, from the scores of its latest positions."""
+        scores = zip(self.forward[start:reached].tolist(), runner_up[start:reached].tolist())
+        latest = deque([(0.0, -inf), *scores], maxlen=self.weights.shape[1])
+        for end in range(reached, stop):
+            best, second, choice = -inf, -inf, 0
+            for length, (weight, (before, behind)) in enumerate(zip(self.weights[end].tolist(), reversed(latest)), 1):
+                if (total := before + weight) >= best:
+                    best, second, choice = total, max(best, behind + weight), length
+                elif total > second:
+                    second = total
+            latest.append((best, second))
+            self.forward[end], runner_up[end], self._last_length[end] = best, second, choice
+
 
 def _unchain(link: tuple | None) -> list[int]:
     pieces = []

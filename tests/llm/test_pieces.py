@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from playhead.llm import pieces
+from playhead.llm import lattice, pieces
 from playhead.llm.piece_vocabulary import PieceVocabulary
 from playhead.llm.pieces import Segmenter, decode_pieces, encode_pieces, segmentation
 from playhead.llm.queries import piece_encodings, read_table, tokenizer_file
@@ -80,6 +80,23 @@ def test_a_bpe_model_encodes_any_text_as_the_library_does(bpe_segmenter, texts):
     assert encoded.field("round_trip").to_pylist() == ["▁" not in text for text in texts]
 
 
+def test_words_scored_together_or_alone_get_the_same_segmentations(unigram_model, bpe_segmenter, monkeypatch):
+    chance = random.Random(3)
+    texts = pa.array(["".join(chance.choices("aaaabbc ", k=size)) for size in range(80)] + ["a" * 300], pa.binary())
+    for vocabulary in (PieceVocabulary(unigram_model), bpe_segmenter.vocabulary):
+        results = []
+        for few_words in (1, 8, 10**6):
+            monkeypatch.setattr(lattice, "_FEW_WORDS", few_words)
+            results.append(Segmenter(vocabulary, 5)(texts).to_pylist())
+        assert results[0] == results[1] == results[2]
+
+
+def test_long_runs_without_a_word_boundary_encode_as_the_library_does(bpe_segmenter):
+    texts = ["=" * 50_001, " " * 20_000, "la" * 10_000]
+    encoded = bpe_segmenter(pa.array(texts, pa.binary()))
+    assert encoded.field("ids").to_pylist() == bpe_segmenter.vocabulary.model.encode(texts, num_threads=1)
+
+
 def test_words_that_share_a_cache_slot_or_its_width_stay_apart(bpe_segmenter, monkeypatch):
     monkeypatch.setattr(pieces, "_SLOTS", 3)
     segmenter, chance = Segmenter(bpe_segmenter.vocabulary, 2), random.Random(2)
