@@ -40,8 +40,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def balance_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large languages until each weighs as the root of its share; nothing is repeated."""
-    return mixing.apply_mixture(docs, mixing.plan_mixture(docs, docs.select("doc_id", "lang"), max_rate=1.0))
+    """Thin out large languages and repeat small ones until each weighs as the root of its share.
+
+    As many tokens come out as went in, on average. A language too scarce for its weight leaves the rest to the others.
+    """
+    return mixing.apply_mixture(docs, mixing.plan_mixture(docs, docs.select("doc_id", "lang")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ plain DataFrame expressions: the rates, one per document, never leave the execut
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -51,21 +52,29 @@ def token_targets(
     max_rate: float = 4.0,
     temperature: float = 2.0,
 ) -> np.ndarray:
-    """Tokens wanted of each domain: as many in all as there are, or as ``max_rate`` leaves within reach.
+    """Tokens wanted of each domain: as many in all as there are, however scarce any one domain is.
 
     Without ``weights``, shares are the domains' own raised to ``1 / temperature``, which favours
     the small ones. A domain that ``weights`` omits gets 0, and one without tokens is ignored.
+
+    A domain that cannot fill its share at ``max_rate`` gives what it can, and the others divide the
+    shortfall by their shares. The total falls short only if every wanted domain is exhausted.
     """
     if weights and min(weights.values()) < 0:
         raise ValueError("weights cannot be negative")
     shares = supply ** (1 / temperature) if weights is None else np.array([weights.get(name, 0.0) for name in domains])
     wanted = (shares > 0) & (supply >= 1)
-    if not wanted.any():
-        return np.zeros(len(domains))
-    shares = np.where(wanted, shares, 0) / shares[wanted].sum()
-    # A domain's last tokens sit in documents that mostly belong to others, and cannot be had alone.
-    reachable = 0.98 if wanted.sum() > 1 else 1.0
-    return shares * min(supply.sum(), reachable * max_rate * (supply[wanted] / shares[wanted]).min())
+    # A domain's last tokens sit in documents that mostly belong to others, and cannot be repeated alone.
+    reachable = max(0.98 * max_rate, min(1.0, max_rate)) if wanted.sum() > 1 else max_rate
+    targets, limits = np.zeros(len(domains)), reachable * supply
+    while wanted.any():
+        targets[wanted] = shares[wanted] / shares[wanted].sum() * (supply.sum() - targets[~wanted].sum())
+        scarce = targets > limits
+        if not scarce.any():
+            break
+        logger.warning("too few tokens to fill the share of %s", ", ".join(compress(domains, scarce)))
+        targets, wanted = np.minimum(targets, limits), wanted & ~scarce
+    return targets
 
 
 def fit_rates(

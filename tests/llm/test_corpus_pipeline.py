@@ -36,14 +36,31 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
 
     docs = carry_over(stages["mixing"](spark, docs, tmp_path))
     mixed = Counter(rows_of(docs, "doc_id", "text", "lang"))
-    shares = Counter(lang for *_, lang in mixed)
-    assert docs.dtypes == columns and mixed <= remaining
+    shares = Counter(lang for *_, lang in mixed.elements())
+    assert docs.dtypes == columns and mixed.keys() <= remaining.keys()
+    assert all(mixed[row] in ((1, 2) if row[2] == "south" else (0, 1)) for row in remaining)
+    assert mixed.total() == pytest.approx(remaining.total(), rel=0.05)
     assert shares["south"] > 55 and shares["north"] / shares["south"] == pytest.approx(2, abs=0.4)
 
     encoded = rows_of(stages["sentencepiece"](spark, docs, tmp_path), "n_pieces", "round_trip")
     assert len(encoded) == mixed.total() and all(pieces > 80 and round_trip for pieces, round_trip in encoded)
 
 
+def test_one_document_in_a_rare_language_barely_changes_what_the_others_keep(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(doc, prose(chance, 60, lang), lang) for doc, lang in enumerate(["north"] * 800 + ["south"] * 200)]
+    rare = (1000, prose(chance, 60, "east"), "east")
+
+    def kept(docs):
+        mixed = corpus_pipeline.balance_languages(spark, table(spark, docs, COLUMNS), tmp_path)
+        return Counter(doc for (doc,) in rows_of(mixed, "doc_id"))
+
+    without, beside = kept(rows), kept([*rows, rare])
+    assert beside.pop(1000) >= 1
+    assert (without - beside).total() + (beside - without).total() <= 0.02 * len(rows)
+    assert beside.total() == pytest.approx(len(rows), rel=0.03)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     table(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

@@ -31,14 +31,27 @@ def test_targets_out_of_reach_get_the_least_squares_answer(spark):
     assert fitted(spark, rows, [150, 50], max_rate=1.5)[0] == 1.5
 
 
-def test_targets_shrink_to_what_the_scarcest_domain_allows():
+def test_targets_add_up_to_the_whole_supply():
     supply, domains = np.array([900.0, 100.0, 0.0]), ["big", "small", "absent"]
     assert mixing.token_targets(supply, domains).tolist() == [750, 250, 0]
     even = mixing.token_targets(supply, domains, {"big": 2, "small": 2, "absent": 1, "other": 5}, max_rate=1)
-    assert even.tolist() == [98, 98, 0]
+    assert even.tolist() == [900, 100, 0]
     assert not mixing.token_targets(supply, domains, {}).any()
 
 
+def test_the_shortfall_of_scarce_domains_is_spread_by_weight(caplog):
+    supply, weights = np.array([6000.0, 3475.0, 500.0, 25.0]), {"big": 3, "middle": 1, "small": 1, "tiny": 1}
+    assert mixing.token_targets(supply, list(weights), weights) == pytest.approx([5956.5, 1985.5, 1960, 98])
+    assert "small" in caplog.text and "tiny" in caplog.text and "middle" not in caplog.text
+
+
+@pytest.mark.parametrize("max_rate", [1, 4, np.inf])
+def test_a_rare_domain_barely_moves_the_other_targets(max_rate):
+    without = mixing.token_targets(np.array([9e6, 1e6]), ["big", "small"], max_rate=max_rate)
+    targets = mixing.token_targets(np.array([9e6, 1e6, 100]), ["big", "small", "rare"], max_rate=max_rate)
+    assert targets[:2] == pytest.approx(without, rel=0.005) and targets.sum() == pytest.approx(10_000_100)
+
+
 def test_a_hot_source_is_brought_down_to_its_weight(spark):
     chance = random.Random(0)
     sources = chance.choices(["north", "south", "east"], [8, 1, 1], k=1500)
