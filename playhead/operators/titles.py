@@ -39,17 +39,17 @@ _EDITION_NOTE = rf"(?i)(?<=\S)(?:\s*[(\[]{_NOTE}[)\]]|\s+-\s(?!.*\s-\s){_NOTE}$)
 _ROMAN_NUMBER = r"(?i)\s([ivx]+)\s*$"
 
 
-def resolve_title_variants(plays: DataFrame, min_length_for_typos: int = 6) -> DataFrame:
+def resolve_title_variants(plays: DataFrame) -> DataFrame:
     """One row per spelling of a song or series, with the name under which to report it.
 
     Spellings are the same work if they differ only in case, accents, spacing, punctuation or an
     edition note such as ``(Live)``. One lost, added or wrong letter or two swapped ones also count,
-    but only between names of at least ``min_length_for_typos`` that were seen with the same artist,
-    or episode, and the same duration and numbers. The reported name is the most played spelling
-    without an edition note.
+    however short the names, but only if they were seen with the same artist, or episode, and the
+    same duration and numbers. Names with nothing in common, such as ``A`` and ``B``, stay apart.
+    The reported name is the most played spelling without an edition note.
     """
     sightings = materialize(_sightings(plays))
-    slips = connected_components(_typo_links(sightings, min_length_for_typos)).toDF("work", "corrected")
+    slips = connected_components(_typo_links(sightings)).toDF("work", "corrected")
     spellings = (
         join_on(sightings, slips, ["work"], "left")
         .groupBy(F.coalesce("corrected", "work").alias("work"), "kind", "artist", "title", "is_edition")
@@ -109,11 +109,11 @@ def _sightings(plays: DataFrame) -> DataFrame:
     return counted.withColumns({"work": work, "numbers": numbers, "is_edition": bare != F.col("title")})
 
 
-def _typo_links(sightings: DataFrame, min_length: int) -> DataFrame:
+def _typo_links(sightings: DataFrame) -> DataFrame:
     """Links that connect the names of one recording that are a slip apart, whatever other names there are."""
     name = F.col("work.name")
     recording = F.xxhash64(F.to_json(F.struct("kind", "work.by", "season", "episode", "duration", "numbers")))
-    comparable = sightings.where((F.col("duration") > 0) & (F.length(name) >= min_length))
+    comparable = sightings.where(F.col("duration") > 0)
     names = comparable.select("work", recording.alias("recording")).distinct()
     slips = names.withColumn("slip", F.explode(_slips(name)))
     hubs = slips.groupBy("recording", "slip").agg(F.min("work").alias("hub"), F.count("*").alias("names"))
@@ -123,7 +123,7 @@ def _typo_links(sightings: DataFrame, min_length: int) -> DataFrame:
 def _slips(name: Column) -> Column:
     """Digests of the name with a gap put in, a letter blanked, or two neighbours sorted, at every place.
 
-    Two names share one exactly if they are at most one slip apart.
+    Two names share one exactly if they are at most one slip apart and have a character in common.
     """
 
     def at(place: Column) -> Column:
@@ -133,4 +133,6 @@ def _slips(name: Column) -> Column:
         pair = F.substring(name, place + 1, 2)
         return F.array(around(F.lit(""), 0), around(F.lit(""), 1), around(F.least(pair, F.reverse(pair)), 2))
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), at)))
+    digests = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), at)))
+    all_blank = F.xxhash64(F.lit(""), F.lit(""), F.lit(""))
+    return F.array_remove(digests, all_blank)

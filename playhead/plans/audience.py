@@ -78,14 +78,12 @@ def similar_listeners(spark: SparkSession, data_dir: str, min_jaccard: float = 0
     return taste_overlap.similar_listeners(read_landed(spark, data_dir, "plays"), min_jaccard)
 
 
-def resolve_title_variants(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, min_length_for_typos: int = 6
-) -> DataFrame:
+def resolve_title_variants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Map the spellings and editions of each song or series to one name, for reports to join.
 
-    A name of under ``min_length_for_typos`` letters is too often one letter away from another to count as a slip.
+    A slip of one letter counts even in a short name, where the artist or episode and the duration match.
     """
-    return titles.resolve_title_variants(current_plays(spark, data_dir, work_dir), min_length_for_typos)
+    return titles.resolve_title_variants(current_plays(spark, data_dir, work_dir))
 
 
 def top_songs_across_editions(

@@ -54,3 +54,15 @@ def test_an_unrelated_title_cannot_change_a_group(spark):
     plays = [play(0, series_name=name, season=1, episode=1) for name in names + others]
     resolved = dict(rows_of(resolve_title_variants(frame(spark, plays)), "title", "canonical_title"))
     assert resolved == dict.fromkeys(names, "Salt and Stone") | dict(zip(others, others))
+
+
+def test_slips_in_short_names_are_linked_within_one_recording(spark):
+    # The names and their misspellings are made up for the test.
+    usual = dict.fromkeys(["Tide", "Tiide", "Tde", "Tode", "Tdie"], "Tide") | {"Go": "Go", "Og": "Go"}
+    usual |= {"Embers": "Embers", "Embrs": "Embers", "A": "A", "B": "B"}
+    plays = [play(0, artist="Pia", title=title, duration=200) for title in [*usual, *usual.values()]]
+    plays += [play(0, artist="Pia", title="Ride", duration=185), play(0, artist="Quin", title="Side", duration=200)]
+    plays += [play(0, series_name=name, season=1, episode=1) for name in ["Moor", "Moor", "Mor"]]
+    plays.append(play(0, series_name="Moon", season=1, episode=2))
+    resolved = dict(rows_of(resolve_title_variants(frame(spark, plays)), "title", "canonical_title"))
+    assert resolved == usual | {"Ride": "Ride", "Side": "Side", "Moor": "Moor", "Mor": "Moor", "Moon": "Moon"}
