@@ -6,6 +6,12 @@ classes. Two users who must share ``o`` artists have their first ``g + 1`` commo
 last ``o - g - 1`` of each list, and two of those fall into the same class. So only users who share
 a same-class pair of their rarer artists are compared. No pair of users is missed, and an artist
 whom everybody plays brings nobody together. ``g`` grows with the list, which keeps classes small.
+
+The users who share two well-known artists still make a number of pairs that grows with the square
+of the audience. So each signature carries two upper bounds on the overlap, and the join discards
+the pairs that fall short of either before they are shuffled. One is the room left in the list. The
+other comes from a bitmap in which each artist flips one bit (Sandes, Teodoro and Melo, 2020): two
+bitmaps differ in no more bits than the lists differ in artists.
 """
 
 import math
@@ -14,11 +20,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playhead.operators.keyed import join_on, salted_join
+from playhead.operators.keyed import broadcast_if_small, join_on, salted_join
 from playhead.operators.listening import listens
 from playhead.operators.timeline import with_place
 from playhead.runtime import materialize
 
+BITMAP_WORDS = 4
+
 
 def similar_listeners(
     plays: DataFrame, min_jaccard: float = 0.4, min_artists: int = 5
@@ -28,16 +36,15 @@ def similar_listeners(
     if not 0 < threshold <= 1 or math.ceil(_smaller_share(threshold) * min_artists) < 2:
         raise ValueError("min_jaccard and min_artists must demand at least two shared artists")
     tastes = materialize(_ranked_tastes(plays, min_artists))
+    pairs = materialize(_candidates(tastes, threshold))
+    lists = broadcast_if_small(materialize(_artist_lists(tastes, pairs)))
 
     shared = F.col("shared_artists")
     union = F.col("size") + F.col("other_size") - shared
-    heard = tastes.select("user_name", "artist")
     return (
-        _candidates(tastes, threshold)
-        .transform(join_on, heard, ["user_name"])
-        .join(heard.toDF("other", "artist"), ["other", "artist"])
-        .groupBy("user_name", "other", "size", "other_size")
-        .agg(F.count("*").alias("shared_artists"))
+        pairs.join(lists, "user_name")
+        .join(lists.toDF("other", "other_artists"), "other")
+        .withColumn("shared_artists", F.size(F.array_intersect("artists", "other_artists")).cast("bigint"))
         .where(shared >= _ceil_share(union, threshold))
         .select(
             F.least("user_name", "other").alias("user_a"),
@@ -49,47 +56,69 @@ def similar_listeners(
 
 
 def _ranked_tastes(plays: DataFrame, min_artists: int) -> DataFrame:
-    """Each user's shareable artists, with the list's ``size`` and their ``place``, rarest first."""
+    """Each user's shareable artists, with the list's ``size`` and ``bitmap`` and their ``place``, rarest first."""
     heard = listens(plays).select("user_name", "artist").distinct()
     popularity = heard.groupBy("artist").agg(F.count("*").alias("listeners"))
-    sizes = heard.groupBy("user_name").agg(F.count("*").alias("size")).where(F.col("size") >= min_artists)
+    sizes = heard.groupBy("user_name").agg(F.count("*").alias("size"), _bitmap()).where(F.col("size") >= min_artists)
     described = materialize(join_on(join_on(heard, popularity, ["artist"]), sizes, ["user_name"]))
     ranked = with_place(described, ["user_name"], ["listeners", "artist"])
     return ranked.where(F.col("listeners") > 1).drop("listeners")
 
 
+def _bitmap() -> Column:
+    """An aggregate over artists: 64-bit words in which each of them has flipped one bit."""
+    word = F.pmod(F.shiftright(F.xxhash64("artist"), 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(artist) & 63))")
+    return F.array(*[F.bit_xor(F.when(word == i, bit).otherwise(0)) for i in range(BITMAP_WORDS)]).alias("bitmap")
+
+
+def _artist_lists(tastes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shareable ``artists`` of each user who is in one of the pairs."""
+    paired = pairs.select(F.explode(F.array("user_name", "other")).alias("user_name")).distinct()
+    theirs = join_on(tastes, paired, ["user_name"], "left_semi")
+    return theirs.groupBy("user_name").agg(F.collect_list("artist").alias("artists"))
+
+
 def _candidates(tastes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with a common signature; ``user_name`` has the shorter list and sets the class count."""
+    """Pairs that may overlap enough; ``user_name`` has the shorter list and sets the class count."""
     size = F.col("size")
     overlap_as_smaller = _ceil_share(size, _smaller_share(threshold))
     least_partner = _ceil_share(size, threshold)
     own_tier = _tier(size, threshold)
     smaller = _signatures(tastes, own_tier, overlap_as_smaller)
     partner_tiers = F.explode(F.sequence(_tier(least_partner, threshold), own_tier))
-    larger = _signatures(tastes, partner_tiers, least_partner).toDF("other", "other_size", "signature")
+    larger = _signatures(tastes, partner_tiers, least_partner)
+    larger = larger.toDF("other", "other_size", "other_bitmap", "other_room", "signature")
 
     in_order = (size < F.col("other_size")) | (
         (size == F.col("other_size")) & (F.col("user_name") < F.col("other"))
     )
+    total = size + F.col("other_size")
+    needed = _ceil_share(total, threshold / (1 + threshold))
+    unshared = sum(F.bit_count(F.col("bitmap")[i].bitwiseXOR(F.col("other_bitmap")[i])) for i in range(BITMAP_WORDS))
     return (
         salted_join(smaller, larger, ["signature"])
         .where(in_order & (size >= _ceil_share(F.col("other_size"), threshold)))
-        .drop("signature")
+        .where((F.least("room", "other_room") >= needed) & (total - unshared >= 2 * needed))
+        .select("user_name", "size", "other", "other_size")
         .distinct()
     )
 
 
 def _signatures(tastes: DataFrame, tier: Column, overlap: Column) -> DataFrame:
+    """Same-class pairs of artists. ``room`` is the most that a list can share if they are among the first shared."""
     classes = F.expr("shiftleft(1, tier)")
+    room = F.col("size") - F.col("second.place") + classes + 1
+    signature = F.xxhash64("tier", "first.artist", "second.artist")
     return (
         tastes.withColumn("tier", tier)
         .where(F.col("place") <= F.col("size") - overlap + classes + 1)
-        .groupBy("user_name", "size", "tier", F.pmod(F.hash("artist"), classes))
-        .agg(F.collect_list(F.xxhash64("artist")).alias("members"))
+        .groupBy("user_name", "size", "bitmap", "tier", F.pmod(F.hash("artist"), classes))
+        .agg(F.collect_list(F.struct("place", F.xxhash64("artist").alias("artist"))).alias("members"))
         .withColumn("first", F.explode("members"))
         .withColumn("second", F.explode("members"))
-        .where("first < second")
-        .select("user_name", "size", F.xxhash64("tier", "first", "second").alias("signature"))
+        .where("first.place < second.place")
+        .select("user_name", "size", "bitmap", room.alias("room"), signature.alias("signature"))
     )
 
 
