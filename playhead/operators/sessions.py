@@ -4,10 +4,11 @@ A session is a run of samples of one piece of media on one device. It ends where
 sample exceeds that sample's own threshold, which is why Spark's ``session_window`` does not fit:
 there the earlier row chooses the gap.
 
-Sessions are built in two steps. Samples are first aggregated into *fragments*, one per media key,
-media type and clock slot. A slot is as wide as the smallest threshold, so no session can break
-inside it. Only the fragments are then put in order. However many samples a media key has, it has
-at most one fragment per slot and type.
+Sessions are built from *fragments*, which are put in order within their media key. For most keys
+each sample is a fragment, and the log is shuffled once. The samples of a busy key are first
+aggregated into one fragment per media type and clock slot. A slot is as wide as the smallest
+threshold, so no session can break inside it. However many samples such a key has, its task gets at
+most one fragment per slot and type.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from playhead.functions.clock import minutes, seconds_between, slot_of
 from playhead.functions.columns import is_true
 from playhead.functions.numbers import rounded, watched_hours
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import clustered, stack
 from playhead.operators.runs import number_runs
 from playhead.operators.samples import active_plays, log_order
-from playhead.operators.timeline import along_timeline, count_before, last_before, max_before
+from playhead.operators.timeline import along_timeline, count_before, has_busy_key, last_before, max_before
 from playhead.schemas import MEDIA_KEY, SESSIONS
 
 # Columns that may change within a session, which reports the last known value of each.
@@ -74,23 +75,51 @@ class SessionRules:
 DEFAULT_RULES = SessionRules()
 
 
-def sessionize(plays: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """One row per session and media type, with bounds, watch time and completion."""
-    return summarize_sessions(number_sessions(session_fragments(plays, rules), rules), rules)
+def sessionize(plays: DataFrame, rules: SessionRules = DEFAULT_RULES, like: DataFrame | None = None) -> DataFrame:
+    """One row per session and media type, with bounds, watch time and completion.
+
+    Calling this samples for busy media keys, in ``like`` if given: a similar log that is cheaper to compute.
+    """
+    is_busy = has_busy_key(active_plays(plays if like is None else like), MEDIA_KEY)
+    # Samples without a time have no gaps between them, and only their common slot keeps them together.
+    fragments = _gathered_fragments(plays, rules, aggregated=is_busy | F.isnull("ts"))
+    # These fragments never overlap within a media type, so their openings put their attributes in order.
+    place = F.col("opening").dropFields("special_gap")
+    attributes = [_last_known(name, [place]).getField(name).alias(name) for name in ATTRIBUTES]
+    return _merged_fragments(number_sessions(fragments, rules), rules, attributes)
+
+
+def _gathered_fragments(plays: DataFrame, rules: SessionRules, aggregated: Column) -> DataFrame:
+    """Fragments with bare attributes, partitioned by key. What a lone sample implies is added after the shuffle."""
+    lone = active_plays(plays.where(~aggregated)).select(
+        *rules.key,
+        "media_type",
+        *ATTRIBUTES,
+        _opening(plays, rules).alias("opening"),
+        F.col("duration").alias("media_duration"),
+        F.col("position").alias("min_position"),
+    )
+    slots = session_fragments(plays.where(aggregated), rules)
+    slots = slots.withColumns({name: F.col(name).getField(name) for name in ATTRIBUTES})
+    implied = {
+        "session_start": F.col("opening.ts"),
+        "session_end": F.coalesce("session_end", "opening.ts"),
+        "max_position_reached": F.coalesce("max_position_reached", "min_position"),
+        "num_entries": F.coalesce("num_entries", F.lit(1)),
+    }
+    return clustered(stack([lone, slots]), rules.key).repartition(*rules.key).withColumns(implied)
 
 
 def session_fragments(plays: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Mergeable summaries of the active samples, per media key, clock slot and media type."""
     order = log_order(plays)
     slot = slot_of("ts", min(rules.gaps)).alias("slot")
-    last_known = [
-        F.max(F.when(F.isnotnull(name), F.struct(*order, name))).alias(name) for name in ATTRIBUTES
-    ]
+    last_known = [_last_known(name, order).alias(name) for name in ATTRIBUTES]
     return (
         active_plays(plays)
         .groupBy(slot, *rules.key, "media_type")
         .agg(
-            F.min(F.struct(*order, rules.special_gap().alias("special_gap"))).alias("opening"),
+            F.min(_opening(plays, rules)).alias("opening"),
             F.max("ts").alias("session_end"),
             F.min("position").alias("min_position"),
             F.max("position").alias("max_position_reached"),
@@ -111,9 +140,13 @@ def number_sessions(fragments: DataFrame, rules: SessionRules = DEFAULT_RULES) -
 
 def summarize_sessions(numbered: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Merge numbered fragments into sessions and drop the short ones, leaving holes in the ids."""
+    return _merged_fragments(numbered, rules, session_attributes())
+
+
+def _merged_fragments(numbered: DataFrame, rules: SessionRules, attributes: Sequence[Column]) -> DataFrame:
     return (
         numbered.groupBy(*rules.key, "session_id", "media_type")
-        .agg(*session_bounds(), *session_attributes())
+        .agg(*session_bounds(), *attributes)
         .withColumns({"watch_time_seconds": session_watch_time(), "completion_pct": session_completion()})
         .where(F.col("watch_time_seconds") >= rules.min_watch_seconds)
         .select(*rules.scope, *SESSIONS.names)
@@ -149,6 +182,14 @@ def session_completion() -> Column:
     return F.when(duration > 0, rounded(F.col("max_position_reached") / duration * 100, 1))
 
 
+def _opening(plays: DataFrame, rules: SessionRules) -> Column:
+    return F.struct(*log_order(plays), rules.special_gap().alias("special_gap"))
+
+
+def _last_known(name: str, order: Sequence[Column]) -> Column:
+    return F.max(F.when(F.isnotnull(name), F.struct(*order, name)))
+
+
 def _opening_gap(default_minutes: int) -> Column:
     return minutes(F.coalesce("opening.special_gap", F.lit(default_minutes)))
 
@@ -199,16 +240,20 @@ def compare_sessions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def session_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows to ``insert``, ``update`` and ``delete`` that turn one session table into another."""
-    sides = [rows.select(F.struct(*SESSIONS.names).alias(side)) for side, rows in (("old", before), ("new", after))]
-    identity = [F.coalesce("new", "old")[name] for name in (*MEDIA_KEY, "media_type", "session_id")]
+    sides = {"old": before, "new": after}
+    identity = (*MEDIA_KEY, "media_type", "session_id")
+    details = F.struct(*[name for name in SESSIONS.names if name not in identity])
     change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return (
-        stack(sides)
+        stack(rows.select(F.lit(side).alias("side"), *SESSIONS.names) for side, rows in sides.items())
+        # Nothing merges before the sides meet, and bare rows are smaller than partial aggregates.
+        .repartition(*MEDIA_KEY)
         .groupBy(*identity)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .agg(*[F.max(F.when(F.col("side") == side, details)).alias(side) for side in sides])
         .where(~F.equal_null("old", "new"))
-        .select(change.alias("change"), F.coalesce("new", "old").alias("session"))
-        .select("change", "session.*")
+        .select(change.alias("change"), *identity, F.coalesce("new", "old").alias("details"))
+        .select("*", "details.*")
+        .select("change", *SESSIONS.names)
     )
 
 

@@ -137,15 +137,27 @@ def join_as_of(
     return matched.where("_is_event").drop("_is_event")
 
 
-def _cut_points(places: DataFrame) -> DataFrame:
-    """Each busy ``_key`` with ``_cuts``, a sorted array of evenly spaced places within it."""
-    key, *within = places.columns
+def has_busy_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for the keys that outweigh an average shuffle partition of ``rows``. Calling this runs the sampling job."""
+    key = F.xxhash64(*keys)
+    sample = _sample(rows.select(key.alias("_key"), F.monotonically_increasing_id().alias("_row")))
+    busy = sample.groupBy("_key").count().where(F.col("count") >= SAMPLES_PER_PARTITION)
+    return key.isin(sorted(value for value, _ in busy.collect()))
+
+
+def _sample(places: DataFrame) -> DataFrame:
     size = SAMPLES_PER_PARTITION * shuffle_partitions(places.sparkSession)
     # The row with the least hash in each of `size` cells: a uniform sample in a single pass.
     draw = F.xxhash64(*places.columns)
-    sample = places.groupBy(F.pmod(draw, F.lit(size))).agg(
+    return places.groupBy(F.pmod(draw, F.lit(size))).agg(
         *[F.min_by(name, draw).alias(name) for name in places.columns]
     )
+
+
+def _cut_points(places: DataFrame) -> DataFrame:
+    """Each busy ``_key`` with ``_cuts``, a sorted array of evenly spaced places within it."""
+    key, *within = places.columns
+    sample = _sample(places)
     cuts = F.filter("_sample", lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     return materialize(
         sample.groupBy(key)

@@ -19,7 +19,8 @@ def hours_by_home(plays: DataFrame, homes: DataFrame | None = None) -> DataFrame
 
     Sessions are cut within each network, so that a name that many homes use no longer merges them.
     """
-    return sessionize(with_home(plays, homes), SessionRules(scope=("network",))).groupBy("network").agg(*_totals())
+    sessions = sessionize(with_home(plays, homes), SessionRules(scope=("network",)), like=plays)
+    return sessions.groupBy("network").agg(*_totals())
 
 
 def user_weekly_usage(sessions: DataFrame) -> DataFrame:

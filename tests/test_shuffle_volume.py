@@ -6,11 +6,28 @@ from functools import partial
 
 import pytest
 
+from playhead.operators.sessions import sessionize
 from playhead.operators.taste_overlap import similar_listeners
-from tests.builders import frame, play
-from tests.comparison import rows_of
+from playhead.plans.sql import statement_for
+from playhead.sources.landed import read_landed
+from tests.builders import frame, land, play
+from tests.comparison import assert_matches_sql, rows_of
 from tests.metering import with_shuffled_bytes
 
+# Random titles that outweigh all else in a row, so shuffled bytes tell how often each was shuffled.
+TITLES = [random.Random(seed).randbytes(1000).hex() for seed in range(300)]
+TITLE_BYTES = sum(map(len, TITLES))
+
+
+def playback(sample=play):
+    """Four samples of each title in time order, a hundred titles at once on each of three days."""
+    return [
+        sample(1440 * day + minute, title=title)
+        for day in range(3)
+        for minute in (0, 9, 18, 27)
+        for title in TITLES[day::3]
+    ]
+
 
 @pytest.fixture
 def metered(spark, tmp_path_factory):
@@ -27,3 +44,18 @@ def test_a_larger_audience_of_the_same_artists_shuffles_in_proportion(spark, met
         return size
 
     assert shuffled(1600) < 5 * shuffled(400)
+
+
+def test_sessions_shuffle_each_title_once(spark, tmp_path, metered):
+    plays = read_landed(spark, land(tmp_path, plays=playback()), "plays")
+    found, size = metered(lambda: rows_of(sessionize(plays), "title", "num_entries"))
+    assert sorted(found) == [(title, 4) for title in sorted(TITLES)]
+    assert size < 1.5 * TITLE_BYTES
+
+
+def test_a_busy_title_is_aggregated_before_it_is_shuffled(spark, tmp_path, metered):
+    flood = [play(index % 3 * 8, address=TITLES[index % 300]) for index in range(1500)]
+    plays = read_landed(spark, land(tmp_path, plays=[*playback(), *flood, play(17), play(99)]), "plays")
+    _, size = metered(lambda: rows_of(sessionize(plays)))
+    assert size < 1.5 * TITLE_BYTES
+    assert_matches_sql(sessionize(plays), statement_for("rebuild_sessions"), tmp_path)
