@@ -33,3 +33,10 @@ def present(*values: ColumnOrName) -> Column:
 def is_true(condition: Column) -> Column:
     """``condition`` with null read as false, so that its negation keeps the undecided rows."""
     return condition.eqNullSafe(True)
+
+
+def digest(*values: ColumnOrName) -> Column:
+    """128 bits of SHA-256 that stand in for the values where only their equality matters. Nulls are equal."""
+    texts = [column(value).cast("string") for value in values]
+    framed = [part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text)]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(":", *framed), 256), 1, 32))

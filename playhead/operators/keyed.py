@@ -20,13 +20,14 @@ def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), existing)
 
 
-def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clustered(rows: DataFrame, keys: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
     """``rows`` with those of one key side by side in each task.
 
     Shuffles are compressed in small blocks, so what such rows have in common then takes room only once.
     """
+    in_order = rows.sortWithinPartitions(F.xxhash64(*keys), *then_by)
     # Spark drops a sort that a later join, sort or partitioned write undoes, unless an explode lies between them.
-    return rows.sortWithinPartitions(F.xxhash64(*keys)).withColumn("_once", F.explode(F.array(F.lit(0)))).drop("_once")
+    return in_order.withColumn("_once", F.explode(F.array(F.lit(0)))).drop("_once")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, minutes
-from playhead.functions.columns import is_true
-from playhead.operators.keyed import broadcast_if_small, join_on, last_per_key, stack
+from playhead.functions.columns import digest, is_true
+from playhead.operators.keyed import broadcast_if_small, clustered, join_on, last_per_key, stack
 from playhead.operators.samples import active_plays
 from playhead.operators.sessions import DEFAULT_RULES, SessionRules, sessionize
 from playhead.runtime import materialize
@@ -26,6 +26,7 @@ class LiveSessions:
     A late sample can extend, join, split or renumber sessions, but only those of its own media key
     that end no more than one gap before it. Each load reopens just those, reads just their dates,
     and numbers on from the sessions before them. ``heads`` has each key's last session for that.
+    This bookkeeping knows a key by its digest, so that only samples and sessions carry its texts.
 
     The table also holds the sessions that are too short to be shown, since they take up ids. A
     session's rows, one per media type, share its ``run_start`` and ``run_end``.
@@ -34,8 +35,9 @@ class LiveSessions:
     def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
         self.log = warehouse.table("live_sessions/log", partition_by="play_date")
         self.sessions = warehouse.table("live_sessions/sessions", partition_by="end_date")
-        self.heads = KeyedTable(warehouse, "live_sessions/heads", rules.key)
+        self.heads = KeyedTable(warehouse, "live_sessions/heads_by_digest", ["key_digest"])
         self.rules = rules
+        self._key_digest = digest(*rules.key)
 
     def read(self) -> DataFrame:
         """The current sessions."""
@@ -46,7 +48,7 @@ class LiveSessions:
         """Take a load in. After a stop this picks up at whichever write was missing."""
         append_plays(self.log, load.unseen_by(self.log), load.mark)
         if not self.sessions.exists:
-            self.sessions.replace(self._sessions_of(self.log.read()), load.mark)
+            self.sessions.replace(_sessions_of(self.log.read(), self.rules), load.mark)
         elif not self.sessions.has(load.mark):
             self._update_heads()
             self._merge(load)
@@ -54,55 +56,69 @@ class LiveSessions:
     def _update_heads(self) -> None:
         behind = self.sessions.version - self.heads.table.marks.get("sessions", 0)
         written = self.sessions.read_last_write() if behind == 1 else self.sessions.read()
-        heads = written.select(*self.rules.key, "session_id", "run_end", F.lit(self.sessions.version).alias("version"))
+        heads = written.select(self._key_digest.alias("key_digest"), "session_id", "run_end")
         self.heads.upsert(
-            heads,
-            lambda rows: last_per_key(rows, self.rules.key, ["run_end", "version"]),
+            heads.withColumn("version", F.lit(self.sessions.version)),
+            lambda rows: last_per_key(rows, ["key_digest"], ["run_end", "version"]),
             {"sessions": self.sessions.version},
         )
 
     def _merge(self, load: Load) -> None:
-        key = self.rules.key
-        touched = materialize(
-            active_plays(load.unseen_by(self.sessions))
-            .groupBy(*key)
-            .agg(F.min("ts").alias("first_new"), F.collect_set(date_of("ts")).alias("new_dates"))
-            .withColumn("reach", F.col("first_new") - minutes(max(self.rules.gaps)))
+        new = active_plays(load.unseen_by(self.sessions))
+        touched = materialize(new.groupBy(self._key_digest.alias("key_digest")).agg(F.min("ts").alias("first_new")))
+        heads = self.heads.read(self.heads.buckets_of(touched)).toDF("key_digest", "last_id", "last_end", "version")
+        touched = materialize(touched.join(heads, "key_digest", "left"))
+
+        reopened = materialize(self._reopened_by(touched))
+        earliest = reopened.groupBy(self._key_digest.alias("key_digest")).agg(
+            F.min("run_start").alias("start"), F.min("session_id").alias("first_id")
         )
-        heads = self.heads.read(self.heads.buckets_of(touched)).toDF(*key, "last_id", "last_end", "version")
-        touched = broadcast_if_small(materialize(join_on(touched, heads, key, "left")))
-
-        ends = _dates(touched.where("last_end >= reach").select(_days("reach", "last_end")))
-        reopened = join_on(self.sessions.read(ends), touched.select(*key, "reach"), key).where("run_end >= reach")
-        reopened = materialize(reopened.drop("reach"))
-        earliest = reopened.groupBy(*key).agg(F.min("run_start").alias("start"), F.min("session_id").alias("first_id"))
-        restarts = join_on(touched, earliest, key, "left").select(
-            *key,
+        earliest = broadcast_if_small(materialize(earliest))
+        restarts = touched.join(earliest, "key_digest", "left").select(
+            "key_digest",
             F.least("start", "first_new").alias("restart"),
             F.coalesce(F.col("first_id") - 1, "last_id", F.lit(0)).alias("ids_before"),
         )
-        restarts = broadcast_if_small(materialize(restarts))
 
-        days = _dates(touched.select("new_dates").union(reopened.select(_days("run_start", "run_end"))))
-        samples = join_on(self.log.read(days), restarts, key).where("ts >= restart")
-        fresh = join_on(self._sessions_of(samples), restarts, key)
-        fresh = fresh.withColumn("session_id", F.col("session_id") + F.col("ids_before"))
-        fresh = materialize(fresh.select(*reopened.columns))
+        days = _dates(new.select(F.array(date_of("ts"))).union(reopened.select(_days("run_start", "run_end"))))
+        fresh = materialize(self._sessions_from(restarts, days).select(*reopened.columns))
 
         changed = _dates_that_differ(reopened, fresh)
-        stored = join_on(self.sessions.read(changed), restarts, key, "left")
-        others = stored.where(~is_true(F.col("run_end") >= F.col("restart")))
+        stored = self.sessions.read(changed).withColumn("key_digest", self._key_digest)
+        others = stored.join(earliest, "key_digest", "left").where(~is_true(F.col("run_end") >= F.col("start")))
         merged = stack([others.select(*fresh.columns), fresh.where(F.col("end_date").isin(changed))])
         self.sessions.replace_partitions(merged, changed, load.mark)
 
-    def _sessions_of(self, plays: DataFrame) -> DataFrame:
-        whole = Window.partitionBy(*self.rules.key, "session_id")
+    def _reopened_by(self, touched: DataFrame) -> DataFrame:
+        """The stored sessions that end no more than one gap before the first new sample of their key."""
+        reach = F.col("first_new") - minutes(max(self.rules.gaps))
+        reaching = touched.withColumn("reach", reach).where("last_end >= reach")
+        stored = self.sessions.read(_dates(reaching.select(_days("reach", "last_end"))))
         return (
-            sessionize(plays, replace(self.rules, min_watch_seconds=-math.inf))
-            .withColumns({"run_start": F.min("session_start").over(whole), "run_end": F.max("session_end").over(whole)})
-            .withColumn("end_date", date_of("run_end"))
+            stored.withColumn("key_digest", self._key_digest)
+            .transform(join_on, broadcast_if_small(reaching.select("key_digest", "reach")), ["key_digest"])
+            .where("run_end >= reach")
+            .select(*stored.columns)
         )
 
+    def _sessions_from(self, restarts: DataFrame, days: list[date]) -> DataFrame:
+        """The sessions of each key from its ``restart`` on, numbered on from its ``ids_before``."""
+        log = self.log.read(days)
+        samples = clustered(log, self.rules.key).withColumn("key_digest", self._key_digest)
+        samples = join_on(samples, restarts, ["key_digest"]).where("ts >= restart")
+        # A key has one offset, so as a scope it splits nothing and reaches the sessions without another join.
+        sessions = _sessions_of(samples, replace(self.rules, scope=(*self.rules.scope, "ids_before")), like=log)
+        return sessions.withColumn("session_id", F.col("session_id") + F.col("ids_before"))
+
+
+def _sessions_of(plays: DataFrame, rules: SessionRules, like: DataFrame | None = None) -> DataFrame:
+    whole = Window.partitionBy(*rules.key, "session_id")
+    return (
+        sessionize(plays, replace(rules, min_watch_seconds=-math.inf), like)
+        .withColumns({"run_start": F.min("session_start").over(whole), "run_end": F.max("session_end").over(whole)})
+        .withColumn("end_date", date_of("run_end"))
+    )
+
 
 def _days(start: str, end: str) -> Column:
     return F.sequence(date_of(start), date_of(end))
@@ -115,5 +131,5 @@ def _dates(lists: DataFrame) -> list[date]:
 
 def _dates_that_differ(stored: DataFrame, fresh: DataFrame) -> list[date]:
     signed = stack([stored.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
-    changes = signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("net")).where("net <> 0")
+    changes = signed.groupBy("end_date", digest(*fresh.columns)).agg(F.sum("sign").alias("net")).where("net <> 0")
     return changes.agg(F.collect_set("end_date")).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import clustered, stack
 from playhead.operators.samples import evolve_plays
 from playhead.schemas import PLAY_COLUMNS, PLAYS
 from playhead.sources.landed import without_redelivered
@@ -50,7 +50,7 @@ def import_plays(plays: DataFrame, data_dir: str) -> None:
 
 def append_plays(table: Table, plays: DataFrame, load: Marks | None = None) -> None:
     """Append log rows to a table that is partitioned by ``play_date``."""
-    table.append(_dated(plays), load)
+    table.append(_dated(_by_player(plays)), load)
 
 
 class PlayLog:
@@ -130,5 +130,10 @@ class PlayLog:
         return self.table.read().drop("play_date")
 
 
+def _by_player(plays: DataFrame) -> DataFrame:
+    player = [name for name in ("device_name", "address", "user_name") if name in plays.columns]
+    return clustered(plays, player, then_by=["title"])
+
+
 def _dated(plays: DataFrame) -> DataFrame:
     return plays.withColumn("play_date", date_of("ts"))

@@ -6,8 +6,10 @@ from functools import partial
 
 import pytest
 
+from playhead.functions.columns import digest
 from playhead.operators.sessions import sessionize
 from playhead.operators.taste_overlap import similar_listeners
+from playhead.plans.sessions import refresh_sessions_incremental
 from playhead.plans.sql import statement_for
 from playhead.sources.landed import read_landed
 from tests.builders import frame, land, play
@@ -59,3 +61,15 @@ def test_a_busy_title_is_aggregated_before_it_is_shuffled(spark, tmp_path, meter
     _, size = metered(lambda: rows_of(sessionize(plays)))
     assert size < 1.5 * TITLE_BYTES
     assert_matches_sql(sessionize(plays), statement_for("rebuild_sessions"), tmp_path)
+
+
+def test_merging_loads_shuffles_no_titles_for_its_bookkeeping(spark, tmp_path, metered):
+    found, size = metered(lambda: refresh_sessions_incremental(spark, land(tmp_path, plays=playback())))
+    assert_matches_sql(found, statement_for("rebuild_sessions"), tmp_path)
+    assert size < 5.5 * TITLE_BYTES
+
+
+def test_digests_tell_nulls_empty_texts_and_separators_apart(spark):
+    pairs = list(itertools.product([None, "", "a", ":", "a:", "1:a", "-1", "0:"], repeat=2))
+    digests = spark.createDataFrame(pairs * 2, "a string, b string").select(digest("a", "b"))
+    assert len(set(rows_of(digests))) == len(pairs)
