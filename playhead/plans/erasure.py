@@ -58,8 +58,9 @@ def erase_user_history(
         if (index := collector.last_kept.table).exists:
             collector.update_index()
             earlier |= {folder: rows.select("last.*") for folder, rows in index.read_superseded().items()}
-    for folder in (warehouse.path("exports"), destination or warehouse.path("published")):
-        exports.publish_snapshot(remaining, folder, exports=[exports.PARQUET, exports.CSV])
+    destinations = (warehouse.path("exports"), destination or warehouse.path("published"))
+    exports.publish_everywhere(remaining, destinations)
+    for folder in destinations:
         earlier |= exports.replaced_exports(spark, folder)
 
     if tainted := [folder for folder, rows in earlier.items() if not evolve_plays(rows).where(theirs).isEmpty()]:

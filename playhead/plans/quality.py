@@ -35,7 +35,7 @@ def compact_play_log(spark: SparkSession, data_dir: str, work_dir: str | None =
     Inactive samples, double inserts and repeated pauses go. Running it again changes nothing.
     """
     log = PlayLog.over(Warehouse(spark, work_dir), data_dir)
-    return log.rewrite(quality.compact_plays(log.read()), same_row_count=False).select(*PLAY_COLUMNS)
+    return log.rewrite(quality.compact_plays(log.read()), same_row_count=False, gather=True).select(*PLAY_COLUMNS)
 
 
 def late_play_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,17 @@ def publish_snapshot(
     write_marker(sessions.sparkSession, destination, generated_at)
 
 
+def publish_everywhere(sessions: DataFrame, destinations: Sequence[str]) -> None:
+    """Publish both exports to one destination after another, sorting the sessions only once."""
+    in_order = _newest_first(sessions).persist()
+    try:
+        # Spark answers each CSV export's own sort from the cached one.
+        for destination in destinations:
+            publish_snapshot(sessions, destination, exports=[PARQUET, CSV])
+    finally:
+        in_order.unpersist()
+
+
 def read_csv_export(spark: SparkSession, destination: str) -> DataFrame:
     """The CSV export with the declared session schema."""
     # Spark reads an empty field as `nullValue`; only if that is not "" does empty text survive.
@@ -104,8 +115,12 @@ def register_views(plays: DataFrame, sessions: DataFrame) -> None:
     sessions.createOrReplaceTempView("viewing_sessions")
 
 
+def _newest_first(sessions: DataFrame) -> DataFrame:
+    return sessions.select(*SESSIONS.names).orderBy(F.desc("session_start"), *MEDIA_KEY)
+
+
 def _write_csv(sessions: DataFrame, path: str) -> None:
-    sessions.select(*SESSIONS.names).orderBy(F.desc("session_start"), *MEDIA_KEY).write.options(**CSV_DIALECT).csv(path)
+    _newest_first(sessions).write.options(**CSV_DIALECT).csv(path)
 
 
 def _write_parquet(sessions: DataFrame, path: str) -> None:

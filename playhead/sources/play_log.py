@@ -120,13 +120,17 @@ class PlayLog:
         current = evolve_plays(plays).withColumn("generation", F.lit(CURRENT_GENERATION))
         append_plays(self.table, current.select(*LOG_COLUMNS), load)
 
-    def rewrite(self, plays: DataFrame, same_row_count: bool = True) -> DataFrame:
-        """Make ``plays`` the whole log and read it back. Readers switch only if the count is as promised."""
+    def rewrite(self, plays: DataFrame, same_row_count: bool = True, gather: bool = False) -> DataFrame:
+        """Make ``plays`` the whole log and read it back. Readers switch only if the count is as promised.
+
+        Rows that were only filtered or edited are written by the tasks that read them, one file for each task and
+        date. ``gather`` first shuffles each date together, which suits rows that a shuffle has scattered.
+        """
         check = partial(expect_row_count, self.read().count()) if same_row_count else None
         marks = {"rewritten_as_version": self.table.version + 1}
         for landed in self._landed.values():
             marks |= landed.load().mark
-        self.table.replace(_dated(plays), marks, check)
+        self.table.replace(_dated(_by_player(plays) if gather else plays), marks, check, gather)
         return self.table.read().drop("play_date")
 
 

@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 Marks = Mapping[str, int | str]
 
 FOLDERS_PER_TIER = 8
+COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -119,11 +120,15 @@ class Table:
         rows: DataFrame,
         load: Marks | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        gather: bool = True,
     ) -> None:
-        """Replace all rows. ``check`` sees the written rows and may raise to prevent the switch."""
+        """Replace all rows. ``check`` sees the written rows and may raise to prevent the switch.
+
+        With ``gather=False`` each task writes the rows that it has, one file for each of their partitions.
+        """
         if self.has(load):
             return
-        written = self._write(rows)
+        written = self._write(rows, gather=gather)
         if check is not None:
             check(self._scan(written, rows.schema))
         self._commit(rows.schema, [], written, load)
@@ -172,14 +177,14 @@ class Table:
             reader = reader.options(basePath=self._root / "data", ignoreInvalidPartitionPaths=True)
         return reader.parquet(*[self._root / name for name in folders]).select(*schema.names)
 
-    def _write(self, rows: DataFrame, tier: int = 0) -> list[str]:
+    def _write(self, rows: DataFrame, tier: int = 0, gather: bool = True) -> list[str]:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}-tier{tier}"
         if not self.partition_by:
-            rows.write.parquet(self._root / folder)
+            rows.write.parquet(self._root / folder, compression=COMPRESSION)
             return [folder]
         # Rebalancing gathers each partition into few files, and splits a large one over tasks.
-        gathered = rows.hint("rebalance", self.partition_by) if self._gather else rows
-        gathered.write.parquet(self._root / folder, partitionBy=self.partition_by)
+        gathered = rows.hint("rebalance", self.partition_by) if self._gather and gather else rows
+        gathered.write.parquet(self._root / folder, partitionBy=self.partition_by, compression=COMPRESSION)
         return [f"{folder}/{name}" for name in self._root.names_in(folder) if "=" in name]
 
     def _commit(self, schema: StructType, kept: list[str], added: list[str], load: Marks | None) -> None:

@@ -1,14 +1,17 @@
 """Jobs shuffle little more than they must. All names and titles here are made up for the tests."""
 
+import csv
 import itertools
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from playhead.functions.columns import digest
 from playhead.operators.sessions import sessionize
 from playhead.operators.taste_overlap import similar_listeners
+from playhead.plans.erasure import erase_user_history
 from playhead.plans.sessions import refresh_sessions_incremental
 from playhead.plans.sql import statement_for
 from playhead.sources.landed import read_landed
@@ -73,3 +76,13 @@ def test_digests_tell_nulls_empty_texts_and_separators_apart(spark):
     pairs = list(itertools.product([None, "", "a", ":", "a:", "1:a", "-1", "0:"], repeat=2))
     digests = spark.createDataFrame(pairs * 2, "a string, b string").select(digest("a", "b"))
     assert len(set(rows_of(digests))) == len(pairs)
+
+
+def test_erasing_shuffles_once_for_the_sessions_and_once_for_both_csv_exports(spark, tmp_path, warehouse, metered):
+    folder = land(tmp_path, plays=[*playback(), play(0, user_name="Ada")])
+    _, size = metered(lambda: erase_user_history(spark, folder, warehouse.work_dir, ["Ada"]))
+    assert size < 2.8 * TITLE_BYTES
+    for destination in ("exports", "published"):
+        files = sorted(Path(warehouse.path(destination)).glob("viewing_sessions.csv/*.csv"))
+        rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+        assert [row["title"] for row in rows] == [title for day in (2, 1, 0) for title in sorted(TITLES[day::3])]
