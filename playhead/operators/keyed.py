@@ -1,6 +1,6 @@
 """Per-key building blocks that stay balanced when one key holds much of a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,6 +72,22 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per
     return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
 
 
+def merge_copies(rows: DataFrame, alike: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``merge(rows)``, for a ``merge`` that only combines rows that are equal in the ``alike`` columns.
+
+    Copies are rare, so a job over hashes alone first finds the rows that may have one, and the others
+    stay in their tasks. Where the repeated hashes are too many to broadcast, all rows are merged.
+    """
+    hashed = F.xxhash64(*alike)
+    repeated = materialize(rows.groupBy(hashed.alias("_hash")).count().where("count > 1").select("_hash"))
+    if repeated.isEmpty():
+        return rows
+    if (known := broadcast_if_small(repeated)) is repeated:
+        return merge(rows).select(*rows.columns)
+    single, suspect = (rows.join(known, hashed == F.col("_hash"), how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(merge(suspect))
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Landed device snapshots and account replies, flattened into play-log rows.
 
 The feeds are delivered at least once. Copies are equal in every column, so ``distinct`` removes
-them, already on the map side and before any payload is parsed.
+them, already on the map side and before any payload is parsed. A collector shuffles only the polls
+whose ``seq`` repeats for that.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from playhead.functions.clock import date_of
 from playhead.functions.columns import present
 from playhead.functions.text import enum_name
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import merge_copies, stack
 from playhead.operators.repairs import ACCOUNT_APP, TV_BOX_MARK, marks_speaker, qualify_generic_devices
 from playhead.operators.samples import active_plays, evolve_plays
 from playhead.schemas import ACCOUNT_REPLY, BOOL, record
@@ -56,7 +57,7 @@ def parse_device_polls(polls: DataFrame) -> DataFrame:
 
 def parse_account_polls(polls: DataFrame) -> DataFrame:
     """One log row per account reply that names an item; other replies give none."""
-    usable = _classified(polls).where(F.col("payload_class") == "usable")
+    usable = _classified(polls.distinct()).where(F.col("payload_class") == "usable")
     return _flatten_replies(usable).drop("malformed_payload")
 
 
@@ -75,14 +76,15 @@ def normalize_feeds(
 ) -> DataFrame:
     """All that a collector keeps from one or both feeds, so that each payload is parsed only once.
 
-    :func:`offered_plays` and :func:`malformed_polls` take the result apart.
+    :func:`offered_plays` and :func:`malformed_polls` take the result apart. Calling this runs a job
+    per feed that looks for copies.
     """
     from_devices = from_accounts = None
     if device_polls is not None:
-        plays = infer_media_type(active_plays(parse_device_polls(device_polls)))
+        plays = infer_media_type(_without_copies(active_plays(flatten_snapshots(device_polls))))
         from_devices = plays.withColumns({"source": F.lit("device"), "malformed_payload": F.lit(None).cast("string")})
     if account_polls is not None:
-        replies = _classified(account_polls).where(F.col("payload_class") != "idle")
+        replies = _classified(_without_copies(account_polls)).where(F.col("payload_class") != "idle")
         plays = qualify_generic_devices(_flatten_replies(replies))
         from_accounts = plays.withColumn("source", F.lit("account"))
     return evolve_plays(stack([from_devices, from_accounts]))
@@ -104,7 +106,7 @@ def classify_payloads(polls: DataFrame) -> DataFrame:
 
     A poll is usable if it names an item, and idle if it is blank, null or any other JSON object.
     """
-    return _classified(polls).drop("reply")
+    return _classified(polls.distinct()).drop("reply")
 
 
 def payload_audit(classified: DataFrame) -> DataFrame:
@@ -114,6 +116,10 @@ def payload_audit(classified: DataFrame) -> DataFrame:
     return per_day.agg(F.count("*").alias("num_polls"), *counts)
 
 
+def _without_copies(polls: DataFrame) -> DataFrame:
+    return merge_copies(polls, ["seq"], lambda rows: rows.distinct())
+
+
 def _classified(polls: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows the first JSON value, returns what it has read of a
     # cut-off one, and reads on after an error. So the payload is put into two frames, one with each
@@ -126,8 +132,7 @@ def _classified(polls: DataFrame) -> DataFrame:
         F.when(is_object & _names_item(), "usable").when(is_object | is_blank, "idle").otherwise("malformed")
     )
     return (
-        polls.distinct()
-        .withColumn("frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+        polls.withColumn("frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
         .withColumn("reply", F.get("frame.replies", 0))
         .withColumn("payload_class", _once(verdict))
         .withColumn("malformed_payload", F.when(F.col("payload_class") == "malformed", F.col("payload")))

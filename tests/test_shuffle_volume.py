@@ -9,13 +9,15 @@ from pathlib import Path
 import pytest
 
 from playhead.functions.columns import digest
+from playhead.operators import keyed
+from playhead.operators.polls import normalize_feeds
 from playhead.operators.sessions import sessionize
 from playhead.operators.taste_overlap import similar_listeners
 from playhead.plans.erasure import erase_user_history
 from playhead.plans.sessions import refresh_sessions_incremental
 from playhead.plans.sql import statement_for
 from playhead.sources.landed import read_landed
-from tests.builders import frame, land, play
+from tests.builders import frame, land, numbered, play, reply, snapshot
 from tests.comparison import assert_matches_sql, rows_of
 from tests.metering import with_shuffled_bytes
 
@@ -86,3 +88,25 @@ def test_erasing_shuffles_once_for_the_sessions_and_once_for_both_csv_exports(sp
         files = sorted(Path(warehouse.path(destination)).glob("viewing_sessions.csv/*.csv"))
         rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
         assert [row["title"] for row in rows] == [title for day in (2, 1, 0) for title in sorted(TITLES[day::3])]
+
+
+def test_only_redelivered_polls_are_shuffled_to_remove_copies(spark, tmp_path, metered):
+    feeds = {
+        "device_polls": numbered([snapshot(0, title=title) for title in TITLES]),
+        "account_polls": numbered([reply(0, {"item": {"name": title}}) for title in TITLES]),
+    }
+    folder = land(tmp_path, **{name: polls + polls[:5] for name, polls in feeds.items()})
+    landed = {name: read_landed(spark, folder, name) for name in feeds}
+    found, size = metered(lambda: rows_of(normalize_feeds(**landed), "source", "title"))
+    assert sorted(found) == sorted(itertools.product(["account", "device"], TITLES))
+    assert size < 0.2 * TITLE_BYTES
+
+
+@pytest.mark.parametrize("max_rows", [0, 100])
+def test_rows_with_one_hash_are_merged_only_if_equal(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(keyed, "broadcast_if_small", partial(keyed.broadcast_if_small, max_rows=max_rows))
+    # Spark's hash skips nulls, so the first two rows share theirs.
+    distinct = [("x", None), (None, "x"), ("y", "y"), (None, None)]
+    rows = spark.createDataFrame([*distinct, (None, None)], "a string, b string")
+    merged = keyed.merge_copies(rows, ["a", "b"], lambda suspects: suspects.distinct())
+    assert sorted(rows_of(merged), key=repr) == sorted(distinct, key=repr)
