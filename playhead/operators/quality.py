@@ -63,7 +63,7 @@ def cross_feed_duplicates(plays: DataFrame, within_seconds: float = 180) -> Data
     The nearest sample is the one just before or just after, so both feeds are interleaved on one
     timeline instead of being paired up.
     """
-    samples = _song_samples(plays)
+    samples = plays.where(_is_song_sample())
     from_accounts = samples.where(present("user_name")).select(*_SONG, "ts", "seq", "user_name")
     from_devices = (
         samples.where(F.isnull("user_name") & present("address"))
@@ -96,17 +96,18 @@ def cross_feed_duplicates(plays: DataFrame, within_seconds: float = 180) -> Data
 
 def without_double_logging(plays: DataFrame, within_seconds: float = 180) -> DataFrame:
     """The log without every device sample that has an account's sample, which names the user, close by."""
-    samples = _song_samples(plays).where(present("user_name") | present("address"))
+    comparable = _is_song_sample() & (present("user_name") | present("address"))
+    samples, others = plays.where(comparable), plays.where(~is_true(comparable))
     account_sample = F.when(present("user_name"), F.struct("ts", "seq"))
     flanked = along_timeline(
         samples, _SONG, ["ts", "seq"], {"before": last_before(account_sample), "after": first_after(account_sample)}
     )
     nearby = F.coalesce(_if_close("before", within_seconds), _if_close("after", within_seconds))
-    return plays.join(flanked.where(F.isnull("user_name") & present(nearby)).select("seq"), "seq", "left_anti")
+    return flanked.where(present("user_name") | F.isnull(nearby)).select(*plays.columns).unionByName(others)
 
 
-def _song_samples(plays: DataFrame) -> DataFrame:
-    return active_plays(plays).where(present("device_name", "title"))
+def _is_song_sample() -> Column:
+    return is_active() & present("device_name", "title")
 
 
 def _content_columns(plays: DataFrame) -> list[str]:

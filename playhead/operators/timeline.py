@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playhead.functions.columns import ColumnOrName, column
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import clustered, stack
 from playhead.runtime import materialize, shuffle_partitions
 
 logger = logging.getLogger(__name__)
@@ -110,6 +110,7 @@ def along_timeline(
             scanned = materialize(scanned) if number else scanned
             scanned = _scan_slices(scanned, keys, within, measures, busy_keys=sorted(num_cuts))
     else:
+        scanned = clustered(scanned, ["_key"])
         for measures in passes:
             scanned = _scan_whole_keys(scanned, keys, within, measures)
     return scanned.drop("_slice", *place)
@@ -217,6 +218,7 @@ def _scan_slices(
     busy = rows.where(F.col("_key").isin(busy_keys))
     slice_id = F.struct(*one_slice)
     carried = busy.groupBy(*one_slice).agg(*summaries).withColumns(far).select(slice_id.alias("_id"), *far)
+    scanned = clustered(rows, ["_key"]).withColumns(near)
     # One row per slice of a busy key, so the size of the sample bounds this broadcast.
-    joined = rows.withColumns(near).join(F.broadcast(carried), slice_id == F.col("_id"), "left")
+    joined = scanned.join(F.broadcast(carried), slice_id == F.col("_id"), "left")
     return joined.withColumns(combined).drop("_id", *far, *near)

@@ -60,4 +60,5 @@ def double_logging_impact(spark: SparkSession, data_dir: str, within_seconds: fl
     The figures after are those of the log without the speaker's copies.
     """
     plays = read_landed(spark, data_dir, "plays")
-    return compare_sessions(sessionize(plays), sessionize(quality.without_double_logging(plays, within_seconds)))
+    cleaned = quality.without_double_logging(plays, within_seconds)
+    return compare_sessions(sessionize(plays), sessionize(cleaned, like=plays))

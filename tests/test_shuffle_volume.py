@@ -11,6 +11,7 @@ import pytest
 from playhead.functions.columns import digest
 from playhead.operators import keyed
 from playhead.operators.polls import normalize_feeds
+from playhead.operators.quality import without_double_logging
 from playhead.operators.sessions import sessionize
 from playhead.operators.taste_overlap import similar_listeners
 from playhead.plans.erasure import erase_user_history
@@ -110,3 +111,13 @@ def test_rows_with_one_hash_are_merged_only_if_equal(spark, monkeypatch, max_row
     rows = spark.createDataFrame([*distinct, (None, None)], "a string, b string")
     merged = keyed.merge_copies(rows, ["a", "b"], lambda suspects: suspects.distinct())
     assert sorted(rows_of(merged), key=repr) == sorted(distinct, key=repr)
+
+
+def test_double_logging_is_removed_in_one_shuffle(spark, tmp_path, metered):
+    speaker = partial(play, address="a")
+    bystanders = [play(0, user_name="Ada"), play(0), speaker(0, state=None), speaker(0, title=None)]
+    kept = [*playback(speaker), *bystanders]
+    plays = read_landed(spark, land(tmp_path, plays=[*kept, speaker(1)]), "plays")
+    found, size = metered(lambda: rows_of(without_double_logging(plays), "seq", "title"))
+    assert sorted(found) == [(row["seq"], row["title"]) for row in numbered(kept)]
+    assert size < 1.5 * TITLE_BYTES
