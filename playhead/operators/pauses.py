@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playhead.functions.clock import date_of
 from playhead.functions.columns import is_true, present
 from playhead.operators.keyed import join_on, last_per_key, stack
-from playhead.operators.samples import log_order
+from playhead.operators.samples import log_order, row_identity
 from playhead.operators.timeline import along_timeline, last_before
 
 
@@ -58,9 +58,15 @@ def suppress_pauses(plays: DataFrame, account: Column | None = None, device: Col
 
     The order matters: a device pause is compared with the last kept row of its device, which may
     be an account row, while an account pause only ever sees rows of its own user.
+
+    Only pauses are shuffled whole. The other rows all stay, and send just their player and place along.
     """
-    kept = plays if account is None else suppress_account_pauses(plays, account)
-    return kept if device is None else _drop_repeats(kept, DEVICE_RULE, device, like=plays)
+    is_pause = is_true(F.col("state") == "Paused")
+    placing = {*ACCOUNT_RULE.keys, "ts", *row_identity(plays)}
+    outline = plays.withColumns({name: F.when(is_pause, F.col(name)) for name in plays.columns if name not in placing})
+    kept = outline if account is None else suppress_account_pauses(outline, account)
+    kept = kept if device is None else _drop_repeats(kept, DEVICE_RULE, device, like=plays)
+    return plays.where(~is_pause).unionByName(kept.where(is_pause))
 
 
 def merge_sources(

@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from playhead.functions.columns import digest
+from playhead.functions.columns import digest, present
 from playhead.operators import keyed
+from playhead.operators.pauses import suppress_pauses
 from playhead.operators.polls import normalize_feeds
 from playhead.operators.quality import without_double_logging
 from playhead.operators.sessions import sessionize
@@ -18,7 +19,7 @@ from playhead.plans.erasure import erase_user_history
 from playhead.plans.sessions import refresh_sessions_incremental
 from playhead.plans.sql import statement_for
 from playhead.sources.landed import read_landed
-from tests.builders import frame, land, numbered, play, reply, snapshot
+from tests.builders import frame, land, numbered, pause, play, reply, snapshot
 from tests.comparison import assert_matches_sql, rows_of
 from tests.metering import with_shuffled_bytes
 
@@ -121,3 +122,13 @@ def test_double_logging_is_removed_in_one_shuffle(spark, tmp_path, metered):
     found, size = metered(lambda: rows_of(without_double_logging(plays), "seq", "title"))
     assert sorted(found) == [(row["seq"], row["title"]) for row in numbered(kept)]
     assert size < 1.5 * TITLE_BYTES
+
+
+def test_suppressing_pauses_shuffles_no_titles_of_other_samples(spark, tmp_path, metered):
+    pauses = [pause(-9, user_name="Ada"), pause(-8, title="B")]
+    kept = [*playback(), *playback(partial(play, user_name="Ada")), play(5, state=None), *pauses]
+    plays = read_landed(spark, land(tmp_path, plays=[*kept, *pauses]), "plays")
+    has_user = present("user_name")
+    found, size = metered(lambda: rows_of(suppress_pauses(plays, has_user, ~has_user), "seq", "title"))
+    assert sorted(found) == [(row["seq"], row["title"]) for row in numbered(kept)]
+    assert size < 0.5 * TITLE_BYTES
