@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playhead.functions.clock import date_of, seconds_between
 from playhead.functions.columns import any_of, is_true, present
-from playhead.operators.keyed import stack
+from playhead.operators.keyed import merge_copies, stack
 from playhead.operators.pauses import suppress_pauses
 from playhead.operators.samples import active_plays, is_active
 from playhead.operators.sessions import DEFAULT_RULES, SessionRules
@@ -33,7 +33,8 @@ def unsound_plays(plays: DataFrame) -> DataFrame:
 
 def compact_plays(plays: DataFrame) -> DataFrame:
     """The log without inactive samples, double inserts and repeated pauses."""
-    once = active_plays(plays).groupBy(*_content_columns(plays)).agg(F.min("seq").alias("seq"))
+    content = _content_columns(plays)
+    once = merge_copies(active_plays(plays), content, lambda rows: rows.groupBy(content).agg(F.min("seq").alias("seq")))
     has_user = present("user_name")
     return suppress_pauses(materialize(once), has_user, ~has_user).select(*plays.columns)
 

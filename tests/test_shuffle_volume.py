@@ -12,7 +12,7 @@ from playhead.functions.columns import digest, present
 from playhead.operators import keyed
 from playhead.operators.pauses import suppress_pauses
 from playhead.operators.polls import normalize_feeds
-from playhead.operators.quality import without_double_logging
+from playhead.operators.quality import compact_plays, without_double_logging
 from playhead.operators.sessions import sessionize
 from playhead.operators.taste_overlap import similar_listeners
 from playhead.plans.erasure import erase_user_history
@@ -132,3 +132,11 @@ def test_suppressing_pauses_shuffles_no_titles_of_other_samples(spark, tmp_path,
     found, size = metered(lambda: rows_of(suppress_pauses(plays, has_user, ~has_user), "seq", "title"))
     assert sorted(found) == [(row["seq"], row["title"]) for row in numbered(kept)]
     assert size < 0.5 * TITLE_BYTES
+
+
+def test_compacting_shuffles_only_the_double_inserts_whole(spark, tmp_path, metered):
+    kept = playback()
+    plays = read_landed(spark, land(tmp_path, plays=kept + kept[:5]), "plays")
+    found, size = metered(lambda: rows_of(compact_plays(plays), "seq", "title"))
+    assert sorted(found) == [(row["seq"], row["title"]) for row in numbered(kept)]
+    assert size < 0.5 * TITLE_BYTES
